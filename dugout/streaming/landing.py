@@ -1,0 +1,93 @@
+"""Land records continuously as responses arrive."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from dugout.operators.joins import lookup_join, with_match, without_match
+from dugout.session import cached, run_together
+from dugout.sources.datasets import DATASETS
+from dugout.sources.keyed_table import KeyedTable
+from dugout.sources.responses import first_answers, json_records, judge_responses, record_ids
+from dugout.sources.storage import empty_table, join_path, output_folder
+from dugout.sources.tables import table_ddl
+from dugout.streaming import runner
+from dugout.streaming.runner import BATCH, CATCH_UP, StreamOptions
+
+_LEDGER_SCHEMA = (
+    "url string, dataset string, response_id bigint, n_records bigint,"
+    f" n_ids bigint, min_id bigint, max_id bigint, {BATCH} bigint"
+)
+
+
+def stream_land_responses(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    options: StreamOptions = CATCH_UP,
+) -> DataFrame:
+    """Land each url's usable response with the lowest id once, however late or often it arrives.
+
+    Records go to ``raw/DATASET`` and unusable responses to ``bad_responses``. The table ``ledger``,
+    which is returned, names the landed response of each url. Should a lower id arrive after a
+    higher one, it is landed too and the ledger moves to it; ``landed_records`` follows the ledger.
+    """
+    out_dir = output_folder(spark, out_dir, "landed-responses")
+    ledger = _ledger(spark, out_dir)
+
+    def land(batch: DataFrame, number: int) -> None:
+        judged = judge_responses(batch)
+        usable = judged.where("fault IS NULL")
+        landed = with_match(ledger.read(number - 1), batch, "url")
+        answers = lookup_join(
+            first_answers(usable), landed.selectExpr("url", "response_id AS landed_id"), "url"
+        ).where("landed_id IS NULL OR response_id < landed_id")
+
+        def write_records(dataset: str) -> None:
+            records = json_records(answers.where(F.col("dataset") == dataset), DATASETS[dataset])
+            runner.write_batch_folder(records, join_path(out_dir, "raw", dataset), number)
+
+        with cached(judged, answers):
+            _set_aside(judged.where("fault IS NOT NULL"), out_dir, number)
+            run_together(spark, write_records, DATASETS)
+            ledger.upsert(_ledger_entries(answers, number), number)
+
+    arriving = runner.read_stream(spark, data_dir, "api_responses", options)
+    runner.run_stream(arriving, land, out_dir, options)
+    return ledger.read().drop(BATCH)
+
+
+def landed_records(spark: SparkSession, out_dir: str, dataset: str) -> DataFrame:
+    """Scan a dataset's raw records as of the last micro-batch that finished."""
+    no_responses = empty_table(spark, table_ddl("api_responses"))
+    schema = json_records(no_responses, DATASETS[dataset]).schema
+    records = runner.read_batch_folders(spark, join_path(out_dir, "raw", dataset), schema)
+    return with_match(records, _ledger(spark, out_dir).read(), ["response_id", BATCH]).drop(BATCH)
+
+
+def _ledger(spark: SparkSession, out_dir: str) -> KeyedTable:
+    schema = StructType.fromDDL(_LEDGER_SCHEMA)
+    return KeyedTable(spark, join_path(out_dir, "ledger"), schema, ("url",))
+
+
+def _ledger_entries(answers: DataFrame, number: int) -> DataFrame:
+    return answers.withColumn("ids", record_ids()).selectExpr(
+        "url",
+        "dataset",
+        "response_id",
+        "n_records",
+        "CAST(size(ids) AS BIGINT) AS n_ids",
+        "array_min(ids) AS min_id",
+        "array_max(ids) AS max_id",
+        f"{number}L AS {BATCH}",
+    )
+
+
+def _set_aside(unusable: DataFrame, out_dir: str, number: int) -> None:
+    path = join_path(out_dir, "bad_responses")
+    bad = unusable.drop("n_records").withColumnRenamed("fault", "reason")
+    stored = runner.read_batch_folders(bad.sparkSession, path, bad.schema)
+    earlier = stored.where(F.col(BATCH) < number)
+    unseen = without_match(bad.dropDuplicates(["response_id"]), earlier, "response_id")
+    runner.write_batch_folder(unseen, path, number)

@@ -1,0 +1,142 @@
+"""Streams over ``team_refreshes``, the team records that are fetched again."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from dugout.functions.aggregates import most_voted
+from dugout.functions.parsing import contains_match
+from dugout.functions.sqltext import names_where
+from dugout.history.refreshes import TEAM_KEY, latest_refreshes
+from dugout.operators.contracts import FAILED_RULES, FAILS, PASSES, UINT32
+from dugout.operators.joins import flag_match, with_match
+from dugout.operators.modes import count_votes
+from dugout.operators.shape import union_labelled
+from dugout.plans.contracts import LINK_PATTERN, NO_LEAGUE
+from dugout.plans.keys import LEAGUE_RULE
+from dugout.session import cached
+from dugout.sources.keyed_table import KeyedTable
+from dugout.sources.storage import join_path, output_folder
+from dugout.sources.tables import read_table
+from dugout.streaming import runner
+from dugout.streaming.runner import CATCH_UP, StreamOptions
+
+REQUIRED_COLUMNS = ("id", "season", "name", "team_code", "sport_id", "active", "link")
+LATEST_COLUMNS = ("name", "location_name", "venue_id", "parent_org_id", "active")
+ROUTES = {"accepted": PASSES, "quarantined": FAILS}
+
+_HOMES_SCHEMA = "team_id bigint, home_location string, n_votes bigint, n_total bigint, changed boolean"
+
+
+def stream_route_refreshes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    options: StreamOptions = CATCH_UP,
+) -> DataFrame:
+    """Check each arriving record once, and write it to the table ``accepted`` or ``quarantined``."""
+    out_dir = output_folder(spark, out_dir, "routed-refreshes")
+    leagues = read_table(spark, data_dir, "raw_leagues")
+    arriving = runner.read_stream(spark, data_dir, "team_refreshes", options)
+
+    def route(batch: DataFrame, number: int) -> None:
+        checked = check_refreshes(batch, leagues)
+        with cached(checked):
+            for name, condition in ROUTES.items():
+                runner.write_batch_folder(checked.where(condition), join_path(out_dir, name), number)
+
+    fresh = runner.first_deliveries(arriving, "refresh_id", "fetched_at", options)
+    runner.run_stream(fresh, route, out_dir, options)
+
+    schema = check_refreshes(arriving, leagues).schema
+    routed = {
+        name: runner.read_batch_folders(spark, join_path(out_dir, name), schema) for name in ROUTES
+    }
+    return union_labelled(routed, "route").selectExpr(
+        "refresh_id", "id AS team_id", "route", FAILED_RULES
+    )
+
+
+def check_refreshes(refreshes: DataFrame, raw_leagues: DataFrame) -> DataFrame:
+    """Add ``failed_rules`` for the rules that one record can decide, and leave it as it came."""
+    season = UINT32.convert("season", "string")
+    failures = {f"null:{column}": f"{column} IS NULL" for column in REQUIRED_COLUMNS} | {
+        "type:season": f"season IS NOT NULL AND {season} IS NULL",
+        "pattern:link": f"NOT {contains_match('link', LINK_PATTERN)}",
+        LEAGUE_RULE: f"league_id <> {NO_LEAGUE} AND NOT is_listed",
+    }
+    return flag_match(refreshes, raw_leagues, {"league_id": "id"}, "is_listed").selectExpr(
+        *refreshes.columns, f"sort_array({names_where(failures)}) AS {FAILED_RULES}"
+    )
+
+
+def stream_latest_teams(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    options: StreamOptions = CATCH_UP,
+) -> DataFrame:
+    """Keep the table ``latest_teams`` at the last fetched version of each team season.
+
+    A row counts however late it arrives, but an older fetch never replaces a newer one.
+    """
+    out_dir = output_folder(spark, out_dir, "latest-teams")
+    arriving = runner.read_stream(spark, data_dir, "team_refreshes", options)
+    latest = latest_refreshes(arriving, LATEST_COLUMNS).select(
+        *TEAM_KEY, "refresh_id", "fetched_at", "first_fetched_at", *LATEST_COLUMNS
+    )
+    table = KeyedTable(spark, join_path(out_dir, "latest_teams"), latest.schema, TEAM_KEY)
+    runner.run_stream(latest, table.upsert, out_dir, options)
+    return table.read()
+
+
+def stream_location_modes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    options: StreamOptions = CATCH_UP,
+) -> DataFrame:
+    """Keep the table ``home_locations`` current for every team that a refresh has voted on.
+
+    The landed snapshots give the starting votes, and ``changed`` says that they alone would give
+    another location or none. A micro-batch rewrites only the votes and teams that it touches.
+    """
+    out_dir = output_folder(spark, out_dir, "location-modes")
+    can_vote = "id IS NOT NULL AND location_name IS NOT NULL"
+    landed = count_votes(read_table(spark, data_dir, "raw_teams").where(can_vote), "id", "location_name")
+    landed = landed.withColumn("n_landed", F.col("n_votes"))
+    votes = KeyedTable(spark, join_path(out_dir, "votes"), landed.schema, ("id", "location_name"))
+    homes = KeyedTable(
+        spark, join_path(out_dir, "home_locations"), StructType.fromDDL(_HOMES_SCHEMA), ("team_id",)
+    )
+    if votes.latest_version() is None:
+        votes.create(landed)
+
+    def tally(batch: DataFrame, number: int) -> None:
+        added = count_votes(batch, "id", "location_name").withColumn("n_landed", F.lit(0))
+        with cached(added):
+            # Version n holds the votes before batch n, so a replay starts from the same counts.
+            before = with_match(votes.read(number), added, "id")
+            totals = before.unionByName(added).groupBy(*votes.key).agg(
+                F.sum("n_votes").alias("n_votes"), F.sum("n_landed").alias("n_landed")
+            )
+            homes.upsert(_home_locations(votes.upsert(totals, number + 1)), number)
+
+    arriving = runner.read_stream(spark, data_dir, "team_refreshes", options)
+    ballots = arriving.where(can_vote).select("refresh_id", "fetched_at", "id", "location_name")
+    fresh = runner.first_deliveries(ballots, "refresh_id", "fetched_at", options)
+    runner.run_stream(fresh, tally, out_dir, options)
+    return homes.read()
+
+
+def _home_locations(votes: DataFrame) -> DataFrame:
+    home = most_voted("location_name", "n_votes")
+    return votes.groupBy(F.col("id").alias("team_id")).agg(
+        home.alias("home_location"),
+        F.max("n_votes").alias("n_votes"),
+        F.sum("n_votes").alias("n_total"),
+        (~home.eqNullSafe(most_voted("location_name", "n_landed"))).alias("changed"),
+    )

@@ -43,6 +43,8 @@ _INPUTS = {
     },
 }
 
+_COUNTS = {"n_rows": "true", "n_failed": FAILS}
+
 
 def etl_table_by_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
@@ -59,7 +61,7 @@ def etl_table_by_table(
 
     done = {} if strict else run_together(spark, run, TABLES)
     verdicts = {step: done[step] if step in done else run(step) for step in STEPS}
-    counts = count_rows(spark, verdicts, "step_name", {"n_rows": "true", "n_failed": FAILS})
+    counts = count_rows(spark, verdicts, "step_name", _COUNTS)
 
     step_no = F.array_position(F.lit(list(STEPS)), F.col("step_name")).cast("int")
     steps = counts.select(step_no.alias("step_no"), "*")
@@ -70,6 +72,14 @@ def etl_table_by_table(
     )
 
 
+def etl_step(
+    spark: SparkSession, data_dir: str, out_dir: str, step: str, *, strict: bool = False
+) -> DataFrame:
+    """Run one step of the pipeline alone, and count the rows and failures of its tables."""
+    tables = run_step(spark, data_dir, out_dir, step, strict=strict)
+    return count_rows(spark, tables, "table_name", _COUNTS)
+
+
 def run_step(
     spark: SparkSession, data_dir: str, out_dir: str, step: str, *, strict: bool = False
 ) -> dict[str, DataFrame]:

@@ -26,48 +26,72 @@ _NEEDED = ("url", "response_id", "endpoint", "status", "body")
 
 
 def extract_sports(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    scope: Scope = EVERYTHING,
+    strict: bool = False,
 ) -> DataFrame:
     """Extract the sports listing together with the sports that must be asked for by id."""
-    return extract_dataset(spark, data_dir, out_dir, dataset="sports", **options)
+    return extract_dataset("sports", spark, data_dir, out_dir, scope, strict)
 
 
 def extract_leagues(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    scope: Scope = EVERYTHING,
+    strict: bool = False,
 ) -> DataFrame:
     """Extract the league listing."""
-    return extract_dataset(spark, data_dir, out_dir, dataset="leagues", **options)
+    return extract_dataset("leagues", spark, data_dir, out_dir, scope, strict)
 
 
 def extract_seasons(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    scope: Scope = EVERYTHING,
+    strict: bool = False,
 ) -> DataFrame:
     """Extract every league's yearly calendars from the long multi-year responses."""
-    return extract_dataset(spark, data_dir, out_dir, dataset="seasons", **options)
+    return extract_dataset("seasons", spark, data_dir, out_dir, scope, strict)
 
 
 def extract_divisions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    scope: Scope = EVERYTHING,
+    strict: bool = False,
 ) -> DataFrame:
     """Extract the yearly division listings into one table, although their fields differ."""
-    return extract_dataset(spark, data_dir, out_dir, dataset="divisions", **options)
+    return extract_dataset("divisions", spark, data_dir, out_dir, scope, strict)
 
 
 def extract_teams(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    scope: Scope = EVERYTHING,
+    strict: bool = False,
 ) -> DataFrame:
     """Extract the yearly team listings into one table, although their fields differ."""
-    return extract_dataset(spark, data_dir, out_dir, dataset="teams", **options)
+    return extract_dataset("teams", spark, data_dir, out_dir, scope, strict)
 
 
 def extract_dataset(
+    dataset: str,
     spark: SparkSession,
     data_dir: str,
-    out_dir: str | None = None,
-    *,
-    dataset: str,
-    scope: Scope = EVERYTHING,
-    strict: bool = False,
+    out_dir: str | None,
+    scope: Scope,
+    strict: bool,
 ) -> DataFrame:
     """Extract one dataset by its name. ``scope`` sets the years, sport and field list."""
     responses = read_table(spark, data_dir, "api_responses").where(scope.covers(dataset))

@@ -57,7 +57,7 @@ def land_missing(
 
     def land(dataset: str) -> None:
         if dataset in missing:
-            extract_dataset(spark, data_dir, out_dir, dataset=dataset, scope=scope, strict=strict)
+            extract_dataset(dataset, spark, data_dir, out_dir, scope, strict)
         elif strict and is_complete(spark, unanswered_path(out_dir, dataset)):
             raise_on_unanswered(spark.read.parquet(unanswered_path(out_dir, dataset)))
 

@@ -9,9 +9,8 @@ from dugout.operators.contracts import FAILS, PASSES, as_checked, passing_rows
 from dugout.operators.graphs import supported_nodes
 from dugout.operators.integrity import check_foreign_key
 from dugout.operators.joins import with_match
-from dugout.plans.builds import checked_tables
-from dugout.plans.contracts import NO_LEAGUE
-from dugout.session import run_together
+from dugout.plans.builds import stage_valid_rows
+from dugout.plans.contracts import CONTRACTS, NO_LEAGUE
 from dugout.sources.storage import output_folder, stage
 
 
@@ -24,8 +23,7 @@ def cascade_orphan_removal(
     it lacked. Returns one row of counts per table.
     """
     out_dir = output_folder(spark, out_dir, "cascade")
-    checked = checked_tables(spark, data_dir)
-    valid = run_together(spark, lambda name: stage(passing_rows(checked[name]), name), checked)
+    valid = stage_valid_rows(spark, data_dir, {name: c.columns for name, c in CONTRACTS.items()})
     published = publish(spark, mark_orphans(valid), out_dir)
     counts = {"n_start": "true", "n_removed": FAILS, "n_kept": PASSES}
     return count_rows(spark, published, "table_name", counts)
@@ -45,9 +43,13 @@ def mark_orphans(valid: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
     require("seasons", "league_id", "leagues", "unknown_league")
     require("sports", "sport_id", "seasons", "no_season")
+    tables["sports"] = stage(tables["sports"], "sports")
     require("seasons", "sport_id", "sports", "unknown_sport")
+
     require("divisions", "league_id", "leagues", "unknown_league")
+    tables["divisions"] = stage(tables["divisions"], "divisions")
     require("division_seasons", "division_id", "divisions", "unknown_division")
+
     require("team_seasons", "team_id", "teams", "unknown_team")
     require("team_seasons", "sport_id", "sports", "unknown_sport")
     require("team_seasons", "league_id", "leagues", "unknown_league", f"league_id = {NO_LEAGUE}")
@@ -62,7 +64,7 @@ def _require_parents(team_seasons: DataFrame) -> DataFrame:
         "season", "team_id AS node", "parent_org_id AS parent"
     )
     # Only clubs that are somebody's parent can pass a removal on.
-    parents = with_match(links, links, {"season": "season", "node": "parent"})
+    parents = with_match(links, links, {"node": "parent", "season": "season"})
     return check_foreign_key(
         team_seasons,
         supported_nodes(parents, within=["season"]),

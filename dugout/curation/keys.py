@@ -8,7 +8,7 @@ from dugout.errors import ContractViolation
 from dugout.operators.contracts import FAILED_RULES, fails_any, passing_rows
 from dugout.operators.joins import flag_match, with_match, without_match
 from dugout.operators.shape import union_labelled
-from dugout.plans.builds import checked_tables
+from dugout.plans.builds import checked_tables, stage_valid_rows
 from dugout.plans.keys import LEAGUE_MEMBERS, LEAGUE_RULE, SPORT_RULES, known_leagues, match_sports
 from dugout.session import cached, run_together
 from dugout.sources.storage import join_path, output_folder, write_table
@@ -37,13 +37,13 @@ def sport_season_rejects(
     """
     out_dir = output_folder(spark, out_dir, "sport-rejects")
     checked = checked_tables(spark, data_dir, SPORT_RULES)
-    matched = match_sports(checked)
+    with cached(*checked.values()):
+        matched = match_sports(checked)
 
-    def write(table: str) -> DataFrame:
-        unmatched = matched[table].where(fails_any(SPORT_RULES.values()))
-        return write_table(unmatched, join_path(out_dir, "unmatched", table))
+        def write(table: str) -> DataFrame:
+            unmatched = matched[table].where(fails_any(SPORT_RULES.values()))
+            return write_table(unmatched, join_path(out_dir, "unmatched", table))
 
-    with cached(*checked.values()):
         rejects = union_labelled(run_together(spark, write, matched), "table_name")
     return rejects.selectExpr(
         "table_name", "sport_id", "league_id", "season", f"{FAILED_RULES}[0] AS reason"
@@ -56,13 +56,15 @@ def league_key_violations(spark: SparkSession, data_dir: str, *, strict: bool =
     ``cause`` is ``invalid`` if the league is listed but breaks its contract, else ``absent``.
     Strict mode raises ``ContractViolation`` if there is any.
     """
-    checked = checked_tables(spark, data_dir, ["sports", "leagues", *LEAGUE_MEMBERS])
-    members = {name: passing_rows(checked[name]) for name in LEAGUE_MEMBERS}
-    members["seasons"] = with_match(members["seasons"], passing_rows(checked["sports"]), "sport_id")
+    keys = dict.fromkeys(["leagues", *LEAGUE_MEMBERS], ["league_id"])
+    valid = stage_valid_rows(
+        spark, data_dir, keys | {"sports": ["sport_id"], "seasons": ["league_id", "sport_id"]}
+    )
+    valid["seasons"] = with_match(valid["seasons"], valid["sports"], "sport_id")
 
-    uses = union_labelled({name: t.select("league_id") for name, t in members.items()}, "table_name")
+    uses = union_labelled({name: valid[name] for name in LEAGUE_MEMBERS}, "table_name")
     counts = uses.groupBy("table_name", "league_id").agg(F.count("*").alias("n_rows"))
-    violations = without_match(counts, known_leagues(checked["leagues"]), "league_id")
+    violations = without_match(counts, known_leagues(valid["leagues"]), "league_id")
     if strict:
         per_table = violations.groupBy("table_name").sum("n_rows").collect()
         if per_table:

@@ -11,6 +11,8 @@ rerun replaces both. Each job returns one row of counts per table. Strict mode r
 ``ContractViolation`` on invalid or orphaned rows and publishes nothing.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,15 +21,15 @@ from dugout.ingest.crawl import crawl
 from dugout.ingest.landing import land_missing, missing_datasets
 from dugout.ingest.planning import describe_requests, plan_requests
 from dugout.ingest.scope import EVERYTHING, Scope
-from dugout.operators.contracts import FAILS, PASSES, fails_any, raise_on_failures
+from dugout.operators.contracts import FAILS, PASSES, fails_any, passing_rows
 from dugout.operators.shape import union_labelled
 from dugout.plans.builds import BUILDS, checked_tables
 from dugout.plans.keys import LEAGUE_RULE, SPORT_RULES, match_leagues, match_sports
-from dugout.session import cached
+from dugout.session import cached, run_concurrently
 from dugout.sources.datasets import RAW_TABLES
 from dugout.sources.responses import raise_on_unanswered
 from dugout.sources.service import Service
-from dugout.sources.storage import output_folder
+from dugout.sources.storage import output_folder, stage
 from dugout.sources.tables import read_tables
 
 _IS_UNMATCHED = fails_any(SPORT_RULES.values())
@@ -48,12 +50,13 @@ def etl_warm_run(
     """Turn five landed tables into seven repaired, validated tables with enforced keys."""
     out_dir = output_folder(spark, out_dir, "etl")
     checked = checked_tables(spark, data_dir)
-    judged = checked | match_sports(checked)
-    judged |= match_leagues(judged)
-    with cached(checked["sports"], checked["seasons"], checked["leagues"], *judged.values()):
-        if strict:
-            raise_on_failures({n: t.where(f"NOT {_IS_UNMATCHED}") for n, t in judged.items()})
-        published = publish(spark, judged, out_dir)
+    league_ids = passing_rows(checked["leagues"]).select("league_id")
+    with cached(checked["sports"], checked["seasons"], checked["leagues"]):
+        matched, valid_leagues = run_concurrently(
+            spark, lambda: match_sports(checked), lambda: stage(league_ids, "valid-leagues")
+        )
+        judged = checked | matched | match_leagues(checked | matched, valid_leagues)
+        published = publish(spark, judged, out_dir, strict, tolerated=SPORT_RULES.values())
     return count_rows(spark, published, "table_name", _STAGE_COUNTS)
 
 
@@ -99,4 +102,6 @@ def etl_live_run(
         requests = describe_requests(plan_requests(spark, scope, missing)).drop("params")
         outcomes = crawl(requests.dropDuplicates(["url"]), service, out_dir)
         raise_on_unanswered(outcomes.where("outcome <> 'ok'"))
-    return etl_cold_run(spark, out_dir, out_dir, scope=scope, strict=strict)
+    # The store may also hold answers to an earlier run with another scope.
+    as_planned = replace(scope, allow_slices=False)
+    return etl_cold_run(spark, out_dir, out_dir, scope=as_planned, strict=strict)

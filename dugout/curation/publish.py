@@ -1,6 +1,6 @@
 """Publish checked tables: passing rows to ``curated/NAME``, the rest to ``rejected/NAME``."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,36 +29,45 @@ def rejected_path(out_dir: str, table: str) -> str:
 
 
 def publish(
-    spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str, strict: bool = False
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    out_dir: str,
+    strict: bool = False,
+    tolerated: Collection[str] = (),
 ) -> dict[str, DataFrame]:
     """Write checked tables in place of earlier ones, and return them as read back.
 
-    Strict mode raises ``ContractViolation`` if any row fails, and then writes nothing.
+    Strict mode raises ``ContractViolation`` if a row breaks any but the ``tolerated`` rules, and
+    then writes nothing.
     """
 
     def write(name: str) -> DataFrame:
-        rejected = write_table(quarantine_rows(tables[name]), rejected_path(out_dir, name))
-        kept = write_table(passing_rows(tables[name]), curated_path(out_dir, name))
+        with cached(tables[name]):
+            rejected = write_table(quarantine_rows(tables[name]), rejected_path(out_dir, name))
+            kept = write_table(passing_rows(tables[name]), curated_path(out_dir, name))
         return as_checked(kept).unionByName(rejected)
 
+    if not strict:
+        return run_together(spark, write, tables)
     with cached(*tables.values()):
-        if strict:
-            raise_on_failures(tables)
+        raise_on_failures(tables, tolerated)
         return run_together(spark, write, tables)
 
 
 def count_rows(
     spark: SparkSession, tables: Mapping[str, DataFrame], label: str, counts: Mapping[str, str]
 ) -> DataFrame:
-    """Return one row per checked table, even an empty one, named in the column ``label``.
+    """Return one row per checked table, even an empty one, in order and named in ``label``.
 
     ``counts`` maps each further column to the SQL condition on ``failed_rules`` that it counts.
     """
     verdicts = union_labelled({name: t.select(FAILED_RULES) for name, t in tables.items()}, label)
-    names = f"explode(array({', '.join(map(literal, tables))})) AS {label}"
+    names = f"posexplode(array({', '.join(map(literal, tables))})) AS (_place, {label})"
     placeholders = spark.range(1, numPartitions=1).selectExpr(names)
     aggregates = [
         F.expr(f"count_if({FAILED_RULES} IS NOT NULL AND ({condition})) AS {column}")
         for column, condition in counts.items()
     ]
-    return union_by_name([verdicts, placeholders]).groupBy(label).agg(*aggregates)
+    by_table = union_by_name([verdicts, placeholders]).groupBy(label)
+    counted = by_table.agg(F.max("_place").alias("_place"), *aggregates)
+    return counted.coalesce(1).sortWithinPartitions("_place").drop("_place")

@@ -28,7 +28,11 @@ verdicts AS (
         AND fate IN ('orphaned', 'kept')
 ),
 counts AS (
-    SELECT step_no::INT AS step_no, step_name, count(fails) AS n_rows, count(*) FILTER (fails) AS n_failed
+    SELECT
+        step_no::INT AS step_no,
+        step_name,
+        count(fails) AS n_rows,
+        count(*) FILTER (fails) AS n_failed
     FROM unnest([
         'sports', 'leagues', 'seasons', 'sport_filter', 'divisions', 'division_seasons',
         'teams', 'team_seasons', 'league_keys'

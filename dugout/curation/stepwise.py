@@ -11,7 +11,7 @@ from dugout.curation.publish import count_rows, curated_path, publish
 from dugout.errors import DataError
 from dugout.operators.contracts import FAILED_RULES, FAILS, as_checked
 from dugout.operators.shape import union_by_name
-from dugout.plans.builds import TABLES, build_team_seasons, checked_tables
+from dugout.plans.builds import TABLES, build_team_seasons, checked_table
 from dugout.plans.keys import match_leagues, match_sports
 from dugout.session import run_together
 from dugout.sources.storage import is_complete, join_path, output_folder
@@ -95,13 +95,14 @@ def run_step(
         return publish(spark, match_sports(_read_inputs(spark, out_dir, step)), step_dir)
     if step == LEAGUE_KEYS:
         inputs = _read_inputs(spark, out_dir, step)
-        return inputs | publish(spark, match_leagues(inputs), step_dir, strict)
+        matched = match_leagues(inputs, valid_leagues=inputs["leagues"])
+        return inputs | publish(spark, matched, step_dir, strict)
     if step == "team_seasons":
         raw_teams = read_table(spark, data_dir, "raw_teams")
-        checked = {step: build_team_seasons(raw_teams, keep_unaffiliated=False)}
+        checked = build_team_seasons(raw_teams, keep_unaffiliated=False)
     else:
-        checked = checked_tables(spark, data_dir, [step])
-    return publish(spark, checked, step_dir, strict)
+        checked = checked_table(spark, data_dir, step)
+    return publish(spark, {step: checked}, step_dir, strict)
 
 
 def _read_inputs(spark: SparkSession, out_dir: str, step: str) -> dict[str, DataFrame]:

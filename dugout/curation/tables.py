@@ -15,7 +15,7 @@ from dugout.operators.contracts import (
     raise_on_failures,
 )
 from dugout.plans import contracts
-from dugout.plans.builds import checked_tables
+from dugout.plans.builds import checked_table
 from dugout.plans.calendars import played_calendars, repair_calendars, typed_calendars
 from dugout.sources.storage import output_folder
 from dugout.sources.tables import read_table
@@ -90,4 +90,4 @@ def _curate(
     table: str, spark: SparkSession, data_dir: str, out_dir: str | None, strict: bool
 ) -> DataFrame:
     out_dir = output_folder(spark, out_dir, f"curate-{table}")
-    return publish(spark, checked_tables(spark, data_dir, [table]), out_dir, strict)[table]
+    return publish(spark, {table: checked_table(spark, data_dir, table)}, out_dir, strict)[table]

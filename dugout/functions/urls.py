@@ -1,5 +1,7 @@
 """The canonical url of a request, which is its identity in every queue, log and store."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,17 @@ def request_url(endpoint: Column | str = "endpoint", params: Column | str = "par
     return F.concat_ws("?", F.concat(F.lit(API_ROOT), endpoint), query)
 
 
+def url_text(endpoint: str, params: Mapping[str, str]) -> str:
+    """Return what ``request_url`` gives for one request that is known in Python."""
+    query = "&".join(f"{name}={value}" for name, value in sorted(params.items()))
+    return f"{API_ROOT}{endpoint}?{query}" if query else f"{API_ROOT}{endpoint}"
+
+
+def url_sends(name: str, value: str, url: Column | str = "url") -> Column:
+    """Whether a url has this parameter with exactly this value."""
+    return F.array_contains(F.split(url, "[?&]"), f"{name}={value}")
+
+
 def param_value(name: str, params: Column | str = "params") -> Column:
     """Return the value that a request sends for one parameter, or null."""
     return F.get(F.filter(_sent(params), lambda p: p["name"] == name), 0)["value"]

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dugout.functions.aggregates import first_in_order
-from dugout.operators.joins import lookup_join, with_match
+from dugout.operators.joins import lookup_join, with_match, without_match
 from dugout.operators.repair import fill_defaults
-from dugout.operators.shape import union_labelled
 from dugout.plans.contracts import NO_LEAGUE
 from dugout.sources.keyed_table import KeyedTable
-from dugout.sources.storage import join_path, output_folder, write_table
+from dugout.sources.storage import join_path, output_folder, scan_or_empty, write_table
 from dugout.sources.tables import SCHEMAS, read_tables
 
 TEAM_KEY = ("team_id", "season", "league_id")
@@ -62,17 +61,17 @@ def upsert_team_refreshes(
     """Merge ``team_refreshes`` into the stored team snapshots, and return the stored table.
 
     The first run into ``out_dir`` builds that table from ``raw_teams``. Rows without a key are
-    set aside in ``keyless``. ``origin`` is ``landed``, ``updated`` or ``inserted``.
+    set aside under ``keyless``. ``origin`` is ``landed``, ``updated`` or ``inserted``.
     """
     out_dir = output_folder(spark, out_dir, "team-snapshots")
     tables = read_tables(spark, data_dir, ["raw_teams", "team_refreshes"])
-    keyless = {name: rows.where(f"NOT ({_HAS_KEY})") for name, rows in tables.items()}
-    write_table(union_labelled(keyless, "source"), join_path(out_dir, "keyless"))
-
+    landed, refreshes = tables["raw_teams"], tables["team_refreshes"]
     stored = team_snapshots(spark, out_dir)
     if stored.latest_version() is None:
-        stored.create(_landed_snapshots(tables["raw_teams"]))
-    merge_refreshes(stored, tables["team_refreshes"])
+        write_table(landed.where(f"NOT ({_HAS_KEY})"), join_path(out_dir, "keyless", "raw_teams"))
+        stored.create(_landed_snapshots(landed))
+    _set_keyless_aside(refreshes, join_path(out_dir, "keyless", "team_refreshes"))
+    merge_refreshes(stored, refreshes)
     return stored.read().drop("fetched_at")
 
 
@@ -120,9 +119,17 @@ def keyed_teams(records: DataFrame) -> DataFrame:
     return fill_defaults(keyed, {"league_id": NO_LEAGUE})
 
 
+def _set_keyless_aside(refreshes: DataFrame, path: str) -> None:
+    """Add the refreshes without a key to those of earlier merges, each once."""
+    spark = refreshes.sparkSession
+    keyless = refreshes.where(f"NOT ({_HAS_KEY})").distinct()
+    earlier = scan_or_empty(spark, path, keyless.schema)
+    without_match(keyless, earlier, "refresh_id").write.mode("append").parquet(path)
+
+
 def _landed_snapshots(raw_teams: DataFrame) -> DataFrame:
-    first = keyed_teams(raw_teams).groupBy(*TEAM_KEY).agg(first_in_order(STORED_COLUMNS).alias("row"))
-    return first.selectExpr(
+    by_key = keyed_teams(raw_teams).groupBy(*TEAM_KEY)
+    return by_key.agg(first_in_order(STORED_COLUMNS).alias("row")).selectExpr(
         *TEAM_KEY,
         "row.*",
         "'landed' AS origin",

@@ -41,7 +41,8 @@ def team_history(spark: SparkSession, out_dir: str) -> KeyedTable:
     change together, which makes them one key.
     """
     schema = StructType.fromDDL(f"{table_ddl('raw_teams')}, is_filled boolean")
-    return KeyedTable(spark, join_path(out_dir, "team_history"), schema, ("id", "season", "is_filled"))
+    path = join_path(out_dir, "team_history")
+    return KeyedTable(spark, path, schema, key=("id", "season", "is_filled"))
 
 
 def build_history(raw_teams: DataFrame) -> DataFrame:

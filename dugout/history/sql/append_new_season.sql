@@ -4,7 +4,8 @@ WITH teams AS (
 homes AS (
     SELECT
         id,
-        first(location_name ORDER BY n_before DESC, location_name) FILTER (n_before > 0) AS old_home,
+        first(location_name ORDER BY n_before DESC, location_name) FILTER (n_before > 0)
+            AS old_home,
         first(location_name ORDER BY n_after DESC, location_name) AS new_home
     FROM (
         SELECT id, location_name, count(*) FILTER (NOT is_new) AS n_before, count(*) AS n_after

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dugout.ingest.planning import describe_requests
 from dugout.sources.responses import judge_responses, raise_on_unanswered
 from dugout.sources.service import RecordedService, Service
-from dugout.sources.storage import empty_table, exists, output_folder
+from dugout.sources.storage import output_folder, scan_or_empty
 from dugout.sources.tables import read_table, table_ddl, table_path
 
 STORE_SCHEMA = f"{table_ddl('api_responses')}, body_bytes bigint, n_records bigint, outcome string"
@@ -66,17 +66,19 @@ def resume_crawl(queue: DataFrame, service: Service, store_dir: str) -> DataFram
 def distinct_requests(queue: DataFrame) -> DataFrame:
     """Merge the requests for one url into the first of them, counting them as ``n_requests``."""
     request = F.struct("request_id", "dataset", "endpoint", "season", "sport_id", "field_list")
-    merged = describe_requests(queue).groupBy("url").agg(
-        F.min_by(request, "request_id").alias("first"), F.count("*").alias("n_requests")
+    return (
+        describe_requests(queue)
+        .groupBy("url")
+        .agg(F.min_by(request, "request_id").alias("first"), F.count("*").alias("n_requests"))
+        .select("url", "first.*", "n_requests")
     )
-    return merged.select("url", "first.*", "n_requests")
 
 
 def crawl(requests: DataFrame, service: Service, store_dir: str) -> DataFrame:
     """Send the requests, one row per url, that the store has no good answer to. Nothing is retried.
 
     Returns all the requests with their standing afterwards: the ``response_id``, ``status``,
-    ``body_bytes``, ``n_records`` and ``outcome`` of the first good answer, else of the last attempt.
+    ``body_bytes``, ``n_records`` and ``outcome`` of the first good answer or the last attempt.
     """
     spark = requests.sparkSession
     pending = requests.join(_answered_urls(spark, store_dir), "url", "left_anti")
@@ -84,8 +86,9 @@ def crawl(requests: DataFrame, service: Service, store_dir: str) -> DataFrame:
         store_responses(wave, store_dir)
 
     attempt = F.struct("response_id", "status", "body_bytes", "n_records", "outcome")
-    preference = F.expr("struct(outcome = 'ok', IF(outcome = 'ok', ~response_id, response_id))")
-    best = read_store(spark, store_dir).groupBy("url").agg(F.max_by(attempt, preference).alias("best"))
+    preference = F.expr("struct(outcome = 'ok', IF(outcome = 'ok', -response_id, response_id))")
+    attempts = read_store(spark, store_dir)
+    best = attempts.groupBy("url").agg(F.max_by(attempt, preference).alias("best"))
     outcomes = requests.join(best.select("url", "best.*"), "url", "left")
     return outcomes.fillna({"outcome": "no_answer"})
 
@@ -101,10 +104,7 @@ def store_responses(responses: DataFrame, store_dir: str) -> None:
 
 def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
     """Scan the attempts stored so far; a store that does not exist yet is empty."""
-    path = table_path(store_dir, "api_responses")
-    if not exists(spark, path):
-        return empty_table(spark, STORE_SCHEMA)
-    return spark.read.schema(STORE_SCHEMA).parquet(path)
+    return scan_or_empty(spark, table_path(store_dir, "api_responses"), STORE_SCHEMA)
 
 
 def _answered_urls(spark: SparkSession, store_dir: str) -> DataFrame:

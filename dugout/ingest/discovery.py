@@ -114,11 +114,14 @@ def _count_leaves(usable: DataFrame, group: list[str]) -> DataFrame:
     leaves = record_leaves(usable, group).selectExpr(
         *group, "inline(array_append(map_entries(leaves), NULL)) AS (path, leaf)"
     )
-    by_kind = leaves.groupBy(*group, "path", "leaf.kind").count()
-    counts = by_kind.groupBy(*group, "path").agg(
+    return stage(_summarize_paths(leaves.select(*group, "path", "leaf.kind"), group), "leaf-counts")
+
+
+def _summarize_paths(leaves: DataFrame, group: list[str]) -> DataFrame:
+    by_kind = leaves.groupBy(*group, "path", "kind").count()
+    return by_kind.groupBy(*group, "path").agg(
         F.sum("count").alias("n_present"), F.sort_array(F.collect_list("kind")).alias("kinds")
     )
-    return stage(counts, "leaf-counts")
 
 
 def _write_wide_tables(records: DataFrame, folder: str, max_columns: int) -> None:
@@ -140,11 +143,9 @@ def _wide_columns(records: DataFrame, max_columns: int) -> dict[str, list[str]]:
     is_huge = "leaf.kind = 'integer' AND try_cast(leaf.value AS BIGINT) IS NULL"
     fields = (
         leaves.selectExpr("dataset", "path", f"IF({is_huge}, 'string', leaf.kind) AS kind")
-        .distinct()
-        .groupBy("dataset", "path")
-        .agg(F.sort_array(F.collect_list("kind")).alias("kinds"))
+        .transform(_summarize_paths, ["dataset"])
+        .orderBy(F.desc("n_present"), "dataset", "path")
         .selectExpr("dataset", "path", _COLUMN_TYPE)
-        .orderBy("dataset", "path")
         .take(max_columns + 1)
     )
     if len(fields) > max_columns:
@@ -156,7 +157,7 @@ def _wide_columns(records: DataFrame, max_columns: int) -> dict[str, list[str]]:
         if path is None:
             continue
         name = path
-        # Spark's column names ignore case, JSON's field names do not.
+        # Unlike field names, column names ignore case; the more frequent field keeps its own.
         while not name or name.lower() in taken:
             name += "_"
         value = f"CAST(leaves[{literal(path)}].value AS {_WIDE_TYPES.get(column_type, 'STRING')})"

@@ -6,12 +6,16 @@ never double a listing; records that the service itself repeats stay. Each job w
 returns the landed rows. Strict mode raises on such urls before it lands anything.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.ingest.scope import EVERYTHING, Scope
 from dugout.operators.shape import union_labelled
-from dugout.session import cached, run_together
+from dugout.session import run_together
 from dugout.sources.datasets import DATASETS
 from dugout.sources.responses import (
     first_answers,
@@ -19,7 +23,7 @@ from dugout.sources.responses import (
     judge_responses,
     raise_on_unanswered,
 )
-from dugout.sources.storage import join_path, output_folder, write_table
+from dugout.sources.storage import join_path, output_folder, stage, write_table
 from dugout.sources.tables import read_table, table_path
 
 _NEEDED = ("url", "response_id", "endpoint", "status", "body")
@@ -34,7 +38,7 @@ def extract_sports(
     strict: bool = False,
 ) -> DataFrame:
     """Extract the sports listing together with the sports that must be asked for by id."""
-    return extract_dataset("sports", spark, data_dir, out_dir, scope, strict)
+    return _extract("sports", spark, data_dir, out_dir, scope, strict)
 
 
 def extract_leagues(
@@ -46,7 +50,7 @@ def extract_leagues(
     strict: bool = False,
 ) -> DataFrame:
     """Extract the league listing."""
-    return extract_dataset("leagues", spark, data_dir, out_dir, scope, strict)
+    return _extract("leagues", spark, data_dir, out_dir, scope, strict)
 
 
 def extract_seasons(
@@ -58,7 +62,7 @@ def extract_seasons(
     strict: bool = False,
 ) -> DataFrame:
     """Extract every league's yearly calendars from the long multi-year responses."""
-    return extract_dataset("seasons", spark, data_dir, out_dir, scope, strict)
+    return _extract("seasons", spark, data_dir, out_dir, scope, strict)
 
 
 def extract_divisions(
@@ -70,7 +74,7 @@ def extract_divisions(
     strict: bool = False,
 ) -> DataFrame:
     """Extract the yearly division listings into one table, although their fields differ."""
-    return extract_dataset("divisions", spark, data_dir, out_dir, scope, strict)
+    return _extract("divisions", spark, data_dir, out_dir, scope, strict)
 
 
 def extract_teams(
@@ -82,10 +86,10 @@ def extract_teams(
     strict: bool = False,
 ) -> DataFrame:
     """Extract the yearly team listings into one table, although their fields differ."""
-    return extract_dataset("teams", spark, data_dir, out_dir, scope, strict)
+    return _extract("teams", spark, data_dir, out_dir, scope, strict)
 
 
-def extract_dataset(
+def _extract(
     dataset: str,
     spark: SparkSession,
     data_dir: str,
@@ -93,18 +97,32 @@ def extract_dataset(
     scope: Scope,
     strict: bool,
 ) -> DataFrame:
-    """Extract one dataset by its name. ``scope`` sets the years, sport and field list."""
-    responses = read_table(spark, data_dir, "api_responses").where(scope.covers(dataset))
+    responses = read_table(spark, data_dir, "api_responses")
     out_dir = output_folder(spark, out_dir, f"extract-{dataset}")
-    answers = first_answers(judge_responses(responses.select(*_NEEDED)))
-    with cached(answers):
-        unanswered = answers.where("response_id IS NULL").select("url")
+    return extract_datasets(responses, [dataset], out_dir, scope=scope, strict=strict)[dataset]
+
+
+def extract_datasets(
+    responses: DataFrame,
+    datasets: Iterable[str],
+    out_dir: str,
+    *,
+    scope: Scope = EVERYTHING,
+    strict: bool = False,
+) -> dict[str, DataFrame]:
+    """Land several datasets from one scan of the log. ``scope`` sets years, sport and fields."""
+    answers = _stage_answers(responses, {dataset: scope.covers(dataset) for dataset in datasets})
+
+    def land(dataset: str) -> DataFrame:
+        unanswered = answers[dataset].where("response_id IS NULL").select("url")
         unanswered = write_table(unanswered, unanswered_path(out_dir, dataset))
         if strict:
             raise_on_unanswered(unanswered)
-        records = json_records(answers.where("response_id IS NOT NULL"), DATASETS[dataset])
+        records = json_records(answers[dataset], DATASETS[dataset])
         return write_table(records, table_path(out_dir, DATASETS[dataset].table))
 
+    return run_together(responses.sparkSession, land, answers)
+
 
 def unanswered_path(out_dir: str, dataset: str) -> str:
     """Return where an extraction lists the urls that lack a usable response."""
@@ -116,23 +134,39 @@ def extract_by_sport(
 ) -> DataFrame:
     """Extract the division and team listings that were asked for one sport at a time.
 
-    The full records land in ``by_sport/DATASET/asked_sport_id=ID``. The result shows the columns
-    that both datasets have.
+    The full records land in ``by_sport/DATASET/asked_sport_id=ID``, for the scope's sport or else
+    for every sport. The result shows the columns that both datasets have.
     """
-    responses = read_table(spark, data_dir, "api_responses").where("sport_id IS NOT NULL")
     out_dir = output_folder(spark, out_dir, "extract-by-sport")
-    asked = {"sport_id": "asked_sport_id", "season": "asked_season"}
+    by_sport = F.col("sport_id") == scope.sport_id if scope.sport_id else F.isnotnull("sport_id")
+    covers = {
+        dataset: (F.col("dataset") == dataset) & by_sport & scope.covers_year(dataset)
+        for dataset in ("divisions", "teams")
+    }
+    asked = {"asked_sport_id": F.col("sport_id"), "asked_season": F.col("season")}
+    responses = read_table(spark, data_dir, "api_responses").withColumns(asked)
+    answers = _stage_answers(responses, covers, keep=asked)
 
     def land(dataset: str) -> DataFrame:
-        covered = responses.where((F.col("dataset") == dataset) & scope.covers_year(dataset))
-        judged = judge_responses(covered.select(*_NEEDED, *asked).withColumnsRenamed(asked))
-        answers = first_answers(judged.where("fault IS NULL"))
         # Gives each sport files of a sensible size, and still spreads a large sport over tasks.
-        by_sport = answers.hint("rebalance", "asked_sport_id")
-        records = json_records(by_sport, DATASETS[dataset], keep=asked.values())
+        balanced = answers[dataset].hint("rebalance", "asked_sport_id")
+        records = json_records(balanced, DATASETS[dataset], keep=asked)
         path = join_path(out_dir, "by_sport", dataset)
         return write_table(records, path, partition_by=["asked_sport_id"]).select(
-            "response_id", "record_no", *asked.values(), "id", "name", "link", "league_id"
+            "response_id", "record_no", *asked, "id", "name", "link", "league_id"
         )
 
-    return union_labelled(run_together(spark, land, ["divisions", "teams"]), "dataset")
+    return union_labelled(run_together(spark, land, answers), "dataset")
+
+
+def _stage_answers(
+    responses: DataFrame, covers: Mapping[str, Column], keep: Iterable[str] = ()
+) -> dict[str, DataFrame]:
+    """Return, per dataset, each covered url with its first usable response or else with nulls."""
+    datasets = F.array_compact(F.array(*(F.when(test, name) for name, test in covers.items())))
+    covered = responses.where(reduce(or_, covers.values())).select(
+        F.explode(datasets).alias("dataset"), *_NEEDED, *keep
+    )
+    answers = first_answers(judge_responses(covered), per=["dataset", "url"])
+    staged = stage(answers, "answers", partition_by=["dataset"])
+    return {name: staged.where(F.col("dataset") == name) for name in covers}

@@ -1,12 +1,13 @@
-"""Audit a crawl from its log: which responses were bad, and whether it kept its pace."""
+"""Audit a crawl from its log: bad responses, answers that disagree, and its pace."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dugout.operators.joins import flag_match
+from dugout.operators.joins import flag_match, lookup_join, with_match
 from dugout.session import cached
-from dugout.sources.responses import judge_responses
-from dugout.sources.storage import join_path, output_folder, write_table
+from dugout.sources.leaves import record_leaves
+from dugout.sources.responses import judge_responses, usable_responses
+from dugout.sources.storage import join_path, output_folder, stage, write_table
 from dugout.sources.tables import read_table
 
 _MICROS_PER_MINUTE = 60_000_000
@@ -30,7 +31,42 @@ def quarantine_bad_responses(
     return quarantine.select("response_id", "dataset", "url", "status", "reason", "recovered")
 
 
-def request_pacing_audit(spark: SparkSession, data_dir: str, *, min_gap_ms: int = 1000) -> DataFrame:
+def conflicting_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find later usable responses whose records differ from the first answer to the same url.
+
+    Extraction keeps only the first answer and the cache never expires, so these are changes that
+    the raw tables miss. ``n_added`` and ``n_removed`` count distinct records; a changed record is
+    one of each. The order of records and fields, null fields and layout make no difference.
+    """
+    responses = read_table(spark, data_dir, "api_responses").where("status = 200")
+    ids = responses.groupBy("url").agg(F.expr("min(response_id) < max(response_id) AS has_several"))
+    repeated = usable_responses(with_match(responses, ids.where("has_several"), "url"))
+    repeated = stage(repeated.select("url", "response_id", "endpoint", "body"), "repeated-answers")
+
+    digest = F.expr("sha2(to_json(sort_array(map_entries(leaves))), 256) AS digest")
+    leaves = record_leaves(repeated, ["response_id"]).where("size(leaves) > 0")
+    digests = leaves.select("response_id", digest).distinct()
+    firsts = repeated.groupBy("url").agg(F.min("response_id").alias("first_response_id"))
+    answers = lookup_join(repeated.select("url", "response_id"), firsts, "url")
+    records = stage(answers.join(digests, "response_id", "left"), "answer-records")
+
+    first_records = records.where("response_id = first_response_id")
+    first_sizes = first_records.groupBy("url").agg(F.count("digest").alias("n_first"))
+    return (
+        records.where("response_id > first_response_id")
+        .transform(flag_match, first_records, ["digest", "url"], "is_kept")
+        .groupBy("url", "first_response_id", "response_id")
+        .agg(F.count("digest").alias("n_later"), F.count_if("is_kept").alias("n_kept"))
+        .transform(lookup_join, first_sizes, "url")
+        .selectExpr("*", "n_later - n_kept AS n_added", "n_first - n_kept AS n_removed")
+        .where("n_added > 0 OR n_removed > 0")
+        .drop("n_later", "n_first")
+    )
+
+
+def request_pacing_audit(
+    spark: SparkSession, data_dir: str, *, min_gap_ms: int = 1000
+) -> DataFrame:
     """Check, per crawl run, that neighbouring requests were at least ``min_gap_ms`` apart.
 
     Gaps are measured inside each minute and then between the minutes, so that one long run is

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dugout.functions.sqltext import literal
-from dugout.ingest.extract import extract_dataset, unanswered_path
+from dugout.ingest.extract import extract_datasets, unanswered_path
 from dugout.ingest.scope import EVERYTHING, Scope
 from dugout.operators.shape import union_labelled
 from dugout.session import run_together
@@ -54,14 +54,13 @@ def land_missing(
     on those that an earlier, lenient run reported.
     """
     missing = missing_datasets(spark, out_dir)
-
-    def land(dataset: str) -> None:
-        if dataset in missing:
-            extract_dataset(dataset, spark, data_dir, out_dir, scope, strict)
-        elif strict and is_complete(spark, unanswered_path(out_dir, dataset)):
-            raise_on_unanswered(spark.read.parquet(unanswered_path(out_dir, dataset)))
-
-    run_together(spark, land, DATASETS)
+    if strict:
+        for report in (unanswered_path(out_dir, name) for name in DATASETS if name not in missing):
+            if is_complete(spark, report):
+                raise_on_unanswered(spark.read.parquet(report))
+    if missing:
+        responses = read_table(spark, data_dir, "api_responses")
+        extract_datasets(responses, missing, out_dir, scope=scope, strict=strict)
     return missing
 
 

@@ -1,27 +1,73 @@
-"""Plan the requests of a crawl, as a queue shaped like ``api_requests``."""
+"""Plan the requests of a crawl.
 
-from collections.abc import Iterable
-from dataclasses import replace
+Given an ``out_dir``, a planning job also appends its requests to the queue ``api_requests`` in
+that folder, ready to be fetched.
+"""
+
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dugout.functions.sqltext import literal
 from dugout.functions.urls import param_value, request_url
-from dugout.ingest.scope import EVERYTHING, Scope, params_array
-from dugout.sources.datasets import DATASETS
-from dugout.sources.tables import SCHEMAS, read_table
+from dugout.history.intervals import YEARLY_TABLES, season_coverage_gaps
+from dugout.ingest.scope import EVERYTHING, Scope
+from dugout.sources.datasets import DATASETS, RAW_TABLES, TEAM_YEARS
+from dugout.sources.storage import stage
+from dugout.sources.tables import SCHEMAS, read_table, table_path
 
 DATASETS_BY_SPORT = ("seasons", "divisions", "teams")
 
+_PARAMS_TYPE = SCHEMAS["api_requests"]["params"]
+
 
 def plan_backfill_requests(
-    spark: SparkSession, data_dir: str, *, scope: Scope = EVERYTHING
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, scope: Scope = EVERYTHING
 ) -> DataFrame:
-    """List every request of a full backfill: for all sports together, and for each sport alone."""
-    together = replace(scope, sport_id=None)
-    sports = read_table(spark, data_dir, "raw_sports")
-    queue = plan_requests(spark, together).unionByName(plan_requests_by_sport(sports, together))
-    return describe_requests(queue).select("dataset", "url", "season", "sport_id")
+    """List every request of a full backfill: for all sports together, and for each sport alone.
+
+    A scope that is narrowed to one sport gives only the requests for that sport.
+    """
+    plan = plan_requests(spark, scope)
+    if not scope.sport_id:
+        raw_sports = read_table(spark, data_dir, "raw_sports")
+        plan = plan.unionByName(plan_requests_by_sport(raw_sports, scope))
+    if out_dir:
+        enqueue(plan, out_dir)
+    return describe_requests(plan).select("dataset", "url", "season", "sport_id")
+
+
+def plan_refetch_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """List the one-year requests that could fill holes in the landed histories.
+
+    ``n_missing_ids`` counts the leagues, divisions or teams that are listed before and after that
+    year but not in it, so the requests can be sent in order of their worth.
+    """
+    first, last = f"greatest(gap_start, {min(TEAM_YEARS)})", f"least(gap_end, {max(TEAM_YEARS)})"
+    datasets = [
+        f"{literal(entity)}, struct({literal(RAW_TABLES[table].name)} AS dataset,"
+        f" {literal(RAW_TABLES[table].endpoint)} AS endpoint)"
+        for entity, table in YEARLY_TABLES.items()
+    ]
+    params = """IF(dataset = 'seasons',
+        array(('hydrate', 'schedule'), ('seasons', string(season))),
+        array(('season', string(season))))"""
+    plan = (
+        season_coverage_gaps(spark, data_dir)
+        .where(f"{first} <= {last}")
+        .selectExpr("entity", f"explode(sequence({first}, {last})) AS season")
+        .groupBy("entity", "season")
+        .agg(F.count("*").alias("n_missing_ids"))
+        .selectExpr("*", f"inline(array(map({', '.join(datasets)})[entity]))")
+        .withColumn("params", F.expr(params).cast(_PARAMS_TYPE))
+    )
+    if out_dir:
+        plan = stage(plan, "refetch-plan")
+        enqueue(plan, out_dir)
+    return plan.select("dataset", request_url().alias("url"), "season", "n_missing_ids")
 
 
 def plan_requests(
@@ -51,11 +97,24 @@ def describe_requests(queue: DataFrame) -> DataFrame:
     )
 
 
+def enqueue(plan: DataFrame, data_dir: str) -> None:
+    """Append planned requests to the queue ``api_requests`` of a data folder."""
+    queued = plan.withColumn("queued_at", F.current_timestamp())
+    numbered = queued.withColumn("request_id", F.xxhash64("dataset", "params", "queued_at"))
+    writer = numbered.select(*SCHEMAS["api_requests"]).write.mode("append")
+    writer.parquet(table_path(data_dir, "api_requests"))
+
+
 def _request_rows(scope: Scope, datasets: Iterable[str]) -> str:
     rows = [
-        f"struct({literal(name)}, {literal(DATASETS[name].endpoint)}, {params_array(params)})"
+        f"struct({literal(name)}, {literal(DATASETS[name].endpoint)}, {_params_array(params)})"
         for name in datasets
         for params in scope.requests(name)
     ]
-    row_type = f"dataset: STRING, endpoint: STRING, params: {SCHEMAS['api_requests']['params']}"
+    row_type = f"dataset: STRING, endpoint: STRING, params: {_PARAMS_TYPE}"
     return f"inline(CAST(array({', '.join(rows)}) AS ARRAY<STRUCT<{row_type}>>))"
+
+
+def _params_array(params: Mapping[str, str]) -> str:
+    pairs = [f"struct({literal(name)}, {literal(str(value))})" for name, value in params.items()]
+    return f"CAST(array({', '.join(pairs)}) AS {_PARAMS_TYPE})"

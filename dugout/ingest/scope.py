@@ -2,12 +2,13 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dugout.functions.sqltext import literal
-from dugout.functions.urls import request_url
+from dugout.functions.urls import url_sends, url_text
 from dugout.sources import datasets
 
 # The fields of a team that the curated tables need; asking for just these shortens the bodies.
@@ -25,6 +26,9 @@ class Scope:
 
     ``sport_id`` narrows seasons, divisions and teams to one sport; None or 0 means all together.
     ``listing_params`` are further parameters for the sports and the leagues listing.
+
+    A log may hold a large listing in slices, whose urls have a further parameter. With
+    ``allow_slices`` responses are told by what they asked for; without it, by their exact url.
     """
 
     season_years: Sequence[int] = datasets.SEASON_YEARS
@@ -34,6 +38,7 @@ class Scope:
     team_fields: Sequence[str] = ()
     extra_sport_ids: Sequence[int] = datasets.UNLISTED_SPORT_IDS
     listing_params: Mapping[str, str] = field(default_factory=dict)
+    allow_slices: bool = True
 
     def __post_init__(self) -> None:
         if self.sport_id is not None and self.sport_id < 0:
@@ -54,23 +59,24 @@ class Scope:
         }[dataset]
 
     def covers(self, dataset: str) -> Column:
-        """Whether a logged response belongs to a dataset within this scope.
-
-        A large listing may come in slices, so all but the sports are told by what they asked for
-        and not by their exact url.
-        """
-        if dataset == "sports":
-            endpoint = F.lit(datasets.SPORTS.endpoint)
-            params = [F.expr(params_array(request)) for request in self.requests(dataset)]
-            return F.col("url").isin([request_url(endpoint, sent) for sent in params])
-        covered = F.col("dataset") == dataset
-        if dataset != "leagues":
-            covered &= F.col("sport_id").eqNullSafe(self.sport_id or None)
+        """Whether a logged response belongs to a dataset within this scope."""
+        requests = self.requests(dataset)
+        if dataset == "sports" or not self.allow_slices or not requests:
+            endpoint = datasets.DATASETS[dataset].endpoint
+            return F.col("url").isin([url_text(endpoint, params) for params in requests])
+
+        terms = [F.col("dataset") == dataset]
+        if dataset == "leagues":
+            terms += [url_sends(name, value) for name, value in self.listing_params.items()]
+        else:
+            terms.append(F.col("sport_id").eqNullSafe(self.sport_id or None))
+        if dataset == "seasons" and set(self.season_years) != set(datasets.SEASON_YEARS):
+            terms.append(url_sends("seasons", requests[0]["seasons"]))
         if dataset in ("divisions", "teams"):
-            covered &= self.covers_year(dataset)
+            terms.append(self.covers_year(dataset))
         if dataset == "teams":
-            covered &= F.col("field_list").eqNullSafe(",".join(self.team_fields) or None)
-        return covered
+            terms.append(F.col("field_list").eqNullSafe(",".join(self.team_fields) or None))
+        return reduce(and_, terms)
 
     def covers_year(self, dataset: str) -> Column:
         """Whether a response for ``divisions`` or ``teams`` asked for one of its years."""
@@ -81,11 +87,5 @@ class Scope:
 EVERYTHING = Scope()
 
 
-def params_array(params: Mapping[str, str]) -> str:
-    """Return request parameters as a SQL literal, typed like ``api_requests.params``."""
-    pairs = [f"struct({literal(name)}, {literal(str(value))})" for name, value in params.items()]
-    return f"CAST(array({', '.join(pairs)}) AS ARRAY<STRUCT<name: STRING, value: STRING>>)"
-
-
 def _distinct_texts(numbers: Sequence[int]) -> Iterator[str]:
     return (f"{number:d}" for number in dict.fromkeys(numbers))

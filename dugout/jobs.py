@@ -8,12 +8,13 @@ from dugout.curation import cascade, collection, keys, pipeline, stepwise, table
 from dugout.history import intervals, refreshes, seasons
 from dugout.ingest import crawl, discovery, extract, health, landing, planning
 from dugout.learning import anomalies, game_counts, sports
-from dugout.marts import affiliations, calendars, leagues, teams
-from dugout.quality import estimates, raw, repairs, rules
+from dugout.marts import affiliations, calendars, leagues, teams, venues
+from dugout.quality import estimates, raw, repairs, rules, suggestions
 from dugout.streaming import monitoring, responses, team_records
 
 _FUNCTIONS = (
     planning.plan_backfill_requests,
+    planning.plan_refetch_requests,
     crawl.fetch_requests,
     extract.extract_sports,
     extract.extract_leagues,
@@ -26,6 +27,7 @@ _FUNCTIONS = (
     discovery.infer_response_schema,
     discovery.response_schema_drift,
     health.quarantine_bad_responses,
+    health.conflicting_answers,
     health.request_pacing_audit,
     pipeline.etl_cold_run,
     pipeline.etl_warm_run,
@@ -57,6 +59,8 @@ _FUNCTIONS = (
     repairs.dropped_seasons,
     repairs.division_name_votes,
     repairs.team_home_locations,
+    suggestions.suggest_league_sports,
+    suggestions.suggest_location_spellings,
     estimates.approx_key_cardinality,
     estimates.approx_heavy_keys,
     estimates.approx_season_lengths,
@@ -72,7 +76,8 @@ _FUNCTIONS = (
     leagues.division_membership_check,
     leagues.league_turnover,
     calendars.daily_season_phases,
-    calendars.venue_season_overlaps,
+    venues.venue_directory,
+    venues.venue_season_overlaps,
     affiliations.farm_systems,
     affiliations.affiliation_roots,
     affiliations.franchise_lineages,

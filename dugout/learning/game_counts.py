@@ -25,7 +25,8 @@ def learn_missing_game_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     its own median, the harder the more seasons it has, so an unknown sport or league falls back on
     seasons of a similar calendar. Without training rows the prediction is null.
     """
-    examples = season_examples(read_table(spark, data_dir, "raw_seasons"), "n_games >= 1").selectExpr(
+    raw_seasons = read_table(spark, data_dir, "raw_seasons")
+    examples = season_examples(raw_seasons, has_label="n_games >= 1").selectExpr(
         "league_id",
         "season",
         "sport_id",
@@ -46,7 +47,8 @@ def learn_missing_game_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr(f"count(*) / (count(*) + {_PRIOR_SEASONS}) AS trust"),
         )
         pulled = F.expr("log_pace + coalesce(trust * (usual - log_pace), 0)")
-        paced = lookup_join(paced, peers, group).withColumn("log_pace", pulled).drop("usual", "trust")
+        paced = lookup_join(paced, peers, group).withColumn("log_pace", pulled)
+        paced = paced.drop("usual", "trust")
 
     return paced.selectExpr(
         "league_id",

@@ -24,6 +24,8 @@ FEATURES = (
     "all_star_game IS NOT NULL",
 )
 
+FOREST = {"numTrees": 8, "maxDepth": 10, "maxBins": 64, "featureSubsetStrategy": "0.5"}
+
 # The model's size grows with its classes, so only the most played sports can be suggested.
 MAX_SPORTS = 256
 
@@ -52,7 +54,7 @@ def learn_missing_sports(spark: SparkSession, data_dir: str, *, seed: int = 7) -
     classes = F.expr(f"array({', '.join(f'{sport_id}L' for sport_id in sport_ids)})")
     label = (F.array_position(classes, F.col("sport_id")) - 1).cast("double")
     as_classes = {"ml_attr": {"type": "nominal", "num_vals": len(sport_ids)}}
-    forest = RandomForestClassifier(numTrees=8, maxDepth=10, maxBins=64, featureSubsetStrategy="0.5", seed=seed)
-    model = forest.fit(train.select("features", label.alias("label", metadata=as_classes)))
+    labelled = train.select("features", label.alias("label", metadata=as_classes))
+    model = RandomForestClassifier(seed=seed, **FOREST).fit(labelled.where("label >= 0"))
     predicted = F.get(classes, F.col("prediction").cast("int"))
     return model.transform(examples).select(*shown, predicted.alias("predicted_sport_id"))

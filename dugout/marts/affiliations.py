@@ -59,8 +59,8 @@ def franchise_lineages(spark: SparkSession, data_dir: str) -> DataFrame:
     A team continues another if it starts the year after that one ends, at its venue and location.
     """
     teams = read_team_years(spark, data_dir)
-    lives = teams.groupBy("team_id").agg(F.min("season").alias("born"), F.max("season").alias("last"))
-    lives = stage(lives, "team-lives")
+    span = [F.min("season").alias("born"), F.max("season").alias("ended")]
+    lives = stage(teams.groupBy("team_id").agg(*span), "team-lives")
     components = connected_components(_successions(teams, lives))
     members = lookup_join(lives, components, {"team_id": "node"}).withColumn(
         "franchise_id", F.coalesce("component", "team_id")
@@ -68,7 +68,7 @@ def franchise_lineages(spark: SparkSession, data_dir: str) -> DataFrame:
     franchises = members.groupBy("franchise_id").agg(
         F.count("*").alias("n_teams"),
         F.min("born").alias("first_season"),
-        F.max("last").alias("last_season"),
+        F.max("ended").alias("last_season"),
     )
     return lookup_join(members.select("team_id", "franchise_id"), franchises, "franchise_id")
 
@@ -81,16 +81,12 @@ def _successions(teams: DataFrame, lives: DataFrame) -> DataFrame:
     """
     handover = ["venue_id", "location_name", "year"]
     placed = teams.where("venue_id IS NOT NULL AND location_name IS NOT NULL")
+    arrival, departure = "IF(season = born, season, NULL)", "IF(season = ended, season + 1, NULL)"
     moves = (
         lookup_join(placed, lives, "team_id")
-        .selectExpr(
-            "team_id",
-            "venue_id",
-            "location_name",
-            "stack(2, true, IF(season = born, season, NULL), false, IF(season = last, season + 1, NULL))"
-            " AS (arrives, year)",
-        )
+        .selectExpr("*", f"stack(2, true, {arrival}, false, {departure}) AS (arrives, year)")
         .where("year IS NOT NULL")
+        .select("team_id", "arrives", *handover)
         .distinct()
     )
     handovers = (

@@ -1,14 +1,11 @@
-"""What happens when: the phases of all seasons by day, and teams that share a ground."""
+"""The phases of all league seasons, day by day."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dugout.operators.contracts import passing_rows
-from dugout.operators.joins import lookup_join
-from dugout.operators.timelines import count_overlaps, count_per_day
+from dugout.operators.timelines import count_per_day
 from dugout.plans.builds import build_seasons
-from dugout.plans.calendars import regular_seasons
-from dugout.sources.tables import read_table, read_tables
+from dugout.sources.tables import read_table
 
 # The first and the last day of each phase of a season.
 PHASES = {
@@ -26,25 +23,3 @@ def daily_season_phases(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     calendars = passing_rows(build_seasons(read_table(spark, data_dir, "raw_seasons")))
     return count_per_day(calendars, PHASES, day="calendar_date")
-
-
-def venue_season_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the team seasons that share their home ground with others during regular play.
-
-    A stay at a venue spans all calendars of the team's leagues in that season.
-    """
-    raw = read_tables(spark, data_dir, ["raw_teams", "raw_seasons"])
-    span = [F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")]
-    calendars = (
-        regular_seasons(raw["raw_seasons"])
-        .withColumnsRenamed({"regular_start": "first_day", "regular_end": "last_day"})
-        .groupBy("league_id", "season")
-        .agg(*span)
-    )
-    teams = raw["raw_teams"].where("venue_id IS NOT NULL AND id IS NOT NULL")
-    stays = (
-        lookup_join(teams, calendars, ["league_id", "season"], "inner")
-        .groupBy("venue_id", F.col("id").alias("team_id"), "season")
-        .agg(*span)
-    )
-    return count_overlaps(stays, "venue_id", "first_day", "last_day").where("n_overlaps > 0")

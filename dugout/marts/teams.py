@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.operators.contracts import passing_rows
-from dugout.operators.joins import lookup_join
-from dugout.plans.builds import checked_tables
+from dugout.operators.joins import lookup_join, with_match
+from dugout.plans.builds import stage_valid_rows
 from dugout.plans.snapshots import read_team_years
-from dugout.session import cached
 from dugout.sources.storage import join_path, output_folder, write_table
 
 # For each curated table: the key by which a team season finds its row, and the columns it takes.
@@ -25,20 +23,22 @@ def team_season_wide(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Only valid rows give context, and what has no match is null: no team season is lost or doubled.
     """
     path = join_path(output_folder(spark, out_dir, "team-season-wide"), "team_season_wide")
-    checked = checked_tables(spark, data_dir, ["team_seasons", *_CONTEXT])
     own = ["team_id", "season", "league_id", "team_name", "location_name"]
-    teams = passing_rows(checked["team_seasons"]).select(
-        *own, "sport_id", "division_id", "parent_org_id"
-    )
-    parents = teams.groupBy("team_id", "season").agg(
-        F.min_by("team_name", "league_id").alias("parent_name")
+    needed = {table: [*key, *columns] for table, (key, columns) in _CONTEXT.items()}
+    needed["team_seasons"] = [*own, "sport_id", "division_id", "parent_org_id"]
+    valid = stage_valid_rows(spark, data_dir, needed)
+
+    teams = valid["team_seasons"]
+    parents = (
+        with_match(teams, teams, {"team_id": "parent_org_id", "season": "season"})
+        .groupBy("team_id", "season")
+        .agg(F.min_by("team_name", "league_id").alias("parent_name"))
     )
     wide = lookup_join(teams, parents, {"parent_org_id": "team_id", "season": "season"})
-    for table, (key, columns) in _CONTEXT.items():
-        wide = lookup_join(wide, passing_rows(checked[table]).select(*key, *columns), key)
+    for table, (key, _) in _CONTEXT.items():
+        wide = lookup_join(wide, valid[table], key)
     context = [column for _, columns in _CONTEXT.values() for column in columns]
-    with cached(teams):
-        return write_table(wide.select(*own, *context, "parent_name"), path)
+    return write_table(wide.select(*own, *context, "parent_name"), path)
 
 
 def team_directory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ any other name        the contract's row rule of that name is false; a null resu
 ====================  =====================================================================
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import KW_ONLY, dataclass, field
 
 from pyspark.sql import DataFrame
@@ -169,16 +169,17 @@ def quarantine_rows(checked: DataFrame) -> DataFrame:
     return checked.where(FAILS)
 
 
-def raise_on_failures(tables: Mapping[str, DataFrame]) -> None:
-    """Raise ``ContractViolation`` if a row of these checked tables fails.
+def raise_on_failures(tables: Mapping[str, DataFrame], tolerated: Collection[str] = ()) -> None:
+    """Raise ``ContractViolation`` if a row of these checked tables breaks a rule not ``tolerated``.
 
     Only one count per table and rule is collected.
     """
     verdicts = {name: checked.select(FAILED_RULES) for name, checked in tables.items()}
     failures = union_labelled(verdicts, "table").select("table", F.explode(FAILED_RULES))
-    counts = failures.groupBy(*failures.columns).count().collect()
+    counted = failures.groupBy(*failures.columns).count().collect()
+    counts = {(table, rule): n_rows for table, rule, n_rows in counted if rule not in tolerated}
     if counts:
-        raise ContractViolation({(table, rule): n_rows for table, rule, n_rows in counts})
+        raise ContractViolation(counts)
 
 
 def validate_table(rows: DataFrame, contract: Contract) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dugout.operators.joins import lookup_join
+from dugout.operators.joins import lookup_join, with_match
 from dugout.sources.storage import stage
 
 
@@ -28,27 +28,46 @@ def follow_chains(links: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         "coalesce(parent, node) AS end",
         "IF(parent IS NULL, 0L, 1L) AS depth",
     )
-    paths = stage(paths, "chains")
-    ended, going = paths.where("outcome IS NOT NULL"), paths.where("outcome IS NULL")
+    ended, going = _split(stage(paths, "chains"))
+    # Most nodes are nobody's parent. They sit out the passes and take one step at the end.
+    is_parent = dict(zip(["node", *within], ["end", *within]))
+    parents = _extend_fully(with_match(ended.unionByName(going), going, is_parent), within)
+    return ended.unionByName(_extend(going, parents, within)).selectExpr(
+        *within,
+        "node",
+        "coalesce(outcome, 'ring') AS outcome",
+        "IF(outcome IS NULL, NULL, end) AS end",
+        "IF(outcome IS NULL, NULL, depth) AS depth",
+    )
+
+
+def _extend_fully(paths: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Extend paths by each other until only those that lead into a ring lack an outcome."""
+    ended, going = _split(stage(paths, "chains"))
     while True:
-        onward = ended.unionByName(going).selectExpr(
-            *within, "node AS end", "struct(outcome, end, depth) AS rest"
-        )
-        extended = lookup_join(going, onward, [*within, "end"]).selectExpr(
-            *within,
-            "node",
-            "IF(rest IS NULL, 'dangling', rest.outcome) AS outcome",
-            "coalesce(rest.end, end) AS end",
-            "depth + coalesce(rest.depth, 0) AS depth",
-        )
-        paths = stage(extended, "chains")
+        paths = stage(_extend(going, ended.unionByName(going), within), "chains")
         n_paths, n_ended = paths.selectExpr("count(*)", "count(outcome)").first()
-        ended = ended.unionByName(paths.where("outcome IS NOT NULL"))
-        going = paths.where("outcome IS NULL")
-        # A finite chain has a node that ends in every pass, so without one only rings are left.
+        # Some node of a finite chain ends in every pass, so without one only rings are left.
         if n_ended in (0, n_paths):
-            rings = going.selectExpr(*within, "node", "'ring' AS outcome")
-            return ended.unionByName(rings, allowMissingColumns=True)
+            return ended.unionByName(paths)
+        newly_ended, going = _split(paths)
+        ended = ended.unionByName(newly_ended)
+
+
+def _extend(going: DataFrame, paths: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Append to each unfinished path the path that starts at its end."""
+    onward = paths.selectExpr(*within, "node AS end", "struct(outcome, end, depth) AS rest")
+    return lookup_join(going, onward, ["end", *within]).selectExpr(
+        *within,
+        "node",
+        "IF(rest IS NULL, 'dangling', rest.outcome) AS outcome",
+        "coalesce(rest.end, end) AS end",
+        "depth + coalesce(rest.depth, 0) AS depth",
+    )
+
+
+def _split(paths: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return paths.where("outcome IS NOT NULL"), paths.where("outcome IS NULL")
 
 
 def supported_nodes(links: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -57,7 +76,7 @@ def supported_nodes(links: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     A ``node`` may have several rows, and stays while one has a null or a remaining ``parent``.
     Nodes that only support each other stay.
     """
-    key = [*within, "node"]
+    key = ["node", *within]
     links = stage(links.select(*key, "parent").distinct(), "support")
     while True:
         # Needing a node is needing nothing if it is a root, and needing its parent if it has one.
@@ -66,7 +85,7 @@ def supported_nodes(links: DataFrame, within: Sequence[str] = ()) -> DataFrame:
             " WHEN min(parent) = max(parent) THEN min(parent) ELSE node END AS stands_for"
         )
         nodes = links.groupBy(*key).agg(stands_for).withColumn("is_node", F.lit(True))
-        followed = lookup_join(links, nodes, dict(zip([*within, "parent"], key))).selectExpr(
+        followed = lookup_join(links, nodes, dict(zip(["parent", *within], key))).selectExpr(
             *key, "parent IS NOT NULL AND is_node IS NULL AS is_broken", "stands_for AS parent"
         )
         followed = stage(followed, "support")
@@ -93,7 +112,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Small star: a node ties itself and its lower neighbours to the lowest of them.
         lowest = large.groupBy("high").agg(F.min("low").alias("lowest"))
         small = lookup_join(large, lowest, "high").selectExpr(
-            "IF(low = lowest, high, low) AS high", "lowest AS low", "moved OR low <> lowest AS moved"
+            "IF(low = lowest, high, low) AS high",
+            "lowest AS low",
+            "moved OR low <> lowest AS moved",
         )
         merged = small.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
         edges = stage(merged, "components")

@@ -5,7 +5,6 @@ pass so far: a row that has already failed neither gains a rule nor vouches for
 """
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +12,16 @@ from pyspark.sql import functions as F
 from dugout.functions.sqltext import literal, quote
 from dugout.operators.contracts import FAILED_RULES, PASSES, passing_rows, raise_on_failures
 from dugout.operators.joins import JoinKey, flag_match
+from dugout.operators.shape import union_by_name
+from dugout.sources.storage import stage
 
 
 def shared_keys(tables: Iterable[DataFrame], key: str) -> DataFrame:
     """Return the distinct non-null values of ``key`` that occur in every table."""
-    key_sets = [table.select(quote(key)).distinct() for table in tables]
-    return reduce(lambda left, right: left.join(right, key), key_sets)
+    name = quote(key)
+    marked = [table.selectExpr(name, f"{1 << n}L AS _table_bit") for n, table in enumerate(tables)]
+    seen = union_by_name(marked).groupBy(name).agg(F.bit_or("_table_bit").alias("_seen"))
+    return seen.where(f"{name} IS NOT NULL AND bit_count(_seen) = {len(marked)}").select(name)
 
 
 def keys_with_sentinel(table: DataFrame, key: str, sentinel: int) -> DataFrame:
@@ -45,9 +48,11 @@ def filter_collection(
 ) -> dict[str, DataFrame]:
     """Fail, in every member, the rows whose key some other member lacks.
 
-    ``rules`` names the failure per member; the default is ``shared_key``.
+    ``rules`` names the failure per member; the default is ``shared_key``. The shared keys are
+    staged at once, so they are found only once and their true size decides how they are joined.
+    Members that are costly to compute should be persisted first.
     """
-    keys = shared_keys(map(passing_rows, members.values()), key)
+    keys = stage(shared_keys(map(passing_rows, members.values()), key), "shared-keys")
     return {
         name: check_foreign_key(checked, keys, key, rules[name] if rules else "shared_key")
         for name, checked in members.items()

@@ -33,7 +33,8 @@ def fill_from_column(rows: DataFrame, column: str, source: str) -> DataFrame:
 
 def fill_date_offset(rows: DataFrame, column: str, source: str, days: int) -> DataFrame:
     """Replace a null date by the date ``days`` after ``source``."""
-    return _replace(rows, column, f"{quote(column)} IS NULL", f"date_add({quote(source)}, {days:d})")
+    shifted = f"date_add({quote(source)}, {days:d})"
+    return _replace(rows, column, f"{quote(column)} IS NULL", shifted)
 
 
 def clamp_to_column(rows: DataFrame, column: str, bound: str) -> DataFrame:

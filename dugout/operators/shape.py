@@ -36,9 +36,8 @@ def cast_by_pattern(
 
 def flatten_structs(rows: DataFrame) -> DataFrame:
     """Replace nested structs by one ``parent.child`` column per field. Lists stay whole."""
-    return rows.selectExpr(
-        *(f"{'.'.join(map(quote, path))} AS {quote('.'.join(path))}" for path in _paths(rows.schema))
-    )
+    fields = {".".join(map(quote, path)): quote(".".join(path)) for path in _paths(rows.schema)}
+    return rows.selectExpr(*(f"{field} AS {name}" for field, name in fields.items()))
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:

@@ -59,11 +59,10 @@ def count_per_day(rows: DataFrame, spans: Mapping[str, tuple[str, str]], day: st
     )
     in_order = Window.partitionBy("block").orderBy("at")
     next_change = F.coalesce(F.lead("at").over(in_order), (F.col("block") + 1) * _DAYS_PER_BLOCK)
-    levels = changes.select(
-        "at", next_change.alias("until"), *(F.sum(name).over(in_order).alias(name) for name in spans)
-    )
+    levels = [F.sum(name).over(in_order).alias(name) for name in spans]
     return (
-        levels.where(" OR ".join(f"{name} > 0" for name in spans))
+        changes.select("at", next_change.alias("until"), *levels)
+        .where(" OR ".join(f"{name} > 0" for name in spans))
         .selectExpr("explode(sequence(at, until - 1)) AS at", *spans)
         .selectExpr(f"date_from_unix_date(at) AS {day}", *spans)
     )
@@ -89,7 +88,8 @@ def count_overlaps(spans: DataFrame, key: str, first: str, last: str) -> DataFra
         ).alias("totals"),
     )
     for day, name in ((first, "_at_first"), (last, "_at_last")):
-        spans = lookup_join(spans, totals.withColumnRenamed("totals", name), {key: key, day: "_day"})
+        on_day = totals.withColumnRenamed("totals", name)
+        spans = lookup_join(spans, on_day, {key: key, day: "_day"})
     n_overlaps = F.expr("_at_last.started - _at_first.ended_before - 1")
     return spans.withColumn("n_overlaps", n_overlaps).drop("_at_first", "_at_last")
 
@@ -111,9 +111,8 @@ def join_next_event(
         .withColumn("_minute", F.expr(f"unix_micros(_at) DIV {_MICROS_PER_MINUTE}"))
     )
     rest_of_minute = Window.partitionBy(key, "_minute").orderBy(F.desc("_at"))
-    later_minutes = (
-        Window.partitionBy(key).orderBy(F.desc("_minute")).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    latest_first = Window.partitionBy(key).orderBy(F.desc("_minute"))
+    later_minutes = latest_first.rowsBetween(Window.unboundedPreceding, -1)
     near = instants.withColumn("_event", F.min("_event").over(rest_of_minute))
     far = (
         instants.groupBy(key, "_minute")
@@ -123,4 +122,5 @@ def join_next_event(
     upcoming = lookup_join(near, far, [key, "_minute"]).select(
         key, "_at", F.coalesce("_event", "_later").alias("_event")
     )
-    return lookup_join(rows, upcoming, {key: key, row_time: "_at"}).select(*rows.columns, "_event.*")
+    joined = lookup_join(rows, upcoming, {key: key, row_time: "_at"})
+    return joined.select(*rows.columns, "_event.*")

@@ -3,21 +3,23 @@
 Every build is a lazy plan that returns a checked table: all its rows, with ``failed_rules``.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.operators import repair
-from dugout.operators.contracts import check_rules, check_table, conform_schema
+from dugout.operators.contracts import check_rules, check_table, conform_schema, passing_rows
 from dugout.operators.joins import lookup_join
 from dugout.operators.modes import canonicalize_by_mode, impute_by_mode
 from dugout.operators.shape import select_rename
 from dugout.plans import contracts
 from dugout.plans.calendars import played_calendars, repair_calendars
+from dugout.session import run_together
 from dugout.sources.datasets import CURRENT_SEASON
-from dugout.sources.tables import read_tables
+from dugout.sources.storage import stage
+from dugout.sources.tables import read_table
 
 # Leagues with this in their name are listed with the sort order of another league.
 SHARED_SORT_ORDER_PATTERN = "CONCEBE"
@@ -133,18 +135,33 @@ BUILDS = {
 TABLES = tuple(BUILDS)
 
 
-def build_tables(raw: Mapping[str, DataFrame], tables: Iterable[str] = TABLES) -> dict[str, DataFrame]:
-    """Build curated tables from raw ones, which are keyed by names such as ``raw_teams``."""
-    return {name: BUILDS[name].plan(*(raw[table] for table in BUILDS[name].inputs)) for name in tables}
+def checked_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Build one curated table from the raw tables of a data folder."""
+    build = BUILDS[table]
+    return build.plan(*(read_table(spark, data_dir, raw) for raw in build.inputs))
 
 
 def checked_tables(
     spark: SparkSession, data_dir: str, tables: Iterable[str] = TABLES
 ) -> dict[str, DataFrame]:
-    """Build curated tables from a data folder, reading only the raw tables that they need."""
-    tables = list(tables)
-    inputs = dict.fromkeys(table for name in tables for table in BUILDS[name].inputs)
-    return build_tables(read_tables(spark, data_dir, inputs), tables)
+    """Build several curated tables, listing their files and planning them at the same time."""
+    return run_together(spark, lambda table: checked_table(spark, data_dir, table), tables)
+
+
+def stage_valid_rows(
+    spark: SparkSession, data_dir: str, columns: Mapping[str, Sequence[str]]
+) -> dict[str, DataFrame]:
+    """Stage the given columns of each table's passing rows, for a job that joins the tables.
+
+    Spark cannot estimate the size of a build, and would shuffle a large table to join it with a
+    small one. Of a staged table it knows the size.
+    """
+
+    def stage_table(table: str) -> DataFrame:
+        valid = passing_rows(checked_table(spark, data_dir, table))
+        return stage(valid.select(*columns[table]), f"valid-{table}")
+
+    return run_together(spark, stage_table, columns)
 
 
 def _named_for(entity: str, raw: DataFrame) -> DataFrame:

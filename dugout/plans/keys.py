@@ -4,7 +4,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from dugout.operators.contracts import passing_rows
 from dugout.operators.integrity import check_foreign_key, filter_collection, keys_with_sentinel
 from dugout.plans.contracts import NO_LEAGUE
 
@@ -15,17 +14,20 @@ LEAGUE_MEMBERS = ("divisions", "seasons", "team_seasons")
 
 def match_sports(checked: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Return sports and seasons, failing sports without a season and seasons without a sport."""
-    return filter_collection({name: checked[name] for name in SPORT_RULES}, "sport_id", SPORT_RULES)
+    members = {name: checked[name] for name in SPORT_RULES}
+    return filter_collection(members, "sport_id", SPORT_RULES)
 
 
-def known_leagues(checked_leagues: DataFrame) -> DataFrame:
-    """Return each ``league_id`` that other tables may use: the passing ones and ``NO_LEAGUE``."""
-    return keys_with_sentinel(passing_rows(checked_leagues), "league_id", NO_LEAGUE)
+def known_leagues(valid_leagues: DataFrame) -> DataFrame:
+    """Return each ``league_id`` that other tables may use: the valid ones and ``NO_LEAGUE``."""
+    return keys_with_sentinel(valid_leagues, "league_id", NO_LEAGUE)
 
 
-def match_leagues(checked: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def match_leagues(
+    checked: Mapping[str, DataFrame], valid_leagues: DataFrame
+) -> dict[str, DataFrame]:
     """Return the ``LEAGUE_MEMBERS``, failing rows of an unknown league; a league needs none."""
-    known = known_leagues(checked["leagues"])
+    known = known_leagues(valid_leagues)
     return {
         name: check_foreign_key(checked[name], known, "league_id", LEAGUE_RULE)
         for name in LEAGUE_MEMBERS

@@ -10,7 +10,15 @@ from dugout.functions.parsing import four_digit_year
 from dugout.plans.calendars import regular_seasons
 from dugout.sources.tables import read_table
 
-KEY_COLUMNS = ("id", "league_id", "division_id", "venue_id", "parent_org_id", "name", "location_name")
+KEY_COLUMNS = (
+    "id",
+    "league_id",
+    "division_id",
+    "venue_id",
+    "parent_org_id",
+    "name",
+    "location_name",
+)
 REFERENCE_COLUMNS = ("league_id", "sport_id", "division_id", "venue_id", "parent_org_id")
 PERCENTILES = (1, 25, 50, 75, 99)
 
@@ -25,23 +33,26 @@ _MERGE_GROUPS = 64
 def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct teams, leagues, venues and names per season, and for ``all``."""
     teams = read_table(spark, data_dir, "raw_teams")
-    # Hashes give all columns one type, and make the sketch count the empty string too.
-    hashes = [F.expr(f"IF({c} IS NULL, NULL, xxhash64({c})) AS {c}") for c in KEY_COLUMNS]
-    yearly = (
-        teams.where(f"{four_digit_year('season')} IS NOT NULL")
-        .unpivot("season", hashes, "column_name", "value")
-        .groupBy("column_name", "season")
-        .agg(
-            F.count("value").alias("n_values"),
-            F.hll_sketch_agg("value", _HLL_LOG_REGISTERS).alias("sketch"),
-        )
-    )
+    # Sketching a value's hash makes the sketch count the empty string too.
+    summaries = [
+        F.struct(
+            F.count(column).alias("n_values"),
+            F.hll_sketch_agg(
+                F.expr(f"IF({column} IS NULL, NULL, xxhash64({column}))"), _HLL_LOG_REGISTERS
+            ).alias("sketch"),
+        ).alias(column)
+        for column in KEY_COLUMNS
+    ]
     return (
-        yearly.withColumn("season", F.expr("explode(array(season, 'all'))"))
+        teams.where(f"{four_digit_year('season')} IS NOT NULL")
+        .groupBy("season")
+        .agg(*summaries)
+        .unpivot("season", None, "column_name", "summary")
+        .withColumn("season", F.expr("explode(array(season, 'all'))"))
         .groupBy("column_name", "season")
         .agg(
-            F.sum("n_values").alias("n_values"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("est_distinct"),
+            F.sum("summary.n_values").alias("n_values"),
+            F.hll_sketch_estimate(F.hll_union_agg("summary.sketch")).alias("est_distinct"),
         )
     )
 

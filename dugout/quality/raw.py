@@ -35,7 +35,7 @@ def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the raw values that cannot be converted to their declared types, and why."""
     failures = {}
     for table, rows in read_tables(spark, data_dir, RAW_TABLES).items():
-        reasons = {column.name: _cast_failure(table, column) for column in RAW_TABLES[table].columns}
+        reasons = {c.name: _cast_failure(table, c) for c in RAW_TABLES[table].columns}
         cells = [
             f"{literal(name)}, CAST({name} AS STRING), {reason}"
             for name, reason in reasons.items()
@@ -92,14 +92,16 @@ def link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     own_path = "'/' || dataset || '/' || id"
     # Nearly every link is exactly the usual one, which needs neither a shuffle nor the pattern.
-    unusual = union_labelled(links, "dataset").where(f"(link = '/api/v1' || {own_path}) IS NOT TRUE")
+    is_unusual = f"(link = '/api/v1' || {own_path}) IS NOT TRUE"
     problem = f"""CASE
         WHEN link IS NULL THEN 'missing'
         WHEN target IS NULL THEN 'no_match'
         WHEN NOT target <=> {own_path} THEN 'wrong_target'
     END"""
     return (
-        unusual.groupBy("dataset", "id", "link")
+        union_labelled(links, "dataset")
+        .where(is_unusual)
+        .groupBy("dataset", "id", "link")
         .agg(
             F.expr(f"nullif(regexp_extract(link, {literal(LINK_PATTERN)}, 1), '') AS api_version"),
             F.expr(f"nullif(regexp_extract(link, {literal(LINK_PATTERN)}, 2), '') AS target"),
@@ -117,7 +119,8 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         table: unpivot_as_text(rows, [], rows.columns, "column_name", "value")
         for table, rows in read_tables(spark, data_dir, RAW_TABLES).items()
     }
-    values = union_labelled(cells, "table_name").groupBy("table_name", "column_name", "value").count()
+    all_cells = union_labelled(cells, "table_name")
+    values = all_cells.groupBy("table_name", "column_name", "value").count()
     declared = [
         f"({literal(table)}, {literal(column.name)}, {column.type == 'string'})"
         for table, dataset in RAW_TABLES.items()
@@ -141,10 +144,8 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_reference_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sport, league, division and parent ids in team snapshots that lead nowhere."""
     raw = read_tables(spark, data_dir, dict.fromkeys(TEAM_REFERENCES.values()))
-    known = union_labelled(
-        {column: raw[table].selectExpr("id AS missing_id") for column, table in TEAM_REFERENCES.items()},
-        "column_name",
-    )
+    ids = {column: raw[table].select("id") for column, table in TEAM_REFERENCES.items()}
+    known = union_labelled(ids, "column_name")
     uses = (
         raw["raw_teams"]
         .unpivot("id", list(TEAM_REFERENCES), "column_name", "missing_id")
@@ -154,7 +155,7 @@ def team_reference_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         .count()
     )
     return (
-        without_match(uses, known, ["missing_id", "column_name"])
+        without_match(uses, known, {"missing_id": "id", "column_name": "column_name"})
         .groupBy("column_name", "missing_id")
         .agg(F.sum("count").alias("n_rows"), F.count("id").alias("n_teams"))
     )

@@ -20,15 +20,14 @@ def calendar_rule_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = dict(enumerate(DATE_ORDER))
     typed = typed_calendars(read_table(spark, data_dir, "raw_seasons"))
     before = typed.selectExpr("*", *(f"{term} AS held_{n}" for n, term in terms.items()))
-    tallies = [
-        F.expr(f"array(count_if(NOT held_{n}), count_if(NOT {term}), count_if(({term}) IS NULL))")
-        .alias(term)
+    tallies = {
+        term: f"array(count_if(NOT held_{n}), count_if(NOT {term}), count_if(({term}) IS NULL))"
         for n, term in terms.items()
-    ]
+    }
     return (
         repair_calendars(before)
         .groupBy("sport_id")
-        .agg(F.count("*").alias("n_rows"), *tallies)
+        .agg(F.count("*").alias("n_rows"), *(F.expr(t).alias(term) for term, t in tallies.items()))
         .unpivot(["sport_id", "n_rows"], None, "term", "tally")
         .selectExpr(
             "sport_id",

@@ -1,13 +1,14 @@
 """What the contracts find: failures by rule, the failing rows, and colliding values."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.operators.contracts import FAILED_RULES, quarantine_rows
 from dugout.operators.shape import union_labelled, unpivot_as_text
-from dugout.plans.builds import checked_tables
+from dugout.plans.builds import TABLES, checked_table, checked_tables
 from dugout.plans.contracts import CONTRACTS
-from dugout.sources.storage import join_path, output_folder, write_table
+from dugout.session import run_together
+from dugout.sources.storage import join_path, output_folder, stage, write_table
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,20 +16,22 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``n_only`` counts the rows that fail no other rule, and ``n_rows`` all rows of the table.
     """
-    tables = checked_tables(spark, data_dir)
-    verdicts = union_labelled({n: t.select(FAILED_RULES) for n, t in tables.items()}, "table_name")
-    # Every row also counts under a null rule, which gives the table's total in the same pass.
-    counts = (
-        verdicts.selectExpr(
-            "table_name",
-            f"size({FAILED_RULES}) = 1 AS is_only",
-            f"explode(array_append({FAILED_RULES}, NULL)) AS rule_name",
-        )
+
+    def count_verdicts(table: str) -> DataFrame:
+        verdicts = checked_table(spark, data_dir, table).groupBy(FAILED_RULES).count()
+        return stage(verdicts, f"verdicts-{table}")
+
+    verdicts = union_labelled(run_together(spark, count_verdicts, TABLES), "table_name")
+    sizes = verdicts.groupBy("table_name").agg(F.sum("count").alias("n_rows"))
+    failures = (
+        verdicts.withColumn("rule_name", F.explode(FAILED_RULES))
         .groupBy("table_name", "rule_name")
-        .agg(F.count("*").alias("n_failed"), F.count_if("is_only").alias("n_only"))
+        .agg(
+            F.expr("sum(count) AS n_failed"),
+            F.expr(f"sum(IF(size({FAILED_RULES}) = 1, count, 0)) AS n_only"),
+        )
     )
-    n_rows = F.max("n_failed").over(Window.partitionBy("table_name"))
-    return counts.withColumn("n_rows", n_rows).where("rule_name IS NOT NULL")
+    return failures.join(sizes, "table_name")
 
 
 def quarantine_invalid_rows(
@@ -38,17 +41,19 @@ def quarantine_invalid_rows(
 
     They are written to ``quarantine/table_name=NAME``, in place of any earlier quarantine.
     """
-    path = join_path(output_folder(spark, out_dir, "quarantine"), "quarantine")
-    entries = {}
-    for name, checked in checked_tables(spark, data_dir).items():
-        columns = CONTRACTS[name].columns
-        entries[name] = quarantine_rows(checked).selectExpr(
+    folder = join_path(output_folder(spark, out_dir, "quarantine"), "quarantine")
+
+    def quarantine(table: str) -> DataFrame:
+        columns = CONTRACTS[table].columns
+        entries = quarantine_rows(checked_table(spark, data_dir, table)).selectExpr(
             f"{columns[0]} AS entity_id",
             f"CAST({'season' if 'season' in columns else 'NULL'} AS BIGINT) AS season",
             FAILED_RULES,
             f"to_json(struct({', '.join(columns)}), map('ignoreNullFields', 'false')) AS record",
         )
-    return write_table(union_labelled(entries, "table_name"), path, partition_by=["table_name"])
+        return write_table(entries, join_path(folder, f"table_name={table}"))
+
+    return union_labelled(run_together(spark, quarantine, TABLES), "table_name")
 
 
 def unique_value_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +64,9 @@ def unique_value_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     constrained = [name for name, contract in CONTRACTS.items() if contract.unique_columns]
     values = {}
     for name, checked in checked_tables(spark, data_dir, constrained).items():
-        contract = CONTRACTS[name]
-        rows = checked.withColumnRenamed(contract.columns[0], "id")
-        values[name] = unpivot_as_text(rows, ["id"], contract.unique_columns, "column_name", "value")
+        rows = checked.withColumnRenamed(CONTRACTS[name].columns[0], "id")
+        unique = CONTRACTS[name].unique_columns
+        values[name] = unpivot_as_text(rows, ["id"], unique, "column_name", "value")
     return (
         union_labelled(values, "table_name")
         .where("value IS NOT NULL")

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,9 +19,10 @@ SETTINGS = {
     # Split a hot join key even where the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The JVM interprets any longer method, and the checks of a wide contract generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
-    # A JSON object may name a field twice; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams remember every id they have seen, which does not fit on the heap for long.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,24 +35,28 @@ SETTINGS = {
 }
 
 
-def build_session(app_name: str = "dugout", overrides: dict[str, str] | None = None) -> SparkSession:
+def build_session(name: str = "dugout", overrides: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the settings that the jobs are tuned for."""
     settings = SETTINGS | (overrides or {})
-    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
 
 
-def run_together(
-    spark: SparkSession, action: Callable[[str], Result], names: Iterable[str]
-) -> dict[str, Result]:
-    """Call ``action`` for every name at once, so that their Spark jobs share the cluster.
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Call the actions at once, so that their Spark jobs share the cluster.
 
-    All calls run to their end; the first failure, in the order of ``names``, is then raised.
+    All calls run to their end; the first failure, in the order given, is then raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = {
-            name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names
-        }
-    return {name: future.result() for name, future in futures.items()}
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]
+
+
+def run_together(
+    spark: SparkSession, action: Callable[[str], Result], names: Iterable[str]
+) -> dict[str, Result]:
+    """Call ``action`` concurrently for every name, and return the results by name."""
+    actions = {name: partial(action, name) for name in names}
+    return dict(zip(actions, run_concurrently(spark, *actions.values())))
 
 
 @contextmanager

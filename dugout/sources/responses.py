@@ -4,7 +4,7 @@ A response is *usable* if its status is 200 and its body is a JSON object that h
 the key named by its endpoint. An empty list is usable.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +16,19 @@ from dugout.sources.datasets import Dataset
 
 # Spark's JSON parser stops after the first value and ignores what follows. The body is therefore
 # parsed as the first element of a list: it is valid as a whole only if its hash comes second.
-# The cast keeps just the top-level lists, and of those just their lengths.
-_SEALED_BODY = """try_cast(
-    try_parse_json('[' || body || ', {"seal": [' || xxhash64(body) || ']}]')
-    AS ARRAY<MAP<STRING, ARRAY<BIGINT>>>)"""
+_SEALED_BODY = """'[' || body || ', {"seal": [' || xxhash64(body) || ']}]'"""
+
+# Of each part only the top-level lists are kept, with null for each record. A variant is the fast
+# way there; the text parser takes over for a body that names a field twice or is too large for one.
+_PARTS = f"""coalesce(
+    try_cast(try_parse_json({_SEALED_BODY}) AS ARRAY<MAP<STRING, ARRAY<BIGINT>>>),
+    transform(
+        from_json(
+            {_SEALED_BODY},
+            'ARRAY<MAP<STRING, STRING>>',
+            map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')),
+        part -> transform_values(
+            part, (name, text) -> try_cast(from_json(text, 'ARRAY<STRING>') AS ARRAY<BIGINT>))))"""
 
 _FAULT = """CASE
     WHEN status IS NULL THEN 'no_status'
@@ -29,8 +38,6 @@ _FAULT = """CASE
     WHEN get(_parts, 0)[endpoint] IS NULL THEN 'no_list'
 END"""
 
-_ELEMENTS = "try_cast(parse_json(body) AS MAP<STRING, ARRAY<VARIANT>>)[endpoint]"
-
 
 def judge_responses(responses: DataFrame) -> DataFrame:
     """Add ``fault``, null for a usable response, and ``n_records``, null for any other.
@@ -39,7 +46,7 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     ``not_json`` and ``no_list``.
     """
     # Exploding a single element keeps later filters from being pushed down with their own parse.
-    parsed = responses.selectExpr("*", f"explode(array({_SEALED_BODY})) AS _parts")
+    parsed = responses.selectExpr("*", f"explode(array({_PARTS})) AS _parts")
     n_records = "CAST(IF(fault IS NULL, size(get(_parts, 0)[endpoint]), NULL) AS BIGINT)"
     judged = parsed.withColumn("fault", F.expr(_FAULT)).withColumn("n_records", F.expr(n_records))
     return judged.drop("_parts")
@@ -50,11 +57,11 @@ def usable_responses(responses: DataFrame) -> DataFrame:
     return judge_responses(responses.dropDuplicates(["response_id"])).where("fault IS NULL")
 
 
-def first_answers(judged: DataFrame) -> DataFrame:
+def first_answers(judged: DataFrame, per: Sequence[str] = ("url",)) -> DataFrame:
     """Return one row per url: its usable response with the lowest id, or nulls without any."""
-    answer = ", ".join(quote(column) for column in judged.columns if column != "url")
+    answer = ", ".join(quote(column) for column in judged.columns if column not in per)
     first = F.expr(f"min_by(struct({answer}), IF(fault IS NULL, response_id, NULL)) AS answer")
-    return judged.groupBy("url").agg(first).select("url", "answer.*")
+    return judged.groupBy(*per).agg(first).select(*per, "answer.*")
 
 
 def raise_on_unanswered(unanswered: DataFrame) -> None:
@@ -71,8 +78,8 @@ def json_records(usable: DataFrame, dataset: Dataset, keep: Iterable[str] = ())
     that is absent or of the wrong kind is null, except that a text column takes any value.
     """
     carried = [*keep, "response_id"]
-    records = f"posexplode({_record_list(dataset)}) AS (record_no, record)"
-    nested = usable.selectExpr(*carried, records)
+    records = _record_list({c.path: c.type for c in dataset.columns}, dataset.endpoint)
+    nested = usable.selectExpr(*carried, f"posexplode({records}) AS (record_no, record)")
     flat = flatten_structs(nested.select(*carried, "record_no", "record.*"))
     names = {column: column for column in [*carried, "record_no"]}
     return select_rename(flat, names | {column.path: column.name for column in dataset.columns})
@@ -80,20 +87,30 @@ def json_records(usable: DataFrame, dataset: Dataset, keep: Iterable[str] = ())
 
 def record_ids() -> Column:
     """Return the distinct integers in the top-level ``id`` fields of a usable response."""
-    fields = f"transform({_ELEMENTS}, item -> try_variant_get(item, '$.id'))"
-    integers = f"filter({fields}, id -> schema_of_variant(id) = 'BIGINT')"
-    return F.expr(f"array_distinct(CAST({integers} AS ARRAY<BIGINT>))")
-
-
-def _record_list(dataset: Dataset) -> str:
-    """Return SQL that parses a usable body into an array of the dataset's records."""
-    key = quote(dataset.endpoint)
-    record = _struct_type({column.path: column.type for column in dataset.columns})
-    in_one_pass = f"from_json(body, {literal(f'{key} ARRAY<{record}>')}).{key}"
-    # The single pass has to know the key, and gives up on a list with a non-object in it.
-    one_by_one = f"transform({_ELEMENTS}, item -> from_json(to_json(item), {literal(record)}))"
-    has_usual_key = f"endpoint = {literal(dataset.endpoint)}"
-    return f"coalesce(IF({has_usual_key}, {in_one_pass}, NULL), {one_by_one})"
+    return F.array_compact(F.array_distinct(F.expr(_record_list({"id": "bigint"}))["id"]))
+
+
+def _record_list(types_by_path: dict[str, str], usual_endpoint: str | None = None) -> str:
+    """Return SQL that parses a usable body into an array of records.
+
+    It tries up to three ways, from the fastest to the most general: one pass, which has to know
+    the key; the list as a whole, which gives up on a non-object in it; and element by element.
+    """
+    record = _struct_type(types_by_path)
+    list_text = "from_json(body, 'MAP<STRING, STRING>')[endpoint]"
+    # As text, an object cannot be told from a string that holds one; as a variant it can.
+    lists = "try_cast(try_parse_json(body) AS MAP<STRING, ARRAY<MAP<STRING, BOOLEAN>>>)"
+    non_objects = f"coalesce(transform({lists}[endpoint], fields -> fields IS NULL), array())"
+    parse = f"(text, is_no_object) -> IF(is_no_object, NULL, from_json(text, {literal(record)}))"
+    ways = [
+        f"from_json({list_text}, {literal(f'ARRAY<{record}>')})",
+        f"zip_with(from_json({list_text}, 'ARRAY<STRING>'), {non_objects}, {parse})",
+    ]
+    if usual_endpoint:
+        key = quote(usual_endpoint)
+        in_one_pass = f"from_json(body, {literal(f'{key} ARRAY<{record}>')}).{key}"
+        ways.insert(0, f"IF(endpoint = {literal(usual_endpoint)}, {in_one_pass}, NULL)")
+    return f"coalesce({', '.join(ways)})"
 
 
 def _struct_type(types_by_path: dict[str, str]) -> str:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from dugout.sources.client import ANSWER_SCHEMA, HttpClient
 from dugout.sources.responses import judge_responses
-from dugout.sources.storage import scratch_folder, stage, write_table
+from dugout.sources.storage import stage
 from dugout.sources.tables import SCHEMAS
 
 RESPONSE_COLUMNS = list(SCHEMAS["api_responses"])
@@ -71,15 +71,14 @@ class LiveService:
         if not n_waves:
             return
         numbered = pending.withColumn("wave", F.pmod(F.xxhash64("url"), F.lit(n_waves)))
-        folder = scratch_folder(requests.sparkSession, "request-waves")
-        waves = write_table(numbered.repartition("wave"), folder, partition_by=["wave"])
+        waves = stage(numbered.repartition("wave"), "request-waves", partition_by=["wave"])
         for wave in range(n_waves):
             yield self._send(waves.where(F.col("wave") == wave).drop("wave"), run_id)
 
     def _send(self, requests: DataFrame, run_id: int) -> DataFrame:
         schema = StructType([*requests.schema, *from_arrow_schema(ANSWER_SCHEMA)])
-        attempts = requests.repartition(self.client.lanes).mapInArrow(self.client.fetch_lane, schema)
-        return attempts.withColumns(
+        lanes = requests.repartition(self.client.lanes)
+        return lanes.mapInArrow(self.client.fetch_lane, schema).withColumns(
             {
                 # Unique and rising with time, as there are at most a thousand lanes.
                 "response_id": F.expr("sent_micros * 1000 + lane"),

@@ -42,9 +42,16 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return written.select(*rows.columns) if partition_by else written
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Cut the lineage of ``rows`` with a table in the shared folder, which outlives executors."""
-    return write_table(rows, scratch_folder(rows.sparkSession, purpose))
+def stage(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Cut the lineage of ``rows`` with a table in the shared folder, which outlives executors.
+
+    The table gets a new folder of its own, which is removed when the application ends.
+    """
+    folder = scratch_folder(rows.sparkSession, purpose)
+    staged = write_table(rows, folder, partition_by)
+    file_system, location = _locate(rows.sparkSession, folder)
+    file_system.deleteOnExit(location)
+    return staged
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -52,6 +59,13 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def scan_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Scan a table that grows over time; one that has not been started yet is empty."""
+    if not exists(spark, path):
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)

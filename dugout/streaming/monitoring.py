@@ -33,7 +33,12 @@ def stream_fetch_health(
     """
     out_dir = output_folder(spark, out_dir, "fetch-health")
     attempts = runner.read_stream(spark, data_dir, "api_responses", options).selectExpr(
-        "response_id", "requested_at", "dataset", "status", "elapsed_ms", "octet_length(body) AS size"
+        "response_id",
+        "requested_at",
+        "dataset",
+        "status",
+        "elapsed_ms",
+        "octet_length(body) AS size",
     )
     hourly = (
         runner.first_deliveries(attempts, "response_id", "requested_at", options)
@@ -76,8 +81,9 @@ def stream_request_completion(
 
     def match(batch: DataFrame, number: int) -> None:
         arrived = runner.write_batch_folder(batch, log_path, number)
-        earlier = runner.read_batch_folders(spark, log_path, batch.schema).where(F.col(BATCH) < number)
-        events = arrived.unionByName(with_match(earlier.drop(BATCH), arrived, "url"))
+        logged = runner.read_batch_folders(spark, log_path, batch.schema)
+        earlier = logged.where(F.col(BATCH) < number).drop(BATCH)
+        events = arrived.unionByName(with_match(earlier, arrived, "url"))
         served.upsert(_served_requests(events, max_wait), number)
 
     requests = runner.read_stream(spark, data_dir, "api_requests", options)
@@ -92,7 +98,7 @@ def _served_requests(events: DataFrame, max_wait: timedelta) -> DataFrame:
     queued = events.where("request_id IS NOT NULL").select("url", "request_id", "queued_at")
     answered = events.where("response_id IS NOT NULL").select("url", "response_id", "requested_at")
     return (
-        join_next_event(queued, answered, "url", "queued_at", "requested_at")
+        join_next_event(queued.distinct(), answered, "url", "queued_at", "requested_at")
         .withColumn("wait", F.expr("unix_micros(requested_at) - unix_micros(queued_at)"))
         .where(F.col("wait") <= max_wait // timedelta(microseconds=1))
         .selectExpr("request_id", "url", "response_id", "wait DIV 1000 AS wait_ms")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from dugout.sources.storage import empty_table, exists, join_path, write_table
+from dugout.errors import DataError
+from dugout.sources.storage import empty_table, exists, join_path, scan_or_empty, write_table
 from dugout.sources.tables import table_ddl, table_path
 
 BATCH = "batch"
@@ -34,8 +35,12 @@ class StreamOptions:
 CATCH_UP = StreamOptions()
 
 
-def read_stream(spark: SparkSession, data_dir: str, table: str, options: StreamOptions) -> DataFrame:
+def read_stream(
+    spark: SparkSession, data_dir: str, table: str, options: StreamOptions
+) -> DataFrame:
     """Stream the files of a table in a data folder, with its declared schema."""
+    if not exists(spark, table_path(data_dir, table)):
+        raise DataError(f"there is no table {table} in {data_dir}")
     reader = spark.readStream.schema(table_ddl(table)).option("recursiveFileLookup", True)
     if options.max_files:
         reader = reader.option("maxFilesPerTrigger", options.max_files)
@@ -91,5 +96,4 @@ def write_batch_folder(rows: DataFrame, path: str, number: int) -> DataFrame:
 
 def read_batch_folders(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Scan an append-only table, with the number of each row's micro-batch as ``batch``."""
-    schema = StructType([*schema, StructField(BATCH, LongType())])
-    return spark.read.schema(schema).parquet(path) if exists(spark, path) else empty_table(spark, schema)
+    return scan_or_empty(spark, path, StructType([*schema, StructField(BATCH, LongType())]))

@@ -25,7 +25,9 @@ REQUIRED_COLUMNS = ("id", "season", "name", "team_code", "sport_id", "active", "
 LATEST_COLUMNS = ("name", "location_name", "venue_id", "parent_org_id", "active")
 ROUTES = {"accepted": PASSES, "quarantined": FAILS}
 
-_HOMES_SCHEMA = "team_id bigint, home_location string, n_votes bigint, n_total bigint, changed boolean"
+_HOMES_SCHEMA = (
+    "team_id bigint, home_location string, n_votes bigint, n_total bigint, changed boolean"
+)
 
 
 def stream_route_refreshes(
@@ -35,7 +37,7 @@ def stream_route_refreshes(
     *,
     options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
-    """Check each arriving record once, and write it to the table ``accepted`` or ``quarantined``."""
+    """Check each arriving record once, and write it to ``accepted`` or ``quarantined``."""
     out_dir = output_folder(spark, out_dir, "routed-refreshes")
     leagues = read_table(spark, data_dir, "raw_leagues")
     arriving = runner.read_stream(spark, data_dir, "team_refreshes", options)
@@ -44,7 +46,8 @@ def stream_route_refreshes(
         checked = check_refreshes(batch, leagues)
         with cached(checked):
             for name, condition in ROUTES.items():
-                runner.write_batch_folder(checked.where(condition), join_path(out_dir, name), number)
+                path = join_path(out_dir, name)
+                runner.write_batch_folder(checked.where(condition), path, number)
 
     fresh = runner.first_deliveries(arriving, "refresh_id", "fetched_at", options)
     runner.run_stream(fresh, route, out_dir, options)
@@ -106,8 +109,8 @@ def stream_location_modes(
     """
     out_dir = output_folder(spark, out_dir, "location-modes")
     can_vote = "id IS NOT NULL AND location_name IS NOT NULL"
-    landed = count_votes(read_table(spark, data_dir, "raw_teams").where(can_vote), "id", "location_name")
-    landed = landed.withColumn("n_landed", F.col("n_votes"))
+    snapshots = read_table(spark, data_dir, "raw_teams").where(can_vote)
+    landed = count_votes(snapshots, "id", "location_name").withColumn("n_landed", F.col("n_votes"))
     votes = KeyedTable(spark, join_path(out_dir, "votes"), landed.schema, ("id", "location_name"))
     homes = KeyedTable(
         spark, join_path(out_dir, "home_locations"), StructType.fromDDL(_HOMES_SCHEMA), ("team_id",)
@@ -120,9 +123,8 @@ def stream_location_modes(
         with cached(added):
             # Version n holds the votes before batch n, so a replay starts from the same counts.
             before = with_match(votes.read(number), added, "id")
-            totals = before.unionByName(added).groupBy(*votes.key).agg(
-                F.sum("n_votes").alias("n_votes"), F.sum("n_landed").alias("n_landed")
-            )
+            sums = [F.sum(column).alias(column) for column in ("n_votes", "n_landed")]
+            totals = before.unionByName(added).groupBy(*votes.key).agg(*sums)
             homes.upsert(_home_locations(votes.upsert(totals, number + 1)), number)
 
     arriving = runner.read_stream(spark, data_dir, "team_refreshes", options)

@@ -110,8 +110,8 @@ def _team_history(chance, team_id):
                 "parent_org_id": chance.choice([None, None, team_id - 1, chance.randint(1, 12)]),
             }
         for league_id in [state["league_id"]] + [11] * (chance.random() < 0.1):
-            town = chance.choice(TOWNS + ["Avon"] * 6)
-            yield support.team(team_id, year, **state | {"league_id": league_id}, location_name=town)
+            place = {"league_id": league_id, "location_name": chance.choice(TOWNS + ["Avon"] * 6)}
+            yield support.team(team_id, year, **state | place)
 
 
 def _damaged(chance, table, records, rate=0.02):

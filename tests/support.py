@@ -3,6 +3,7 @@
 import hashlib
 import json
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -101,6 +102,22 @@ def _bag(table):
     return Counter(zip(*columns))
 
 
+@contextmanager
+def settings(spark, overrides):
+    """Change settings of the shared session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in overrides}
+    for name, value in overrides.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def fingerprint(folder):
     """Map every file under a folder to its time of change and a hash of its bytes."""
     return {

@@ -4,13 +4,15 @@ import pytest
 
 from dugout.definitions import definition, definition_names
 from dugout.jobs import JOBS
+from dugout.session import run_together
 from tests.support import assert_same_rows, run_sql
 
 DEFINED_JOBS = [name for name in JOBS if name in definition_names()]
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "messy_dir", "empty_dir"])
 @pytest.mark.parametrize("job", DEFINED_JOBS)
-def test_job_matches_its_definition(spark, request, job, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_same_rows(JOBS[job](spark, data_dir), run_sql(definition(job), data_dir))
+def test_job_matches_its_definition(spark, job, sample_dir, messy_dir, empty_dir):
+    def compare(data_dir):
+        assert_same_rows(JOBS[job](spark, data_dir), run_sql(definition(job), data_dir))
+
+    run_together(spark, compare, [messy_dir, empty_dir, sample_dir])

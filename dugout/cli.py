@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dugout.curation.pipeline import etl_live_run
 from dugout.curation.stepwise import STEPS, etl_step
 from dugout.errors import DataError
-from dugout.ingest.scope import SLIM_TEAM_FIELDS, Scope
+from dugout.ingest.scope import NEEDED_TEAM_FIELDS, Scope
 from dugout.jobs import JOBS
 from dugout.session import build_session
 from dugout.sources.client import HttpClient
@@ -78,7 +78,7 @@ def _add_flags(command: argparse.ArgumentParser, parameter: inspect.Parameter) -
                 add(f"--{dataset}-years", type=_years, metavar="FIRST[-LAST]")
             add("--sport-id", type=int, help="narrow seasons, divisions and teams to one sport")
             add("--extra-sport-ids", type=int, nargs="*", help="sports to ask for by id")
-            add("--slim-teams", dest="team_fields", action="store_const", const=SLIM_TEAM_FIELDS)
+            add("--team-fields", type=_team_fields, help="JSON fields with commas, or 'needed'")
         case "options":
             add("--every", help="keep running with this pause, such as '1 minute'")
             add("--max-files", type=int, help="files per micro-batch")
@@ -98,6 +98,10 @@ def _job_options(job: Callable[..., DataFrame], flags: dict[str, object]) -> dic
     return {name: values[name] for name in inspect.signature(job).parameters if name in values}
 
 
+def _team_fields(text: str) -> Sequence[str]:
+    return NEEDED_TEAM_FIELDS if text == "needed" else text.split(",")
+
+
 def _years(text: str) -> range:
     first, _, last = text.partition("-")
     years = range(int(first), int(last or first) + 1)

@@ -17,7 +17,6 @@ from dugout.operators.contracts import (
 )
 from dugout.operators.integrity import filter_collection
 from dugout.operators.shape import union_labelled
-from dugout.session import cached
 from dugout.sources.storage import output_folder
 from dugout.sources.tables import table_path
 
@@ -102,9 +101,7 @@ def validate_custom_collection(
         stored = spark.read.parquet(table_path(data_dir, contract.name))
         renamed = stored.withColumnsRenamed(dict(collection.renames))
         checked[contract.name] = check_table(renamed, contract)
-    with cached(*checked.values()):
-        matched = filter_collection(checked, collection.shared_key)
-        published = publish(spark, matched, out_dir, strict)
+    published = publish(spark, filter_collection(checked, collection.shared_key), out_dir, strict)
 
     keys = [collection.shared_key, *(key for c in collection.contracts for key in c.primary_key)]
     shown = [*dict.fromkeys(keys), FAILED_RULES]

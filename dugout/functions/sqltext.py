@@ -1,6 +1,6 @@
 """Safe pieces of Spark SQL text.
 
-Wide projections, such as the hundred rules of a contract, are written as SQL text: it reaches
+Wide projections, such as the rules of a contract, are written as SQL text: it reaches
 the JVM in one call, where the same ``Column`` tree takes one call per node.
 """
 
@@ -19,7 +19,10 @@ def literal(text: str) -> str:
 
 def names_where(conditions: Mapping[str, str]) -> str:
     """Return an array of the names whose condition is true; a null condition is not."""
+    no_names = "CAST(array() AS ARRAY<STRING>)"
     if not conditions:
-        return "CAST(array() AS ARRAY<STRING>)"
-    slots = [f"IF({condition}, {literal(name)}, '')" for name, condition in conditions.items()]
-    return f"array_remove(array({', '.join(slots)}), '')"
+        return no_names
+    slots = [f"IF({condition}, {literal(name)}, NULL)" for name, condition in conditions.items()]
+    # Most rows meet no condition, and are spared the building of the array.
+    meets_any = " OR ".join(f"({condition})" for condition in conditions.values())
+    return f"IF({meets_any}, array_compact(array({', '.join(slots)})), {no_names})"

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from dugout.functions.sqltext import literal
 from dugout.functions.urls import param_value, request_url
-from dugout.history.intervals import YEARLY_TABLES, season_coverage_gaps
+from dugout.history.intervals import season_coverage_gaps
 from dugout.ingest.scope import EVERYTHING, Scope
-from dugout.sources.datasets import DATASETS, RAW_TABLES, TEAM_YEARS
+from dugout.sources.datasets import DATASETS, TEAM_YEARS
 from dugout.sources.storage import stage
 from dugout.sources.tables import SCHEMAS, read_table, table_path
 
@@ -21,6 +21,10 @@ DATASETS_BY_SPORT = ("seasons", "divisions", "teams")
 
 _PARAMS_TYPE = SCHEMAS["api_requests"]["params"]
 
+_ONE_YEAR_PARAMS = """IF(dataset = 'seasons',
+    array(('hydrate', 'schedule'), ('seasons', string(season))),
+    array(('season', string(season))))"""
+
 
 def plan_backfill_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, scope: Scope = EVERYTHING
@@ -47,22 +51,15 @@ def plan_refetch_requests(
     year but not in it, so the requests can be sent in order of their worth.
     """
     first, last = f"greatest(gap_start, {min(TEAM_YEARS)})", f"least(gap_end, {max(TEAM_YEARS)})"
-    datasets = [
-        f"{literal(entity)}, struct({literal(RAW_TABLES[table].name)} AS dataset,"
-        f" {literal(RAW_TABLES[table].endpoint)} AS endpoint)"
-        for entity, table in YEARLY_TABLES.items()
-    ]
-    params = """IF(dataset = 'seasons',
-        array(('hydrate', 'schedule'), ('seasons', string(season))),
-        array(('season', string(season))))"""
     plan = (
         season_coverage_gaps(spark, data_dir)
         .where(f"{first} <= {last}")
         .selectExpr("entity", f"explode(sequence({first}, {last})) AS season")
         .groupBy("entity", "season")
         .agg(F.count("*").alias("n_missing_ids"))
-        .selectExpr("*", f"inline(array(map({', '.join(datasets)})[entity]))")
-        .withColumn("params", F.expr(params).cast(_PARAMS_TYPE))
+        .withColumn("endpoint", F.expr("entity || 's'"))
+        .withColumn("dataset", F.expr("IF(entity = 'league', 'seasons', endpoint)"))
+        .withColumn("params", F.expr(_ONE_YEAR_PARAMS).cast(_PARAMS_TYPE))
     )
     if out_dir:
         plan = stage(plan, "refetch-plan")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from dugout.functions.urls import url_sends, url_text
 from dugout.sources import datasets
 
-# The fields of a team that the curated tables need; asking for just these shortens the bodies.
-SLIM_TEAM_FIELDS = (
+# The fields of a team that its raw table needs; asking for just these shortens the bodies.
+NEEDED_TEAM_FIELDS = (
     datasets.TEAMS.endpoint,
     *dict.fromkeys(name for column in datasets.TEAMS.columns for name in column.path.split(".")),
 )

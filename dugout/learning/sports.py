@@ -1,6 +1,8 @@
 """Tell a season's sport from the shape of its calendar, to suggest one where it is missing."""
 
-from pyspark.ml.classification import RandomForestClassifier
+import math
+
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,8 @@ FOREST = {"numTrees": 8, "maxDepth": 10, "maxBins": 64, "featureSubsetStrategy":
 # The model's size grows with its classes, so only the most played sports can be suggested.
 MAX_SPORTS = 256
 
+_ROWS_PER_TASK = 100_000
+
 # Below every real feature value, so that a tree can split the unknown ones off.
 _UNKNOWN = -1e7
 
@@ -42,19 +46,36 @@ def learn_missing_sports(spark: SparkSession, data_dir: str, *, seed: int = 7) -
     shown = ["league_id", "season", "sport_id", "role"]
     examples = season_examples(read_table(spark, data_dir, "raw_seasons"), "sport_id IS NOT NULL")
     examples = stage(examples.selectExpr(*shown, f"array({values}) AS features"), "sport-examples")
-    examples = examples.withColumn("features", array_to_vector("features"))
     train = examples.where("role = 'train'")
 
-    most_played = train.groupBy("sport_id").count().orderBy(F.desc("count"), "sport_id")
-    sport_ids = [row.sport_id for row in most_played.take(MAX_SPORTS)]
-    if len(sport_ids) < 2:
-        only = F.lit(sport_ids[0] if sport_ids else None).cast("bigint")
+    by_frequency = train.groupBy("sport_id").count().orderBy(F.desc("count"), "sport_id")
+    n_seasons = dict(by_frequency.take(MAX_SPORTS))
+    if len(n_seasons) < 2:
+        only = F.lit(next(iter(n_seasons), None)).cast("bigint")
         return examples.select(*shown, only.alias("predicted_sport_id"))
 
-    classes = F.expr(f"array({', '.join(f'{sport_id}L' for sport_id in sport_ids)})")
-    label = (F.array_position(classes, F.col("sport_id")) - 1).cast("double")
-    as_classes = {"ml_attr": {"type": "nominal", "num_vals": len(sport_ids)}}
-    labelled = train.select("features", label.alias("label", metadata=as_classes))
-    model = RandomForestClassifier(seed=seed, **FOREST).fit(labelled.where("label >= 0"))
+    classes = F.expr(f"array({', '.join(f'{sport_id}L' for sport_id in n_seasons)})")
+    labelled = train.withColumn("label", F.array_position(classes, F.col("sport_id")) - 1)
+    model = _fit_forest(labelled.where("label >= 0"), len(n_seasons), sum(n_seasons.values()), seed)
+    scored = model.transform(examples.withColumn("features", array_to_vector("features")))
     predicted = F.get(classes, F.col("prediction").cast("int"))
-    return model.transform(examples).select(*shown, predicted.alias("predicted_sport_id"))
+    return scored.select(*shown, predicted.alias("predicted_sport_id"))
+
+
+def _fit_forest(
+    labelled: DataFrame, n_classes: int, n_rows: int, seed: int
+) -> RandomForestClassificationModel:
+    # The forest samples by position, so the rows get places that no file layout can change.
+    weighted = (
+        labelled.groupBy("features", "label")
+        .count()
+        .repartition(math.ceil(n_rows / _ROWS_PER_TASK), "features", "label")
+        .sortWithinPartitions("features", "label")
+    )
+    as_classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
+    instances = weighted.select(
+        array_to_vector("features").alias("features"),
+        F.col("label").cast("double").alias("label", metadata=as_classes),
+        "count",
+    )
+    return RandomForestClassifier(weightCol="count", seed=seed, **FOREST).fit(instances)

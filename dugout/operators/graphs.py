@@ -1,7 +1,7 @@
 """Follow references through any number of steps.
 
-Each algorithm doubles the distance that it covers with every pass, and stages every pass as a
-table in the shared folder, so that neither the plan nor the cost of a lost executor grows.
+Along a chain, each algorithm doubles the distance that it covers with every pass. A pass is staged
+as a table in the shared folder, so that neither the plan nor the cost of a lost executor grows.
 Neighbours are only ever aggregated or joined, never gathered into a list. ``within`` names
 columns, such as a season, that split the table into separate graphs.
 """
@@ -74,7 +74,8 @@ def supported_nodes(links: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Return the nodes that remain when links to a missing node are removed until none is left.
 
     A ``node`` may have several rows, and stays while one has a null or a remaining ``parent``.
-    Nodes that only support each other stay.
+    Nodes that only support each other stay. A removal skips over nodes with one parent, but takes
+    a pass for each node with several on its way.
     """
     key = ["node", *within]
     links = stage(links.select(*key, "parent").distinct(), "support")

@@ -15,7 +15,7 @@ from dugout.operators.joins import lookup_join
 from dugout.operators.modes import canonicalize_by_mode, impute_by_mode
 from dugout.operators.shape import select_rename
 from dugout.plans import contracts
-from dugout.plans.calendars import played_calendars, repair_calendars
+from dugout.plans.calendars import played_calendars, repair_dates, with_defaults
 from dugout.session import run_together
 from dugout.sources.datasets import CURRENT_SEASON
 from dugout.sources.storage import stage
@@ -50,8 +50,8 @@ def build_leagues(
 
 def build_seasons(raw_seasons: DataFrame) -> DataFrame:
     """One repaired calendar per played season. A malformed date fails even if it gets filled."""
-    typed = conform_schema(played_calendars(raw_seasons), contracts.SEASONS)
-    return check_rules(repair_calendars(typed), contracts.SEASONS)
+    typed = conform_schema(with_defaults(played_calendars(raw_seasons)), contracts.SEASONS)
+    return check_rules(repair_dates(typed), contracts.SEASONS)
 
 
 def build_divisions(raw_divisions: DataFrame, raw_leagues: DataFrame) -> DataFrame:

@@ -75,14 +75,22 @@ def typed_calendars(raw_seasons: DataFrame) -> DataFrame:
 
 
 def repair_calendars(typed: DataFrame) -> DataFrame:
-    """Fill the gaps of typed calendars, then mend dates that are out of order.
+    """Make all repairs. Further columns pass through, and repairing again changes nothing."""
+    return repair_dates(with_defaults(typed))
+
+
+def with_defaults(calendars: DataFrame) -> DataFrame:
+    """Take a season that does not say otherwise to have no wildcards and no split."""
+    return repair.fill_defaults(calendars, {"n_wildcard_teams": 0, "has_split_season": False})
+
+
+def repair_dates(typed: DataFrame) -> DataFrame:
+    """Fill missing dates, then mend those that are out of order.
 
     Filling comes first because ``off_end`` is judged against the filled ``off_start``.
-    Further columns pass through, and a second application changes nothing.
     """
     return (
-        typed.transform(repair.fill_defaults, {"n_wildcard_teams": 0, "has_split_season": False})
-        .transform(repair.fill_from_column, "pre_end", source="season_start")
+        typed.transform(repair.fill_from_column, "pre_end", source="season_start")
         .transform(repair.fill_date_offset, "off_start", source="season_end", days=1)
         .transform(repair.clamp_to_column, "regular_end", bound="season_end")
         .transform(repair.trim_overlap, end="first_half_end", next_start="second_half_start")

@@ -34,6 +34,8 @@ def record_leaves(usable: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def _flatten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # A usable body may nest a thousand levels, and writing a list's text recurses through them.
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), 5000))
     # Numbers are decoded straight to leaves, which keeps them exactly as written.
     decoder = json.JSONDecoder(
         parse_int=lambda digits: ("integer", digits), parse_float=lambda digits: ("decimal", digits)

@@ -13,7 +13,7 @@ from dugout.operators.timelines import join_next_event
 from dugout.sources.keyed_table import KeyedTable
 from dugout.sources.storage import join_path, output_folder
 from dugout.streaming import runner
-from dugout.streaming.runner import BATCH, CATCH_UP, StreamOptions
+from dugout.streaming.runner import CATCH_UP, StreamOptions
 
 MAX_WAIT = timedelta(days=14)
 
@@ -75,16 +75,21 @@ def stream_request_completion(
     """
     out_dir = output_folder(spark, out_dir, "request-completion")
     log_path = join_path(out_dir, "events")
+    wait_micros = max_wait // timedelta(microseconds=1)
     served = KeyedTable(
         spark, join_path(out_dir, "served"), StructType.fromDDL(_SERVED_SCHEMA), ("request_id",)
     )
 
     def match(batch: DataFrame, number: int) -> None:
-        arrived = runner.write_batch_folder(batch, log_path, number)
-        logged = runner.read_batch_folders(spark, log_path, batch.schema)
-        earlier = logged.where(F.col(BATCH) < number).drop(BATCH)
-        events = arrived.unionByName(with_match(earlier, arrived, "url"))
-        served.upsert(_served_requests(events, max_wait), number)
+        micros = F.unix_micros(F.coalesce("queued_at", "requested_at"))
+        arrived = runner.write_batch_folder(batch.withColumn("micros", micros), log_path, number)
+        first, last = arrived.selectExpr("min(micros)", "max(micros)").first()
+        if first is None:
+            return
+        # Only events within one wait of the new ones matter, so most of the log is never read.
+        is_near = F.col("micros").between(first - wait_micros, last + wait_micros)
+        near = runner.read_batch_folders(spark, log_path, arrived.schema).where(is_near)
+        served.upsert(_served_requests(with_match(near, arrived, "url"), wait_micros), number)
 
     requests = runner.read_stream(spark, data_dir, "api_requests", options)
     responses = runner.read_stream(spark, data_dir, "api_responses", options)
@@ -94,12 +99,12 @@ def stream_request_completion(
     return served.read()
 
 
-def _served_requests(events: DataFrame, max_wait: timedelta) -> DataFrame:
+def _served_requests(events: DataFrame, wait_micros: int) -> DataFrame:
     queued = events.where("request_id IS NOT NULL").select("url", "request_id", "queued_at")
     answered = events.where("response_id IS NOT NULL").select("url", "response_id", "requested_at")
     return (
         join_next_event(queued.distinct(), answered, "url", "queued_at", "requested_at")
         .withColumn("wait", F.expr("unix_micros(requested_at) - unix_micros(queued_at)"))
-        .where(F.col("wait") <= max_wait // timedelta(microseconds=1))
+        .where(F.col("wait") <= wait_micros)
         .selectExpr("request_id", "url", "response_id", "wait DIV 1000 AS wait_ms")
     )

@@ -11,7 +11,7 @@ from tests import support
 from tests.support import INPUT_SCHEMAS, START
 
 YEARS = range(2017, 2027)
-TOWNS = ["Avon", "avon", "Brill", "", "Élan", "Élan", "～", "\U0001f600", None]
+TOWNS = ["Avon", "avon", "Brill", "", "Élan", "E\u0301lan", "～", "\U0001f600", None]
 
 ODD_NUMBERS = [None, None, -1, 0, 1, 10, 99, 2**31, 2**32 - 1, 2**32, 2**63 - 1, -(2**63)]
 ODD_SEASONS = [

@@ -37,6 +37,7 @@ def periods(spark, *records):
 
 
 def test_a_number_must_be_plain_digits_within_its_range(spark):
+    # Made up for the test, each malformed in its own way.
     malformed = ["-1", "4294967296", "x", " 7", "7\n", "7.0", "+7", "٧", ""]
     checked = check_values(spark, Field("v", UINT32), ["0", "007", "4294967295", *malformed])
     assert checked[:3] == [(0, []), (7, []), (4294967295, [])]

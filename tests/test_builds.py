@@ -15,6 +15,7 @@ from tests.support import calendar, division, league, rows, team
 CALENDAR_CASES = [
     ({}, {"regular_end": date(2024, 9, 29)}, []),
     ({"num_wildcard_teams": None}, {"n_wildcard_teams": 0}, []),
+    ({"num_wildcard_teams": -1}, {"n_wildcard_teams": None}, ["type:n_wildcard_teams"]),
     ({"has_split_season": None}, {"has_split_season": False}, []),
     ({"pre_season_end_date": None}, {"pre_end": date(2024, 2, 21)}, []),
     ({"pre_season_end_date": "TBD"}, {"pre_end": date(2024, 2, 21)}, ["type:pre_end"]),

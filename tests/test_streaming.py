@@ -1,6 +1,8 @@
 """Streams give their defined result however rows are ordered, batched, repeated or replayed."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -18,7 +20,10 @@ ONE_FILE_AT_A_TIME = StreamOptions(max_files=1)
 
 
 def deliver(data_dir, table, number, records):
-    write_file(data_dir / f"{table}.parquet" / f"part-{number}.parquet", table, records)
+    """Make a whole file appear at once, as a stream's input must."""
+    hidden = data_dir / f"{table}.parquet" / "_incoming"
+    write_file(hidden, table, records)
+    hidden.rename(hidden.with_name(f"part-{number}.parquet"))
 
 
 def forget_last_commit(out):
@@ -63,6 +68,25 @@ def test_a_late_earlier_answer_takes_the_place_of_the_landed_one(spark, tmp_path
     assert rows(spark.read.parquet(f"{out}/bad_responses"), "response_id") == [(1,)]
 
 
+def test_a_running_stream_takes_up_new_files_until_it_is_stopped(spark, tmp_path, out):
+    data_dir, options = tmp_path / "arriving", StreamOptions(every="100 milliseconds")
+    deliver(data_dir, "api_responses", 0, [response(1, "teams")])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_fetch_health, spark, str(data_dir), out, options=options)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                deliver(data_dir, "api_responses", 1, [response(1, "teams"), response(2, "teams")])
+                # The first wait may end with a trigger that began before the file was there.
+                query.processAllAvailable()
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert rows(running.result(), "n_requests") == [(2,)]
+
+
 def test_a_missing_input_is_an_error_and_not_an_idle_stream(spark, tmp_path):
     with pytest.raises(DataError, match="api_responses"):
         stream_fetch_health(spark, str(tmp_path))

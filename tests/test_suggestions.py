@@ -3,15 +3,16 @@ from tests.support import rows, team
 
 
 def test_respellings_point_to_the_cleanest_frequent_spelling_of_their_team(spark, data):
+    # Made-up towns, misspelled on purpose.
     towns = {
-        1: ["Élan", "Élan", "ELAN", "Élan", "Elan Falls", None],
+        1: ["Élan", "Élan", "ELAN", "E\u0301lan", "Elan Falls", None],
         2: ['"Port Avon"', '"Port Avon"', "Port\xa0Avon ", "PORT AVON", "Port Avon"],
         3: ["élan"],
     }
     teams = [team(n, location_name=town) for n, spellings in towns.items() for town in spellings]
     assert rows(suggest_location_spellings(spark, data(raw_teams=teams))) == [
         (1, "ELAN", 1, "Élan", 2),
-        (1, "Élan", 1, "Élan", 2),
+        (1, "E\u0301lan", 1, "Élan", 2),
         (2, '"Port Avon"', 2, "Port Avon", 1),
         (2, "PORT AVON", 1, "Port Avon", 1),
         (2, "Port\xa0Avon ", 1, "Port Avon", 1),

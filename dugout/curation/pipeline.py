@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.curation.publish import count_rows, publish
-from dugout.ingest.crawl import crawl
 from dugout.ingest.landing import land_missing, missing_datasets
-from dugout.ingest.planning import describe_requests, plan_requests
+from dugout.ingest.listings import fetch_all
+from dugout.ingest.planning import plan_requests
 from dugout.ingest.scope import EVERYTHING, Scope
 from dugout.operators.contracts import FAILS, PASSES, fails_any, passing_rows
 from dugout.operators.shape import union_labelled
@@ -27,7 +27,6 @@ from dugout.plans.builds import BUILDS, checked_tables
 from dugout.plans.keys import LEAGUE_RULE, SPORT_RULES, match_leagues, match_sports
 from dugout.session import cached, run_concurrently
 from dugout.sources.datasets import RAW_TABLES
-from dugout.sources.responses import raise_on_unanswered
 from dugout.sources.service import Service
 from dugout.sources.storage import output_folder, stage
 from dugout.sources.tables import read_tables
@@ -99,9 +98,7 @@ def etl_live_run(
     """
     missing = missing_datasets(spark, out_dir)
     if missing:
-        requests = describe_requests(plan_requests(spark, scope, missing)).drop("params")
-        outcomes = crawl(requests.dropDuplicates(["url"]), service, out_dir)
-        raise_on_unanswered(outcomes.where("outcome <> 'ok'"))
+        fetch_all(plan_requests(spark, scope, missing), service, out_dir)
     # The store may also hold answers to an earlier run with another scope.
     as_planned = replace(scope, allow_slices=False)
     return etl_cold_run(spark, out_dir, out_dir, scope=as_planned, strict=strict)

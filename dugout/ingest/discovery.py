@@ -53,6 +53,14 @@ def flatten_response_records(
     )
 
 
+def wide_tables(records: DataFrame, max_columns: int = MAX_WIDE_COLUMNS) -> dict[str, DataFrame]:
+    """Spread the result of ``record_leaves`` over typed columns, one table per ``dataset``."""
+    return {
+        dataset: records.where(F.col("dataset") == dataset).selectExpr(*columns)
+        for dataset, columns in _wide_columns(records, max_columns).items()
+    }
+
+
 def infer_response_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each dataset's fields with how often they are present and the kinds that they take.
 
@@ -125,15 +133,14 @@ def _summarize_paths(leaves: DataFrame, group: list[str]) -> DataFrame:
 
 
 def _write_wide_tables(records: DataFrame, folder: str, max_columns: int) -> None:
-    columns = _wide_columns(records, max_columns)
+    tables = wide_tables(records, max_columns)
     # Datasets differ in their columns, so each is a write of its own into a table started empty.
     write_table(records.limit(0), folder, partition_by=["dataset"])
 
     def write(dataset: str) -> None:
-        wide = records.where(F.col("dataset") == dataset).selectExpr(*columns[dataset])
-        wide.write.parquet(join_path(folder, f"dataset={url_quote(dataset, safe='')}"))
+        tables[dataset].write.parquet(join_path(folder, f"dataset={url_quote(dataset, safe='')}"))
 
-    run_together(records.sparkSession, write, columns)
+    run_together(records.sparkSession, write, tables)
 
 
 def _wide_columns(records: DataFrame, max_columns: int) -> dict[str, list[str]]:

@@ -19,6 +19,9 @@ from dugout.sources.tables import SCHEMAS, read_table, table_path
 
 DATASETS_BY_SPORT = ("seasons", "divisions", "teams")
 
+# A dataset, its endpoint and the parameters to send.
+_Request = tuple[str, str, Mapping[str, object]]
+
 _PARAMS_TYPE = SCHEMAS["api_requests"]["params"]
 
 _ONE_YEAR_PARAMS = """IF(dataset = 'seasons',
@@ -71,13 +74,21 @@ def plan_requests(
     spark: SparkSession, scope: Scope = EVERYTHING, datasets: Iterable[str] = DATASETS
 ) -> DataFrame:
     """Return the ``dataset``, ``endpoint`` and ``params`` of each request that a scope needs."""
-    return spark.range(1, numPartitions=1).selectExpr(_request_rows(scope, datasets))
+    return spark.range(1, numPartitions=1).selectExpr(_request_rows(_needed(scope, datasets)))
+
+
+def plan_listing(
+    spark: SparkSession, endpoint: str, params: Iterable[Mapping[str, object]]
+) -> DataFrame:
+    """Return one request to any endpoint per set of parameters; it is its own dataset."""
+    requests = [(endpoint, endpoint, sent) for sent in params]
+    return spark.range(1, numPartitions=1).selectExpr(_request_rows(requests))
 
 
 def plan_requests_by_sport(raw_sports: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
     """Repeat a scope's season, division and team requests for each positive sport id."""
     sport_ids = raw_sports.where("id > 0").select("id").distinct()
-    requests = sport_ids.selectExpr("id", _request_rows(scope, DATASETS_BY_SPORT))
+    requests = sport_ids.selectExpr("id", _request_rows(_needed(scope, DATASETS_BY_SPORT)))
     sport = "named_struct('name', 'sportId', 'value', CAST(id AS STRING))"
     return requests.selectExpr("dataset", "endpoint", f"array_append(params, {sport}) AS params")
 
@@ -102,16 +113,19 @@ def enqueue(plan: DataFrame, data_dir: str) -> None:
     writer.parquet(table_path(data_dir, "api_requests"))
 
 
-def _request_rows(scope: Scope, datasets: Iterable[str]) -> str:
+def _needed(scope: Scope, datasets: Iterable[str]) -> list[_Request]:
+    return [(name, DATASETS[name].endpoint, p) for name in datasets for p in scope.requests(name)]
+
+
+def _request_rows(requests: Iterable[_Request]) -> str:
     rows = [
-        f"struct({literal(name)}, {literal(DATASETS[name].endpoint)}, {_params_array(params)})"
-        for name in datasets
-        for params in scope.requests(name)
+        f"struct({literal(dataset)}, {literal(endpoint)}, {_params_array(params)})"
+        for dataset, endpoint, params in requests
     ]
     row_type = f"dataset: STRING, endpoint: STRING, params: {_PARAMS_TYPE}"
     return f"inline(CAST(array({', '.join(rows)}) AS ARRAY<STRUCT<{row_type}>>))"
 
 
-def _params_array(params: Mapping[str, str]) -> str:
+def _params_array(params: Mapping[str, object]) -> str:
     pairs = [f"struct({literal(name)}, {literal(str(value))})" for name, value in params.items()]
     return f"CAST(array({', '.join(pairs)}) AS {_PARAMS_TYPE})"

@@ -1,17 +1,21 @@
 """Upserts into plain Parquet, for jobs that must not rewrite a table to change a few rows."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from dugout.errors import DataError
 from dugout.operators.joins import lookup_join
 from dugout.sources import storage
 from dugout.sources.storage import join_path
 
 VERSION = "table_version"
 
+_IS_KEY = "is_table_key"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -32,6 +36,17 @@ class KeyedTable:
     key: tuple[str, ...]
     snapshot_after: int = 16
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """Open a table that has been written to, with the schema and key that its files record."""
+        unknown = cls(spark, path, StructType(), ())
+        for kind in ("snapshots", "changes"):
+            for version in unknown._versions(kind)[-1:]:
+                schema = spark.read.parquet(unknown._folder(kind, version)).schema
+                key = tuple(field.name for field in schema if field.metadata[_IS_KEY])
+                return cls(spark, path, schema, key)
+        raise DataError(f"no version of a table has been committed in {path}")
+
     def latest_version(self) -> int | None:
         """Return the highest committed version, or None if nothing was ever committed."""
         return max(self._versions("snapshots") + self._versions("changes"), default=None)
@@ -85,7 +100,11 @@ class KeyedTable:
         return reader.parquet(*(self._folder(kind, version) for version in versions))
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> DataFrame:
-        return storage.write_table(rows.select(*self.schema.names), self._folder(kind, version))
+        columns = [
+            F.col(name).alias(name, metadata={_IS_KEY: name in self.key})
+            for name in self.schema.names
+        ]
+        return storage.write_table(rows.select(*columns), self._folder(kind, version))
 
     def _size(self, kind: str, versions: list[int]) -> int:
         return sum(storage.size_in_bytes(self.spark, self._folder(kind, v)) for v in versions)

@@ -7,6 +7,7 @@ import pytest
 from dugout.errors import UnansweredRequests
 from dugout.functions.urls import url_text
 from dugout.ingest.crawl import fetch_requests, read_store, resume_crawl
+from dugout.ingest.listings import fetch_dataset, fetch_listing
 from dugout.ingest.planning import describe_requests, plan_backfill_requests, plan_requests
 from dugout.ingest.scope import EVERYTHING, Scope
 from dugout.sources.client import HttpClient, http_get
@@ -116,6 +117,27 @@ def test_a_crawl_that_stops_keeps_the_waves_it_finished(spark, queue_dir, servic
     assert sorted(service.calls) == URLS
 
 
+def test_a_dataset_can_be_fetched_alone_and_shares_the_store(spark, service, out):
+    for years in ([2001, 2002], [2002, 2003]):
+        teams = fetch_dataset(spark, service.live(), out, "teams", Scope(team_years=years))
+        assert rows(teams, "id", "venue_id") == [(1, None)] * 2
+    assert sorted(service.calls) == URLS[:3]
+
+
+def test_any_endpoint_can_be_fetched_with_the_fields_it_has(spark, service, out):
+    service.listings = {
+        "/api/v1/venues": [],
+        "/api/v1/venues?town=Avon": [{"id": 1}],
+        "/api/v1/venues?town=Port Élan": [{"id": 2, "site": {"roofed": True}}],
+    }
+    towns = [{"town": "Avon"}, {"town": "Port Élan"}]
+    venues = fetch_listing(spark, service.live(), out, "venues", towns)
+    assert rows(venues, "id", "`site.roofed`") == [(1, None), (2, True)]
+    assert fetch_listing(spark, service.live(), out, "venues").count() == 0
+    with pytest.raises(UnansweredRequests):
+        fetch_listing(spark, service.live(), out, "umpires")
+
+
 def test_a_log_can_be_replayed_with_or_without_its_retries(spark, data):
     log = [response(1, "sports", status=503), response(2, "sports"), response(3, "sports", [{}])]
     data_dir = data(api_requests=[request(1, "sports")], api_responses=log)

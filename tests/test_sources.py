@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql.types import StructType
 
-from dugout.errors import MissingColumns
+from dugout.errors import DataError, MissingColumns
 from dugout.sources.datasets import LEAGUES, TEAMS
 from dugout.sources.keyed_table import KeyedTable
 from dugout.sources.leaves import record_leaves
@@ -118,6 +118,12 @@ class TestKeyedTable:
         assert rows(table.read()) == [(1, "a"), (2, "x"), (3, "z"), (3, "z"), (None, "n")]
         assert rows(table.read(1)) == [(1, "a"), (2, "x"), (3, "y"), (None, "d")]
 
+    def test_a_reader_needs_only_the_path(self, spark, table, out):
+        table.upsert(self.frame(spark, (2, "x")))
+        assert rows(KeyedTable.open(spark, out).read()) == [(1, "a"), (2, "x"), (None, "d")]
+        with pytest.raises(DataError, match="no version"):
+            KeyedTable.open(spark, f"{out}/elsewhere")
+
     def test_a_change_that_never_committed_is_unseen_and_then_replaced(self, spark, table, out):
         before = rows(table.read())
         table.upsert(self.frame(spark, (9, "lost")))

@@ -10,6 +10,7 @@ import pytest
 from dugout.definitions import definition
 from dugout.errors import DataError
 from dugout.jobs import JOBS
+from dugout.sources.keyed_table import KeyedTable
 from dugout.streaming.monitoring import stream_fetch_health
 from dugout.streaming.responses import landed_records, stream_land_responses
 from dugout.streaming.runner import StreamOptions
@@ -85,6 +86,7 @@ def test_a_running_stream_takes_up_new_files_until_it_is_stopped(spark, tmp_path
             finally:
                 query.stop()
     assert rows(running.result(), "n_requests") == [(2,)]
+    assert rows(KeyedTable.open(spark, f"{out}/fetch_health").read()) == rows(running.result())
 
 
 def test_a_missing_input_is_an_error_and_not_an_idle_stream(spark, tmp_path):

@@ -10,7 +10,7 @@ from dugout.operators.joins import flag_match, with_match, without_match
 from dugout.operators.shape import union_labelled
 from dugout.plans.builds import checked_tables, stage_valid_rows
 from dugout.plans.keys import LEAGUE_MEMBERS, LEAGUE_RULE, SPORT_RULES, known_leagues, match_sports
-from dugout.session import cached, run_together
+from dugout.session import run_together
 from dugout.sources.storage import join_path, output_folder, write_table
 from dugout.sources.tables import read_table
 
@@ -23,9 +23,7 @@ def seasons_with_known_sport(
     These seasons and the sports that have one are published; all other rows are set aside.
     """
     out_dir = output_folder(spark, out_dir, "sport-seasons")
-    checked = checked_tables(spark, data_dir, SPORT_RULES)
-    with cached(*checked.values()):
-        return passing_rows(publish(spark, match_sports(checked), out_dir)["seasons"])
+    return passing_rows(publish(spark, _matched_by_sport(spark, data_dir), out_dir)["seasons"])
 
 
 def sport_season_rejects(
@@ -36,15 +34,13 @@ def sport_season_rejects(
     The full rows are written to ``unmatched/sports`` and ``unmatched/seasons``.
     """
     out_dir = output_folder(spark, out_dir, "sport-rejects")
-    checked = checked_tables(spark, data_dir, SPORT_RULES)
-    with cached(*checked.values()):
-        matched = match_sports(checked)
+    matched = _matched_by_sport(spark, data_dir)
 
-        def write(table: str) -> DataFrame:
-            unmatched = matched[table].where(fails_any(SPORT_RULES.values()))
-            return write_table(unmatched, join_path(out_dir, "unmatched", table))
+    def write(table: str) -> DataFrame:
+        unmatched = matched[table].where(fails_any(SPORT_RULES.values()))
+        return write_table(unmatched, join_path(out_dir, "unmatched", table))
 
-        rejects = union_labelled(run_together(spark, write, matched), "table_name")
+    rejects = union_labelled(run_together(spark, write, matched), "table_name")
     return rejects.selectExpr(
         "table_name", "sport_id", "league_id", "season", f"{FAILED_RULES}[0] AS reason"
     )
@@ -74,3 +70,7 @@ def league_key_violations(spark: SparkSession, data_dir: str, *, strict: bool =
     return flag_match(violations, listed, {"league_id": "id"}, "is_listed").selectExpr(
         "table_name", "league_id", "n_rows", "IF(is_listed, 'invalid', 'absent') AS cause"
     )
+
+
+def _matched_by_sport(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return match_sports(checked_tables(spark, data_dir, SPORT_RULES, staged=SPORT_RULES))

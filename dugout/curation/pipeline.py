@@ -21,14 +21,13 @@ from dugout.ingest.landing import land_missing, missing_datasets
 from dugout.ingest.listings import fetch_all
 from dugout.ingest.planning import plan_requests
 from dugout.ingest.scope import EVERYTHING, Scope
-from dugout.operators.contracts import FAILS, PASSES, fails_any, passing_rows
+from dugout.operators.contracts import FAILS, PASSES, fails_any
 from dugout.operators.shape import union_labelled
 from dugout.plans.builds import BUILDS, checked_tables
 from dugout.plans.keys import LEAGUE_RULE, SPORT_RULES, match_leagues, match_sports
-from dugout.session import cached, run_concurrently
 from dugout.sources.datasets import RAW_TABLES
 from dugout.sources.service import Service
-from dugout.sources.storage import output_folder, stage
+from dugout.sources.storage import output_folder
 from dugout.sources.tables import read_tables
 
 _IS_UNMATCHED = fails_any(SPORT_RULES.values())
@@ -48,14 +47,10 @@ def etl_warm_run(
 ) -> DataFrame:
     """Turn five landed tables into seven repaired, validated tables with enforced keys."""
     out_dir = output_folder(spark, out_dir, "etl")
-    checked = checked_tables(spark, data_dir)
-    league_ids = passing_rows(checked["leagues"]).select("league_id")
-    with cached(checked["sports"], checked["seasons"], checked["leagues"]):
-        matched, valid_leagues = run_concurrently(
-            spark, lambda: match_sports(checked), lambda: stage(league_ids, "valid-leagues")
-        )
-        judged = checked | matched | match_leagues(checked | matched, valid_leagues)
-        published = publish(spark, judged, out_dir, strict, tolerated=SPORT_RULES.values())
+    tables = checked_tables(spark, data_dir, staged=("sports", "seasons", "leagues"))
+    tables |= match_sports(tables)
+    tables |= match_leagues(tables)
+    published = publish(spark, tables, out_dir, strict, tolerated=SPORT_RULES.values())
     return count_rows(spark, published, "table_name", _STAGE_COUNTS)
 
 

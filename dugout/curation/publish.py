@@ -1,6 +1,7 @@
 """Publish checked tables: passing rows to ``curated/NAME``, the rest to ``rejected/NAME``."""
 
 from collections.abc import Collection, Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,15 +43,15 @@ def publish(
     """
 
     def write(name: str) -> DataFrame:
-        with cached(tables[name]):
-            rejected = write_table(quarantine_rows(tables[name]), rejected_path(out_dir, name))
-            kept = write_table(passing_rows(tables[name]), curated_path(out_dir, name))
+        rejected = write_table(quarantine_rows(tables[name]), rejected_path(out_dir, name))
+        kept = write_table(passing_rows(tables[name]), curated_path(out_dir, name))
         return as_checked(kept).unionByName(rejected)
 
-    if not strict:
-        return run_together(spark, write, tables)
-    with cached(*tables.values()):
-        raise_on_failures(tables, tolerated)
+    # Releasing a cache disturbs those that are built on it, so all are kept until the last write.
+    with ExitStack() as caches:
+        run_together(spark, lambda name: caches.enter_context(cached(tables[name])), tables)
+        if strict:
+            raise_on_failures(tables, tolerated)
         return run_together(spark, write, tables)
 
 

@@ -55,8 +55,9 @@ def flatten_response_records(
 
 def wide_tables(records: DataFrame, max_columns: int = MAX_WIDE_COLUMNS) -> dict[str, DataFrame]:
     """Spread the result of ``record_leaves`` over typed columns, one table per ``dataset``."""
+    texts = records.withColumn("texts", F.transform_values("leaves", lambda _, leaf: leaf["value"]))
     return {
-        dataset: records.where(F.col("dataset") == dataset).selectExpr(*columns)
+        dataset: texts.where(F.col("dataset") == dataset).selectExpr(*columns)
         for dataset, columns in _wide_columns(records, max_columns).items()
     }
 
@@ -167,6 +168,6 @@ def _wide_columns(records: DataFrame, max_columns: int) -> dict[str, list[str]]:
         # Unlike field names, column names ignore case; the more frequent field keeps its own.
         while not name or name.lower() in taken:
             name += "_"
-        value = f"CAST(leaves[{literal(path)}].value AS {_WIDE_TYPES.get(column_type, 'STRING')})"
+        value = f"CAST(texts[{literal(path)}] AS {_WIDE_TYPES.get(column_type, 'STRING')})"
         taken[name.lower()] = f"{value} AS {quote(name)}"
     return {dataset: list(taken.values()) for dataset, taken in columns.items()}

@@ -50,7 +50,7 @@ def filter_collection(
 
     ``rules`` names the failure per member; the default is ``shared_key``. The shared keys are
     staged at once, so they are found only once and their true size decides how they are joined.
-    Members that are costly to compute should be persisted first.
+    Members that are costly to compute should be staged first.
     """
     keys = stage(shared_keys(map(passing_rows, members.values()), key), "shared-keys")
     return {

@@ -74,24 +74,26 @@ def count_overlaps(spans: DataFrame, key: str, first: str, last: str) -> DataFra
     They are the spans that have started by its last day, less those that ended before its first.
     """
     marks = (
-        spans.selectExpr(key, f"stack(2, {first}, true, {last}, false) AS (_day, is_start)")
-        .groupBy(key, "_day")
-        .agg(F.expr("count_if(is_start) AS starts"), F.expr("count_if(NOT is_start) AS ends"))
+        spans.selectExpr(key, f"stack(2, {first}, false, {last}, true) AS (_day, is_end)")
+        .groupBy(key, "_day", "is_end")
+        .count()
     )
-    so_far = Window.partitionBy(key).orderBy("_day")
-    totals = marks.select(
-        key,
-        "_day",
-        F.struct(
-            F.sum("starts").over(so_far).alias("started"),
-            (F.sum("ends").over(so_far) - F.col("ends")).alias("ended_before"),
-        ).alias("totals"),
+    # On one day the starts come before the ends, so spans that only touch do overlap.
+    so_far = Window.partitionBy(key).orderBy("_day", "is_end")
+    totals = marks.withColumns(
+        {
+            "_started": F.expr("sum(IF(is_end, 0, count))").over(so_far),
+            "_ended": F.expr("sum(IF(is_end, count, 0))").over(so_far),
+        }
+    )
+    before_starts = totals.where("NOT is_end").select(key, "_day", "_ended")
+    by_ends = totals.where("is_end").select(key, "_day", "_started")
+    return (
+        spans.transform(lookup_join, before_starts, {key: key, first: "_day"})
+        .transform(lookup_join, by_ends, {key: key, last: "_day"})
+        .withColumn("n_overlaps", F.expr("_started - _ended - 1"))
+        .drop("_started", "_ended")
     )
-    for day, name in ((first, "_at_first"), (last, "_at_last")):
-        on_day = totals.withColumnRenamed("totals", name)
-        spans = lookup_join(spans, on_day, {key: key, day: "_day"})
-    n_overlaps = F.expr("_at_last.started - _at_first.ended_before - 1")
-    return spans.withColumn("n_overlaps", n_overlaps).drop("_at_first", "_at_last")
 
 
 def join_next_event(

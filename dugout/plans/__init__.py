@@ -1 +1 @@
-"""The baseball model as lazy plans: seven contracts, and the builds that feed them."""
+"""The baseball model: seven contracts, and the builds that feed them."""

@@ -1,21 +1,20 @@
 """Build the seven curated tables from the five raw ones.
 
-Every build is a lazy plan that returns a checked table: all its rows, with ``failed_rules``.
+Every build returns a checked table: all its rows, with ``failed_rules``.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Container, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dugout.operators import repair
 from dugout.operators.contracts import check_rules, check_table, conform_schema, passing_rows
-from dugout.operators.joins import lookup_join
 from dugout.operators.modes import canonicalize_by_mode, impute_by_mode
 from dugout.operators.shape import select_rename
 from dugout.plans import contracts
 from dugout.plans.calendars import played_calendars, repair_dates, with_defaults
+from dugout.plans.division_names import count_name_votes
 from dugout.session import run_together
 from dugout.sources.datasets import CURRENT_SEASON
 from dugout.sources.storage import stage
@@ -60,37 +59,10 @@ def build_divisions(raw_divisions: DataFrame, raw_leagues: DataFrame) -> DataFra
     Snapshots that disagree on anything else stay separate rows, for the contract to report.
     """
     variants = raw_divisions.select("id", "league_id", "active", "link").distinct()
-    votes = count_division_name_votes(raw_divisions, raw_leagues)
-    divisions = _named_for("division", canonicalize_by_mode(variants, votes, "id", "name"))
-    return check_table(divisions, contracts.DIVISIONS)
-
-
-def count_division_name_votes(raw_divisions: DataFrame, raw_leagues: DataFrame) -> DataFrame:
-    """Return ``id``, ``name``, ``n_votes`` and ``n_unnamed`` for every candidate name.
-
-    A snapshot votes once per row of its league, or once without any; if it has no name, it votes
-    for ``LEAGUE(ID)``. Both sides are counted first, so copies multiply weights and not rows.
-    """
-    ballots = (
-        raw_divisions.where("id IS NOT NULL")
-        .groupBy("id", "league_id", "name")
-        .agg(F.count("*").alias("n_snapshots"))
-        .withColumn("is_unnamed", F.isnull("name"))
-    )
-    # A named ballot only needs its league's row count; an unnamed one needs it per league name.
-    weights = (
-        raw_leagues.selectExpr("id", "name", "explode(array(true, false)) AS is_unnamed")
-        .selectExpr("id AS league_id", "is_unnamed", "IF(is_unnamed, name, NULL) AS league_name")
-        .groupBy("league_id", "is_unnamed", "league_name")
-        .agg(F.count("*").alias("weight"))
-    )
-    return (
-        lookup_join(ballots, weights, ["league_id", "is_unnamed"])
-        .transform(repair.fallback_label, "name", parent_label="league_name", id_column="id")
-        .withColumn("votes", F.expr("n_snapshots * coalesce(weight, 1)"))
-        .groupBy("id", "name")
-        .agg(F.expr("sum(votes) AS n_votes"), F.expr("sum(IF(is_unnamed, votes, 0)) AS n_unnamed"))
-    )
+    votes = count_name_votes(raw_divisions, raw_leagues, contenders_only=True)
+    # Staged, or each of the contract's three uniqueness rules would plan the whole vote again.
+    named = stage(canonicalize_by_mode(variants, votes, "id", "name"), "named-divisions")
+    return check_table(_named_for("division", named), contracts.DIVISIONS)
 
 
 def build_division_seasons(raw_divisions: DataFrame) -> DataFrame:
@@ -142,10 +114,15 @@ def checked_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def checked_tables(
-    spark: SparkSession, data_dir: str, tables: Iterable[str] = TABLES
+    spark: SparkSession, data_dir: str, tables: Iterable[str] = TABLES, staged: Container[str] = ()
 ) -> dict[str, DataFrame]:
-    """Build several curated tables, listing their files and planning them at the same time."""
-    return run_together(spark, lambda table: checked_table(spark, data_dir, table), tables)
+    """Build several curated tables at the same time, staging those that a job uses repeatedly."""
+
+    def build(table: str) -> DataFrame:
+        checked = checked_table(spark, data_dir, table)
+        return stage(checked, f"checked-{table}") if table in staged else checked
+
+    return run_together(spark, build, tables)
 
 
 def stage_valid_rows(

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from dugout.operators.contracts import passing_rows
 from dugout.operators.integrity import check_foreign_key, filter_collection, keys_with_sentinel
 from dugout.plans.contracts import NO_LEAGUE
 
@@ -23,11 +24,9 @@ def known_leagues(valid_leagues: DataFrame) -> DataFrame:
     return keys_with_sentinel(valid_leagues, "league_id", NO_LEAGUE)
 
 
-def match_leagues(
-    checked: Mapping[str, DataFrame], valid_leagues: DataFrame
-) -> dict[str, DataFrame]:
+def match_leagues(checked: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Return the ``LEAGUE_MEMBERS``, failing rows of an unknown league; a league needs none."""
-    known = known_leagues(valid_leagues)
+    known = known_leagues(passing_rows(checked["leagues"]))
     return {
         name: check_foreign_key(checked[name], known, "league_id", LEAGUE_RULE)
         for name in LEAGUE_MEMBERS

@@ -8,7 +8,7 @@ from dugout.functions.sqltext import literal
 from dugout.operators.contracts import DATE, INT32, UINT32
 from dugout.operators.joins import without_match
 from dugout.operators.repeats import flag_repeats
-from dugout.operators.shape import union_by_name, union_labelled, unpivot_as_text
+from dugout.operators.shape import union_labelled, unpivot_as_text
 from dugout.plans.contracts import LINK_PATTERN, NO_LEAGUE
 from dugout.sources.datasets import RAW_TABLES, RawColumn
 from dugout.sources.tables import read_tables
@@ -35,25 +35,20 @@ def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the raw values that cannot be converted to their declared types, and why."""
     failures = {}
     for table, rows in read_tables(spark, data_dir, RAW_TABLES).items():
-        reasons = {c.name: _cast_failure(table, c) for c in RAW_TABLES[table].columns}
-        cells = [
-            f"{literal(name)}, CAST({name} AS STRING), {reason}"
-            for name, reason in reasons.items()
-            if reason
-        ]
+        cells = list(filter(None, (_cast_check(table, c) for c in RAW_TABLES[table].columns)))
         failures[table] = rows.selectExpr(
             f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, raw_value, reason)"
         )
     return (
         union_labelled(failures, "table_name")
-        .where("raw_value IS NOT NULL AND reason IS NOT NULL")
+        .where("raw_value IS NOT NULL")
         .groupBy("table_name", "column_name", "raw_value", "reason")
         .agg(F.count("*").alias("n_rows"))
     )
 
 
-def _cast_failure(table: str, column: RawColumn) -> str | None:
-    """Return SQL for the reason why a value does not convert, if the column is converted at all."""
+def _cast_check(table: str, column: RawColumn) -> str | None:
+    """Return SQL for a converted column's name, its value if that fails, and the reason."""
     if column.type == "bigint":
         is_signed = (table, column.name) == ("raw_teams", "league_id")
         target, reason = INT32 if is_signed else UINT32, "'out_of_range'"
@@ -63,7 +58,8 @@ def _cast_failure(table: str, column: RawColumn) -> str | None:
         target, reason = DATE, "'not_a_date'"
     else:
         return None
-    return f"IF({target.convert(column.name, column.type)} IS NULL, {reason}, NULL)"
+    fails = f"{target.convert(column.name, column.type)} IS NULL"
+    return f"{literal(column.name)}, IF({fails}, string({column.name}), NULL), {reason}"
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,30 +111,34 @@ def link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every landed column for nulls, distinct and repeated values, and length."""
-    cells = {
-        table: unpivot_as_text(rows, [], rows.columns, "column_name", "value")
-        for table, rows in read_tables(spark, data_dir, RAW_TABLES).items()
-    }
-    all_cells = union_labelled(cells, "table_name")
-    values = all_cells.groupBy("table_name", "column_name", "value").count()
+    raw = read_tables(spark, data_dir, RAW_TABLES)
+    values = union_labelled({table: _count_values(raw[table]) for table in raw}, "table_name")
     declared = [
-        f"({literal(table)}, {literal(column.name)}, {column.type == 'string'})"
-        for table, dataset in RAW_TABLES.items()
-        for column in dataset.columns
+        f"({literal(table)}, {place}, {literal(column)})"
+        for table, rows in raw.items()
+        for place, column in enumerate(rows.columns)
     ]
-    # One row per declared column, so that the columns of an empty table are profiled too.
-    columns = spark.sql(f"VALUES {', '.join(declared)} AS t(table_name, column_name, is_text)")
-    return (
-        union_by_name([values, columns])
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.expr("coalesce(sum(count), 0) AS n_rows"),
-            F.expr("coalesce(sum(count) FILTER (WHERE value IS NULL), 0) AS n_null"),
-            F.expr("count(value) AS n_distinct"),
-            F.expr("count(value) FILTER (WHERE count > 1) AS n_repeated"),
-            F.expr("CAST(IF(any(is_text), max(octet_length(value)), NULL) AS BIGINT) AS max_bytes"),
-        )
+    columns = spark.sql(f"VALUES {', '.join(declared)} AS t(table_name, place, column_name)")
+    is_null = "number IS NULL AND text IS NULL"
+    profiles = values.groupBy("table_name", "place").agg(
+        F.expr("sum(count) AS n_rows"),
+        F.expr(f"sum(IF({is_null}, count, 0)) AS n_null"),
+        F.expr(f"count_if(NOT ({is_null})) AS n_distinct"),
+        F.expr(f"count_if(NOT ({is_null}) AND count > 1) AS n_repeated"),
+        F.expr("CAST(max(octet_length(text)) AS BIGINT) AS max_bytes"),
     )
+    named = columns.join(profiles, ["table_name", "place"], "left").drop("place")
+    return named.fillna(0, ["n_rows", "n_null", "n_distinct", "n_repeated"])
+
+
+def _count_values(rows: DataFrame) -> DataFrame:
+    """Count each value of each column in one scan, as a ``text`` or else as a ``number``."""
+    cells = [
+        f"{place}, NULL, {name}" if data_type == "string" else f"{place}, bigint({name}), NULL"
+        for place, (name, data_type) in enumerate(rows.dtypes)
+    ]
+    stacked = rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (place, number, text)")
+    return stacked.groupBy("place", "number", "text").count()
 
 
 def team_reference_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from dugout.functions.sqltext import literal
 from dugout.operators.joins import lookup_join
 from dugout.operators.modes import count_votes, mark_winners
-from dugout.plans.builds import count_division_name_votes
 from dugout.plans.calendars import REPAIR_KINDS, repair_calendars, typed_calendars
 from dugout.plans.contracts import DATE_ORDER
+from dugout.plans.division_names import count_name_votes
 from dugout.sources.tables import read_table, read_tables
 
 
@@ -83,7 +83,7 @@ def dropped_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def division_name_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each division's agreed name: all its candidates, their votes and the winners."""
     raw = read_tables(spark, data_dir, ["raw_divisions", "raw_leagues"])
-    votes = count_division_name_votes(raw["raw_divisions"], raw["raw_leagues"])
+    votes = count_name_votes(raw["raw_divisions"], raw["raw_leagues"])
     return mark_winners(votes, "id").selectExpr(
         "id AS division_id", "name AS candidate", "n_votes", "n_unnamed", "wins"
     )

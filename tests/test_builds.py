@@ -1,14 +1,17 @@
 """The repairs of each table, on cases worked out by hand."""
 
+import random
 from datetime import date
 
 import pytest
 
 from dugout.curation.tables import repair_season_calendars
 from dugout.errors import ContractViolation
+from dugout.operators.modes import modes_joined
 from dugout.plans.builds import build_leagues, checked_table
 from dugout.plans.calendars import repair_calendars
-from dugout.sources.tables import read_table
+from dugout.plans.division_names import count_name_votes
+from dugout.sources.tables import read_table, read_tables
 from tests.support import calendar, division, league, rows, team
 
 # A change to a sound calendar of 2024, the values expected afterwards, and the rules that fail.
@@ -98,6 +101,29 @@ def test_a_division_takes_all_its_most_voted_names_and_null_competes(spark, data
     ]
 
 
+def test_leaving_out_hopeless_fallbacks_changes_no_winner(spark, data):
+    chance = random.Random(0)
+    league_names = ["A", "A", "A", "B", "B", "C", "D", None]
+    leagues = [league(chance.randrange(12), name=chance.choice(league_names)) for _ in range(50)]
+    snapshots = [
+        division(n, league_id=(n + chance.randrange(3)) % 14, name=name)
+        for n in range(600)
+        for name in chance.choices([None] * 6 + ["East", f"C({n})"], k=chance.randint(1, 8))
+    ]
+    data_dir = data(raw_divisions=snapshots, raw_leagues=leagues)
+    raw = read_tables(spark, data_dir, ["raw_divisions", "raw_leagues"])
+    every, contenders = count_name_votes(**raw), count_name_votes(**raw, contenders_only=True)
+    assert rows(modes_joined(contenders, "id", "name")) == rows(modes_joined(every, "id", "name"))
+
+
+def test_a_league_with_many_names_is_not_paired_with_each_of_its_divisions(spark, data):
+    leagues = [league(10, name=f"Name {n}") for n in [0, *range(300)]]
+    snapshots = [division(n, name=None) for n in range(300)] + [division(n) for n in range(100)]
+    data_dir = data(raw_divisions=snapshots, raw_leagues=leagues)
+    raw = read_tables(spark, data_dir, ["raw_divisions", "raw_leagues"])
+    assert count_name_votes(**raw, contenders_only=True).count() == 300
+
+
 def test_only_missing_locations_take_the_usual_one(spark, data):
     towns = {1: ["Avon", "Avon", "Brill", None], 2: [None, None], 3: ["Dale", "Cray", None]}
     snapshots = [

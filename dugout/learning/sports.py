@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.learning.examples import season_examples
+from dugout.session import cached
 from dugout.sources.storage import stage
 from dugout.sources.tables import read_table
 
@@ -78,4 +79,5 @@ def _fit_forest(
         F.col("label").cast("double").alias("label", metadata=as_classes),
         "count",
     )
-    return RandomForestClassifier(weightCol="count", seed=seed, **FOREST).fit(instances)
+    with cached(instances):
+        return RandomForestClassifier(weightCol="count", seed=seed, **FOREST).fit(instances)

@@ -80,14 +80,11 @@ def count_overlaps(spans: DataFrame, key: str, first: str, last: str) -> DataFra
     )
     # On one day the starts come before the ends, so spans that only touch do overlap.
     so_far = Window.partitionBy(key).orderBy("_day", "is_end")
-    totals = marks.withColumns(
-        {
-            "_started": F.expr("sum(IF(is_end, 0, count))").over(so_far),
-            "_ended": F.expr("sum(IF(is_end, count, 0))").over(so_far),
-        }
-    )
-    before_starts = totals.where("NOT is_end").select(key, "_day", "_ended")
-    by_ends = totals.where("is_end").select(key, "_day", "_started")
+    started = F.expr("sum(IF(is_end, 0, count))").over(so_far)
+    ended = F.expr("sum(IF(is_end, count, 0))").over(so_far)
+    totals = marks.withColumn("total", F.when(F.col("is_end"), started).otherwise(ended))
+    before_starts = totals.where("NOT is_end").selectExpr(key, "_day", "total AS _ended")
+    by_ends = totals.where("is_end").selectExpr(key, "_day", "total AS _started")
     return (
         spans.transform(lookup_join, before_starts, {key: key, first: "_day"})
         .transform(lookup_join, by_ends, {key: key, last: "_day"})
@@ -108,6 +105,7 @@ def join_next_event(
     instants = (
         events.select(key, F.col(event_time).alias("_at"), event.alias("_event"))
         .unionByName(rows.select(key, F.col(row_time).alias("_at")), allowMissingColumns=True)
+        .where(f"{key} IS NOT NULL AND _at IS NOT NULL")
         .groupBy(key, "_at")
         .agg(F.min("_event").alias("_event"))
         .withColumn("_minute", F.expr(f"unix_micros(_at) DIV {_MICROS_PER_MINUTE}"))
@@ -121,7 +119,7 @@ def join_next_event(
         .agg(F.min("_event").alias("_later"))
         .withColumn("_later", F.min("_later").over(later_minutes))
     )
-    upcoming = lookup_join(near, far, [key, "_minute"]).select(
+    upcoming = lookup_join(near, far, [key, "_minute"], nulls_match=True).select(
         key, "_at", F.coalesce("_event", "_later").alias("_event")
     )
     joined = lookup_join(rows, upcoming, {key: key, row_time: "_at"})

@@ -3,17 +3,19 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from dugout.curation.cascade import cascade_orphan_removal
 from dugout.curation.collection import Collection, validate_custom_collection
 from dugout.curation.keys import league_key_violations, sport_season_rejects
 from dugout.curation.pipeline import etl_live_run, etl_warm_run
+from dugout.curation.publish import publish
 from dugout.curation.stepwise import etl_step, etl_table_by_table
 from dugout.curation.tables import curate_sports
 from dugout.definitions import definition
 from dugout.errors import ContractViolation, DataError, UnansweredRequests
 from dugout.ingest.scope import Scope
-from dugout.operators.contracts import STRING, UINT32, Contract, Field
+from dugout.operators.contracts import STRING, UINT32, Contract, Field, as_checked
 from dugout.plans.contracts import CONTRACTS
 from dugout.quality.rules import quarantine_invalid_rows
 from tests import support
@@ -93,6 +95,21 @@ def test_a_rerun_replaces_a_curated_table_and_its_rejects(spark, data, out):
     assert stored(out, "rejected", "sports").num_rows == 0
 
 
+def test_publishing_computes_a_table_once_and_releases_its_cache(spark, out):
+    n_calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(number):
+        n_calls.add(1)
+        return number
+
+    checked = as_checked(spark.range(10).select(counted("id").alias("id")))
+    checked = checked.withColumn("failed_rules", F.expr("IF(id < 3, array('low'), failed_rules)"))
+    publish(spark, {"numbers": checked}, out, strict=True, tolerated=["low"])
+    assert n_calls.value == 10 and not checked.is_cached
+    assert stored(out, "curated", "numbers").num_rows == 7
+
+
 def test_a_step_needs_its_inputs_and_the_sport_filter_never_raises(spark, data, out):
     data_dir = data(**SOUND)
     etl_step(spark, data_dir, out, "sports")

@@ -23,9 +23,13 @@ COMMANDS = {"etl_live_run": etl_live_run, "etl_step": etl_step} | JOBS
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one job and show or save its result. Returns 1 if the data stopped the job."""
-    flags = vars(build_parser().parse_args(argv))
+    parser = build_parser()
+    flags = vars(parser.parse_args(argv))
     job = COMMANDS[flags["job"]]
-    options = _job_options(job, flags)
+    try:
+        options = _job_options(job, flags)
+    except ValueError as error:
+        parser.error(str(error))
     try:
         result = job(spark or build_session(f"dugout {flags['job']}"), **options)
         if "save" in flags:

@@ -86,6 +86,7 @@ def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = usable_responses(responses.where("season IS NOT NULL AND field_list IS NULL"))
     counts = _count_leaves(usable, ["dataset", "season"])
 
+    # The null path has one row per year that has records.
     by_year = Window.partitionBy("dataset").orderBy("season")
     neighbours = counts.where("path IS NULL").select(
         "dataset",

@@ -43,6 +43,7 @@ def learn_calendar_anomalies(spark: SparkSession, data_dir: str, *, top: int = 5
     seasons = passing_rows(build_seasons(read_table(spark, data_dir, "raw_seasons")))
     oddest_first = [F.desc("score"), *SEASONS.primary_key]
     listed = score_calendars(seasons).orderBy(*oddest_first).limit(top)
+    # The window has no partitions, but it sees only the listed rows.
     return listed.select(F.row_number().over(Window.orderBy(*oddest_first)).alias("rank"), "*")
 
 

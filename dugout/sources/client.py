@@ -41,25 +41,39 @@ def http_get(url: str, timeout_seconds: float) -> tuple[int, str]:
 class HttpClient:
     """Sends requests from ``lanes`` tasks, at most one per ``interval_seconds`` between them all.
 
-    Time is cut into slots of one interval, which the lanes own in turn. A lane sends only at the
-    start of its own slots, so the tasks need no contact with each other, only clocks that agree.
-    More lanes never raise the rate; they keep slow answers from lowering it.
+    Time is cut into slots, which the lanes own in turn. A slot is ``grace_seconds`` in which its
+    lane may send, then one interval of silence. The tasks therefore need no contact with each
+    other, only clocks that agree. More lanes never raise the rate; they keep slow answers from
+    lowering it.
     """
 
     base_url: str
     interval_seconds: float = 1.0
     lanes: int = 4
+    grace_seconds: float = 0.02
     timeout_seconds: float = 30.0
     transport: Callable[[str, float], tuple[int, str]] = http_get
 
     def __post_init__(self) -> None:
-        if self.interval_seconds <= 0 or not 1 <= self.lanes <= 1000:
-            raise ValueError("the interval must be positive, and there may be 1 to 1000 lanes")
+        if self.interval_seconds <= 0 or self.grace_seconds <= 0:
+            raise ValueError("the interval and the grace must be positive")
+        if not 1 <= self.lanes <= 1000:
+            raise ValueError("there may be 1 to 1000 lanes")
 
     def next_slot(self, lane: int, now: float) -> float:
         """Return the start of the lane's first slot after ``now``, in seconds since the epoch."""
-        following = math.floor(now / self.interval_seconds) + 1
-        return (following + (lane - following) % self.lanes) * self.interval_seconds
+        length = self.interval_seconds + self.grace_seconds
+        following = math.floor(now / length) + 1
+        return (following + (lane - following) % self.lanes) * length
+
+    def wait_for_turn(self, lane: int) -> float:
+        """Sleep until the lane may send, and return that time. A slot overslept is given up."""
+        while True:
+            start = self.next_slot(lane, time.time())
+            time.sleep(max(start - time.time(), 0))
+            now = time.time()
+            if start <= now <= start + self.grace_seconds:
+                return now
 
     def fetch_lane(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send one partition's urls, and return each row with the ``ANSWER_SCHEMA`` columns."""
@@ -71,9 +85,7 @@ class HttpClient:
                 yield pa.RecordBatch.from_pylist([request | answer], schema)
 
     def _fetch(self, url: str, lane: int) -> dict:
-        now = time.time()
-        time.sleep(max(self.next_slot(lane, now) - now, 0))
-        sent = time.time()
+        sent = self.wait_for_turn(lane)
         attempt = {"lane": lane, "sent_micros": int(sent * 1_000_000)}
         address = self.base_url.rstrip("/") + urllib.parse.quote(url, safe="/?&=,")
         try:

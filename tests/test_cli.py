@@ -18,6 +18,12 @@ def test_flags_set_the_scope_and_the_result_can_be_saved(spark, data, out):
     assert rows(spark.read.parquet(out), "id") == [(2001,), (2002,)]
 
 
+def test_an_impossible_option_is_a_usage_error(capsys):
+    with pytest.raises(SystemExit) as stopped:
+        main(["extract_teams", "anywhere", "--sport-id", "-1"])
+    assert stopped.value.code == 2 and "negative" in capsys.readouterr().err
+
+
 def test_a_number_flag_reaches_its_job(spark, data, capsys):
     data_dir = data(raw_teams=[team(1, 1999), team(1, 2000)])
     assert main(["append_new_season", data_dir, "--season", "1999"], spark) == 0

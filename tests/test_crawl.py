@@ -1,12 +1,14 @@
 import io
 import urllib.error
 import urllib.request
+from types import SimpleNamespace
 
 import pytest
 
 from dugout.errors import UnansweredRequests
 from dugout.functions.urls import url_text
 from dugout.ingest.crawl import fetch_requests, read_store, resume_crawl
+from dugout.ingest.health import request_pacing_audit
 from dugout.ingest.listings import fetch_dataset, fetch_listing
 from dugout.ingest.planning import describe_requests, plan_backfill_requests, plan_requests
 from dugout.ingest.scope import EVERYTHING, Scope
@@ -65,11 +67,23 @@ def test_a_negative_sport_is_refused():
 
 
 def test_lanes_take_turns_at_the_slots():
-    client = HttpClient(BASE_URL, interval_seconds=1, lanes=3)
+    client = HttpClient(BASE_URL, interval_seconds=0.75, grace_seconds=0.25, lanes=3)
     assert [client.next_slot(lane, now=99.5) for lane in range(3)] == [102, 100, 101]
     assert client.next_slot(1, now=100) == 103
 
 
+def test_a_lane_that_oversleeps_waits_for_its_next_slot(monkeypatch):
+    clock, delays = [99.5], [0.5, 0.125]
+
+    def sleep(seconds):
+        clock[0] += seconds + delays.pop(0)
+
+    fake_time = SimpleNamespace(time=lambda: clock[0], sleep=sleep)
+    monkeypatch.setattr("dugout.sources.client.time", fake_time)
+    client = HttpClient(BASE_URL, interval_seconds=0.75, grace_seconds=0.25, lanes=3)
+    assert client.wait_for_turn(1) == 103.125
+
+
 def test_an_error_status_is_an_answer_and_no_exception(monkeypatch):
     def refuse(url, timeout):
         raise urllib.error.HTTPError(url, 429, "slow down", {}, io.BytesIO(b"later"))
@@ -83,8 +97,8 @@ def test_each_url_is_sent_once_and_at_the_pace_of_the_service(spark, queue_dir,
     fetched = fetch_requests(spark, queue_dir, out, service=live, strict=True)
     assert rows(fetched, "url", "outcome", "n_records") == [(url, "ok", 1) for url in URLS]
     assert sorted(service.calls) == URLS
-    slots = read_store(spark, out).selectExpr("unix_millis(requested_at) DIV 250")
-    assert slots.distinct().count() == len(URLS)
+    audit = request_pacing_audit(spark, out, min_gap_ms=250)
+    assert rows(audit, "n_requests", "n_too_fast") == [(len(URLS), 0)]
 
 
 def test_a_further_run_asks_only_for_what_failed(spark, queue_dir, service, out):

@@ -13,8 +13,9 @@ def quote(name: str) -> str:
 
 
 def literal(text: str) -> str:
-    """Return text as a string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Return text as a string literal, in which Spark substitutes no ``${variable}``."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+    return f"'{escaped}'"
 
 
 def names_where(conditions: Mapping[str, str]) -> str:

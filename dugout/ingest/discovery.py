@@ -2,11 +2,10 @@
 
 from urllib.parse import quote as url_quote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dugout.errors import DataError
-from dugout.functions.sqltext import literal, quote
 from dugout.operators.joins import lookup_join
 from dugout.session import run_together
 from dugout.sources.leaves import record_leaves
@@ -17,7 +16,10 @@ from dugout.sources.tables import read_table
 MAX_WIDE_COLUMNS = 10_000
 
 # The Spark type of a wide column; any other kind of column is text, a list as its JSON.
-_WIDE_TYPES = {"integer": "BIGINT", "decimal": "DOUBLE", "boolean": "BOOLEAN"}
+_WIDE_TYPES = {"integer": "bigint", "decimal": "double", "boolean": "boolean"}
+
+_RECORD_KEY = ("response_id", "record_no")
+_RESERVED_NAMES = ("", "dataset", *_RECORD_KEY)
 
 _COLUMN_TYPE = """CASE
     WHEN size(kinds) = 1 THEN kinds[0]
@@ -57,7 +59,7 @@ def wide_tables(records: DataFrame, max_columns: int = MAX_WIDE_COLUMNS) -> dict
     """Spread the result of ``record_leaves`` over typed columns, one table per ``dataset``."""
     texts = records.withColumn("texts", F.transform_values("leaves", lambda _, leaf: leaf["value"]))
     return {
-        dataset: texts.where(F.col("dataset") == dataset).selectExpr(*columns)
+        dataset: texts.where(F.col("dataset") == dataset).select(*_RECORD_KEY, *columns)
         for dataset, columns in _wide_columns(records, max_columns).items()
     }
 
@@ -145,8 +147,8 @@ def _write_wide_tables(records: DataFrame, folder: str, max_columns: int) -> Non
     run_together(records.sparkSession, write, tables)
 
 
-def _wide_columns(records: DataFrame, max_columns: int) -> dict[str, list[str]]:
-    """Return the select list of each dataset's wide table."""
+def _wide_columns(records: DataFrame, max_columns: int) -> dict[str, list[Column]]:
+    """Return the field columns of each dataset's wide table."""
     leaves = records.selectExpr("dataset", "explode_outer(leaves) AS (path, leaf)")
     # An integer too long for a BIGINT makes its column text, so that no digit is lost.
     is_huge = "leaf.kind = 'integer' AND try_cast(leaf.value AS BIGINT) IS NULL"
@@ -160,15 +162,16 @@ def _wide_columns(records: DataFrame, max_columns: int) -> dict[str, list[str]]:
     if len(fields) > max_columns:
         raise DataError(f"the records have more than {max_columns} distinct fields")
 
-    columns: dict[str, dict[str, str]] = {}
+    columns: dict[str, dict[str, Column]] = {}
     for dataset, path, column_type in fields:
-        taken = columns.setdefault(dataset, {name: name for name in ("response_id", "record_no")})
+        taken = columns.setdefault(dataset, {})
         if path is None:
             continue
         name = path
         # Unlike field names, column names ignore case; the more frequent field keeps its own.
-        while not name or name.lower() in taken:
+        while name.lower() in taken or name.lower() in _RESERVED_NAMES:
             name += "_"
-        value = f"CAST(texts[{literal(path)}] AS {_WIDE_TYPES.get(column_type, 'STRING')})"
-        taken[name.lower()] = f"{value} AS {quote(name)}"
+        # Paths come from the service, so they are never spliced into SQL text.
+        value = F.col("texts")[path].cast(_WIDE_TYPES.get(column_type, "string"))
+        taken[name.lower()] = value.alias(name)
     return {dataset: list(taken.values()) for dataset, taken in columns.items()}

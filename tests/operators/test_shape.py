@@ -1,6 +1,12 @@
 from datetime import date
 
-from dugout.operators.shape import cast_by_pattern, flatten_structs, select_rename, union_by_name
+from dugout.operators.shape import (
+    cast_by_pattern,
+    flatten_structs,
+    select_rename,
+    union_by_name,
+    union_labelled,
+)
 from tests.support import rows
 
 
@@ -23,3 +29,8 @@ def test_a_union_fills_the_columns_that_a_table_lacks(spark):
 def test_only_columns_with_a_matching_name_are_converted(spark):
     table = spark.createDataFrame([("2024-03-01",) * 2], "pre_start string, note string")
     assert rows(cast_by_pattern(table, "_start")) == [(date(2024, 3, 1), "2024-03-01")]
+
+
+def test_a_label_reaches_the_rows_exactly_as_given(spark):
+    label = "it's \\ ${env:PATH} \\$"
+    assert rows(union_labelled({label: spark.range(1)}, "source")) == [(label, 0)]

@@ -109,3 +109,11 @@ def test_each_dataset_gets_a_wide_table_with_a_typed_column_per_path(spark, data
     assert rows(spark.read.parquet(f"{out}/wide"), "dataset") == [("a/b",), ("teams",), ("teams",)]
     with pytest.raises(DataError, match="distinct fields"):
         flatten_response_records(spark, data_dir, out, max_columns=3)
+
+
+def test_field_names_from_the_service_are_never_read_as_sql(spark, data, out):
+    # Made-up hostile names: a variable that Spark would substitute, quotes, and a reserved name.
+    record = {"${env:PATH}": 1, "it's `x`\\": 2, "dataset": 3}
+    flatten_response_records(spark, data(api_responses=[response(1, "teams", [record])]), out)
+    [row] = spark.read.parquet(f"{out}/wide").drop("response_id", "record_no").toArrow().to_pylist()
+    assert row == {"${env:PATH}": 1, "it's `x`\\": 2, "dataset_": 3, "dataset": "teams"}

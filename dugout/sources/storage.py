@@ -54,6 +54,19 @@ def stage(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> Da
     return staged
 
 
+def stage_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """Put a small file in the shared folder until the application ends, and return its path."""
+    folder = scratch_folder(spark, "files")
+    file_system, location = _locate(spark, join_path(folder, name))
+    stream = file_system.create(location)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    file_system.deleteOnExit(location.getParent())
+    return join_path(folder, name)
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """Return a table without rows, which the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

@@ -1,11 +1,12 @@
 """Rank the seasons that pass every rule and still look wrong."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.functions.sqltext import literal
 from dugout.operators.contracts import passing_rows
 from dugout.operators.joins import lookup_join
+from dugout.operators.ranks import with_rank
 from dugout.plans.builds import build_seasons
 from dugout.plans.contracts import SEASONS
 from dugout.sources.storage import stage
@@ -28,23 +29,21 @@ TRAITS = {
     "off_season_days": ("datediff(off_end, off_start)", 30),
 }
 
-# A sport with fewer seasons than this is compared with all sports together.
-MIN_SEASONS_PER_SPORT = 20
+# A sport with this many seasons counts as much for what is usual as all sports together.
+_PRIOR_SEASONS = 3
 
 # In a normal distribution the 10th and 90th percentile lie this many deviations from the median.
 _DEVIATIONS_TO_DECILE = 1.2816
 
 
-def learn_calendar_anomalies(spark: SparkSession, data_dir: str, *, top: int = 500) -> DataFrame:
-    """Return the ``top`` valid seasons that are least like their sport's usual calendar.
+def learn_calendar_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all valid seasons by how unlike their sport's usual calendar they are.
 
     Each comes with its ``rank``, its ``score`` and the trait that is furthest off.
     """
     seasons = passing_rows(build_seasons(read_table(spark, data_dir, "raw_seasons")))
-    oddest_first = [F.desc("score"), *SEASONS.primary_key]
-    listed = score_calendars(seasons).orderBy(*oddest_first).limit(top)
-    # The window has no partitions, but it sees only the listed rows.
-    return listed.select(F.row_number().over(Window.orderBy(*oddest_first)).alias("rank"), "*")
+    ranked = with_rank(score_calendars(seasons), [F.desc("score"), *SEASONS.primary_key])
+    return ranked.select("rank", *ranked.columns[:-1]).orderBy("rank")
 
 
 def score_calendars(seasons: DataFrame) -> DataFrame:
@@ -52,25 +51,32 @@ def score_calendars(seasons: DataFrame) -> DataFrame:
 
     The score is the distance from the sport's median, in deviations estimated from the decile on
     the same side. Percentiles are used so that the anomalies do not shape what counts as usual.
+    A sport's percentiles lean towards those of all sports, the more the fewer seasons it has.
     """
     measures = [f"CAST({measure} AS DOUBLE) AS {name}" for name, (measure, _) in TRAITS.items()]
     traits = stage(seasons.selectExpr(*SEASONS.primary_key, *measures), "calendar-traits")
 
-    sizes = traits.groupBy("sport_id").count()
-    peer_sport = f"IF(count >= {MIN_SEASONS_PER_SPORT}, sport_id, NULL) AS peer_sport"
-    deciles = [
-        F.expr(f"percentile_approx({name}, array(0.1, 0.5, 0.9), 1000) AS usual_{name}")
-        for name in TRAITS
-    ]
-    profiles = traits.rollup(F.col("sport_id").alias("peer_sport")).agg(*deciles)
-    profiles = lookup_join(
-        sizes.selectExpr("sport_id", peer_sport), profiles, "peer_sport", nulls_match=True
-    )
+    overall = traits.selectExpr(*map(_deciles, TRAITS)).first()
+    profiles = traits.groupBy("sport_id").agg(*map(F.expr, map(_usual, TRAITS, overall)))
     oddest = f"greatest({', '.join(_deviation(name) for name in TRAITS)}) AS oddest"
     scored = lookup_join(traits, profiles, "sport_id").selectExpr(*SEASONS.primary_key, oddest)
     return scored.select(*SEASONS.primary_key, "oddest.*")
 
 
+def _deciles(trait: str) -> str:
+    return f"percentile_approx({trait}, array(0.1, 0.5, 0.9), 1000)"
+
+
+def _usual(trait: str, overall: list[float] | None) -> str:
+    """Blend a sport's deciles of a trait with the ``overall`` ones, by its number of seasons."""
+    trust = f"count({trait}) / (count({trait}) + {_PRIOR_SEASONS})"
+    blended = [
+        f"{decile}D + {trust} * ({_deciles(trait)}[{place}] - {decile}D)"
+        for place, decile in enumerate(overall or [0.0] * 3)
+    ]
+    return f"array({', '.join(blended)}) AS usual_{trait}"
+
+
 def _deviation(trait: str) -> str:
     low, median, high = (f"usual_{trait}[{place}]" for place in range(3))
     to_decile = f"IF({trait} < {median}, {median} - {low}, {high} - {median})"

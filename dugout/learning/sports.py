@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +27,10 @@ FEATURES = (
     "all_star_game IS NOT NULL",
 )
 
-FOREST = {"numTrees": 8, "maxDepth": 10, "maxBins": 64, "featureSubsetStrategy": "0.5"}
+TREE = {"maxBins": 64, "impurity": "entropy"}
 
-# The model's size grows with its classes, so only the most played sports can be suggested.
-MAX_SPORTS = 256
+# The deepest tree that Spark can grow.
+_DEEPEST = 30
 
 _ROWS_PER_TASK = 100_000
 
@@ -39,9 +39,9 @@ _UNKNOWN = -1e7
 
 
 def learn_missing_sports(spark: SparkSession, data_dir: str, *, seed: int = 7) -> DataFrame:
-    """Train a random forest on dates, counts and flags, and predict every season's sport.
+    """Train a decision tree on dates, counts and flags, and predict every season's sport.
 
-    Without training rows the prediction is null.
+    Every sport of the training rows is a class. Without such rows the prediction is null.
     """
     values = ", ".join(f"coalesce(CAST({feature} AS DOUBLE), {_UNKNOWN})" for feature in FEATURES)
     shown = ["league_id", "season", "sport_id", "role"]
@@ -49,24 +49,23 @@ def learn_missing_sports(spark: SparkSession, data_dir: str, *, seed: int = 7) -
     examples = stage(examples.selectExpr(*shown, f"array({values}) AS features"), "sport-examples")
     train = examples.where("role = 'train'")
 
-    by_frequency = train.groupBy("sport_id").count().orderBy(F.desc("count"), "sport_id")
-    n_seasons = dict(by_frequency.take(MAX_SPORTS))
+    n_seasons = dict(sorted(train.groupBy("sport_id").count().collect()))
     if len(n_seasons) < 2:
         only = F.lit(next(iter(n_seasons), None)).cast("bigint")
         return examples.select(*shown, only.alias("predicted_sport_id"))
 
     classes = F.expr(f"array({', '.join(f'{sport_id}L' for sport_id in n_seasons)})")
     labelled = train.withColumn("label", F.array_position(classes, F.col("sport_id")) - 1)
-    model = _fit_forest(labelled.where("label >= 0"), len(n_seasons), sum(n_seasons.values()), seed)
+    model = _fit_tree(labelled, len(n_seasons), sum(n_seasons.values()), seed)
     scored = model.transform(examples.withColumn("features", array_to_vector("features")))
     predicted = F.get(classes, F.col("prediction").cast("int"))
     return scored.select(*shown, predicted.alias("predicted_sport_id"))
 
 
-def _fit_forest(
+def _fit_tree(
     labelled: DataFrame, n_classes: int, n_rows: int, seed: int
-) -> RandomForestClassificationModel:
-    # The forest samples by position, so the rows get places that no file layout can change.
+) -> DecisionTreeClassificationModel:
+    # Spark samples the bins by position, so the rows get places that no file layout can change.
     weighted = (
         labelled.groupBy("features", "label")
         .count()
@@ -79,5 +78,8 @@ def _fit_forest(
         F.col("label").cast("double").alias("label", metadata=as_classes),
         "count",
     )
+    # Room for over thirty leaves per sport, so that rare ones get theirs too.
+    depth = min(n_classes.bit_length() + 5, _DEEPEST)
+    tree = DecisionTreeClassifier(weightCol="count", maxDepth=depth, seed=seed, **TREE)
     with cached(instances):
-        return RandomForestClassifier(weightCol="count", seed=seed, **FOREST).fit(instances)
+        return tree.fit(instances)

@@ -58,11 +58,14 @@ def test_one_training_row_is_enough_and_none_gives_null(spark, data, job, from_o
     assert [row[-1] for row in result.collect()] == pytest.approx([from_one_row] * 2, rel=0.01)
 
 
-def test_seasons_of_sports_beyond_the_most_played_still_get_a_prediction(spark, data, monkeypatch):
-    monkeypatch.setattr("dugout.learning.sports.MAX_SPORTS", 2)
-    seasons = [calendar(n, sport_id=sport_id) for n, sport_id in enumerate([1, 1, 2, 2, 3])]
-    predicted = rows(learn_missing_sports(spark, data(raw_seasons=seasons)), "predicted_sport_id")
-    assert len(predicted) == 5 and set(predicted) <= {(1,), (2,)}
+def test_each_of_three_hundred_sports_can_be_predicted(spark, data):
+    seasons = [
+        calendar(n, year, sport_id=n, num_games=10 + n % 20, num_teams=2 + n // 20)
+        for n in range(300)
+        for year in (2020, 2021, 2022)
+    ]
+    result = learn_missing_sports(spark, data(raw_seasons=seasons)).where("role = 'test'")
+    assert rows(result, "sport_id", "predicted_sport_id") == [(n, n) for n in range(300)]
 
 
 def test_planted_oddities_rank_first_and_are_judged_within_their_sport(spark, data):
@@ -75,13 +78,23 @@ def test_planted_oddities_rank_first_and_are_judged_within_their_sport(spark, da
     seasons += [season(n, 2, 40 + n % 5, 20 + n % 3) for n in range(40)]
     planted = [season(91, 1, 42, 36), season(92, 2, 42, 150)]
     invalid = season(93, 1, 42, -1)
-    ranked = learn_calendar_anomalies(spark, data(raw_seasons=[*seasons, *planted, invalid]), top=3)
-    first, second, third = ranked.orderBy("rank").collect()
+    ranked = learn_calendar_anomalies(spark, data(raw_seasons=[*seasons, *planted, invalid]))
+    first, second, third, *rest = ranked.collect()
+    assert [row.rank for row in rest] == list(range(4, 83))
     assert (first.league_id, first.trait) == (92, "games_per_day")
     assert (second.league_id, second.trait, second.value) == (91, "regular_days", 42)
     assert third.score < 3 < second.score
 
 
+def test_a_small_sport_leans_gradually_on_the_others(spark, data):
+    seasons = [calendar(n, num_teams=4) for n in range(600)]
+    seasons += [calendar(n, sport_id=size, num_teams=50) for size in (2, 19, 20) for n in range(size)]
+    ranked = learn_calendar_anomalies(spark, data(raw_seasons=seasons))
+    scores = dict(rows(ranked, "sport_id", "score"))
+    assert ranked.count() == len(seasons)
+    assert scores[2] > 3 > scores[19] > scores[20] > 0.9 * scores[19]
+
+
 def test_anomalies_of_few_or_no_seasons(spark, messy_dir, empty_dir):
     assert learn_calendar_anomalies(spark, empty_dir).count() == 0
     scores = [row.score for row in learn_calendar_anomalies(spark, messy_dir).collect()]

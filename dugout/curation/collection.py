@@ -17,7 +17,8 @@ from dugout.operators.contracts import (
 )
 from dugout.operators.integrity import filter_collection
 from dugout.operators.shape import union_labelled
-from dugout.sources.storage import output_folder
+from dugout.session import run_together
+from dugout.sources.storage import output_folder, stage
 from dugout.sources.tables import table_path
 
 
@@ -96,11 +97,14 @@ def validate_custom_collection(
     failing rows with their key columns. The default collection is one of orders and their lines.
     """
     out_dir = output_folder(spark, out_dir, "collection")
-    checked = {}
-    for contract in collection.contracts:
-        stored = spark.read.parquet(table_path(data_dir, contract.name))
+    contracts = {contract.name: contract for contract in collection.contracts}
+
+    def check(name: str) -> DataFrame:
+        stored = spark.read.parquet(table_path(data_dir, name))
         renamed = stored.withColumnsRenamed(dict(collection.renames))
-        checked[contract.name] = check_table(renamed, contract)
+        return stage(check_table(renamed, contracts[name]), "checked-member")
+
+    checked = run_together(spark, check, contracts)
     published = publish(spark, filter_collection(checked, collection.shared_key), out_dir, strict)
 
     keys = [collection.shared_key, *(key for c in collection.contracts for key in c.primary_key)]

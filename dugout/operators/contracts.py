@@ -4,7 +4,7 @@ Checking never drops a row. It returns a *checked* table: the typed columns plus
 the sorted names of the rules that the row breaks.
 
 ====================  =====================================================================
-``type:COLUMN``       the value does not convert, or is out of range; it becomes null
+``type:COLUMN``       the value does not convert exactly, or is out of range; it becomes null
 ``null:COLUMN``       a required value is null, and not because of its type rule
 ``length:COLUMN``     the text has too many UTF-8 bytes
 ``pattern:COLUMN``    the text contains no match of the pattern
@@ -14,7 +14,7 @@ any other name        the contract's row rule of that name is false; a null resu
 ====================  =====================================================================
 """
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass, field
 
 from pyspark.sql import DataFrame
@@ -30,6 +30,9 @@ FAILED_RULES = "failed_rules"
 PASSES = f"size({FAILED_RULES}) = 0"
 FAILS = f"size({FAILED_RULES}) > 0"
 
+_INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
+_FRACTION_TYPES = ("float", "double", "decimal")
+
 
 @dataclass(frozen=True)
 class FieldType:
@@ -42,6 +45,8 @@ class FieldType:
         """Return SQL that reads ``value`` as this type, giving null where it cannot."""
         if source_type == "string" and self.spark_type == "date":
             return iso_date(value)
+        if source_type.startswith(_FRACTION_TYPES) and self.spark_type in _INTEGER_TYPES:
+            value = f"IF({value} % 1 = 0, {value}, NULL)"
         if self.bounds is None:
             return f"try_cast({value} AS {self.spark_type})"
         low, high = self.bounds
@@ -94,15 +99,15 @@ class Contract:
         return [column.name for column in self.fields if column.unique]
 
 
-def check_table(rows: DataFrame, contract: Contract) -> DataFrame:
+def check_table(rows: DataFrame, contract: Contract, keep: Sequence[str] = ()) -> DataFrame:
     """Convert the rows to the contract's types and check all its rules."""
-    return check_rules(conform_schema(rows, contract), contract)
+    return check_rules(conform_schema(rows, contract, keep), contract)
 
 
-def conform_schema(rows: DataFrame, contract: Contract) -> DataFrame:
+def conform_schema(rows: DataFrame, contract: Contract, keep: Sequence[str] = ()) -> DataFrame:
     """Return the contract's columns in its order and types, checking only the type rules.
 
-    Further columns are dropped; a missing one raises ``MissingColumns``.
+    Further columns are dropped, but for those to ``keep``; a missing one raises ``MissingColumns``.
     """
     require_columns(rows, contract.columns, contract.name)
     source_types = dict(rows.dtypes)
@@ -113,9 +118,9 @@ def conform_schema(rows: DataFrame, contract: Contract) -> DataFrame:
         if column.type != FieldType(source_type):
             converted.append(f"{name} IS NOT NULL AS _given_{place}")
             failures[f"type:{column.name}"] = f"_given_{place} AND {name} IS NULL"
-    return rows.selectExpr(*converted).selectExpr(
-        *map(quote, contract.columns), f"sort_array({names_where(failures)}) AS {FAILED_RULES}"
-    )
+    verdict = f"sort_array({names_where(failures)}) AS {FAILED_RULES}"
+    typed = rows.selectExpr(*converted, *map(quote, keep))
+    return typed.selectExpr(*map(quote, [*contract.columns, *keep]), verdict)
 
 
 def check_rules(conformed: DataFrame, contract: Contract) -> DataFrame:
@@ -129,7 +134,7 @@ def check_rules(conformed: DataFrame, contract: Contract) -> DataFrame:
     flagged = flag_repeats(conformed, {f"_{rule}": key for rule, key in keys.items()})
     failures = row_failures(contract) | {rule: quote(f"_{rule}") for rule in keys}
     return flagged.selectExpr(
-        *map(quote, contract.columns),
+        *(quote(column) for column in conformed.columns if column != FAILED_RULES),
         f"sort_array(concat({FAILED_RULES}, {names_where(failures)})) AS {FAILED_RULES}",
     )
 

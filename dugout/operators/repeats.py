@@ -1,24 +1,50 @@
-"""Find the rows that share a key with another row."""
+"""Find the rows that share a key with another row.
 
-from collections.abc import Mapping, Sequence
+Keys are counted on their own, and the repeated ones are staged. Spark then knows how few they are,
+and need not shuffle whole rows to find them; a window would also sort a hot key in one task.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dugout.functions.sqltext import quote
 from dugout.operators.joins import lookup_join
+from dugout.sources.storage import stage
 
 
 def flag_repeats(rows: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add one column per entry of ``keys``: true if another row has the same key, else null.
 
-    Nulls equal each other, and every copy is flagged. Keys are counted on their own and only the
-    repeated ones are joined back, where a window would sort all rows of a hot key in one task.
+    Nulls equal each other, and every copy is flagged. All keys share one scan and one aggregate.
     """
-    flagged = rows
-    for flag, key in keys.items():
-        names = [quote(column) for column in key]
-        counts = rows.groupBy(*names).agg(F.expr("count(*) AS _n_rows"))
-        repeated = counts.where("_n_rows > 1").selectExpr(*names, f"true AS {quote(flag)}")
-        flagged = lookup_join(flagged, repeated, key, nulls_match=True)
-    return flagged
+    if not keys:
+        return rows
+    for (flag, key), repeated in zip(keys.items(), _repeated_values(rows, keys.values())):
+        rows = lookup_join(rows, repeated.withColumn(flag, F.lit(True)), key, nulls_match=True)
+    return rows
+
+
+def split_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Return the rows whose key occurs once, and the others, which alone need to be reduced."""
+    [repeated] = _repeated_values(rows, [key])
+    return (
+        lookup_join(rows, repeated, key, "left_anti", nulls_match=True),
+        lookup_join(rows, repeated, key, "left_semi", nulls_match=True),
+    )
+
+
+def _repeated_values(rows: DataFrame, keys: Iterable[Sequence[str]]) -> list[DataFrame]:
+    names = [tuple(sorted(map(quote, key))) for key in keys]
+    columns = sorted({column for key in names for column in key})
+    counts = rows.groupingSets(sorted(set(names)), *columns).agg(
+        F.expr("count(*) AS _n_rows"), F.expr("grouping_id() AS _left_out")
+    )
+    repeated = stage(counts.where("_n_rows > 1").drop("_n_rows"), "repeated-keys")
+
+    def of_key(key: tuple[str, ...]) -> DataFrame:
+        left_out = int("".join("0" if column in key else "1" for column in columns), 2)
+        return repeated.where(f"_left_out = {left_out}").select(*key)
+
+    return list(map(of_key, names))

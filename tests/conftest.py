@@ -1,8 +1,10 @@
 import os
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import SparkSession
 
+from dugout.sources import storage
 from tests.messy import messy_tables
 from tests.support import write_data
 
@@ -25,6 +27,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -47,3 +51,16 @@ def data(tmp_path):
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def staged(monkeypatch):
+    """Collect, by purpose, the frames that jobs stage during a test."""
+    frames, write_table = defaultdict(list), storage.write_table
+
+    def record(rows, path, partition_by=()):
+        frames[os.path.basename(path).rpartition("-")[0]].append(rows)
+        return write_table(rows, path, partition_by)
+
+    monkeypatch.setattr(storage, "write_table", record)
+    return frames

@@ -10,6 +10,7 @@ from dugout.operators.contracts import (
     UINT32,
     Contract,
     Field,
+    FieldType,
     check_table,
     passing_rows,
     quarantine_rows,
@@ -110,3 +111,15 @@ def test_a_missing_column_is_an_error(spark):
 def test_a_key_must_be_declared():
     with pytest.raises(ValueError, match="undeclared"):
         Contract("values", (Field("v", STRING),), primary_key=("id",))
+
+
+@pytest.mark.parametrize("integer", [UINT32, FieldType("int")])
+def test_a_number_that_would_lose_its_fraction_fails_its_type(spark, integer):
+    checked = check_values(spark, Field("v", integer), [2.0, 1.9, float("nan"), 1e30], "double")
+    assert checked == [(2, [])] + [(None, ["type:v"])] * 3
+
+
+def test_a_key_may_also_be_declared_unique(spark):
+    contract = Contract("ids", (Field("id", UINT32, unique=True),), primary_key=("id",))
+    checked = check_table(spark.createDataFrame([(1,), (2,), (2,)], "id int"), contract)
+    assert rows(checked) == [(1, [])] + [(2, ["primary_key", "unique:id"])] * 2

@@ -2,21 +2,19 @@
 
 from urllib.parse import quote as url_quote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-from dugout.errors import DataError
 from dugout.operators.joins import lookup_join
 from dugout.session import run_together
-from dugout.sources.leaves import record_leaves
+from dugout.sources.leaves import leaf_counts, record_leaves
 from dugout.sources.responses import usable_responses
 from dugout.sources.storage import join_path, output_folder, stage, write_table
 from dugout.sources.tables import read_table
 
-MAX_WIDE_COLUMNS = 10_000
-
 # The Spark type of a wide column; any other kind of column is text, a list as its JSON.
-_WIDE_TYPES = {"integer": "bigint", "decimal": "double", "boolean": "boolean"}
+_WIDE_TYPES = {"integer": LongType(), "decimal": DoubleType(), "boolean": BooleanType()}
 
 _RECORD_KEY = ("response_id", "record_no")
 _RESERVED_NAMES = ("", "dataset", *_RECORD_KEY)
@@ -29,23 +27,18 @@ END"""
 
 
 def flatten_response_records(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    max_columns: int = MAX_WIDE_COLUMNS,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Flatten records of any shape, keeping every field that any response has.
 
     Each dataset is written to ``wide/dataset=NAME`` with one typed column per dotted path. The
-    result has one row per leaf; it shows no value for decimals and lists. More than
-    ``max_columns`` paths, as when data is used for field names, raise ``DataError``.
+    result has one row per leaf; it shows no value for decimals and lists.
     """
     out_dir = output_folder(spark, out_dir, "flatten")
     ids = ["dataset", "response_id"]
     usable = usable_responses(read_table(spark, data_dir, "api_responses"))
     records = write_table(record_leaves(usable, ids), join_path(out_dir, "records"))
-    _write_wide_tables(records, join_path(out_dir, "wide"), max_columns)
+    _write_wide_tables(records, join_path(out_dir, "wide"))
     return records.selectExpr(*ids, "record_no", "explode(leaves) AS (path, leaf)").selectExpr(
         *ids,
         "record_no",
@@ -55,13 +48,18 @@ def flatten_response_records(
     )
 
 
-def wide_tables(records: DataFrame, max_columns: int = MAX_WIDE_COLUMNS) -> dict[str, DataFrame]:
+def wide_tables(records: DataFrame) -> dict[str, DataFrame]:
     """Spread the result of ``record_leaves`` over typed columns, one table per ``dataset``."""
-    texts = records.withColumn("texts", F.transform_values("leaves", lambda _, leaf: leaf["value"]))
-    return {
-        dataset: texts.where(F.col("dataset") == dataset).select(*_RECORD_KEY, *columns)
-        for dataset, columns in _wide_columns(records, max_columns).items()
-    }
+    texts = F.to_json(F.transform_values("leaves", lambda _, leaf: leaf["value"]))
+
+    def spread(dataset: str, columns: dict[str, StructField]) -> DataFrame:
+        # One parse fills all columns, where a lookup per column would search the leaves each time.
+        by_path = StructType([StructField(path, StringType()) for path in columns])
+        fields = F.from_json(texts, by_path).cast(StructType(list(columns.values())))
+        own = records.where(F.col("dataset") == dataset)
+        return own.select(*_RECORD_KEY, *([F.inline(F.array(fields))] if columns else []))
+
+    return {name: spread(name, columns) for name, columns in _wide_columns(records).items()}
 
 
 def infer_response_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,21 +121,17 @@ def _count_leaves(usable: DataFrame, group: list[str]) -> DataFrame:
 
     The counts are staged, so that the bodies are parsed once however often they are used.
     """
-    leaves = record_leaves(usable, group).selectExpr(
-        *group, "inline(array_append(map_entries(leaves), NULL)) AS (path, leaf)"
-    )
-    return stage(_summarize_paths(leaves.select(*group, "path", "leaf.kind"), group), "leaf-counts")
+    return stage(_summarize_paths(leaf_counts(usable, group), group), "leaf-counts")
 
 
-def _summarize_paths(leaves: DataFrame, group: list[str]) -> DataFrame:
-    by_kind = leaves.groupBy(*group, "path", "kind").count()
-    return by_kind.groupBy(*group, "path").agg(
-        F.sum("count").alias("n_present"), F.sort_array(F.collect_list("kind")).alias("kinds")
+def _summarize_paths(counts: DataFrame, group: list[str]) -> DataFrame:
+    return counts.groupBy(*group, "path").agg(
+        F.sum("count").alias("n_present"), F.sort_array(F.collect_set("kind")).alias("kinds")
     )
 
 
-def _write_wide_tables(records: DataFrame, folder: str, max_columns: int) -> None:
-    tables = wide_tables(records, max_columns)
+def _write_wide_tables(records: DataFrame, folder: str) -> None:
+    tables = wide_tables(records)
     # Datasets differ in their columns, so each is a write of its own into a table started empty.
     write_table(records.limit(0), folder, partition_by=["dataset"])
 
@@ -147,31 +141,27 @@ def _write_wide_tables(records: DataFrame, folder: str, max_columns: int) -> Non
     run_together(records.sparkSession, write, tables)
 
 
-def _wide_columns(records: DataFrame, max_columns: int) -> dict[str, list[Column]]:
-    """Return the field columns of each dataset's wide table."""
+def _wide_columns(records: DataFrame) -> dict[str, dict[str, StructField]]:
+    """Map the paths of each dataset to the columns of its wide table; only they are collected."""
     leaves = records.selectExpr("dataset", "explode_outer(leaves) AS (path, leaf)")
     # An integer too long for a BIGINT makes its column text, so that no digit is lost.
     is_huge = "leaf.kind = 'integer' AND try_cast(leaf.value AS BIGINT) IS NULL"
+    kind = F.expr(f"IF({is_huge}, 'string', leaf.kind) AS kind")
     fields = (
-        leaves.selectExpr("dataset", "path", f"IF({is_huge}, 'string', leaf.kind) AS kind")
-        .transform(_summarize_paths, ["dataset"])
+        _summarize_paths(leaves.groupBy("dataset", "path", kind).count(), ["dataset"])
         .orderBy(F.desc("n_present"), "dataset", "path")
         .selectExpr("dataset", "path", _COLUMN_TYPE)
-        .take(max_columns + 1)
     )
-    if len(fields) > max_columns:
-        raise DataError(f"the records have more than {max_columns} distinct fields")
-
-    columns: dict[str, dict[str, Column]] = {}
-    for dataset, path, column_type in fields:
-        taken = columns.setdefault(dataset, {})
+    columns: dict[str, dict[str, StructField]] = {}
+    taken = set()
+    for dataset, path, column_type in fields.collect():
+        own = columns.setdefault(dataset, {})
         if path is None:
             continue
         name = path
         # Unlike field names, column names ignore case; the more frequent field keeps its own.
-        while name.lower() in taken or name.lower() in _RESERVED_NAMES:
+        while (dataset, name.lower()) in taken or name.lower() in _RESERVED_NAMES:
             name += "_"
-        # Paths come from the service, so they are never spliced into SQL text.
-        value = F.col("texts")[path].cast(_WIDE_TYPES.get(column_type, "string"))
-        taken[name.lower()] = value.alias(name)
-    return {dataset: list(taken.values()) for dataset, taken in columns.items()}
+        taken.add((dataset, name.lower()))
+        own[path] = StructField(name, _WIDE_TYPES.get(column_type, StringType()))
+    return columns

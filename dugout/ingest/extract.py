@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.ingest.scope import EVERYTHING, Scope
-from dugout.operators.shape import union_labelled
+from dugout.operators.repeats import split_repeats
+from dugout.operators.shape import union_by_name, union_labelled
 from dugout.session import run_together
 from dugout.sources.datasets import DATASETS
 from dugout.sources.responses import (
@@ -167,6 +168,10 @@ def _stage_answers(
     covered = responses.where(reduce(or_, covers.values())).select(
         F.explode(datasets).alias("dataset"), *_NEEDED, *keep
     )
-    answers = first_answers(judge_responses(covered), per=["dataset", "url"])
+    # Most urls were asked once, and their bodies need no shuffle to come first.
+    per = ["dataset", "url"]
+    single, repeated = map(judge_responses, split_repeats(covered, per))
+    if_usable = [f"IF(fault IS NULL, {c}, NULL) AS {c}" for c in covered.columns if c not in per]
+    answers = union_by_name([single.selectExpr(*per, *if_usable), first_answers(repeated, per)])
     staged = stage(answers, "answers", partition_by=["dataset"])
     return {name: staged.where(F.col("dataset") == name) for name in covers}

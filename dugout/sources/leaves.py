@@ -7,6 +7,7 @@ through one body is Python; everything around it is Spark.
 
 import json
 import sys
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -33,27 +34,61 @@ def record_leaves(usable: DataFrame, keep: Sequence[str]) -> DataFrame:
     return usable.select(*keep, "endpoint", "body").mapInArrow(_flatten_batches, schema)
 
 
+def leaf_counts(usable: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Return partial sums ``count`` of the leaves per ``group``, ``path`` and ``kind``.
+
+    The null path counts the records. No value leaves the task.
+    """
+    added = "path string, kind string, count bigint"
+    schema = StructType([*usable.select(*group).schema, *StructType.fromDDL(added)])
+    return usable.select(*group, "endpoint", "body").mapInArrow(_count_batches, schema)
+
+
 def _flatten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        kept = batch.drop_columns(["endpoint", "body"])
+        records, n_leaves = [], 0
+        for record in _records(batch):
+            records.append(record)
+            n_leaves += len(record[-1])
+            if n_leaves >= LEAVES_PER_BATCH:
+                yield _to_batch(kept, records)
+                records, n_leaves = [], 0
+        if records:
+            yield _to_batch(kept, records)
+
+
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups, first_rows, counts = batch.drop_columns(["endpoint", "body"]), {}, Counter()
+        keys = zip(*(column.to_pylist() for column in groups.columns))
+        group_of = [first_rows.setdefault(key, row) for row, key in enumerate(keys)]
+        for row, _, leaves in _records(batch):
+            group = group_of[row]
+            counts[group, None, None] += 1
+            counts.update([(group, path, leaf[0]) for path, leaf in leaves.items()])
+        if counts:
+            rows, paths, kinds = map(list, zip(*counts))
+            yield (
+                groups.take(pa.array(rows))
+                .append_column("path", _text_array(paths))
+                .append_column("kind", _text_array(kinds))
+                .append_column("count", pa.array(counts.values(), pa.int64()))
+            )
+
+
+def _records(batch: pa.RecordBatch) -> Iterator[tuple[int, int, dict[str, Leaf]]]:
+    """Yield the row, the place in its list and the leaves of each record of a batch."""
     # A usable body may nest a thousand levels, and writing a list's text recurses through them.
     sys.setrecursionlimit(max(sys.getrecursionlimit(), 5000))
     # Numbers are decoded straight to leaves, which keeps them exactly as written.
     decoder = json.JSONDecoder(
         parse_int=lambda digits: ("integer", digits), parse_float=lambda digits: ("decimal", digits)
     )
-    for batch in batches:
-        kept = batch.drop_columns(["endpoint", "body"])
-        records, n_leaves = [], 0
-        for row, (endpoint, body) in enumerate(zip(batch["endpoint"], batch["body"])):
-            for record_no, element in enumerate(decoder.decode(body.as_py())[endpoint.as_py()]):
-                if isinstance(element, dict):
-                    leaves = _leaves(element)
-                    records.append((row, record_no, leaves))
-                    n_leaves += len(leaves)
-                if n_leaves >= LEAVES_PER_BATCH:
-                    yield _to_batch(kept, records)
-                    records, n_leaves = [], 0
-        if records:
-            yield _to_batch(kept, records)
+    for row, (endpoint, body) in enumerate(zip(batch["endpoint"], batch["body"])):
+        for record_no, element in enumerate(decoder.decode(body.as_py())[endpoint.as_py()]):
+            if isinstance(element, dict):
+                yield row, record_no, _leaves(element)
 
 
 def _leaves(record: dict) -> dict[str, Leaf]:
@@ -103,9 +138,9 @@ def _to_batch(kept: pa.RecordBatch, records: list[tuple[int, int, dict]]) -> pa.
     )
 
 
-def _text_array(texts: list[str]) -> pa.Array:
+def _text_array(texts: list[str | None]) -> pa.Array:
     try:
         return pa.array(texts, pa.string())
     except UnicodeEncodeError:
         # JSON can escape half a surrogate pair; like Spark's parser, write it as a question mark.
-        return pa.array([text.encode(errors="replace") for text in texts], pa.string())
+        return pa.array([text and text.encode(errors="replace") for text in texts], pa.string())

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dugout.errors import UnansweredRequests
 from dugout.functions.sqltext import literal, quote
+from dugout.operators.repeats import split_repeats
 from dugout.operators.shape import flatten_structs, select_rename
 from dugout.sources.datasets import Dataset
 
@@ -53,8 +54,10 @@ def judge_responses(responses: DataFrame) -> DataFrame:
 
 
 def usable_responses(responses: DataFrame) -> DataFrame:
-    """Return the usable responses, each ``response_id`` once."""
-    return judge_responses(responses.dropDuplicates(["response_id"])).where("fault IS NULL")
+    """Return the usable responses, each ``response_id`` once. Only repeated ones are shuffled."""
+    single, repeated = split_repeats(responses.where("status = 200"), ["response_id"])
+    distinct = single.unionByName(repeated.dropDuplicates(["response_id"]))
+    return judge_responses(distinct).where("fault IS NULL")
 
 
 def first_answers(judged: DataFrame, per: Sequence[str] = ("url",)) -> DataFrame:
@@ -75,7 +78,8 @@ def json_records(usable: DataFrame, dataset: Dataset, keep: Iterable[str] = ())
     """Return one row per list element of usable responses, with the dataset's raw columns.
 
     Rows carry the ``keep`` columns, ``response_id`` and ``record_no``, the place from 0. A field
-    that is absent or of the wrong kind is null, except that a text column takes any value.
+    that is absent or of the wrong kind is null, except that a text column takes any value. A number
+    there is written in its shortest form, so ``2019.10`` becomes ``2019.1``.
     """
     carried = [*keep, "response_id"]
     records = _record_list({c.path: c.type for c in dataset.columns}, dataset.endpoint)
@@ -98,13 +102,13 @@ def _record_list(types_by_path: dict[str, str], usual_endpoint: str | None = Non
     """
     record = _struct_type(types_by_path)
     list_text = "from_json(body, 'MAP<STRING, STRING>')[endpoint]"
-    # As text, an object cannot be told from a string that holds one; as a variant it can.
-    lists = "try_cast(try_parse_json(body) AS MAP<STRING, ARRAY<MAP<STRING, BOOLEAN>>>)"
-    non_objects = f"coalesce(transform({lists}[endpoint], fields -> fields IS NULL), array())"
-    parse = f"(text, is_no_object) -> IF(is_no_object, NULL, from_json(text, {literal(record)}))"
+    # As text, an object looks like a string that holds one, until all strings are emptied.
+    unescaped = rf"regexp_replace({list_text}, r'\\.', '')"
+    outlines = f"""from_json(regexp_replace({unescaped}, '"[^"]*"', '""'), 'ARRAY<STRING>')"""
+    parse = f"(text, outline) -> IF(outline LIKE '{{%', from_json(text, {literal(record)}), NULL)"
     ways = [
         f"from_json({list_text}, {literal(f'ARRAY<{record}>')})",
-        f"zip_with(from_json({list_text}, 'ARRAY<STRING>'), {non_objects}, {parse})",
+        f"zip_with(from_json({list_text}, 'ARRAY<STRING>'), {outlines}, {parse})",
     ]
     if usual_endpoint:
         key = quote(usual_endpoint)

@@ -1,8 +1,9 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from dugout.errors import DataError, UnansweredRequests
+from dugout.errors import UnansweredRequests
 from dugout.ingest.discovery import flatten_response_records
 from dugout.ingest.extract import extract_by_sport, extract_seasons, extract_teams
 from dugout.ingest.health import quarantine_bad_responses
@@ -107,8 +108,15 @@ def test_each_dataset_gets_a_wide_table_with_a_typed_column_per_path(spark, data
         "venue.roofed": [True, None],
     }
     assert rows(spark.read.parquet(f"{out}/wide"), "dataset") == [("a/b",), ("teams",), ("teams",)]
-    with pytest.raises(DataError, match="distinct fields"):
-        flatten_response_records(spark, data_dir, out, max_columns=3)
+
+
+def test_a_record_of_ten_thousand_fields_loses_none(spark, data, out):
+    record = {f"field{n}": n for n in range(10_001)}
+    log = [response(1, "teams", [record]), response(2, "sports", [{"id": 1}])]
+    assert flatten_response_records(spark, data(api_responses=log), out).count() == 10_002
+    [wide] = pq.read_table(f"{out}/wide/dataset=teams").to_pylist()
+    assert wide == {"response_id": 1, "record_no": 0} | record
+    assert pq.read_table(f"{out}/wide/dataset=sports")["id"].to_pylist() == [1]
 
 
 def test_field_names_from_the_service_are_never_read_as_sql(spark, data, out):

@@ -7,11 +7,12 @@ columns, such as a season, that split the table into separate graphs.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dugout.operators.joins import lookup_join, with_match
+from dugout.operators.joins import flag_match, lookup_join, with_match, without_match
 from dugout.sources.storage import stage
 
 
@@ -75,24 +76,30 @@ def supported_nodes(links: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
     A ``node`` may have several rows, and stays while one has a null or a remaining ``parent``.
     Nodes that only support each other stay. A removal skips over nodes with one parent, but takes
-    a pass for each node with several on its way.
+    a pass for each node with several on its way. A node that has reached a root is settled, and
+    its links take no part in later passes.
     """
-    key = ["node", *within]
+    key, settled = ["node", *within], []
+    by_parent = dict(zip(["parent", *within], key))
+    # Needing a node is needing nothing if it is a root, and needing its parent if it has one.
+    stands_for = F.expr(
+        "CASE WHEN count(parent) < count(*) THEN NULL"
+        " WHEN min(parent) = max(parent) THEN min(parent) ELSE node END AS stands_for"
+    )
     links = stage(links.select(*key, "parent").distinct(), "support")
     while True:
-        # Needing a node is needing nothing if it is a root, and needing its parent if it has one.
-        stands_for = F.expr(
-            "CASE WHEN count(parent) < count(*) THEN NULL"
-            " WHEN min(parent) = max(parent) THEN min(parent) ELSE node END AS stands_for"
-        )
+        roots = links.where("parent IS NULL")
+        settled.append(roots)
+        links = flag_match(without_match(links, roots, key), roots, by_parent, "is_safe")
+        links = links.selectExpr(*key, "IF(is_safe, NULL, parent) AS parent")
         nodes = links.groupBy(*key).agg(stands_for).withColumn("is_node", F.lit(True))
-        followed = lookup_join(links, nodes, dict(zip(["parent", *within], key))).selectExpr(
+        followed = lookup_join(links, nodes, by_parent).selectExpr(
             *key, "parent IS NOT NULL AND is_node IS NULL AS is_broken", "stands_for AS parent"
         )
         followed = stage(followed, "support")
         links = followed.where("NOT is_broken").drop("is_broken")
         if not followed.where("is_broken").count():
-            return links.select(*key).distinct()
+            return reduce(DataFrame.unionByName, settled, links).select(*key).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -51,6 +51,15 @@ def test_a_node_stays_while_any_of_its_parents_does(spark):
     assert rows(supported) == [(node,) for node in sorted(alive)]
 
 
+def test_later_passes_write_only_the_links_that_are_unsettled(spark, staged):
+    # A ladder of nodes with two parents each, which loses one rung per pass, beside a sound tree.
+    ladder = [(node, node // 2 * 2 + step) for node in range(8) for step in (2, 3)]
+    tree = [(100, None)] + [(node, 100) for node in range(101, 600)]
+    supported = supported_nodes(spark.createDataFrame(ladder + tree, LINKS))
+    assert rows(supported) == [(node,) for node in range(100, 600)]
+    assert [table.count() for table in staged["support"][2:]] == [12, 8, 4, 0]
+
+
 def test_components_are_named_by_their_lowest_node(spark):
     chance = random.Random(2)
     path = chance.sample(range(200), 200)

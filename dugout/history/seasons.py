@@ -56,7 +56,7 @@ def load_season(history: KeyedTable, raw_teams: DataFrame) -> DataFrame:
     Only the stored rows of the arriving teams take part, and only changed rows are written.
     """
     delivered = _history_rows(raw_teams)
-    stored = with_match(history.read(), delivered, "id")
+    stored = stage(with_match(history.read(), delivered, "id"), "stored-teams")
     arrivals = without_match(delivered, stored, ["id", "season"])
 
     voters = stored.unionByName(arrivals).where("NOT is_filled")

@@ -1,20 +1,24 @@
 """Upserts into plain Parquet, for jobs that must not rewrite a table to change a few rows."""
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from dugout.errors import DataError
-from dugout.operators.joins import lookup_join
+from dugout.operators.joins import lookup_join, with_match
 from dugout.sources import storage
 from dugout.sources.storage import join_path
 
 VERSION = "table_version"
+BUCKET = "key_bucket"
 
 _IS_KEY = "is_table_key"
+_KEY_ORDER = "table_key"
+_N_BUCKETS = "table_buckets"
 
 
 @dataclass(frozen=True)
@@ -28,6 +32,9 @@ class KeyedTable:
 
     A new snapshot is taken once there are ``snapshot_after`` changes that together reach a quarter
     of the last one's size, which keeps the cost of rewriting in step with the rows changed.
+
+    With ``n_buckets``, each folder is cut by a hash of the first key column, so that ``look_up``
+    can skip most of it. A table keeps the number with which it was started.
     """
 
     spark: SparkSession
@@ -35,17 +42,16 @@ class KeyedTable:
     schema: StructType
     key: tuple[str, ...]
     snapshot_after: int = 16
+    n_buckets: int = 1
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
         """Open a table that has been written to, with the schema and key that its files record."""
-        unknown = cls(spark, path, StructType(), ())
-        for kind in ("snapshots", "changes"):
-            for version in unknown._versions(kind)[-1:]:
-                schema = spark.read.parquet(unknown._folder(kind, version)).schema
-                key = tuple(field.name for field in schema if field.metadata[_IS_KEY])
-                return cls(spark, path, schema, key)
-        raise DataError(f"no version of a table has been committed in {path}")
+        schema = cls(spark, path, StructType(), ())._stored_schema()
+        if schema is None:
+            raise DataError(f"no version of a table has been committed in {path}")
+        key = tuple(field.name for field in schema if field.metadata[_IS_KEY])
+        return cls(spark, path, schema, tuple(schema[0].metadata.get(_KEY_ORDER, key)))
 
     def latest_version(self) -> int | None:
         """Return the highest committed version, or None if nothing was ever committed."""
@@ -66,9 +72,19 @@ class KeyedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """Scan the table as of a version, by default the latest."""
+        return self._merge(version, buckets=None)
+
+    def look_up(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+        """Scan the rows whose first key column occurs in ``keys``, reading only their buckets."""
+        if not any(self._parts(version)):
+            return self.read(version)
+        buckets = [bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()]
+        return with_match(self._merge(version, buckets), keys, self.key[0])
+
+    def _merge(self, version: int | None, buckets: list[int] | None) -> DataFrame:
         snapshots, change_versions = self._parts(version)
-        snapshot = self._scan("snapshots", snapshots)
-        changes = self._scan("changes", change_versions)
+        snapshot = self._scan("snapshots", snapshots, buckets)
+        changes = self._scan("changes", change_versions, buckets)
         if len(snapshots) + len(change_versions) <= 1:
             return (snapshot if snapshots else changes).drop(VERSION)
         newest = changes.groupBy(*self.key).agg(F.max(VERSION).alias("_newest"))
@@ -92,19 +108,48 @@ class KeyedTable:
         wanted = [v for v in started if v > after and (up_to is None or v <= up_to)]
         return [v for v in wanted if storage.is_complete(self.spark, self._folder(kind, v))]
 
-    def _scan(self, kind: str, versions: list[int]) -> DataFrame:
+    def _scan(self, kind: str, versions: list[int], buckets: list[int] | None) -> DataFrame:
         schema = StructType([*self.schema, StructField(VERSION, LongType())])
-        if not versions:
+        folders = [self._folder(kind, version) for version in versions]
+        if self._bucket_count > 1:
+            wanted = range(self._bucket_count) if buckets is None else buckets
+            names = {f"{BUCKET}={bucket}" for bucket in wanted}
+            listed = ((folder, storage.child_names(self.spark, folder)) for folder in folders)
+            folders = [join_path(at, name) for at, there in listed for name in names & set(there)]
+        if not folders:
             return storage.empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", join_path(self.path, kind))
-        return reader.parquet(*(self._folder(kind, version) for version in versions))
+        return reader.parquet(*folders).drop(BUCKET)
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> DataFrame:
+        layout = {_KEY_ORDER: list(self.key), _N_BUCKETS: self._bucket_count}
         columns = [
-            F.col(name).alias(name, metadata={_IS_KEY: name in self.key})
+            F.col(name).alias(name, metadata={_IS_KEY: name in self.key} | layout)
             for name in self.schema.names
         ]
-        return storage.write_table(rows.select(*columns), self._folder(kind, version))
+        rows, folder = rows.select(*columns), self._folder(kind, version)
+        if self._bucket_count == 1:
+            return storage.write_table(rows, folder)
+        dealt = rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
+        return storage.write_table(dealt, folder, partition_by=[BUCKET]).drop(BUCKET)
+
+    def _bucket(self) -> Column:
+        first = self.schema[self.key[0]]
+        return F.pmod(F.xxhash64(F.col(first.name).cast(first.dataType)), F.lit(self._bucket_count))
+
+    @cached_property
+    def _bucket_count(self) -> int:
+        schema = self._stored_schema()
+        return self.n_buckets if schema is None else schema[0].metadata.get(_N_BUCKETS, 1)
+
+    def _stored_schema(self) -> StructType | None:
+        for kind in ("changes", "snapshots"):
+            for version in reversed(self._versions(kind)):
+                folder = self._folder(kind, version)
+                # A version that is cut into buckets has no data file if it has no rows.
+                if set(storage.child_names(self.spark, folder)) - {storage.SUCCESS_MARKER}:
+                    return self.spark.read.parquet(folder).drop(BUCKET).schema
+        return None
 
     def _size(self, kind: str, versions: list[int]) -> int:
         return sum(storage.size_in_bytes(self.spark, self._folder(kind, v)) for v in versions)

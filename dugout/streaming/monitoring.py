@@ -41,7 +41,7 @@ def stream_fetch_health(
         "octet_length(body) AS size",
     )
     hourly = (
-        runner.first_deliveries(attempts, "response_id", "requested_at", options)
+        runner.first_deliveries(attempts, "response_id", "requested_at")
         .groupBy("dataset", F.window("requested_at", "1 hour").alias("hour_start"))
         .agg(
             F.expr("count(*) AS n_requests"),

@@ -6,10 +6,11 @@ from pyspark.sql.types import StructType
 
 from dugout.operators.joins import lookup_join, with_match, without_match
 from dugout.session import cached, run_together
+from dugout.sources import storage
 from dugout.sources.datasets import DATASETS
 from dugout.sources.keyed_table import KeyedTable
 from dugout.sources.responses import first_answers, json_records, judge_responses, record_ids
-from dugout.sources.storage import empty_table, join_path, output_folder
+from dugout.sources.storage import join_path, output_folder
 from dugout.sources.tables import table_ddl
 from dugout.streaming import runner
 from dugout.streaming.runner import BATCH, CATCH_UP, StreamOptions
@@ -18,6 +19,7 @@ _LEDGER_SCHEMA = (
     "url string, dataset string, response_id bigint, n_records bigint,"
     f" n_ids bigint, min_id bigint, max_id bigint, {BATCH} bigint"
 )
+_REWRITTEN_BY = "rewritten_by"
 
 
 def stream_land_responses(
@@ -31,27 +33,31 @@ def stream_land_responses(
 
     Records go to ``raw/DATASET`` and unusable responses to ``bad_responses``. The table ``ledger``,
     which is returned, names the landed response of each url. Should a lower id arrive after a
-    higher one, it is landed too and the ledger moves to it; ``landed_records`` follows the ledger.
+    higher one, its records take the place of the other's.
     """
     out_dir = output_folder(spark, out_dir, "landed-responses")
-    ledger = _ledger(spark, out_dir)
+    ledger = _keyed(spark, out_dir, "ledger", _LEDGER_SCHEMA, options)
+    bad_ids = _keyed(spark, out_dir, "bad_response_ids", "response_id bigint", options)
 
     def land(batch: DataFrame, number: int) -> None:
-        judged = judge_responses(batch)
-        usable = judged.where("fault IS NULL")
-        landed = with_match(ledger.read(number - 1), batch, "url")
-        answers = lookup_join(
-            first_answers(usable), landed.selectExpr("url", "response_id AS landed_id"), "url"
-        ).where("landed_id IS NULL OR response_id < landed_id")
-
         def write_records(dataset: str) -> None:
             records = json_records(answers.where(F.col("dataset") == dataset), DATASETS[dataset])
             runner.write_batch_folder(records, join_path(out_dir, "raw", dataset), number)
+            if numbers := [earlier for name, earlier in outdated if name == dataset]:
+                _withdraw(replaced, out_dir, dataset, numbers, number)
 
-        with cached(judged, answers):
-            _set_aside(judged.where("fault IS NOT NULL"), out_dir, number)
-            run_together(spark, write_records, DATASETS)
-            ledger.upsert(_ledger_entries(answers, number), number)
+        judged = judge_responses(batch)
+        with cached(judged):
+            usable = judged.where("fault IS NULL")
+            landed = ledger.look_up(usable, number - 1).selectExpr("url", "struct(*) AS landed")
+            answers = lookup_join(first_answers(usable), landed, "url")
+            answers = answers.where("landed IS NULL OR response_id < landed.response_id")
+            with cached(answers):
+                replaced = answers.where("landed IS NOT NULL").select("landed.*")
+                outdated = replaced.select("dataset", BATCH).distinct().collect()
+                _set_aside(judged.where("fault IS NOT NULL"), bad_ids, out_dir, number)
+                run_together(spark, write_records, DATASETS)
+                ledger.upsert(_ledger_entries(answers, number), number)
 
     arriving = runner.read_stream(spark, data_dir, "api_responses", options)
     runner.run_stream(arriving, land, out_dir, options)
@@ -59,16 +65,43 @@ def stream_land_responses(
 
 
 def landed_records(spark: SparkSession, out_dir: str, dataset: str) -> DataFrame:
-    """Scan a dataset's raw records as of the last micro-batch that finished."""
-    no_responses = empty_table(spark, table_ddl("api_responses"))
+    """Scan a dataset's raw records without those of a micro-batch that is still under way."""
+    ledger = _keyed(spark, out_dir, "ledger", _LEDGER_SCHEMA, CATCH_UP).read()
+    return with_match(_raw(spark, out_dir, dataset), ledger, ["response_id", BATCH]).drop(BATCH)
+
+
+def _raw(spark: SparkSession, out_dir: str, dataset: str) -> DataFrame:
+    no_responses = storage.empty_table(spark, table_ddl("api_responses"))
     schema = json_records(no_responses, DATASETS[dataset]).schema
-    records = runner.read_batch_folders(spark, join_path(out_dir, "raw", dataset), schema)
-    return with_match(records, _ledger(spark, out_dir).read(), ["response_id", BATCH]).drop(BATCH)
+    return runner.read_batch_folders(spark, join_path(out_dir, "raw", dataset), schema)
 
 
-def _ledger(spark: SparkSession, out_dir: str) -> KeyedTable:
-    schema = StructType.fromDDL(_LEDGER_SCHEMA)
-    return KeyedTable(spark, join_path(out_dir, "ledger"), schema, ("url",))
+def _keyed(
+    spark: SparkSession, out_dir: str, name: str, columns: str, options: StreamOptions
+) -> KeyedTable:
+    """Open one of the stream's tables, whose key is its first column."""
+    schema, path = StructType.fromDDL(columns), join_path(out_dir, name)
+    return KeyedTable(spark, path, schema, (schema.names[0],), n_buckets=options.table_buckets)
+
+
+def _withdraw(
+    replaced: DataFrame, out_dir: str, dataset: str, earlier: list[int], number: int
+) -> None:
+    """Rewrite the ``earlier`` micro-batches of a raw table without the ``replaced`` responses.
+
+    What remains of them is first saved, so that a replay can finish a rewrite that was cut off.
+    """
+    spark, spare = replaced.sparkSession, join_path(out_dir, "rewrite", dataset)
+    records = _raw(spark, out_dir, dataset).where(F.col(BATCH).isin(earlier))
+    saved_path = join_path(spare, f"{_REWRITTEN_BY}={number}")
+    if not (storage.is_complete(spark, spare) and storage.exists(spark, saved_path)):
+        remaining = without_match(records, replaced, "response_id")
+        marked = remaining.withColumn(_REWRITTEN_BY, F.lit(number))
+        storage.write_table(marked, spare, partition_by=[_REWRITTEN_BY, BATCH])
+    saved = storage.scan_or_empty(spark, saved_path, records.schema)
+    for batch in earlier:
+        part = saved.where(F.col(BATCH) == batch).drop(BATCH)
+        runner.write_batch_folder(part, join_path(out_dir, "raw", dataset), batch)
 
 
 def _ledger_entries(answers: DataFrame, number: int) -> DataFrame:
@@ -84,10 +117,9 @@ def _ledger_entries(answers: DataFrame, number: int) -> DataFrame:
     )
 
 
-def _set_aside(unusable: DataFrame, out_dir: str, number: int) -> None:
-    path = join_path(out_dir, "bad_responses")
+def _set_aside(unusable: DataFrame, bad_ids: KeyedTable, out_dir: str, number: int) -> None:
     bad = unusable.drop("n_records").withColumnRenamed("fault", "reason")
-    stored = runner.read_batch_folders(bad.sparkSession, path, bad.schema)
-    earlier = stored.where(F.col(BATCH) < number)
+    earlier = bad_ids.look_up(bad, number - 1)
     unseen = without_match(bad.dropDuplicates(["response_id"]), earlier, "response_id")
-    runner.write_batch_folder(unseen, path, number)
+    written = runner.write_batch_folder(unseen, join_path(out_dir, "bad_responses"), number)
+    bad_ids.upsert(written, number)

@@ -21,15 +21,15 @@ class StreamOptions:
     """How a stream runs.
 
     ``every``, such as ``"1 minute"``, keeps it running; without it, it stops once it has caught
-    up. ``max_files`` or else ``max_bytes`` bounds a micro-batch. ``max_lateness``, such as
-    ``"14 days"``, lets a stream forget ids older than that, at the price of dropping rows that
-    arrive later still; by default every row counts.
+    up. ``max_files`` or else ``max_bytes`` bounds a micro-batch. ``table_buckets`` cuts the
+    tables that a stream looks keys up in, when it creates them; a micro-batch reads only the
+    buckets of its own keys, so a large table wants thousands.
     """
 
     every: str | None = None
     max_files: int | None = None
     max_bytes: int = 64 * 2**30
-    max_lateness: str | None = None
+    table_buckets: int = 16
 
 
 CATCH_UP = StreamOptions()
@@ -50,13 +50,11 @@ def read_stream(
     return reader.parquet(table_path(data_dir, f"{{{table}}}"))
 
 
-def first_deliveries(stream: DataFrame, key: str, time: str, options: StreamOptions) -> DataFrame:
-    """Pass each key on once, however often it is delivered; copies have the same ``time``.
+def first_deliveries(stream: DataFrame, key: str, time: str) -> DataFrame:
+    """Pass each key on once, however late or often it comes; copies have the same ``time``.
 
     Copies are first dropped in several lanes, so a flood of one row does not meet in one task.
     """
-    if options.max_lateness:
-        stream = stream.withWatermark(time, options.max_lateness)
     lanes = stream.withColumn("_lane", F.spark_partition_id() % _DEDUPLICATION_LANES)
     return lanes.dropDuplicates([key, time, "_lane"]).drop("_lane").dropDuplicates([key, time])
 

@@ -9,7 +9,7 @@ from dugout.functions.parsing import contains_match
 from dugout.functions.sqltext import names_where
 from dugout.history.refreshes import TEAM_KEY, latest_refreshes
 from dugout.operators.contracts import FAILED_RULES, FAILS, PASSES, UINT32
-from dugout.operators.joins import flag_match, with_match
+from dugout.operators.joins import flag_match
 from dugout.operators.modes import count_votes
 from dugout.operators.shape import union_labelled
 from dugout.plans.contracts import LINK_PATTERN, NO_LEAGUE
@@ -49,7 +49,7 @@ def stream_route_refreshes(
                 path = join_path(out_dir, name)
                 runner.write_batch_folder(checked.where(condition), path, number)
 
-    fresh = runner.first_deliveries(arriving, "refresh_id", "fetched_at", options)
+    fresh = runner.first_deliveries(arriving, "refresh_id", "fetched_at")
     runner.run_stream(fresh, route, out_dir, options)
 
     schema = check_refreshes(arriving, leagues).schema
@@ -105,13 +105,17 @@ def stream_location_modes(
     """Keep the table ``home_locations`` current for every team that a refresh has voted on.
 
     The landed snapshots give the starting votes, and ``changed`` says that they alone would give
-    another location or none. A micro-batch rewrites only the votes and teams that it touches.
+    another location or none. A micro-batch reads only the buckets of its teams' votes, and
+    rewrites only those teams.
     """
     out_dir = output_folder(spark, out_dir, "location-modes")
     can_vote = "id IS NOT NULL AND location_name IS NOT NULL"
     snapshots = read_table(spark, data_dir, "raw_teams").where(can_vote)
     landed = count_votes(snapshots, "id", "location_name").withColumn("n_landed", F.col("n_votes"))
-    votes = KeyedTable(spark, join_path(out_dir, "votes"), landed.schema, ("id", "location_name"))
+    ballot = ("id", "location_name")
+    votes = KeyedTable(
+        spark, join_path(out_dir, "votes"), landed.schema, ballot, n_buckets=options.table_buckets
+    )
     homes = KeyedTable(
         spark, join_path(out_dir, "home_locations"), StructType.fromDDL(_HOMES_SCHEMA), ("team_id",)
     )
@@ -122,14 +126,14 @@ def stream_location_modes(
         added = count_votes(batch, "id", "location_name").withColumn("n_landed", F.lit(0))
         with cached(added):
             # Version n holds the votes before batch n, so a replay starts from the same counts.
-            before = with_match(votes.read(number), added, "id")
+            before = votes.look_up(added, number)
             sums = [F.sum(column).alias(column) for column in ("n_votes", "n_landed")]
             totals = before.unionByName(added).groupBy(*votes.key).agg(*sums)
             homes.upsert(_home_locations(votes.upsert(totals, number + 1)), number)
 
     arriving = runner.read_stream(spark, data_dir, "team_refreshes", options)
     ballots = arriving.where(can_vote).select("refresh_id", "fetched_at", "id", "location_name")
-    fresh = runner.first_deliveries(ballots, "refresh_id", "fetched_at", options)
+    fresh = runner.first_deliveries(ballots, "refresh_id", "fetched_at")
     runner.run_stream(fresh, tally, out_dir, options)
     return homes.read()
 

@@ -63,6 +63,19 @@ def test_of_a_field_named_twice_the_last_value_counts(spark, data):
     assert rows(json_records(log, TEAMS), "id") == [(2,), (None,)]
 
 
+def test_a_string_that_holds_an_object_is_no_record(spark, data):
+    listed = r'["{\"id\":77}", {"id": 2, "name": "a\\", "link": "\"{"}, "\\", [{"id": 3}]]'
+    log = responses(spark, data, f'{{"teams": {listed}}}', f'{{"x": 1, "x": 2, "teams": {listed}}}')
+    assert rows(json_records(log, TEAMS), "response_id", "record_no", "id") == [
+        (body, place, 2 if place == 1 else None) for body in (0, 1) for place in range(4)
+    ]
+
+
+def test_a_number_in_a_text_field_takes_its_shortest_form(spark, data):
+    log = responses(spark, data, '{"teams": [{"season": 2019.10}, {"season": "2019.10"}]}')
+    assert rows(json_records(log, TEAMS), "season") == [("2019.1",), ("2019.10",)]
+
+
 def test_leaves_keep_numbers_as_written_at_any_depth(spark, data):
     deep = '{"a": ' * 40 + "true" + "}" * 40
     body = f'{{"teams": [5, {{"x": -0, "y": 1.0, "z": [1e2, "é"], "s": "\\ud800", "d": {deep}}}]}}'
@@ -102,9 +115,10 @@ def test_scratch_folders_are_shared_on_a_cluster():
 class TestKeyedTable:
     SCHEMA = "key int, value string"
 
-    @pytest.fixture
-    def table(self, spark, out):
-        table = KeyedTable(spark, out, StructType.fromDDL(self.SCHEMA), ("key",), snapshot_after=3)
+    @pytest.fixture(params=[1, 4], ids=["whole", "in buckets"])
+    def table(self, spark, out, request):
+        schema = StructType.fromDDL(self.SCHEMA)
+        table = KeyedTable(spark, out, schema, ("key",), snapshot_after=3, n_buckets=request.param)
         assert table.latest_version() is None and rows(table.read()) == []
         table.create(self.frame(spark, (1, "a"), (2, "b"), (2, "c"), (None, "d")))
         return table

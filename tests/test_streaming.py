@@ -14,8 +14,9 @@ from dugout.sources.keyed_table import KeyedTable
 from dugout.streaming.monitoring import stream_fetch_health
 from dugout.streaming.responses import landed_records, stream_land_responses
 from dugout.streaming.runner import StreamOptions
+from dugout.streaming.team_records import stream_location_modes
 from tests.messy import messy_tables
-from tests.support import assert_same_rows, response, rows, run_sql, write_file
+from tests.support import assert_same_rows, refresh, response, rows, run_sql, team, write_file
 
 ONE_FILE_AT_A_TIME = StreamOptions(max_files=1)
 
@@ -55,18 +56,45 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, messy_dir, tmp_
     assert_same_rows(JOBS[job](spark, str(data_dir), out), run_sql(definition(job), messy_dir))
 
 
-def test_a_late_earlier_answer_takes_the_place_of_the_landed_one(spark, tmp_path, out):
+@pytest.mark.parametrize("order", [(3, 2), (2, 3)])
+def test_a_plain_read_shows_each_url_once_in_any_order_of_arrival(spark, tmp_path, out, order):
+    def assert_landed_once():
+        stream_land_responses(spark, str(data_dir), out)
+        assert rows(spark.read.parquet(f"{out}/raw/teams"), "response_id", "id") == [(2, 2), (5, 5)]
+        assert rows(spark.read.parquet(f"{out}/bad_responses"), "response_id") == [(1,)]
+
     data_dir = tmp_path / "arriving"
-    failed = response(1, "teams", status=500)
-    other = response(5, "teams", [{"id": 50}], {"season": 2000})
-    deliver(data_dir, "api_responses", 0, [failed, response(3, "teams", [{"id": 30}]), other])
+    again = [response(1, "teams", status=500), response(5, "teams", [{"id": 5}], {"season": 2000})]
+    first, second = (response(n, "teams", [{"id": n}]) for n in order)
+    deliver(data_dir, "api_responses", 0, [first, *again])
     stream_land_responses(spark, str(data_dir), out)
-    assert rows(landed_records(spark, out, "teams"), "id") == [(30,), (50,)]
+    deliver(data_dir, "api_responses", 1, [second, *again])
+    assert_landed_once()
 
-    deliver(data_dir, "api_responses", 1, [failed, response(2, "teams", [{"id": 20}]), other])
-    stream_land_responses(spark, str(data_dir), out)
-    assert rows(landed_records(spark, out, "teams"), "id") == [(20,), (50,)]
-    assert rows(spark.read.parquet(f"{out}/bad_responses"), "response_id") == [(1,)]
+    forget_last_commit(out)
+    if order == (3, 2):
+        # As if the stop had come in the middle of rewriting the first batch's records.
+        for path in Path(out, "raw", "teams", "batch=0").glob("*.parquet"):
+            path.unlink()
+    assert_landed_once()
+    assert rows(landed_records(spark, out, "teams"), "id") == [(2,), (5,)]
+
+
+def test_a_batch_of_one_row_reads_only_its_bucket_of_the_stored_votes(spark, tmp_path, out):
+    data_dir = tmp_path / "arriving"
+    deliver(data_dir, "raw_teams", 0, [team(n) for n in range(200)])
+    deliver(data_dir, "team_refreshes", 0, [refresh(1, 1, team(7))])
+    stream_location_modes(spark, str(data_dir), out)
+
+    # Deliberately corrupted for the test: reading any other bucket would now fail.
+    [touched] = Path(out, "votes", "changes").glob("*/key_bucket=*")
+    files = list(Path(out, "votes", "snapshots").rglob("*.parquet"))
+    for path in files:
+        if path.parent.name != touched.name:
+            path.write_bytes(b"unreadable")
+    deliver(data_dir, "team_refreshes", 1, [refresh(2, 2, team(7))])
+    homes = stream_location_modes(spark, str(data_dir), out, options=StreamOptions(table_buckets=3))
+    assert len(files) == 16 and rows(homes) == [(7, "Avon", 3, 3, False)]
 
 
 def test_a_running_stream_takes_up_new_files_until_it_is_stopped(spark, tmp_path, out):
@@ -94,9 +122,9 @@ def test_a_missing_input_is_an_error_and_not_an_idle_stream(spark, tmp_path):
         stream_fetch_health(spark, str(tmp_path))
 
 
-def test_a_limit_on_lateness_drops_only_rows_beyond_it(spark, tmp_path, out):
-    data_dir, options = tmp_path / "arriving", StreamOptions(max_lateness="2 hours")
-    for number, hours in enumerate([[10], [1, 9, 10]]):
+def test_a_row_counts_however_late_it_arrives(spark, tmp_path, out):
+    data_dir = tmp_path / "arriving"
+    for number, hours in enumerate([[90_000], [1, 9, 90_000]]):
         deliver(data_dir, "api_responses", number, [response(3600 * h, "teams") for h in hours])
-        health = stream_fetch_health(spark, str(data_dir), out, options=options)
-    assert rows(health, "n_requests") == [(1,), (1,)]
+        health = stream_fetch_health(spark, str(data_dir), out)
+    assert rows(health, "n_requests") == [(1,)] * 3

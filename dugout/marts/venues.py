@@ -3,21 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dugout.functions.parsing import four_digit_year
+from dugout.operators.contracts import UINT32
 from dugout.operators.joins import lookup_join
 from dugout.operators.modes import mode_non_null
 from dugout.operators.timelines import count_overlaps
 from dugout.plans.calendars import regular_seasons
-from dugout.plans.snapshots import read_team_years
-from dugout.sources.tables import read_tables
+from dugout.sources.tables import read_table, read_tables
 
 
 def venue_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the venue dimension that ``team_seasons.venue_id`` refers to.
 
     A venue gets the name and location that most snapshots give it, the lowest in a tie. A high
-    ``n_teams`` gives away a placeholder.
+    ``n_teams`` gives away a placeholder. Ids that the history rejects are no venues. The span of
+    use takes only four-digit seasons, and is null without one.
     """
-    tenants = read_team_years(spark, data_dir).where("venue_id IS NOT NULL")
+    tenants = read_table(spark, data_dir, "raw_teams").selectExpr(
+        f"{UINT32.convert('venue_id', 'bigint')} AS venue_id",
+        f"{four_digit_year('season')} AS season",
+        "id AS team_id",
+        "venue_name",
+        "location_name",
+    )
+    tenants = tenants.where("venue_id IS NOT NULL")
     use = tenants.groupBy("venue_id").agg(
         F.min("season").alias("first_season"),
         F.max("season").alias("last_season"),

@@ -5,20 +5,22 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dugout.curation.pipeline import etl_live_run
 from dugout.curation.stepwise import STEPS, etl_step
 from dugout.errors import DataError
+from dugout.ingest.gaps import fill_coverage_gaps
 from dugout.ingest.scope import NEEDED_TEAM_FIELDS, Scope
 from dugout.jobs import JOBS
+from dugout.plans.builds import LeagueRepairs
 from dugout.session import build_session
 from dugout.sources.client import HttpClient
 from dugout.sources.service import LiveService
 from dugout.streaming.runner import StreamOptions
 
-COMMANDS = {"etl_live_run": etl_live_run, "etl_step": etl_step} | JOBS
+COMMANDS = JOBS | {"etl_step": etl_step, "fill_coverage_gaps": fill_coverage_gaps}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -54,8 +56,11 @@ def build_parser() -> argparse.ArgumentParser:
             description=description,
             argument_default=argparse.SUPPRESS,
         )
-        for parameter in inspect.signature(job).parameters.values():
+        parameters = inspect.signature(job).parameters
+        for parameter in parameters.values():
             _add_flags(command, parameter)
+        if {"scope", "repairs"} & set(parameters):
+            command.add_argument("--current-season", type=int, help="the year that is being played")
         command.add_argument("--save", metavar="PATH", help="write the result to a new folder")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
     return parser
@@ -66,7 +71,7 @@ def _add_flags(command: argparse.ArgumentParser, parameter: inspect.Parameter) -
     required = parameter.default is parameter.empty
     match parameter.name:
         case "data_dir":
-            add("data_dir", help="folder that holds the input tables as NAME.parquet")
+            add("data_dir", nargs=None if required else "?", help="folder of NAME.parquet tables")
         case "out_dir":
             add("--out", dest="out_dir", required=required, help="folder for the job's tables")
         case "step":
@@ -83,10 +88,14 @@ def _add_flags(command: argparse.ArgumentParser, parameter: inspect.Parameter) -
             add("--sport-id", type=int, help="narrow seasons, divisions and teams to one sport")
             add("--extra-sport-ids", type=int, nargs="*", help="sports to ask for by id")
             add("--team-fields", type=_team_fields, help="JSON fields with commas, or 'needed'")
+            for dataset in ("sports", "leagues"):
+                add(f"--{dataset}-params", type=_params, metavar="NAME=VALUE[&...]")
+        case "repairs":
+            add("--shared-sort-order", metavar="REGEX", help="leagues to move one place down")
         case "options":
             add("--every", help="keep running with this pause, such as '1 minute'")
             add("--max-files", type=int, help="files per micro-batch")
-            add("--max-lateness", help="forget ids older than this, such as '14 days'")
+            add("--table-buckets", type=int, help="parts of a new table that keys are sought in")
         case name if isinstance(parameter.default, int | float):
             flag = "--" + name.replace("_", "-")
             add(flag, type=type(parameter.default), help=f"default: {parameter.default}")
@@ -96,12 +105,19 @@ def _job_options(job: Callable[..., DataFrame], flags: dict[str, object]) -> dic
     def from_flags(settings: type) -> object:
         return settings(**{f.name: flags[f.name] for f in fields(settings) if f.name in flags})
 
-    values = flags | {"scope": from_flags(Scope), "options": from_flags(StreamOptions)}
+    bundles = {"scope": Scope, "repairs": LeagueRepairs, "options": StreamOptions}
+    values = flags | {name: from_flags(settings) for name, settings in bundles.items()}
     if "base_url" in flags:
         values["service"] = LiveService(from_flags(HttpClient))
+    elif "data_dir" not in flags:
+        raise ValueError("give a data folder or --base-url")
     return {name: values[name] for name in inspect.signature(job).parameters if name in values}
 
 
+def _params(text: str) -> dict[str, str]:
+    return dict(parse_qsl(text, strict_parsing=True))
+
+
 def _team_fields(text: str) -> Sequence[str]:
     return NEEDED_TEAM_FIELDS if text == "needed" else text.split(",")
 

@@ -9,13 +9,17 @@ from dugout.operators.contracts import FAILS, PASSES, as_checked, passing_rows
 from dugout.operators.graphs import supported_nodes
 from dugout.operators.integrity import check_foreign_key
 from dugout.operators.joins import with_match
-from dugout.plans.builds import stage_valid_rows
+from dugout.plans.builds import USUAL_REPAIRS, LeagueRepairs, stage_valid_rows
 from dugout.plans.contracts import CONTRACTS, NO_LEAGUE
 from dugout.sources.storage import output_folder, stage
 
 
 def cascade_orphan_removal(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    repairs: LeagueRepairs = USUAL_REPAIRS,
 ) -> DataFrame:
     """Remove valid rows that lack what they refer to, until no orphan is left.
 
@@ -23,7 +27,8 @@ def cascade_orphan_removal(
     it lacked. Returns one row of counts per table.
     """
     out_dir = output_folder(spark, out_dir, "cascade")
-    valid = stage_valid_rows(spark, data_dir, {name: c.columns for name, c in CONTRACTS.items()})
+    columns = {name: contract.columns for name, contract in CONTRACTS.items()}
+    valid = stage_valid_rows(spark, data_dir, columns, repairs)
     published = publish(spark, mark_orphans(valid), out_dir)
     counts = {"n_start": "true", "n_removed": FAILS, "n_kept": PASSES}
     return count_rows(spark, published, "table_name", counts)

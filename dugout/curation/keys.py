@@ -8,7 +8,7 @@ from dugout.errors import ContractViolation
 from dugout.operators.contracts import FAILED_RULES, fails_any, passing_rows
 from dugout.operators.joins import flag_match, with_match, without_match
 from dugout.operators.shape import union_labelled
-from dugout.plans.builds import checked_tables, stage_valid_rows
+from dugout.plans.builds import USUAL_REPAIRS, LeagueRepairs, checked_tables, stage_valid_rows
 from dugout.plans.keys import LEAGUE_MEMBERS, LEAGUE_RULE, SPORT_RULES, known_leagues, match_sports
 from dugout.session import run_together
 from dugout.sources.storage import join_path, output_folder, write_table
@@ -46,16 +46,21 @@ def sport_season_rejects(
     )
 
 
-def league_key_violations(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+def league_key_violations(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    repairs: LeagueRepairs = USUAL_REPAIRS,
+    strict: bool = False,
+) -> DataFrame:
     """List each league that valid divisions, seasons or team seasons use but that is not valid.
 
     ``cause`` is ``invalid`` if the league is listed but breaks its contract, else ``absent``.
     Strict mode raises ``ContractViolation`` if there is any.
     """
     keys = dict.fromkeys(["leagues", *LEAGUE_MEMBERS], ["league_id"])
-    valid = stage_valid_rows(
-        spark, data_dir, keys | {"sports": ["sport_id"], "seasons": ["league_id", "sport_id"]}
-    )
+    keys |= {"sports": ["sport_id"], "seasons": ["league_id", "sport_id"]}
+    valid = stage_valid_rows(spark, data_dir, keys, repairs)
     valid["seasons"] = with_match(valid["seasons"], valid["sports"], "sport_id")
 
     uses = union_labelled({name: valid[name] for name in LEAGUE_MEMBERS}, "table_name")

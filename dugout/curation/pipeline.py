@@ -1,4 +1,4 @@
-"""The whole job: from a live service, from logged responses, or from landed tables.
+"""The whole job: from landed tables, or from logged responses.
 
 Three stages remove rows, each seeing only what the one before kept:
 
@@ -11,45 +11,49 @@ rerun replaces both. Each job returns one row of counts per table. Strict mode r
 ``ContractViolation`` on invalid or orphaned rows and publishes nothing.
 """
 
-from dataclasses import replace
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.curation.publish import count_rows, publish
-from dugout.ingest.landing import land_missing, missing_datasets
-from dugout.ingest.listings import fetch_all
-from dugout.ingest.planning import plan_requests
+from dugout.ingest.landing import land_missing
 from dugout.ingest.scope import EVERYTHING, Scope
-from dugout.operators.contracts import FAILS, PASSES, fails_any
+from dugout.operators.contracts import PASSES, fails_any
 from dugout.operators.shape import union_labelled
-from dugout.plans.builds import BUILDS, checked_tables
+from dugout.plans.builds import BUILDS, USUAL_REPAIRS, LeagueRepairs, checked_tables
 from dugout.plans.keys import LEAGUE_RULE, SPORT_RULES, match_leagues, match_sports
 from dugout.sources.datasets import RAW_TABLES
-from dugout.sources.service import Service
 from dugout.sources.storage import output_folder
 from dugout.sources.tables import read_tables
 
-_IS_UNMATCHED = fails_any(SPORT_RULES.values())
-_IS_ORPHANED = fails_any([LEAGUE_RULE])
+# What the three stages have done with a row.
+FATE = f"""CASE
+    WHEN {PASSES} THEN 'kept'
+    WHEN {fails_any(SPORT_RULES.values())} THEN 'unmatched'
+    WHEN {fails_any([LEAGUE_RULE])} THEN 'orphaned'
+    ELSE 'invalid'
+END"""
 
-_STAGE_COUNTS = {
-    "n_built": "true",
-    "n_invalid": f"{FAILS} AND NOT {_IS_UNMATCHED} AND NOT {_IS_ORPHANED}",
-    "n_unmatched": _IS_UNMATCHED,
-    "n_orphaned": _IS_ORPHANED,
-    "n_kept": PASSES,
+# The tables whose keys the others are held against, and which are therefore worth staging.
+KEY_TABLES = ("sports", "seasons", "leagues")
+
+_STAGE_COUNTS = {"n_built": "true"} | {
+    f"n_{fate}": f"{FATE} = '{fate}'" for fate in ("invalid", "unmatched", "orphaned", "kept")
 }
 
 
 def etl_warm_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    repairs: LeagueRepairs = USUAL_REPAIRS,
+    strict: bool = False,
 ) -> DataFrame:
     """Turn five landed tables into seven repaired, validated tables with enforced keys."""
     out_dir = output_folder(spark, out_dir, "etl")
-    tables = checked_tables(spark, data_dir, staged=("sports", "seasons", "leagues"))
-    tables |= match_sports(tables)
-    tables |= match_leagues(tables)
+    tables = enforce_keys(checked_tables(spark, data_dir, staged=KEY_TABLES, repairs=repairs))
     published = publish(spark, tables, out_dir, strict, tolerated=SPORT_RULES.values())
     return count_rows(spark, published, "table_name", _STAGE_COUNTS)
 
@@ -60,40 +64,33 @@ def etl_cold_run(
     out_dir: str | None = None,
     *,
     scope: Scope = EVERYTHING,
+    repairs: LeagueRepairs | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Extract and land five datasets from ``api_responses``, then curate them.
 
-    A restart with the same ``out_dir`` skips the datasets that have landed in full. Strict mode
-    also raises ``UnansweredRequests`` on a url without a usable response.
+    A restart with the same ``out_dir`` skips the datasets that have landed in full. By default the
+    repairs take the scope's current season. Strict mode also raises ``UnansweredRequests`` on a
+    url without a usable response.
     """
     out_dir = output_folder(spark, out_dir, "etl")
     land_missing(spark, data_dir, out_dir, scope=scope, strict=strict)
-    stages = etl_warm_run(spark, out_dir, out_dir, strict=strict)
+    return curate_landed(spark, out_dir, repairs or LeagueRepairs(scope.current_season), strict)
 
-    raw = read_tables(spark, out_dir, RAW_TABLES)
+
+def curate_landed(
+    spark: SparkSession, folder: str, repairs: LeagueRepairs, strict: bool
+) -> DataFrame:
+    """Curate a folder's raw tables in place; the counts begin with their rows as ``n_landed``."""
+    stages = etl_warm_run(spark, folder, folder, repairs=repairs, strict=strict)
+    raw = read_tables(spark, folder, RAW_TABLES)
     sources = {name: raw[build.inputs[0]].select() for name, build in BUILDS.items()}
     landed = union_labelled(sources, "table_name").groupBy("table_name").count()
     n_landed = F.coalesce("count", F.lit(0)).alias("n_landed")
     return stages.join(landed, "table_name", "left").select("table_name", n_landed, *_STAGE_COUNTS)
 
 
-def etl_live_run(
-    spark: SparkSession,
-    service: Service,
-    out_dir: str,
-    *,
-    scope: Scope = EVERYTHING,
-    strict: bool = False,
-) -> DataFrame:
-    """Crawl the service for the datasets that ``out_dir`` lacks, then land and curate them.
-
-    A failed request always raises ``UnansweredRequests``, as a dataset landed with a hole would
-    be kept for good. The next run sends only the requests that failed.
-    """
-    missing = missing_datasets(spark, out_dir)
-    if missing:
-        fetch_all(plan_requests(spark, scope, missing), service, out_dir)
-    # The store may also hold answers to an earlier run with another scope.
-    as_planned = replace(scope, allow_slices=False)
-    return etl_cold_run(spark, out_dir, out_dir, scope=as_planned, strict=strict)
+def enforce_keys(checked: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Apply the second and the third stage to the seven checked tables."""
+    matched = {**checked, **match_sports(checked)}
+    return matched | match_leagues(matched)

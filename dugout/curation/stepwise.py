@@ -11,7 +11,13 @@ from dugout.curation.publish import count_rows, curated_path, publish
 from dugout.errors import DataError
 from dugout.operators.contracts import FAILED_RULES, FAILS, as_checked
 from dugout.operators.shape import union_by_name
-from dugout.plans.builds import TABLES, build_team_seasons, checked_table
+from dugout.plans.builds import (
+    TABLES,
+    USUAL_REPAIRS,
+    LeagueRepairs,
+    build_team_seasons,
+    checked_table,
+)
 from dugout.plans.keys import match_leagues, match_sports
 from dugout.session import run_together
 from dugout.sources.storage import is_complete, join_path, output_folder
@@ -47,7 +53,12 @@ _COUNTS = {"n_rows": "true", "n_failed": FAILS}
 
 
 def etl_table_by_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    repairs: LeagueRepairs = USUAL_REPAIRS,
+    strict: bool = False,
 ) -> DataFrame:
     """Run all nine steps, and report their failures and where a strict run would stop.
 
@@ -56,7 +67,7 @@ def etl_table_by_table(
     out_dir = output_folder(spark, out_dir, "etl-steps")
 
     def run(step: str) -> DataFrame:
-        tables = run_step(spark, data_dir, out_dir, step, strict=strict)
+        tables = run_step(spark, data_dir, out_dir, step, repairs=repairs, strict=strict)
         return union_by_name(table.select(FAILED_RULES) for table in tables.values())
 
     done = {} if strict else run_together(spark, run, TABLES)
@@ -73,15 +84,27 @@ def etl_table_by_table(
 
 
 def etl_step(
-    spark: SparkSession, data_dir: str, out_dir: str, step: str, *, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    step: str,
+    *,
+    repairs: LeagueRepairs = USUAL_REPAIRS,
+    strict: bool = False,
 ) -> DataFrame:
     """Run one step of the pipeline alone, and count the rows and failures of its tables."""
-    tables = run_step(spark, data_dir, out_dir, step, strict=strict)
+    tables = run_step(spark, data_dir, out_dir, step, repairs=repairs, strict=strict)
     return count_rows(spark, tables, "table_name", _COUNTS)
 
 
 def run_step(
-    spark: SparkSession, data_dir: str, out_dir: str, step: str, *, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    step: str,
+    *,
+    repairs: LeagueRepairs = USUAL_REPAIRS,
+    strict: bool = False,
 ) -> dict[str, DataFrame]:
     """Run one of ``STEPS`` and return the tables that it checked.
 
@@ -100,7 +123,7 @@ def run_step(
         raw_teams = read_table(spark, data_dir, "raw_teams")
         checked = build_team_seasons(raw_teams, keep_unaffiliated=False)
     else:
-        checked = checked_table(spark, data_dir, step)
+        checked = checked_table(spark, data_dir, step, repairs)
     return publish(spark, {step: checked}, step_dir, strict)
 
 

@@ -15,7 +15,7 @@ from dugout.operators.contracts import (
     raise_on_failures,
 )
 from dugout.plans import contracts
-from dugout.plans.builds import checked_table
+from dugout.plans.builds import USUAL_REPAIRS, LeagueRepairs, checked_table
 from dugout.plans.calendars import played_calendars, repair_calendars, typed_calendars
 from dugout.sources.storage import output_folder
 from dugout.sources.tables import read_table
@@ -29,10 +29,15 @@ def curate_sports(
 
 
 def curate_leagues(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    repairs: LeagueRepairs = USUAL_REPAIRS,
+    strict: bool = False,
 ) -> DataFrame:
     """Build the league dimension, repairing colliding abbreviations and sort orders."""
-    return _curate("leagues", spark, data_dir, out_dir, strict)
+    return _curate("leagues", spark, data_dir, out_dir, strict, repairs)
 
 
 def curate_seasons(
@@ -87,7 +92,13 @@ def repair_season_calendars(
 
 
 def _curate(
-    table: str, spark: SparkSession, data_dir: str, out_dir: str | None, strict: bool
+    table: str,
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    strict: bool,
+    repairs: LeagueRepairs = USUAL_REPAIRS,
 ) -> DataFrame:
     out_dir = output_folder(spark, out_dir, f"curate-{table}")
-    return publish(spark, {table: checked_table(spark, data_dir, table)}, out_dir, strict)[table]
+    checked = checked_table(spark, data_dir, table, repairs)
+    return publish(spark, {table: checked}, out_dir, strict)[table]

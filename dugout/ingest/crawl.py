@@ -1,19 +1,27 @@
 """Send queued requests and keep the answers, so that no success is ever asked for twice.
 
 A crawl appends every attempt to the table ``api_responses`` of its store folder, partitioned by
-outcome. The ``ok`` partition is the cache, and the folder is a data folder for extraction.
+outcome. The ``ok`` partition is the cache, and the folder is a data folder for extraction. An answer
+in pages is good only if all its pages are, and all have been stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.ingest.planning import describe_requests
+from dugout.operators.joins import lookup_join
 from dugout.sources.responses import judge_responses, raise_on_unanswered
 from dugout.sources.service import RecordedService, Service
-from dugout.sources.storage import output_folder, scan_or_empty
+from dugout.sources.storage import output_folder, scan_or_empty, stage
 from dugout.sources.tables import read_table, table_ddl, table_path
 
-STORE_SCHEMA = f"{table_ddl('api_responses')}, body_bytes bigint, n_records bigint, outcome string"
+STORE_SCHEMA = (
+    f"{table_ddl('api_responses')},"
+    " n_pages bigint, body_bytes bigint, n_records bigint, outcome string"
+)
+
+# Tells apart the attempts at one url: the pages of an answer have their run in common.
+_ANSWER_ID = "IF(n_pages IS NULL, response_id, run_id)"
 
 _OUTCOME = """CASE
     WHEN fault IS NULL THEN 'ok'
@@ -77,22 +85,37 @@ def distinct_requests(queue: DataFrame) -> DataFrame:
 def crawl(requests: DataFrame, service: Service, store_dir: str) -> DataFrame:
     """Send the requests, one row per url, that the store has no good answer to. Nothing is retried.
 
-    Returns all the requests with their standing afterwards: the ``response_id``, ``status``,
-    ``body_bytes``, ``n_records`` and ``outcome`` of the first good answer or the last attempt.
+    Returns all the requests with their standing afterwards: the ``answer_id``, ``response_id``,
+    ``status``, ``body_bytes``, ``n_records`` and ``outcome`` of the first good answer or else of
+    the last attempt.
     """
     spark = requests.sparkSession
     pending = requests.join(_answered_urls(spark, store_dir), "url", "left_anti")
     for wave in service.answer(pending):
         store_responses(wave, store_dir)
 
-    attempt = F.struct("response_id", "status", "body_bytes", "n_records", "outcome")
-    preference = F.expr("struct(outcome = 'ok', IF(outcome = 'ok', -response_id, response_id))")
-    attempts = read_store(spark, store_dir)
+    attempts = _attempts(read_store(spark, store_dir))
+    attempt = F.struct(*attempts.drop("url").columns)
+    preference = F.expr("struct(outcome = 'ok', IF(outcome = 'ok', -answer_id, answer_id))")
     best = attempts.groupBy("url").agg(F.max_by(attempt, preference).alias("best"))
     outcomes = requests.join(best.select("url", "best.*"), "url", "left")
     return outcomes.fillna({"outcome": "no_answer"})
 
 
+def crawl_plan(plan: DataFrame, service: Service, store_dir: str) -> DataFrame:
+    """Crawl each url of a plan once, and return the outcomes of ``crawl`` as a staged table."""
+    requests = describe_requests(plan).drop("params").dropDuplicates(["url"])
+    return stage(crawl(requests, service, store_dir), "outcomes")
+
+
+def good_pages(outcomes: DataFrame, store_dir: str) -> DataFrame:
+    """Scan the stored responses that make up the good answers among the outcomes of a crawl."""
+    stored = read_store(outcomes.sparkSession, store_dir).where("outcome = 'ok'")
+    good = outcomes.where("outcome = 'ok'").select("url", "answer_id")
+    numbered = stored.withColumn("answer_id", F.expr(_ANSWER_ID))
+    return lookup_join(numbered, good, good.columns, "left_semi")
+
+
 def store_responses(responses: DataFrame, store_dir: str) -> None:
     """Judge responses and append them to the store, in a single pass over them."""
     judged = judge_responses(responses).withColumns(
@@ -108,4 +131,19 @@ def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def _answered_urls(spark: SparkSession, store_dir: str) -> DataFrame:
-    return read_store(spark, store_dir).where("outcome = 'ok'").select("url").distinct()
+    attempts = _attempts(read_store(spark, store_dir).where("outcome = 'ok'"))
+    return attempts.where("outcome = 'ok'").select("url").distinct()
+
+
+def _attempts(stored: DataFrame) -> DataFrame:
+    """Sum up the pages of each attempt. A bad page speaks for all, and a lost one is no answer."""
+    is_whole = "count(*) >= coalesce(max(n_pages), 1)"
+    # Rows of an answer without pages can only be copies of it.
+    total = "IF(max(n_pages) IS NULL, max({0}), sum({0})) AS {0}".format
+    return stored.groupBy("url", F.expr(f"{_ANSWER_ID} AS answer_id")).agg(
+        F.min("response_id").alias("response_id"),
+        F.expr("max_by(status, outcome <> 'ok') AS status"),
+        F.expr(total("body_bytes")),
+        F.expr(total("n_records")),
+        F.expr(f"nvl(min(nullif(outcome, 'ok')), IF({is_whole}, 'ok', 'no_answer')) AS outcome"),
+    )

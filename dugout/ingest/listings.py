@@ -8,11 +8,10 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dugout.ingest.crawl import crawl, read_store
+from dugout.ingest.crawl import crawl_plan, good_pages
 from dugout.ingest.discovery import wide_tables
-from dugout.ingest.planning import describe_requests, plan_listing, plan_requests
+from dugout.ingest.planning import plan_listing, plan_requests
 from dugout.ingest.scope import EVERYTHING, Scope
-from dugout.operators.joins import with_match
 from dugout.sources.datasets import DATASETS
 from dugout.sources.leaves import record_leaves
 from dugout.sources.responses import json_records, raise_on_unanswered
@@ -44,8 +43,6 @@ def fetch_listing(
 
 def fetch_all(plan: DataFrame, service: Service, store_dir: str) -> DataFrame:
     """See that the store has a good answer to every planned request, and return those answers."""
-    requests = describe_requests(plan).drop("params").dropDuplicates(["url"])
-    outcomes = crawl(requests, service, store_dir)
+    outcomes = crawl_plan(plan, service, store_dir)
     raise_on_unanswered(outcomes.where("outcome <> 'ok'"))
-    good = read_store(plan.sparkSession, store_dir).where("outcome = 'ok'")
-    return with_match(good, outcomes, "response_id")
+    return good_pages(outcomes, store_dir)

@@ -1,6 +1,6 @@
 """Plan the requests of a crawl.
 
-Given an ``out_dir``, a planning job also appends its requests to the queue ``api_requests`` in
+Given an ``out_dir``, the planning job also appends its requests to the queue ``api_requests`` in
 that folder, ready to be fetched.
 """
 
@@ -11,10 +11,8 @@ from pyspark.sql import functions as F
 
 from dugout.functions.sqltext import literal
 from dugout.functions.urls import param_value, request_url
-from dugout.history.intervals import season_coverage_gaps
 from dugout.ingest.scope import EVERYTHING, Scope
-from dugout.sources.datasets import DATASETS, TEAM_YEARS
-from dugout.sources.storage import stage
+from dugout.sources.datasets import DATASETS
 from dugout.sources.tables import SCHEMAS, read_table, table_path
 
 DATASETS_BY_SPORT = ("seasons", "divisions", "teams")
@@ -24,10 +22,6 @@ _Request = tuple[str, str, Mapping[str, object]]
 
 _PARAMS_TYPE = SCHEMAS["api_requests"]["params"]
 
-_ONE_YEAR_PARAMS = """IF(dataset = 'seasons',
-    array(('hydrate', 'schedule'), ('seasons', string(season))),
-    array(('season', string(season))))"""
-
 
 def plan_backfill_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, scope: Scope = EVERYTHING
@@ -45,31 +39,6 @@ def plan_backfill_requests(
     return describe_requests(plan).select("dataset", "url", "season", "sport_id")
 
 
-def plan_refetch_requests(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """List the one-year requests that could fill holes in the landed histories.
-
-    ``n_missing_ids`` counts the leagues, divisions or teams that are listed before and after that
-    year but not in it, so the requests can be sent in order of their worth.
-    """
-    first, last = f"greatest(gap_start, {min(TEAM_YEARS)})", f"least(gap_end, {max(TEAM_YEARS)})"
-    plan = (
-        season_coverage_gaps(spark, data_dir)
-        .where(f"{first} <= {last}")
-        .selectExpr("entity", f"explode(sequence({first}, {last})) AS season")
-        .groupBy("entity", "season")
-        .agg(F.count("*").alias("n_missing_ids"))
-        .withColumn("endpoint", F.expr("entity || 's'"))
-        .withColumn("dataset", F.expr("IF(entity = 'league', 'seasons', endpoint)"))
-        .withColumn("params", F.expr(_ONE_YEAR_PARAMS).cast(_PARAMS_TYPE))
-    )
-    if out_dir:
-        plan = stage(plan, "refetch-plan")
-        enqueue(plan, out_dir)
-    return plan.select("dataset", request_url().alias("url"), "season", "n_missing_ids")
-
-
 def plan_requests(
     spark: SparkSession, scope: Scope = EVERYTHING, datasets: Iterable[str] = DATASETS
 ) -> DataFrame:

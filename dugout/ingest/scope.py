@@ -1,9 +1,10 @@
 """Which part of the service a run covers."""
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from operator import and_
+from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,43 +20,65 @@ NEEDED_TEAM_FIELDS = (
 
 Params = dict[str, str]
 
+_YEAR_FIELDS = {"seasons": "season_years", "divisions": "division_years", "teams": "team_years"}
+
 
 @dataclass(frozen=True)
 class Scope:
     """The years, sport and fields to ask for. The defaults cover everything the service has.
 
     ``sport_id`` narrows seasons, divisions and teams to one sport; None or 0 means all together.
-    ``listing_params`` are further parameters for the sports and the leagues listing.
+    Years that are not given run from a listing's first to ``current_season``. The sports and the
+    leagues listing each take their own parameters.
 
     A log may hold a large listing in slices, whose urls have a further parameter. With
     ``allow_slices`` responses are told by what they asked for; without it, by their exact url.
     """
 
-    season_years: Sequence[int] = datasets.SEASON_YEARS
-    division_years: Sequence[int] = datasets.DIVISION_YEARS
-    team_years: Sequence[int] = datasets.TEAM_YEARS
+    season_years: Sequence[int] | None = None
+    division_years: Sequence[int] | None = None
+    team_years: Sequence[int] | None = None
     sport_id: int | None = None
     team_fields: Sequence[str] = ()
     extra_sport_ids: Sequence[int] = datasets.UNLISTED_SPORT_IDS
-    listing_params: Mapping[str, str] = field(default_factory=dict)
+    sports_params: Mapping[str, str] = field(default_factory=dict)
+    leagues_params: Mapping[str, str] = field(default_factory=dict)
+    current_season: int = datasets.CURRENT_SEASON
     allow_slices: bool = True
 
     def __post_init__(self) -> None:
         if self.sport_id is not None and self.sport_id < 0:
             raise ValueError("sport_id must not be negative")
 
+    def years(self, dataset: str) -> Sequence[int]:
+        """Return the years to ask for of ``seasons``, ``divisions`` or ``teams``."""
+        chosen = getattr(self, _YEAR_FIELDS[dataset])
+        newest_first = range(self.current_season, datasets.FIRST_YEARS[dataset] - 1, -1)
+        return newest_first if chosen is None else chosen
+
+    def moved_on(self) -> Self:
+        """Return the scope of the next season: one more year, and the leagues as they are then."""
+        season = self.current_season + 1
+        chosen = {name: getattr(self, name) for name in _YEAR_FIELDS.values()}
+        return replace(
+            self,
+            current_season=season,
+            leagues_params={**self.leagues_params, "season": str(season)},
+            **{name: [season, *years] for name, years in chosen.items() if years},
+        )
+
     def requests(self, dataset: str) -> list[Params]:
         """Return the parameters of each request that a dataset needs."""
         sport = {"sportId": str(self.sport_id)} if self.sport_id else {}
         fields = {"fields": ",".join(self.team_fields)} if self.team_fields else {}
-        years = ",".join(_distinct_texts(sorted(self.season_years, reverse=True)))
+        years = ",".join(_distinct_texts(sorted(self.years("seasons"), reverse=True)))
         by_id = [{"sportId": sport_id} for sport_id in _distinct_texts(self.extra_sport_ids)]
         return {
-            "sports": [dict(self.listing_params), *by_id],
-            "leagues": [dict(self.listing_params)],
+            "sports": [dict(self.sports_params), *by_id],
+            "leagues": [dict(self.leagues_params)],
             "seasons": [{"hydrate": "schedule", "seasons": years} | sport] if years else [],
-            "divisions": [{"season": y} | sport for y in _distinct_texts(self.division_years)],
-            "teams": [{"season": y} | sport | fields for y in _distinct_texts(self.team_years)],
+            "divisions": [{"season": y} | sport for y in _distinct_texts(self.years("divisions"))],
+            "teams": [{"season": y} | sport | fields for y in _distinct_texts(self.years("teams"))],
         }[dataset]
 
     def covers(self, dataset: str) -> Column:
@@ -67,10 +90,10 @@ class Scope:
 
         terms = [F.col("dataset") == dataset]
         if dataset == "leagues":
-            terms += [url_sends(name, value) for name, value in self.listing_params.items()]
+            terms += [url_sends(name, value) for name, value in self.leagues_params.items()]
         else:
             terms.append(F.col("sport_id").eqNullSafe(self.sport_id or None))
-        if dataset == "seasons" and set(self.season_years) != set(datasets.SEASON_YEARS):
+        if dataset == "seasons" and set(self.years(dataset)) != set(EVERYTHING.years(dataset)):
             terms.append(url_sends("seasons", requests[0]["seasons"]))
         if dataset in ("divisions", "teams"):
             terms.append(self.covers_year(dataset))
@@ -79,8 +102,8 @@ class Scope:
         return reduce(and_, terms)
 
     def covers_year(self, dataset: str) -> Column:
-        """Whether a response for ``divisions`` or ``teams`` asked for one of its years."""
-        years = {"divisions": self.division_years, "teams": self.team_years}[dataset]
+        """Whether the column ``season`` holds one of the years of a yearly dataset."""
+        years = self.years(dataset)
         return F.expr(f"season IN ({', '.join(_distinct_texts(years))})" if years else "false")
 
 

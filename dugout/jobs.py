@@ -4,9 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from dugout.curation import cascade, collection, keys, pipeline, stepwise, tables
+from dugout.curation import cascade, collection, fates, keys, live, pipeline, stepwise, tables
 from dugout.history import intervals, refreshes, seasons
-from dugout.ingest import crawl, discovery, extract, health, landing, planning
+from dugout.ingest import backfill, crawl, discovery, extract, gaps, health, landing, planning
 from dugout.learning import anomalies, game_counts, sports
 from dugout.marts import affiliations, calendars, leagues, teams, venues
 from dugout.quality import estimates, raw, repairs, rules, suggestions
@@ -14,8 +14,9 @@ from dugout.streaming import monitoring, responses, team_records
 
 _FUNCTIONS = (
     planning.plan_backfill_requests,
-    planning.plan_refetch_requests,
+    gaps.plan_refetch_requests,
     crawl.fetch_requests,
+    backfill.reconcile_sport_backfill,
     extract.extract_sports,
     extract.extract_leagues,
     extract.extract_seasons,
@@ -29,9 +30,12 @@ _FUNCTIONS = (
     health.quarantine_bad_responses,
     health.conflicting_answers,
     health.request_pacing_audit,
+    live.etl_live_run,
+    live.etl_season_rollover,
     pipeline.etl_cold_run,
     pipeline.etl_warm_run,
     stepwise.etl_table_by_table,
+    fates.trace_record_fates,
     tables.curate_sports,
     tables.curate_leagues,
     tables.repair_season_calendars,

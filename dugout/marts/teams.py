@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.operators.joins import lookup_join, with_match
-from dugout.plans.builds import stage_valid_rows
+from dugout.plans.builds import USUAL_REPAIRS, LeagueRepairs, stage_valid_rows
 from dugout.plans.snapshots import read_team_years
 from dugout.sources.storage import join_path, output_folder, write_table
 
@@ -17,7 +17,13 @@ _CONTEXT = {
 }
 
 
-def team_season_wide(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def team_season_wide(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    repairs: LeagueRepairs = USUAL_REPAIRS,
+) -> DataFrame:
     """Publish the valid team seasons with their sport, league, division, calendar and parent club.
 
     Only valid rows give context, and what has no match is null: no team season is lost or doubled.
@@ -26,7 +32,7 @@ def team_season_wide(spark: SparkSession, data_dir: str, out_dir: str | None = N
     own = ["team_id", "season", "league_id", "team_name", "location_name"]
     needed = {table: [*key, *columns] for table, (key, columns) in _CONTEXT.items()}
     needed["team_seasons"] = [*own, "sport_id", "division_id", "parent_org_id"]
-    valid = stage_valid_rows(spark, data_dir, needed)
+    valid = stage_valid_rows(spark, data_dir, needed, repairs)
 
     teams = valid["team_seasons"]
     parents = (

@@ -1,9 +1,11 @@
 """Build the seven curated tables from the five raw ones.
 
-Every build returns a checked table: all its rows, with ``failed_rules``.
+Every build returns a checked table: all its rows, with ``failed_rules``. Further raw columns that
+are named in ``keep`` come along unchecked.
 """
 
 from collections.abc import Callable, Container, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from dugout.operators import repair
 from dugout.operators.contracts import check_rules, check_table, conform_schema, passing_rows
 from dugout.operators.modes import canonicalize_by_mode, impute_by_mode
-from dugout.operators.shape import select_rename
 from dugout.plans import contracts
 from dugout.plans.calendars import played_calendars, repair_dates, with_defaults
 from dugout.plans.division_names import count_name_votes
@@ -23,16 +24,31 @@ from dugout.sources.tables import read_table
 # Leagues with this in their name are listed with the sort order of another league.
 SHARED_SORT_ORDER_PATTERN = "CONCEBE"
 
+# Snapshots that agree in these raw columns make one row of their dimension.
+VARIANTS = {"divisions": ("id", "league_id", "active", "link"), "teams": ("id", "link", "active")}
 
-def build_sports(raw_sports: DataFrame) -> DataFrame:
+
+@dataclass(frozen=True)
+class LeagueRepairs:
+    """The options of ``build_leagues``, which every job that builds the leagues passes on."""
+
+    current_season: int = CURRENT_SEASON
+    shared_sort_order: str = SHARED_SORT_ORDER_PATTERN
+
+
+USUAL_REPAIRS = LeagueRepairs()
+
+
+def build_sports(raw_sports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per listed sport."""
-    return check_table(_named_for("sport", raw_sports), contracts.SPORTS)
+    return check_table(_named_for("sport", raw_sports), contracts.SPORTS, keep)
 
 
 def build_leagues(
     raw_leagues: DataFrame,
     current_season: int = CURRENT_SEASON,
     shared_sort_order: str = SHARED_SORT_ORDER_PATTERN,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per listed league, with its known collisions repaired.
 
@@ -44,40 +60,44 @@ def build_leagues(
         repair.disambiguate_labels, "abbreviation", qualifier="season", current=str(current_season)
     ).transform(repair.bump_where_matches, "sort_order", text="name", pattern=shared_sort_order)
     leagues = _named_for("league", repaired).withColumnRenamed("season", "last_season")
-    return check_table(leagues, contracts.LEAGUES)
+    return check_table(leagues, contracts.LEAGUES, keep)
 
 
-def build_seasons(raw_seasons: DataFrame) -> DataFrame:
+def build_seasons(raw_seasons: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One repaired calendar per played season. A malformed date fails even if it gets filled."""
-    typed = conform_schema(with_defaults(played_calendars(raw_seasons)), contracts.SEASONS)
+    played = with_defaults(played_calendars(raw_seasons, keep))
+    typed = conform_schema(played, contracts.SEASONS, keep)
     return check_rules(repair_dates(typed), contracts.SEASONS)
 
 
-def build_divisions(raw_divisions: DataFrame, raw_leagues: DataFrame) -> DataFrame:
+def build_divisions(
+    raw_divisions: DataFrame, raw_leagues: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per division, under the name or names that most of its snapshots give it.
 
     Snapshots that disagree on anything else stay separate rows, for the contract to report.
     """
-    variants = raw_divisions.select("id", "league_id", "active", "link").distinct()
+    variants = raw_divisions.select(*VARIANTS["divisions"], *keep).distinct()
     votes = count_name_votes(raw_divisions, raw_leagues, contenders_only=True)
-    # Staged, or each of the contract's three uniqueness rules would plan the whole vote again.
+    # Staged, or the search for repeated keys would hold the whole vote a second time.
     named = stage(canonicalize_by_mode(variants, votes, "id", "name"), "named-divisions")
-    return check_table(_named_for("division", named), contracts.DIVISIONS)
+    return check_table(_named_for("division", named), contracts.DIVISIONS, keep)
 
 
-def build_division_seasons(raw_divisions: DataFrame) -> DataFrame:
+def build_division_seasons(raw_divisions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per division snapshot: which division existed in which year."""
-    bridge = select_rename(raw_divisions, {"id": "division_id", "season": "season"})
-    return check_table(bridge, contracts.DIVISION_SEASONS)
+    return check_table(_named_for("division", raw_divisions), contracts.DIVISION_SEASONS, keep)
 
 
-def build_teams(raw_teams: DataFrame) -> DataFrame:
+def build_teams(raw_teams: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per team, or several, which then fail, if its snapshots disagree."""
-    variants = raw_teams.select("id", "link", "active").distinct()
-    return check_table(_named_for("team", variants), contracts.TEAMS)
+    variants = raw_teams.select(*VARIANTS["teams"], *keep).distinct()
+    return check_table(_named_for("team", variants), contracts.TEAMS, keep)
 
 
-def build_team_seasons(raw_teams: DataFrame, keep_unaffiliated: bool = True) -> DataFrame:
+def build_team_seasons(
+    raw_teams: DataFrame, keep_unaffiliated: bool = True, keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per team snapshot, a missing location filled with the team's usual one.
 
     A team without a league gets ``NO_LEAGUE``, or fails if ``keep_unaffiliated`` is false.
@@ -85,7 +105,8 @@ def build_team_seasons(raw_teams: DataFrame, keep_unaffiliated: bool = True) ->
     history = raw_teams.withColumnsRenamed({"id": "team_id", "name": "team_name"})
     if keep_unaffiliated:
         history = repair.fill_defaults(history, {"league_id": contracts.NO_LEAGUE})
-    return check_table(impute_by_mode(history, "team_id", "location_name"), contracts.TEAM_SEASONS)
+    located = impute_by_mode(history, "team_id", "location_name")
+    return check_table(located, contracts.TEAM_SEASONS, keep)
 
 
 class Build(NamedTuple):
@@ -107,26 +128,42 @@ BUILDS = {
 TABLES = tuple(BUILDS)
 
 
-def checked_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def checked_table(
+    spark: SparkSession, data_dir: str, table: str, repairs: LeagueRepairs = USUAL_REPAIRS
+) -> DataFrame:
     """Build one curated table from the raw tables of a data folder."""
-    build = BUILDS[table]
-    return build.plan(*(read_table(spark, data_dir, raw) for raw in build.inputs))
+    raw = [read_table(spark, data_dir, name) for name in BUILDS[table].inputs]
+    return build_table(table, raw, repairs)
+
+
+def build_table(
+    table: str, raw: Sequence[DataFrame], repairs: LeagueRepairs, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Build one curated table from the inputs that ``BUILDS`` names for it."""
+    return BUILDS[table].plan(*raw, keep=keep, **(asdict(repairs) if table == "leagues" else {}))
 
 
 def checked_tables(
-    spark: SparkSession, data_dir: str, tables: Iterable[str] = TABLES, staged: Container[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    tables: Iterable[str] = TABLES,
+    staged: Container[str] = (),
+    repairs: LeagueRepairs = USUAL_REPAIRS,
 ) -> dict[str, DataFrame]:
     """Build several curated tables at the same time, staging those that a job uses repeatedly."""
 
     def build(table: str) -> DataFrame:
-        checked = checked_table(spark, data_dir, table)
+        checked = checked_table(spark, data_dir, table, repairs)
         return stage(checked, f"checked-{table}") if table in staged else checked
 
     return run_together(spark, build, tables)
 
 
 def stage_valid_rows(
-    spark: SparkSession, data_dir: str, columns: Mapping[str, Sequence[str]]
+    spark: SparkSession,
+    data_dir: str,
+    columns: Mapping[str, Sequence[str]],
+    repairs: LeagueRepairs = USUAL_REPAIRS,
 ) -> dict[str, DataFrame]:
     """Stage the given columns of each table's passing rows, for a job that joins the tables.
 
@@ -135,7 +172,7 @@ def stage_valid_rows(
     """
 
     def stage_table(table: str) -> DataFrame:
-        valid = passing_rows(checked_table(spark, data_dir, table))
+        valid = passing_rows(checked_table(spark, data_dir, table, repairs))
         return stage(valid.select(*columns[table]), f"valid-{table}")
 
     return run_together(spark, stage_table, columns)

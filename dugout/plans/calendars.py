@@ -1,5 +1,7 @@
 """Season calendars: from text dates to typed, filled and repaired ones."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,14 +50,14 @@ REPAIR_KINDS = {
 }
 
 
-def named_calendars(raw_seasons: DataFrame) -> DataFrame:
+def named_calendars(raw_seasons: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Rename the raw columns; seasons and dates stay text."""
-    return select_rename(raw_seasons, CALENDAR_NAMES)
+    return select_rename(raw_seasons, CALENDAR_NAMES | dict(zip(keep, keep)))
 
 
-def played_calendars(raw_seasons: DataFrame) -> DataFrame:
+def played_calendars(raw_seasons: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Return the named calendars that state their numbers of games and teams."""
-    return repair.require_present(named_calendars(raw_seasons), ["n_games", "n_teams"])
+    return repair.require_present(named_calendars(raw_seasons, keep), ["n_games", "n_teams"])
 
 
 def with_dates(calendars: DataFrame) -> DataFrame:

@@ -5,20 +5,22 @@ from pyspark.sql import functions as F
 
 from dugout.operators.contracts import FAILED_RULES, quarantine_rows
 from dugout.operators.shape import union_labelled, unpivot_as_text
-from dugout.plans.builds import TABLES, checked_table, checked_tables
+from dugout.plans.builds import TABLES, USUAL_REPAIRS, LeagueRepairs, checked_table, checked_tables
 from dugout.plans.contracts import CONTRACTS
 from dugout.session import run_together
 from dugout.sources.storage import join_path, output_folder, stage, write_table
 
 
-def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_report(
+    spark: SparkSession, data_dir: str, *, repairs: LeagueRepairs = USUAL_REPAIRS
+) -> DataFrame:
     """Count the failures of each rule in all seven tables, so that every problem shows at once.
 
     ``n_only`` counts the rows that fail no other rule, and ``n_rows`` all rows of the table.
     """
 
     def count_verdicts(table: str) -> DataFrame:
-        verdicts = checked_table(spark, data_dir, table).groupBy(FAILED_RULES).count()
+        verdicts = checked_table(spark, data_dir, table, repairs).groupBy(FAILED_RULES).count()
         return stage(verdicts, f"verdicts-{table}")
 
     verdicts = union_labelled(run_together(spark, count_verdicts, TABLES), "table_name")
@@ -35,7 +37,11 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_rows(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    repairs: LeagueRepairs = USUAL_REPAIRS,
 ) -> DataFrame:
     """Gather the failing rows of all seven tables, each as a JSON ``record``, for review.
 
@@ -45,7 +51,7 @@ def quarantine_invalid_rows(
 
     def quarantine(table: str) -> DataFrame:
         columns = CONTRACTS[table].columns
-        entries = quarantine_rows(checked_table(spark, data_dir, table)).selectExpr(
+        entries = quarantine_rows(checked_table(spark, data_dir, table, repairs)).selectExpr(
             f"{columns[0]} AS entity_id",
             f"CAST({'season' if 'season' in columns else 'NULL'} AS BIGINT) AS season",
             FAILED_RULES,
@@ -56,14 +62,16 @@ def quarantine_invalid_rows(
     return union_labelled(run_together(spark, quarantine, TABLES), "table_name")
 
 
-def unique_value_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def unique_value_collisions(
+    spark: SparkSession, data_dir: str, *, repairs: LeagueRepairs = USUAL_REPAIRS
+) -> DataFrame:
     """List the values that still collide, after the repairs, in the columns that must be unique.
 
     ``n_ids`` tells the copies of one record from different records that share a value.
     """
     constrained = [name for name, contract in CONTRACTS.items() if contract.unique_columns]
     values = {}
-    for name, checked in checked_tables(spark, data_dir, constrained).items():
+    for name, checked in checked_tables(spark, data_dir, constrained, repairs=repairs).items():
         rows = checked.withColumnRenamed(CONTRACTS[name].columns[0], "id")
         unique = CONTRACTS[name].unique_columns
         values[name] = unpivot_as_text(rows, ["id"], unique, "column_name", "value")

@@ -5,10 +5,8 @@ from typing import NamedTuple
 
 CURRENT_SEASON = 2026
 
-# The years for which the service has each yearly listing, newest first.
-SEASON_YEARS = range(CURRENT_SEASON, 1893, -1)
-DIVISION_YEARS = range(CURRENT_SEASON, 1962, -1)
-TEAM_YEARS = range(CURRENT_SEASON, 1870, -1)
+# The first year of each yearly listing; all run up to the current season.
+FIRST_YEARS = {"seasons": 1894, "divisions": 1963, "teams": 1871}
 
 # Sports that the listing leaves out, so that each must be asked for by its id.
 UNLISTED_SPORT_IDS = (15, 5442)

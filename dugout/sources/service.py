@@ -1,7 +1,7 @@
 """The REST service as a table function: requests in, responses out.
 
-``LiveService`` sends the requests and ``RecordedService`` replays a log of earlier answers. A
-crawl does not know which of the two it has.
+``LiveService`` sends the requests, ``RecordedService`` replays a log of earlier attempts, and
+``PagedService`` serves recorded answers in pages. A crawl does not know which of them it has.
 """
 
 import math
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from dugout.operators.joins import lookup_join
 from dugout.sources.client import ANSWER_SCHEMA, HttpClient
 from dugout.sources.responses import judge_responses
 from dugout.sources.storage import stage
@@ -28,7 +29,8 @@ class Service(Protocol):
         """Yield the responses in waves, as ``api_responses`` rows; write each exactly once.
 
         ``requests`` has one row per ``url``, with its ``dataset``, ``endpoint``, ``season``,
-        ``sport_id`` and ``field_list``.
+        ``sport_id`` and ``field_list``. An answer in pages has a row for each, all with the same
+        ``run_id`` and with their number in a further column ``n_pages``.
         """
 
 
@@ -43,13 +45,35 @@ class RecordedService:
     with_retries: bool = False
 
     def answer(self, requests: DataFrame) -> Iterator[DataFrame]:
-        log, order = self.log, F.col("response_id")
+        # Staged, so that Spark knows how few the urls are and narrows the log without a shuffle.
+        urls = stage(requests.select("url"), "pending-urls")
+        log, order = lookup_join(self.log, urls, "url", "left_semi"), F.col("response_id")
         if self.with_retries:
             log, order = judge_responses(log), F.expr("struct(fault IS NOT NULL, response_id)")
         response = F.struct(*(column for column in RESPONSE_COLUMNS if column != "url"))
         first = log.groupBy("url").agg(F.min_by(response, order).alias("response"))
-        asked = first.join(requests, "url", "left_semi")
-        yield asked.select("url", "response.*").select(*RESPONSE_COLUMNS)
+        yield first.select("url", "response.*").select(*RESPONSE_COLUMNS)
+
+
+@dataclass(frozen=True)
+class PagedService:
+    """Answers each url with all its recorded pages, and uses no network.
+
+    ``pages`` has ``response_id``, ``url``, ``status`` and ``body``.
+    """
+
+    pages: DataFrame
+
+    def answer(self, requests: DataFrame) -> Iterator[DataFrame]:
+        sizes = self.pages.groupBy("url").agg(F.count("*").alias("n_pages"))
+        answered = stage(requests.join(sizes, "url"), "pending-requests")
+        attempt = {
+            "run_id": F.lit(time.time_ns() // 1000),
+            "requested_at": F.current_timestamp(),
+            "elapsed_ms": F.lit(None).cast("int"),
+        }
+        pages = lookup_join(self.pages, answered, "url", "inner").withColumns(attempt)
+        yield pages.select(*RESPONSE_COLUMNS, "n_pages")
 
 
 @dataclass(frozen=True)

@@ -44,6 +44,12 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "status": "int",
         "body": "string",
     },
+    "backfill_responses": {
+        "response_id": "bigint",
+        "url": "string",
+        "status": "int",
+        "body": "string",
+    },
 }
 
 

@@ -7,6 +7,8 @@ import json
 import random
 from datetime import datetime, timedelta
 
+from dugout.functions.urls import url_text
+from dugout.ingest.scope import Scope
 from tests import support
 from tests.support import INPUT_SCHEMAS, START
 
@@ -38,6 +40,7 @@ def messy_tables(seed):
         "api_requests": _requests(chance, responses),
         "api_responses": responses,
         **_orders(chance),
+        "backfill_responses": _pages(chance, listings),
     }
 
 
@@ -182,6 +185,23 @@ def _responses(chance, listings):
     return _redelivered(chance, responses)
 
 
+def _pages(chance, listings):
+    pages = []
+    for dataset, listed in listings.items():
+        endpoint = support.endpoint_of(dataset)
+        for params in Scope(division_years=YEARS, team_years=YEARS).requests(dataset):
+            for narrowed in ({}, {"sportId": "1"}, {"sportId": "2"}):
+                for _ in range(chance.choice([0, 1, 1, 2, 2, 3])):
+                    records = [_json_record(chance, dataset, r) for r in chance.sample(listed, 8)]
+                    page = {
+                        "url": url_text(endpoint, params | narrowed),
+                        "status": chance.choice([200] * 30 + [None, 500]),
+                        "body": _body(chance, endpoint, records),
+                    }
+                    pages.append(page | {"response_id": len(pages)})
+    return chance.sample(pages, len(pages))
+
+
 def _json_record(chance, dataset, record):
     nested = support.as_json("teams" if dataset == "venues" else dataset, record)
     extras = [

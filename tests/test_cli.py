@@ -1,7 +1,7 @@
 import pytest
 
 from dugout.cli import COMMANDS, main
-from tests.support import response, rows, sport, team
+from tests.support import league, response, rows, sport, team
 
 
 @pytest.mark.parametrize("command", [[], *([name] for name in COMMANDS)], ids=str)
@@ -33,3 +33,25 @@ def test_a_number_flag_reaches_its_job(spark, data, capsys):
 def test_bad_data_in_strict_mode_gives_a_message_and_a_failing_status(spark, data, capsys):
     assert main(["curate_sports", data(raw_sports=[sport(1, name=None)]), "--strict"], spark) == 1
     assert "null:sport_name" in capsys.readouterr().err
+
+
+def test_the_current_season_and_the_sort_order_pattern_reach_the_leagues(spark, data, out):
+    leagues = [league(1, abbreviation="AB"), league(2, abbreviation="AB", season="2027")]
+    flags = ["--out", out, "--current-season", "2027", "--shared-sort-order", "League 2"]
+    assert main(["etl_warm_run", data(raw_leagues=leagues), *flags], spark) == 0
+    curated = spark.read.parquet(f"{out}/curated/leagues")
+    assert rows(curated, "sort_order", "league_abbr") == [(10, "AB (2026)"), (21, "AB")]
+
+
+@pytest.mark.parametrize("dataset, year", [("sports", 2000), ("leagues", 2001)])
+def test_each_listing_takes_its_own_parameters(spark, data, out, dataset, year):
+    log = [response(year, dataset, [{"id": year}], {"season": year}) for year in (2000, 2001)]
+    flags = ["--sports-params", "season=2000", "--leagues-params", "season=2001", "--save", out]
+    assert main([f"extract_{dataset}", data(api_responses=log), *flags], spark) == 0
+    assert rows(spark.read.parquet(out), "id") == [(year,)]
+
+
+def test_a_live_run_needs_a_service_or_recorded_answers(capsys):
+    with pytest.raises(SystemExit):
+        main(["etl_live_run", "--out", "anywhere"])
+    assert "data folder or --base-url" in capsys.readouterr().err

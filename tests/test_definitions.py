@@ -1,5 +1,7 @@
 """Every job that has a SQL definition returns exactly the rows of that definition."""
 
+from functools import partial
+
 import pytest
 
 from dugout.definitions import definition, definition_names
@@ -10,9 +12,15 @@ from tests.support import assert_same_rows, run_sql
 DEFINED_JOBS = [name for name in JOBS if name in definition_names()]
 
 
+def assert_matches_definition(spark, job, data_dir):
+    assert_same_rows(JOBS[job](spark, data_dir), run_sql(definition(job), data_dir))
+
+
 @pytest.mark.parametrize("job", DEFINED_JOBS)
-def test_job_matches_its_definition(spark, job, sample_dir, messy_dir, empty_dir):
-    def compare(data_dir):
-        assert_same_rows(JOBS[job](spark, data_dir), run_sql(definition(job), data_dir))
+def test_job_matches_its_definition_on_generated_tables(spark, job, messy_dir, empty_dir):
+    run_together(spark, partial(assert_matches_definition, spark, job), [messy_dir, empty_dir])
 
-    run_together(spark, compare, [messy_dir, empty_dir, sample_dir])
+
+@pytest.mark.parametrize("job", DEFINED_JOBS)
+def test_job_matches_its_definition_on_the_sample_tables(spark, job, sample_dir):
+    assert_matches_definition(spark, job, sample_dir)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from dugout.curation.cascade import cascade_orphan_removal
 from dugout.curation.collection import Collection, validate_custom_collection
 from dugout.curation.keys import league_key_violations, sport_season_rejects
-from dugout.curation.pipeline import etl_live_run, etl_warm_run
+from dugout.curation.live import etl_live_run
+from dugout.curation.pipeline import etl_warm_run
 from dugout.curation.publish import publish
 from dugout.curation.stepwise import etl_step, etl_table_by_table
 from dugout.curation.tables import curate_sports
@@ -72,13 +73,13 @@ def test_a_live_run_resumes_after_a_failure_and_then_needs_no_service(spark, tmp
     service = FakeService(tmp_path / "calls", listings, silent=["/api/v1/leagues"])
     options = {"scope": Scope([2024], [2024], [2024], extra_sport_ids=[]), "strict": True}
     with pytest.raises(UnansweredRequests):
-        etl_live_run(spark, service.live(), out, **options)
+        etl_live_run(spark, out_dir=out, service=service.live(), **options)
 
     service.silent.clear()
-    report = rows(etl_live_run(spark, service.live(), out, **options))
+    report = rows(etl_live_run(spark, out_dir=out, service=service.live(), **options))
     assert {row[0]: row[-1] for row in report} == dict(zip(CONTRACTS, KEPT))
     landed = support.fingerprint(f"{out}/raw_teams.parquet")
-    assert rows(etl_live_run(spark, service.live(), out, **options)) == report
+    assert rows(etl_live_run(spark, out_dir=out, service=service.live(), **options)) == report
     assert support.fingerprint(f"{out}/raw_teams.parquet") == landed
     assert service.calls[len(urls) :] == ["/api/v1/leagues"]
 

@@ -6,6 +6,10 @@ import pytest
 
 from dugout.jobs import JOBS
 from dugout.plans.builds import TABLES, checked_table
+from dugout.sources.responses import usable_responses
+from dugout.sources.service import RecordedService
+from dugout.sources.tables import read_table
+from tests.support import response
 
 LAZY_JOBS = [
     "plan_backfill_requests",
@@ -33,21 +37,62 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize("table", TABLES)
-def test_a_build_uses_no_window_and_no_python(spark, sample_dir, plan_of, table):
-    plan = plan_of(checked_table(spark, sample_dir, table))
+def test_a_build_uses_no_window_and_no_python(spark, messy_dir, plan_of, table):
+    plan = plan_of(checked_table(spark, messy_dir, table))
     assert not re.search("Window|EvalPython|MapInArrow|SinglePartition|NestedLoop", plan)
 
 
 @pytest.mark.parametrize("job", LAZY_JOBS)
-def test_no_plan_pairs_all_rows_or_gathers_them_in_one_task(spark, sample_dir, plan_of, job):
-    plan = plan_of(JOBS[job](spark, sample_dir))
+def test_no_plan_pairs_all_rows_or_gathers_them_in_one_task(spark, messy_dir, plan_of, job):
+    plan = plan_of(JOBS[job](spark, messy_dir))
     assert not re.search("Cartesian|NestedLoop|SinglePartition|EvalPython", plan)
 
 
-def test_filters_and_projections_reach_the_scan(spark, sample_dir, plan_of):
-    seasons = plan_of(checked_table(spark, sample_dir, "seasons"))
+def test_filters_and_projections_reach_the_scan(spark, messy_dir, plan_of):
+    seasons = plan_of(checked_table(spark, messy_dir, "seasons"))
     assert "PushedFilters: [IsNotNull(num_games), IsNotNull(num_teams)]" in seasons
-    teams = plan_of(checked_table(spark, sample_dir, "teams"))
-    scanned = set(re.findall("ReadSchema: (.*)", teams))
+    teams = plan_of(checked_table(spark, messy_dir, "teams"))
+    scanned = set(re.findall("raw_teams.parquet.*\nReadSchema: (.*)", teams))
     assert scanned == {"struct<id:bigint,active:boolean,link:string>"}
-    assert "body" not in plan_of(JOBS["request_pacing_audit"](spark, sample_dir))
+    assert "body" not in plan_of(JOBS["request_pacing_audit"](spark, messy_dir))
+
+
+def n_scans(plan):
+    return len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE))
+
+
+def shuffled_rows(frame, plan_of):
+    """Run a query, and return how many rows each of its shuffles wrote."""
+    frame.collect()
+    return [int(n) for n in re.findall(r"ShuffleQueryStage.*rowCount=(\d+)\)", plan_of(frame))]
+
+
+@pytest.fixture
+def log(spark, data):
+    answers = [response(n, "teams", params={"season": n}) for n in range(50)]
+    return read_table(spark, data(api_responses=answers + answers[:2]), "api_responses")
+
+
+def test_only_the_bodies_of_repeated_ids_are_shuffled(log, plan_of):
+    usable = usable_responses(log)
+    assert plan_of(usable).count("EqualTo(status,200)") == 2
+    assert shuffled_rows(usable, plan_of) == [2] and usable.count() == 50
+
+
+def test_a_replay_shuffles_only_the_bodies_of_pending_urls(log, plan_of):
+    [wave] = RecordedService(log, with_retries=True).answer(log.where("season = 7"))
+    assert shuffled_rows(wave, plan_of) == [1]
+
+
+def test_six_keys_share_one_aggregate_and_shuffle_no_whole_row(spark, messy_dir, plan_of, staged):
+    sports = checked_table(spark, messy_dir, "sports")
+    [search] = map(plan_of, staged["repeated-keys"])
+    assert n_scans(search) == search.count("hashpartitioning") == 1
+    assert shuffled_rows(sports, plan_of) == []
+
+
+def test_a_collection_checks_each_member_once(spark, messy_dir, plan_of, staged):
+    JOBS["validate_custom_collection"](spark, messy_dir)
+    [keys] = staged["shared-keys"]
+    assert len(staged["checked-member"]) == n_scans(plan_of(keys)) == 2
+    assert all("checked-member" in path for path in keys.inputFiles())

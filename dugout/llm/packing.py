@@ -5,11 +5,11 @@ Placing a piece depends on all placements before it, so the pieces are dealt eve
 bounded size. Each shard is a sample of all lengths, and is packed by one task.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,17 +42,17 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, shard_pieces: int = 65_
     """
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in whole_shard(batches):
+        for first_id, shard in whole_shard(batches):
             shard = shard.sort_by(LONGEST_FIRST)
             lengths = shard["length"].fill_null(0).to_numpy()
             unfit = (lengths < 1) | (lengths > capacity)
             bins, offsets = np.zeros((2, len(shard)), np.int64)
             bins[~unfit], offsets[~unfit] = sum_of_squares(lengths[~unfit], capacity)
-            shard = shard.append_column("sequence_id", pa.array(sequence_ids(bins), mask=unfit))
+            shard = shard.append_column("sequence_id", pa.array(first_id + bins, mask=unfit))
             yield from shard.append_column("offset", pa.array(offsets, mask=unfit)).to_batches()
 
     pieces = stage(pieces.drop("sequence_id", "offset"), "pieces")
-    shards = pieces.repartition(max(1, -(-pieces.count() // shard_pieces)))
+    shards = deal_to_shards(pieces, pieces.count() / shard_pieces)
     schema = f"{pieces.schema.toDDL()}, sequence_id bigint, offset bigint"
     return map_partitions(shards, pack, schema)
 
@@ -84,12 +84,13 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     return np.array(bins, np.int64), np.array(offsets, np.int64)
 
 
-def whole_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Yield a task's rows as one table, unless it has none."""
-    if batches := list(batches):
-        yield pa.Table.from_batches(batches)
+def deal_to_shards(pieces: DataFrame, n_shards: float) -> DataFrame:
+    """Deal rows in turn, so that no number of copies can crowd a shard, and number the shards."""
+    return pieces.repartition(math.ceil(n_shards) or 1).select(F.spark_partition_id(), "*")
 
 
-def sequence_ids(bins: np.ndarray) -> np.ndarray:
-    """Make the numbers of a shard's bins unique among all shards."""
-    return bins + (TaskContext.get().partitionId() << 32)
+def whole_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """Yield the first of the sequence ids that belong to a shard, and its rows, if it has any."""
+    if batches := list(batches):
+        shard = pa.Table.from_batches(batches)
+        yield shard[0][0].as_py() << 32, shard.remove_column(0)

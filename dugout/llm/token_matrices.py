@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dugout.llm.arrays import binary_array, list_array, offsets_of, ranges, text_bytes
 from dugout.llm.documents import read_corpus, total_bytes
-from dugout.llm.packing import LONGEST_FIRST, sequence_ids, whole_shard
+from dugout.llm.packing import LONGEST_FIRST, deal_to_shards, whole_shard
 from dugout.llm.tokens import Tokenization, token_pieces
 from dugout.llm.workers import map_partitions
 from dugout.sources.storage import output_folder
@@ -55,9 +55,10 @@ def write_token_matrices(
     """
     width = tokenization.sequence_length
     dtype = tokenization.narrowest_type() if max(pad_id, width - 1) < 1 << 16 else "<u4"
+    blank_row = np.full(width, pad_id, dtype)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in whole_shard(batches):
+        for first_id, shard in whole_shard(batches):
             order = pc.sort_indices(shard, LONGEST_FIRST).to_numpy()
             bins = best_fit(shard["length"].to_numpy()[order], width)
             order, bounds = order[bins.argsort(kind="stable")], offsets_of(np.bincount(bins))
@@ -65,10 +66,10 @@ def write_token_matrices(
             for first in range(0, len(bounds) - 1, step):
                 cuts = bounds[first : first + step + 1]
                 segments = shard.take(order[cuts[0] : cuts[-1]]).to_batches()[0]
-                yield _sequences(segments, cuts - cuts[0], first, np.full(width, pad_id, dtype))
+                yield _sequences(segments, cuts - cuts[0], first_id + first, blank_row)
 
-    n_shards = max(1, -(-total_bytes(docs) // shard_bytes))
-    shards = token_pieces(docs, tokenization, dtype).repartition(n_shards)
+    pieces = token_pieces(docs, tokenization, dtype)
+    shards = deal_to_shards(pieces, total_bytes(docs) / shard_bytes)
     writer = map_partitions(shards, pack, SEQUENCES).write
     writer.option("parquet.enable.dictionary", False).parquet(path, compression="zstd")
     return docs.sparkSession.read.schema(SEQUENCES).parquet(path)
@@ -122,7 +123,7 @@ class _GapTree:
 
 
 def _sequences(
-    segments: pa.RecordBatch, cuts: np.ndarray, first_bin: int, blank_row: np.ndarray
+    segments: pa.RecordBatch, cuts: np.ndarray, first_id: int, blank_row: np.ndarray
 ) -> pa.RecordBatch:
     """Lay out the segments between each two ``cuts`` as one row of the matrices."""
     lengths, rows = segments["length"].to_numpy(), np.arange(len(cuts))
@@ -135,7 +136,7 @@ def _sequences(
     positions[filled] = ranges(0, lengths)
     ends = before[1:] - before[cuts[:-1]].repeat(np.diff(cuts))
     columns = {
-        "sequence_id": sequence_ids(first_bin + rows[:-1]),
+        "sequence_id": first_id + rows[:-1],
         "n_tokens": n_tokens.astype(np.int32),
         "dtype": [ids.dtype.str] * len(n_tokens),
         "input_ids": binary_array(ids.ravel(), rows * len(blank_row)),

@@ -80,7 +80,7 @@ def test_the_segment_tree_finds_the_tightest_gap(capacity):
 
 def test_shards_place_every_piece_with_its_ids(spark, ids_of):
     pieces = token_pieces(documents(spark, ROWS), SHORT)
-    placed = pack_pieces(pieces, 64, shard_pieces=500).collect()
+    placed = pack_pieces(pieces, 64, shard_pieces=500).coalesce(1).collect()
     found = Counter((*row[:3], tuple(np.frombuffer(row.ids, "<u4").tolist())) for row in placed)
     assert found == expected_pieces(ROWS, ids_of, 64)
     assert max(sequence_fills(placed)) == 64 and len({row.sequence_id >> 32 for row in placed}) > 1

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from dugout.llm.arrays import RollingHash, owners, ranges, runs, scramble, starts_run, text_bytes
 from dugout.llm.documents import total_bytes
-from dugout.llm.workers import bucket_count, map_buckets, map_partitions, text_slices
+from dugout.llm.workers import SLICE_BYTES, bucket_count, map_buckets, map_partitions
 
 # The windows from ``start`` to ``start + count - 1`` of a text.
 _STRETCH = [("doc_id", "<i8"), ("text_hash", "<i4"), ("start", "<i4"), ("count", "<i4")]
@@ -56,8 +56,7 @@ def shared_stretches(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _ask(batches: Iterable[pa.RecordBatch], width: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        found = _stretches(batch, width)
+    for found in (found for batch in batches for found in _stretches(batch, width)):
         found["anchor"] %= np.uint64(n_buckets << 32)
         found = found.take(found["anchor"].argsort(kind="stable"))
         found = found.compress(starts_run(*(found[name] for name in found.dtype.names)))
@@ -71,24 +70,33 @@ def _ask(batches: Iterable[pa.RecordBatch], width: int, n_buckets: int) -> Itera
         yield _pack("waits", found.compress(~is_first), answer_buckets)
 
 
-def _stretches(batch: pa.RecordBatch, width: int) -> np.ndarray:
-    """List the longest runs of windows that have the same anchor."""
+def _stretches(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
+    """List the runs of windows that have the same anchor, a bounded number of windows at a time."""
     data, offsets = text_bytes(batch["text"])
-    covered = max(1, width // 2)
-    lowest = RollingHash(data).windows(covered)
-    while covered < width:
-        step = min(covered - max(1, width // 2) + 1, width - covered)
-        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-    is_start = starts_run(lowest)
-    is_start[offsets[offsets < len(lowest)]] = True
-    starts, counts = runs(is_start)
-    text = offsets.searchsorted(starts, "right") - 1
-    found = np.empty(len(starts), _RECORDS["waits"])
-    found["anchor"], found["start"] = scramble(lowest[starts]), starts - offsets[text]
-    found["count"] = np.minimum(counts, offsets[text + 1] - width + 1 - starts)
-    for name in ("doc_id", "text_hash"):
-        found[name] = batch[name].to_numpy()[text]
-    return found.compress(found["count"] > 0)
+    for at in range(0, len(data) - width + 1, SLICE_BYTES):
+        anchors = _anchors(data[at : at + SLICE_BYTES + width - 1], width)
+        is_start = starts_run(anchors)
+        is_start[offsets[(offsets >= at) & (offsets < at + len(anchors))] - at] = True
+        firsts, counts = runs(is_start)
+        starts = at + firsts
+        text = offsets.searchsorted(starts, "right") - 1
+        found = np.empty(len(starts), _RECORDS["waits"])
+        found["anchor"], found["start"] = scramble(anchors[firsts]), starts - offsets[text]
+        found["count"] = np.minimum(counts, offsets[text + 1] - width + 1 - starts)
+        for name in ("doc_id", "text_hash"):
+            found[name] = batch[name].to_numpy()[text]
+        yield found.compress(found["count"] > 0)
+
+
+def _anchors(data: np.ndarray, width: int) -> np.ndarray:
+    """Return the anchor of every window, as a running minimum that doubles its reach."""
+    half = max(1, width // 2)
+    lowest = np.concatenate([hashes for _, hashes in RollingHash(data).windows(half)])
+    reach, needed = 1, width - half + 1
+    while reach < needed:
+        step = min(reach, needed - reach)
+        lowest, reach = np.minimum(lowest[:-step], lowest[step:]), reach + step
+    return lowest
 
 
 def _answer(packed: pa.Table, n_buckets: int) -> pa.Table:

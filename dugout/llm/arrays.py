@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 
 # Any odd number has an inverse modulo 2**64, which lets a slice's hash ignore its position.
 _BASE = 0x9E3779B97F4A7C15
+_BLOCK_BITS = 21
+_BLOCK = 1 << _BLOCK_BITS
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -30,6 +32,13 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
+def excerpts_of(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Copy slices of bytes, which may overlap, into Arrow binary values."""
+    view, stops = memoryview(data), starts + sizes
+    joined = b"".join([view[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())])
+    return binary_array(np.frombuffer(joined, np.uint8), offsets_of(sizes))
+
+
 def bounded_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Cover the texts with slices that exceed ``max_bytes`` by no more than their last text."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy()
@@ -83,24 +92,34 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 class RollingHash:
-    """The polynomial hash of any slice of a buffer, in constant time. It is not cryptographic."""
+    """The polynomial hash of any slice of a buffer, in constant time. It is not cryptographic.
+
+    It keeps one running sum per byte; all else is done in blocks of a fixed size.
+    """
 
     def __init__(self, data: np.ndarray):
-        powers, self._inverse_powers = _powers(max(21, len(data).bit_length()))
+        n_blocks = len(data) // _BLOCK + 1
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data + np.uint16(1)) * powers[: len(data)], out=self._sums[1:])
+        for at, factor in zip(range(0, len(data), _BLOCK), _powers(_BLOCK, n_blocks)):
+            block = data[at : at + _BLOCK] + np.uint16(1)
+            self._sums[at + 1 : at + _BLOCK + 1] = block * _powers(1, _BLOCK)[: len(block)] * factor
+        self._sums.cumsum(out=self._sums)
+        self._by_block, self._in_block = _powers(-_BLOCK, n_blocks), _powers(-1, _BLOCK)
 
     def slices(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """Hash ``data[start:stop]`` for all starts and stops."""
-        return scramble((self._sums[stops] - self._sums[starts]) * self._inverse_powers[starts])
+        shifts = self._by_block[starts >> _BLOCK_BITS] * self._in_block[starts & (_BLOCK - 1)]
+        return scramble((self._sums[stops] - self._sums[starts]) * shifts)
 
-    def windows(self, width: int) -> np.ndarray:
-        """Hash the ``width`` bytes from every position that has as many left."""
-        sums = self._sums[width:] - self._sums[:-width]
-        return scramble(sums * self._inverse_powers[: len(sums)])
+    def windows(self, width: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Hash every run of ``width`` bytes; yield each block's first position and its hashes."""
+        for at, shift in zip(range(0, len(self._sums) - width, _BLOCK), self._by_block):
+            sums = self._sums[at : at + _BLOCK + width]
+            sums = sums[width:] - sums[:-width]
+            yield at, scramble(sums * self._in_block[: len(sums)] * shift)
 
 
-@lru_cache(maxsize=1)
-def _powers(bits: int) -> tuple[np.ndarray, ...]:
-    bases = (_BASE, pow(_BASE, -1, 1 << 64))
-    return tuple(np.full(1 << bits, base, np.uint64).cumprod() for base in bases)
+@lru_cache(maxsize=8)
+def _powers(step: int, count: int) -> np.ndarray:
+    """Return the base to the powers ``step``, ``2 * step`` and so on."""
+    return np.full(count, pow(_BASE, step, 1 << 64), np.uint64).cumprod()

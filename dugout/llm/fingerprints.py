@@ -7,6 +7,7 @@ no boundary outside it, and each chunk gives one letter of a signature. A finger
 """
 
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -68,12 +69,12 @@ def _fingerprints(texts: pa.Array) -> pa.Array:
         blocks[too_small] *= 2
 
     hashes = RollingHash(data)
-    rolling = hashes.windows(CONTEXT_BYTES)
-    starts = np.flatnonzero(rolling < (_HIGHEST_HASH // blocks).repeat(lengths)[: len(rolling)])
-    text, cuts = offsets.searchsorted(starts, "right") - 1, starts + CONTEXT_BYTES
+    cuts = np.concatenate([offsets[:0], *_possible_cuts(hashes, offsets, blocks)])
+    text = offsets.searchsorted(cuts - CONTEXT_BYTES, "right") - 1
+    contexts = hashes.slices(cuts - CONTEXT_BYTES, cuts)
 
     def triggered(sizes: np.ndarray) -> np.ndarray:
-        return (rolling[starts] < (_HIGHEST_HASH // sizes)[text]) & (cuts < offsets[text + 1])
+        return (contexts < (_HIGHEST_HASH // sizes)[text]) & (cuts < offsets[text + 1])
 
     def signatures(sizes: np.ndarray) -> pa.Array:
         bounds = np.union1d(offsets, cuts[triggered(sizes)])
@@ -84,3 +85,13 @@ def _fingerprints(texts: pa.Array) -> pa.Array:
         blocks[too_small] *= 2
     sizes = pa.array(blocks).cast(pa.string())
     return pc.binary_join_element_wise(sizes, signatures(blocks), signatures(2 * blocks), ":")
+
+
+def _possible_cuts(
+    hashes: RollingHash, offsets: np.ndarray, blocks: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Yield the ends of the contexts whose hash is low enough for their text's block size."""
+    for at, rolling in hashes.windows(CONTEXT_BYTES):
+        lengths = np.diff(offsets.clip(at, at + len(rolling)))
+        is_low = rolling < (_HIGHEST_HASH // blocks).repeat(lengths)
+        yield np.flatnonzero(is_low) + at + CONTEXT_BYTES

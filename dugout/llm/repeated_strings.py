@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from dugout.llm.anchors import shared_stretches
 from dugout.llm.arrays import (
     binary_array,
+    excerpts_of,
     list_array,
     offsets_of,
     owners,
@@ -96,10 +97,10 @@ def _excerpts(texts: DataFrame, stretches: DataFrame, width: int, topic_bytes: i
             data, offsets = text_bytes(batch["text"])
             found, text = _elements(batch["stretches"])
             sizes = found["count"].to_numpy() + width - 1
-            excerpts = data[ranges(offsets[text] + found["start"].to_numpy(), sizes)]
+            excerpts = excerpts_of(data, offsets[text] + found["start"].to_numpy(), sizes)
             columns = {name: batch[name].take(text) for name in _TEXT}
             columns |= {name: found[name] for name in ("start", "topic", "salt")}
-            yield pa.record_batch(columns | {"bytes": binary_array(excerpts, offsets_of(sizes))})
+            yield pa.record_batch(columns | {"bytes": excerpts})
 
     n_bytes = F.sum(F.col("count") + (width - 1))
     n_buckets = bucket_count(texts.sparkSession, stretches.agg(n_bytes).first()[0], _BUCKET_BYTES)
@@ -136,8 +137,7 @@ def _judge(excerpts: pa.Table, width: int) -> pa.Table:
     excerpt, windows, repeats = excerpt[at], windows[at], repeats[at]
 
     start = excerpts["start"].to_numpy()[excerpt] + windows - offsets[distinct[excerpt]]
-    open_sizes = sizes[~repeats]
-    undecided = binary_array(data[ranges(windows[~repeats], open_sizes)], offsets_of(open_sizes))
+    undecided = excerpts_of(data, windows[~repeats], sizes[~repeats])
     columns = {name: excerpts[name].take(excerpt) for name in _TEXT} | {
         "start": start.astype(np.int32),
         "stop": (start + sizes).astype(np.int32),
@@ -195,23 +195,23 @@ def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         data, offsets = text_bytes(batch["text"])
         spans, text = _elements(batch["spans"])
-        opened, closed = (
-            np.bincount(offsets[text] + spans[edge].to_numpy(), minlength=len(data) + 1)
-            for edge in ("start", "stop")
-        )
-        is_removed = (opened - closed).cumsum()[:-1] > 0
-        is_edge = starts_run(is_removed)
-        is_edge[offsets[offsets < len(data)]] = True
-        starts, sizes = runs(is_edge)
-        starts, sizes = starts[is_removed[starts]], sizes[is_removed[starts]]
+        starts, stops = (offsets[text] + spans[edge].to_numpy() for edge in ("start", "stop"))
+        order = starts.argsort()
+        starts, stops = starts[order], np.maximum.accumulate(stops[order])
+        is_first = starts_run(text)
+        is_first[1:] |= starts[1:] > stops[:-1]
+        firsts, n_merged = runs(is_first)
+        text, starts, stops = text[firsts], starts[firsts], stops[firsts + n_merged - 1]
+
+        lengths = np.diff(np.column_stack([starts, stops]).ravel(), prepend=0, append=len(data))
+        is_kept = (np.arange(len(lengths)) % 2 == 0).repeat(lengths)
         bounds = starts.searchsorted(offsets)
-        starts = (starts - offsets[:-1].repeat(np.diff(bounds))).astype(np.int32)
-        removed = pa.record_batch({"start": starts, "stop": starts + sizes.astype(np.int32)})
+        in_text = [(edge - offsets[text]).astype(np.int32) for edge in (starts, stops)]
         columns = {
             "doc_id": batch["doc_id"],
             "n_bytes": np.diff(offsets),
-            "removed": list_array(removed.to_struct_array(), bounds),
-            "kept": binary_array(data[~is_removed], offsets - offsets_of(sizes)[bounds]),
+            "removed": list_array(pa.StructArray.from_arrays(in_text, ["start", "stop"]), bounds),
+            "kept": binary_array(data[is_kept], offsets - offsets_of(stops - starts)[bounds]),
         }
         yield pa.record_batch(columns)
 

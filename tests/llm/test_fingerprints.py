@@ -10,7 +10,8 @@ LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/"
 
 
 def hash_alone(data):
-    return int(RollingHash(np.frombuffer(data, np.uint8)).windows(len(data))[0])
+    [(_, [value])] = RollingHash(np.frombuffer(data, np.uint8)).windows(len(data))
+    return int(value)
 
 
 def signature_byte_by_byte(data, block):
@@ -27,6 +28,14 @@ def compared(spark, pairs):
     return [row[0] for row in table.select(likeness(*map(piecewise_hash, "ab"))).collect()]
 
 
+def test_a_slice_has_the_same_hash_anywhere_in_a_long_buffer():
+    data = np.random.default_rng(0).integers(256, size=5_000_000, dtype=np.uint8)
+    hashes, starts = RollingHash(data), np.array([0, 2**21 - 4, 2**21, 2**22 + 1, len(data) - 9])
+    rolled = np.concatenate([block for _, block in hashes.windows(9)])
+    expected = [hash_alone(data[start : start + 9].tobytes()) for start in starts]
+    assert rolled[starts].tolist() == hashes.slices(starts, starts + 9).tolist() == expected
+
+
 def test_batches_give_the_signatures_of_each_text_alone(spark):
     rows = [(n, prose(n, n * 9)) for n in range(25)] + odd_rows(long_words=2000)
     rows += [(n, f"w{n} " * 700) for n in range(30, 45)]

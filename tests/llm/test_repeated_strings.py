@@ -68,6 +68,13 @@ def test_hot_passages_near_copies_and_odd_rows(spark, topic_bytes):
     assert_matches_dictionary(spark, rows, 50, topic_bytes=topic_bytes)
 
 
+def test_a_text_longer_than_a_slice_is_searched_to_its_end(spark):
+    text = random.Random(0).randbytes(1_200_000).hex()
+    rows = [(1, text), (2, f"!{text[2**20 - 25 : 2**20 + 25]}!{text[-50:]}"), (0, text[-999:-900])]
+    cleaned = remove_repeated_strings(documents(spark, rows)).select("doc_id", "removed").collect()
+    assert dict(cleaned) == {0: [], 1: [(2_399_001, 2_399_100)], 2: [(1, 51), (52, 102)]}
+
+
 @pytest.mark.parametrize("width", [1, 3, 13])
 def test_texts_of_two_letters_repeat_everywhere(spark, width):
     draw = random.Random(width)

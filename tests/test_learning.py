@@ -88,7 +88,8 @@ def test_planted_oddities_rank_first_and_are_judged_within_their_sport(spark, da
 
 def test_a_small_sport_leans_gradually_on_the_others(spark, data):
     seasons = [calendar(n, num_teams=4) for n in range(600)]
-    seasons += [calendar(n, sport_id=size, num_teams=50) for size in (2, 19, 20) for n in range(size)]
+    for size in (2, 19, 20):
+        seasons += [calendar(n, sport_id=size, num_teams=50) for n in range(size)]
     ranked = learn_calendar_anomalies(spark, data(raw_seasons=seasons))
     scores = dict(rows(ranked, "sport_id", "score"))
     assert ranked.count() == len(seasons)

@@ -228,7 +228,7 @@ AUDITS = [
     ),
     example(
         "calendar_rule_breaches",
-        raw_seasons=[calendar(10, season_end_date="2024-09-01"), calendar(11, season_end_date=None)],
+        raw_seasons=[calendar(n, season_end_date=day) for n, day in enumerate(["2024-09-01", None])],
         where="term = 'regular_end <= season_end'",
         expected=[(1, "regular_end <= season_end", 2, 1, 0, 1)],
     ),
@@ -303,7 +303,7 @@ AUDITS = [
     ),
     example(
         "infer_response_schema",
-        api_responses=[response(1, "teams", [{"a": 1, "b": {"c": "x"}}, {"a": 1.5, "d": None}])] * 2,
+        api_responses=[response(1, "teams", [{"a": 1, "b": {"c": ""}}, {"a": 1.5, "d": None}])] * 2,
         expected=[
             ("teams", "a", 2, 2, ["decimal", "integer"], "decimal"),
             ("teams", "b.c", 2, 1, ["string"], "string"),
@@ -312,8 +312,8 @@ AUDITS = [
     example(
         "response_schema_drift",
         api_responses=[
-            response(year, "teams", records, {"season": year})
-            for year, records in [(2000, [{"a": 1, "b": 1}]), (2001, []), (2002, [{"a": 1, "c": 1}])]
+            response(year, "teams", found, {"season": year})
+            for year, found in [(2000, [{"a": 1, "b": 1}]), (2001, []), (2002, [{"a": 1, "c": 1}])]
         ],
         expected=[
             ("teams", 2002, "b", 2000, "vanished", 1),

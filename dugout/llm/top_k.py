@@ -73,7 +73,7 @@ def top_inner_products(
 
     def usable(rows: DataFrame) -> DataFrame:
         rows = rows.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-        return rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS ARRAY<BIGINT>) AS vector")
+        return rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
 
     def n_blocks(rows: DataFrame) -> int:
         return max(1, -(-rows.count() // block_rows))

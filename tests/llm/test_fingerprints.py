@@ -39,7 +39,8 @@ def test_a_slice_has_the_same_hash_anywhere_in_a_long_buffer():
 def test_batches_give_the_signatures_of_each_text_alone(spark):
     rows = [(n, prose(n, n * 9)) for n in range(25)] + odd_rows(long_words=2000)
     rows += [(n, f"w{n} " * 700) for n in range(30, 45)]
-    for text, fingerprint in documents(spark, rows).select("text", piecewise_hash("text")).collect():
+    found = documents(spark, rows).select("text", piecewise_hash("text"))
+    for text, fingerprint in found.collect():
         block, fine, coarse = fingerprint.split(":")
         data = (text or "").encode()
         assert fine == signature_byte_by_byte(data, int(block)) and len(fine) <= MOST_CHUNKS
@@ -66,4 +67,5 @@ def test_empty_texts_and_incompatible_sizes(spark):
     pairs = [(None, ""), ("", "some text"), (prose(1, 50), prose(1, 5000))]
     assert compared(spark, pairs) == [1, 0, 0]
     assert compared(spark, []) == []
-    assert spark.sql("SELECT '3:a:a' a, string(NULL) b").select(likeness("a", "b")).first()[0] is None
+    missing = spark.sql("SELECT '3:a:a' AS a, string(NULL) AS b")
+    assert missing.select(likeness("a", "b")).first()[0] is None

@@ -52,7 +52,8 @@ def test_exactly_k_are_drawn_by_gumbel_noise_and_reruns_agree(spark):
     assert noise == sorted(noise, reverse=True)
     assert sum(noise) / 3000 == pytest.approx(0.5772, abs=0.08)
     assert [row.keep for row in drawn] == [True] * 700 + [False] * 2300
-    assert resample(docs.repartition(5), known, Resampling(k=700)).orderBy("rank").collect() == drawn
+    again = resample(docs.repartition(5), known, Resampling(k=700))
+    assert again.orderBy("rank").collect() == drawn
 
 
 def test_junk_goes_and_other_rows_stay_whole(spark):

@@ -54,7 +54,7 @@ def test_fifty_bytes_go_and_forty_nine_stay(spark):
     passage = "".join(map(chr, range(48, 98)))
     rows = [(1, passage), (2, f"é{passage}!"), (3, f"{passage[:49]}!{passage[1:]}"), (0, "é" * 99)]
     cleaned = remove_repeated_strings(documents(spark, rows)).where("size(removed) > 0").collect()
-    assert [(row.doc_id, row.removed, row.kept) for row in cleaned] == [(2, [(2, 52)], "é!".encode())]
+    assert cleaned == [(2, 53, [(2, 52)], "é!".encode())]
 
 
 @pytest.mark.parametrize("topic_bytes", [1 << 17, 700])

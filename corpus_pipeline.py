@@ -5,6 +5,8 @@ Each stage takes all that the one before it kept, and all but the last return th
 costs at most a part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from dugout.llm.mixing import mix_sources
 from dugout.llm.packing import packing_plan
 from dugout.llm.secret_scan import redact_secrets
 from dugout.llm.simhash import drop_near_duplicates
+from dugout.session import build_session
 from dugout.sources.storage import join_path, stage, write_table
 
 
@@ -61,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         result = apply(spark, docs, sf_dir)
         docs = write_table(result, join_path(out_dir, name)) if out_dir else stage(result, name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders named on the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("out_dir", help="folder for the table of each stage")
+    folders = parser.parse_args()
+    run(build_session("corpus pipeline"), folders.data_dir, folders.out_dir)
+
+
+if __name__ == "__main__":
+    main()

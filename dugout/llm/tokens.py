@@ -1,14 +1,16 @@
 """Turn documents into pieces of token ids that are no longer than a training sequence."""
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
@@ -22,7 +24,12 @@ PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 _SLICE_BYTES = 3 << 20
 _REMEMBERED_WORDS = 400_000
-_WORDS_PER_CALL = 500
+
+# A word of Latin, Greek or Cyrillic letters, which a byte-level tokenizer does not split.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+$"
+# Such a tokenizer spells a visible Latin-1 byte as itself, and the others in turn from U+0100 on.
+_IS_VISIBLE = np.array([chr(byte).isprintable() and byte != 0x20 for byte in range(256)])
+_SPELLING = np.where(_IS_VISIBLE, np.arange(256), 0xFF + (~_IS_VISIBLE).cumsum()).astype("<u2")
 
 
 @dataclass(frozen=True)
@@ -88,8 +95,8 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, full: int) ->
 class BatchEncoder:
     """Gives the ids that a tokenizer gives, several times faster if it is a byte-level one.
 
-    Such a tokenizer never merges across the blank that follows a word. Texts are cut there, and
-    only the distinct words that the encoder does not remember go through the tokenizer.
+    Such a tokenizer never merges a word with the blank or the mark after it. Texts are cut there,
+    and only the distinct words that the encoder does not remember go through the tokenizer.
     """
 
     def __init__(self, definition: str, special_strings_as_text: bool = False):
@@ -98,16 +105,12 @@ class BatchEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = special_strings_as_text
         self._by_words = _keeps_words_apart(self._tokenizer)
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._remembered = pa.array([], pa.binary()), np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts end to end, and the offsets that bound each text's."""
         if not self._by_words:
-            each = [self._ids(text) for text in texts.to_pylist()]
-            return np.fromiter(chain(*each), np.uint32), offsets_of(np.array([*map(len, each)]))
+            return _end_to_end(map(self._ids, texts.to_pylist()))
         data, offsets = text_bytes(texts)
         cuts = _word_cuts(data, offsets)
         entries, ids, bounds = self._look_up(binary_array(data, cuts))
@@ -118,19 +121,26 @@ class BatchEncoder:
         """Return each word's entry in a dictionary, and the ids and bounds of all entries."""
         known, ids, bounds = self._remembered
         coded = pa.concat_arrays([known, words]).dictionary_encode()
-        new = coded.dictionary[len(known) :].cast(pa.string())
-        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        each = (self._ids(call.to_pylist(), is_pretokenized=True) for call in calls)
-        new_ids = np.fromiter(chain.from_iterable(each), np.uint32)
-        # Tokens cover the bytes without a gap, so a word ends at the token that ends at its end.
-        ends = offsets_of(self._token_bytes[new_ids]).searchsorted(text_bytes(new)[1][1:])
-        ids, bounds = np.concatenate([ids, new_ids]), np.concatenate([bounds, bounds[-1] + ends])
+        new_ids, ends = _end_to_end(self._word_ids(coded.dictionary[len(known) :].cast("string")))
+        ids, bounds = np.append(ids, new_ids), np.append(bounds, bounds[-1] + ends[1:])
         kept = min(len(coded.dictionary), _REMEMBERED_WORDS)
         self._remembered = coded.dictionary[:kept], ids[: bounds[kept]], bounds[: kept + 1]
         return coded.indices.to_numpy()[len(known) :], ids, bounds
 
-    def _ids(self, text: str | list[str], **options: bool) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False, **options).ids
+    def _word_ids(self, words: pa.Array) -> Iterator[list[int]]:
+        """A plain word goes straight to the tokenizer's merges, which is most of the speed."""
+        data, offsets = text_bytes(words)
+        spelled = _SPELLING[data].tobytes().decode("utf-16-le")
+        merge = self._tokenizer.model.tokenize
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False).tolist()
+        for place, (start, stop) in enumerate(pairwise(offsets.tolist())):
+            if plain[place]:
+                yield [token.id for token in merge(spelled[start:stop])]
+            else:
+                yield self._ids(words[place].as_py())
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @lru_cache(maxsize=1)
@@ -138,6 +148,14 @@ def _encoder(definition: str, special_strings_as_text: bool) -> BatchEncoder:
     return BatchEncoder(definition, special_strings_as_text)
 
 
+def _end_to_end(lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, offsets = [], [0]
+    for some in lists:
+        ids += some
+        offsets.append(len(ids))
+    return np.array(ids, np.uint32), np.array(offsets)
+
+
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     return (
@@ -146,18 +164,28 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and all(
-            not (token.lstrip or token.rstrip) and all("!" <= char <= "~" for char in token.content)
+            re.fullmatch(r"<[\w|/]+>", token.content) and not (token.lstrip or token.rstrip)
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Return the bounds of the texts, and each blank or line end that follows no white space."""
-    blanks = np.flatnonzero((data == 0x20) | (data == 0x0A))
-    last, second, third = (data.take(blanks - back, mode="clip") for back in (1, 2, 3))
+    """Return the bounds of the texts, and places between them that no token can span."""
+
+    def near(places: np.ndarray, shift: int) -> np.ndarray:
+        return data.take(places + shift, mode="clip")
+
+    def is_letter(found: np.ndarray) -> np.ndarray:
+        return (found | 0x20) - ord("a") < 26
+
+    blanks = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
     # In UTF-8, all white space beyond ASCII starts with C2, E1, E2 or E3.
-    ends_word = (last > 0x20) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
+    last, second, third = (near(blanks, -back) for back in (1, 2, 3))
+    blanks = blanks[(last > 0x20) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))]
+    lines = blanks[(data[blanks] == ord("\n")) & is_letter(near(blanks, 1))] + 1
+    marks = np.flatnonzero((data >= ord("!")) & (data <= ord(".")))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[blanks[ends_word]] = is_cut[offsets] = True
+    for cuts in (offsets, blanks, lines, marks[is_letter(near(marks, -1))]):
+        is_cut[cuts] = True
     return np.flatnonzero(is_cut)

@@ -45,7 +45,8 @@ def test_encoding_by_words_gives_the_tokenizers_own_ids(tokenizer_dir, vocabular
     definition = (tokenizer_dir / vocabulary).read_text()
     encoder, tokenizer = BatchEncoder(definition, as_text), Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = as_text
-    parts = [*"  \n\t\r\x1c\x85\xa0   　aé7.'野😀\x00", "'s", "the", "<|endoftext|>"]
+    parts = [*"  \n\t\r\x1c\x85\xa0   　aéíÿ×Ωя7.,'野😀\x00"]
+    parts += ["'s", "the", "<|endoftext|>"]
     draw = random.Random(0)
     for size in (1, 1, 1, 2, 300, 300):
         texts = ["".join(draw.choices(parts, k=draw.randrange(size + 1) % 25)) for _ in range(size)]
@@ -61,7 +62,8 @@ def test_each_item_goes_where_the_sum_of_squares_is_smallest():
     lengths, gaps = np.random.default_rng(0).integers(1, 21, 400), []
     for length, chosen, offset in zip(lengths, *sum_of_squares(lengths, 20)):
         options = [[*gaps, 20 - length]]
-        options += [gaps[:n] + [g - length] + gaps[n + 1 :] for n, g in enumerate(gaps) if g >= length]
+        fitting = [n for n, gap in enumerate(gaps) if gap >= length]
+        options += [[*gaps[:n], gaps[n] - length, *gaps[n + 1 :]] for n in fitting]
         gaps += [20] * int(chosen == len(gaps))
         assert offset == 20 - gaps[chosen]
         gaps[chosen] -= length

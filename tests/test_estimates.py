@@ -14,7 +14,7 @@ from tests.support import run_sql
 @pytest.fixture(params=["large", "messy_dir", "empty_dir"])
 def data_dir(request):
     if request.param == "large":
-        return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+        return os.path.join(os.path.dirname(request.getfixturevalue("sample_dir")), "sf0.1")
     return request.getfixturevalue(request.param)
 
 

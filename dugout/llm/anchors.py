@@ -7,8 +7,10 @@ the place where the anchor first occurs in the corpus, rounded down: equal windo
 topic, and a copied passage falls into a few long stretches of one topic each.
 
 There is an anchor for every dozen bytes, so they travel packed: one row per batch and bucket.
+Where the buckets are too many for such rows to be full, the anchors reach theirs in several hops.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -21,14 +23,15 @@ from dugout.llm.arrays import RollingHash, owners, ranges, runs, scramble, start
 from dugout.llm.documents import total_bytes
 from dugout.llm.workers import SLICE_BYTES, bucket_count, map_buckets, map_partitions
 
-# The windows from ``start`` to ``start + count - 1`` of a text.
-_STRETCH = [("doc_id", "<i8"), ("text_hash", "<i4"), ("start", "<i4"), ("count", "<i4")]
+# The windows from ``start`` to ``start + count - 1`` of a text, on their way ``to`` a bucket.
+_PLACE = [("doc_id", "<i8"), ("text_hash", "<i4"), ("start", "<i4"), ("count", "<i4")]
+_STRETCH = [("anchor", "<u8"), ("to", "<u4"), *_PLACE]
 _RECORDS = {
     # An anchor's first stretch in a batch asks for its topic. The others wait for the answer
     # where it will arrive, so an anchor of any frequency costs its bucket one record per batch.
-    "asks": np.dtype([("anchor", "<u8"), *_STRETCH, ("is_shared", "?")]),
-    "waits": np.dtype([("anchor", "<u8"), *_STRETCH]),
-    "answers": np.dtype([("anchor", "<u8"), *_STRETCH, ("topic", "<i8")]),
+    "asks": np.dtype([*_STRETCH, ("is_shared", "?")]),
+    "waits": np.dtype(_STRETCH),
+    "answers": np.dtype([*_STRETCH, ("topic", "<i8")]),
 }
 _PACKED = "bucket bigint, kind string, size bigint, records binary"
 _PACKED_ARROW = pa.schema(
@@ -36,6 +39,8 @@ _PACKED_ARROW = pa.schema(
 )
 _STRETCHES = "doc_id bigint, text_hash int, start int, count int, topic bigint"
 
+MOST_BUCKETS_PER_HOP = 4096
+
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 _TOPIC_BYTES = 256
 _MOST_WINDOWS = 1024
@@ -48,26 +53,38 @@ def shared_stretches(texts: DataFrame, width: int) -> DataFrame:
     ``count`` (of windows, 1024 at most) and ``topic``.
     """
     n_buckets = bucket_count(texts.sparkSession, total_bytes(texts), _TEXT_BYTES_PER_BUCKET)
+    n_hops = max(1, math.ceil(math.log(n_buckets, MOST_BUCKETS_PER_HOP)))
+    first, *later = (math.ceil(n_buckets ** (1 / n_hops)) ** hop for hop in reversed(range(n_hops)))
+
+    def deliver(packed: DataFrame) -> DataFrame:
+        for stride in later:
+            packed = map_buckets(packed, partial(_forward, stride=stride), _PACKED)
+        return packed
+
     # The order also makes a task that runs again form the very same batches.
     ordered = texts.sortWithinPartitions("doc_id", "text_hash")
-    asked = map_partitions(ordered, partial(_ask, width=width, n_buckets=n_buckets), _PACKED)
-    answered = map_buckets(asked, partial(_answer, n_buckets=n_buckets), _PACKED)
-    return map_buckets(answered, _join_up, _STRETCHES)
+    routing = {"n_buckets": n_buckets, "stride": first}
+    asked = map_partitions(ordered, partial(_ask, width=width, **routing), _PACKED)
+    answered = map_buckets(deliver(asked), partial(_answer, **routing), _PACKED)
+    return map_buckets(deliver(answered), _join_up, _STRETCHES)
 
 
-def _ask(batches: Iterable[pa.RecordBatch], width: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
+def _ask(
+    batches: Iterable[pa.RecordBatch], width: int, n_buckets: int, stride: int
+) -> Iterator[pa.RecordBatch]:
     for found in (found for batch in batches for found in _stretches(batch, width)):
         found["anchor"] %= np.uint64(n_buckets << 32)
         found = found.take(found["anchor"].argsort(kind="stable"))
         found = found.compress(starts_run(*(found[name] for name in found.dtype.names)))
         is_first = starts_run(found["anchor"])
         firsts, sizes = runs(is_first)
-        doc_ids = found["doc_id"][firsts]
-        is_shared = doc_ids != found["doc_id"][firsts + sizes - 1]
-        asks = _records("asks", found.take(firsts), is_shared=is_shared)
-        yield _pack("asks", asks, asks["anchor"] >> 32)
-        answer_buckets = (scramble(doc_ids) % n_buckets).repeat(sizes - 1)
-        yield _pack("waits", found.compress(~is_first), answer_buckets)
+        asks, waits = found.take(firsts), found.compress(~is_first)
+        asks["to"] = asks["anchor"] >> 32
+        waits["to"] = (scramble(asks["doc_id"]) % n_buckets).repeat(sizes - 1)
+        is_shared = asks["doc_id"] != found["doc_id"][firsts + sizes - 1]
+        via = int(scramble(found["doc_id"] + found["start"]).sum())
+        yield _pack("asks", _records("asks", asks, is_shared=is_shared), stride, via)
+        yield _pack("waits", waits, stride, via)
 
 
 def _stretches(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
@@ -80,7 +97,7 @@ def _stretches(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
         firsts, counts = runs(is_start)
         starts = at + firsts
         text = offsets.searchsorted(starts, "right") - 1
-        found = np.empty(len(starts), _RECORDS["waits"])
+        found = np.zeros(len(starts), _RECORDS["waits"])
         found["anchor"], found["start"] = scramble(anchors[firsts]), starts - offsets[text]
         found["count"] = np.minimum(counts, offsets[text + 1] - width + 1 - starts)
         for name in ("doc_id", "text_hash"):
@@ -99,7 +116,7 @@ def _anchors(data: np.ndarray, width: int) -> np.ndarray:
     return lowest
 
 
-def _answer(packed: pa.Table, n_buckets: int) -> pa.Table:
+def _answer(packed: pa.Table, n_buckets: int, stride: int) -> pa.Table:
     asks = _unpack("asks", packed)
     order = asks["anchor"].argsort()
     _, sizes = runs(starts_run(asks["anchor"][order]))
@@ -108,8 +125,8 @@ def _answer(packed: pa.Table, n_buckets: int) -> pa.Table:
     firsts, sizes = runs(starts_run(asks["anchor"]))
     place = (asks["start"][firsts] // _TOPIC_BYTES).astype(np.uint64)
     topic = (scramble(asks["doc_id"][firsts]) + place).view(np.int64).repeat(sizes)
-    answers = _records("answers", asks, topic=topic)
-    answered = _pack("answers", answers, scramble(answers["doc_id"]) % n_buckets)
+    answers = _records("answers", asks, topic=topic, to=scramble(asks["doc_id"]) % n_buckets)
+    answered = _pack("answers", answers, stride, via=packed["bucket"][0].as_py())
     waits = packed.filter(pc.field("kind") == "waits").cast(_PACKED_ARROW)
     return pa.Table.from_batches([answered, *waits.to_batches()])
 
@@ -131,7 +148,7 @@ def _join_up(packed: pa.Table) -> pa.Table:
     merged = found.take(firsts.repeat(n_parts))
     merged["start"] += ranges(0, n_parts) * _MOST_WINDOWS
     merged["count"] = np.minimum(stops[owners(n_parts)] - merged["start"], _MOST_WINDOWS)
-    return pa.table({name: merged[name] for name in merged.dtype.names if name != "anchor"})
+    return pa.table({name: merged[name] for name in [*dict(_PLACE), "topic"]})
 
 
 def _records(kind: str, source: np.ndarray, **added: np.ndarray) -> np.ndarray:
@@ -141,8 +158,17 @@ def _records(kind: str, source: np.ndarray, **added: np.ndarray) -> np.ndarray:
     return records
 
 
-def _pack(kind: str, records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """Make a row of each bucket's records, which compress best with like bytes side by side."""
+def _forward(packed: pa.Table, stride: int) -> pa.Table:
+    via = packed["bucket"][0].as_py()
+    return pa.Table.from_batches(_pack(k, _unpack(k, packed), stride, via) for k in _RECORDS)
+
+
+def _pack(kind: str, records: np.ndarray, stride: int, via: int) -> pa.RecordBatch:
+    """Send records on to within ``stride`` of their bucket; ``via`` spreads the senders there.
+
+    Each bucket gets one row, which compresses best with like bytes side by side.
+    """
+    buckets = records["to"] // stride * stride + via % stride
     order = buckets.astype(np.min_scalar_type(buckets.max(initial=0))).argsort(kind="stable")
     table = records.take(order).view(np.uint8).reshape(-1, records.itemsize)
     firsts, sizes = runs(starts_run(buckets[order]))

@@ -57,8 +57,9 @@ def test_fifty_bytes_go_and_forty_nine_stay(spark):
     assert cleaned == [(2, 53, [(2, 52)], "é!".encode())]
 
 
-@pytest.mark.parametrize("topic_bytes", [1 << 17, 700])
-def test_hot_passages_near_copies_and_odd_rows(spark, topic_bytes):
+@pytest.mark.parametrize("topic_bytes, per_hop", [(1 << 17, 4096), (700, 2)])
+def test_hot_passages_near_copies_and_odd_rows(spark, monkeypatch, topic_bytes, per_hop):
+    monkeypatch.setattr("dugout.llm.anchors.MOST_BUCKETS_PER_HOP", per_hop)
     draw, line, page = random.Random(0), prose(-1, 14), prose(-2, 300)
     rows = [(n * 37 % 401, f"{prose(n % 150, 5)}\n{line}\n{prose(n, 9)}") for n in range(400)]
     for n in range(500, 560):

@@ -228,7 +228,7 @@ AUDITS = [
     ),
     example(
         "calendar_rule_breaches",
-        raw_seasons=[calendar(n, season_end_date=day) for n, day in enumerate(["2024-09-01", None])],
+        raw_seasons=[calendar(1, season_end_date="2024-09-01"), calendar(2, season_end_date=None)],
         where="term = 'regular_end <= season_end'",
         expected=[(1, "regular_end <= season_end", 2, 1, 0, 1)],
     ),

@@ -20,6 +20,9 @@ from dugout.sources.storage import stage
 
 LONGEST_FIRST = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
 
+# A bin counts as loose if over this share of it is empty.
+_LOOSE = 1 / 32
+
 
 def packed_document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say where each piece of each document lies in sequences of 1024 tokens."""
@@ -47,7 +50,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, shard_pieces: int = 65_
             lengths = shard["length"].fill_null(0).to_numpy()
             unfit = (lengths < 1) | (lengths > capacity)
             bins, offsets = np.zeros((2, len(shard)), np.int64)
-            bins[~unfit], offsets[~unfit] = sum_of_squares(lengths[~unfit], capacity)
+            bins[~unfit], offsets[~unfit] = _pack_tightly(lengths[~unfit], capacity)
             shard = shard.append_column("sequence_id", pa.array(first_id + bins, mask=unfit))
             yield from shard.append_column("offset", pa.array(offsets, mask=unfit)).to_batches()
 
@@ -57,6 +60,22 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, shard_pieces: int = 65_
     return map_partitions(shards, pack, schema)
 
 
+def _pack_tightly(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Apply the rule, and again to the items of the loose bins for as long as that saves a bin.
+
+    The rule keeps gaps of all sizes open for items to come, and a shard's end leaves some unused.
+    """
+    bins, offsets = sum_of_squares(lengths, capacity)
+    while True:
+        is_loose = np.bincount(bins, lengths) < capacity * (1 - _LOOSE)
+        moving = is_loose[bins]
+        new_bins, new_offsets = sum_of_squares(lengths[moving], capacity)
+        if new_bins.max(initial=-1) + 1 >= is_loose.sum():
+            return bins, offsets
+        bins[moving], offsets[moving] = np.flatnonzero(is_loose)[new_bins], new_offsets
+        bins = np.unique(bins, return_inverse=True)[1]
+
+
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Return each item's bin and offset, placing the items in their order.
 

@@ -103,7 +103,7 @@ def test_the_sample_corpus_packs_close_to_the_lower_bound(spark, sample_dir, ids
         for *place, ids in expected_pieces(rows, ids_of, 1024)
     )
     fills = sequence_fills(placed)
-    assert max(fills) == 1024 and len(fills) <= 1.02 * sum(fills) / 1024
+    assert max(fills) == 1024 and len(fills) <= 1.01 * sum(fills) / 1024
 
 
 def test_matrices_hold_every_token_with_its_position(spark, ids_of, out):

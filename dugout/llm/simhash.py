@@ -1,18 +1,29 @@
 """Find and remove near duplicates by SimHash (Charikar, 2002) of word shingles."""
 
-import string
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from dugout.llm.documents import WORD, document_key, keyed_rows, read_corpus, whole_text
-from dugout.llm.pigeonring import BITS, near_links
+from dugout.llm.arrays import owners, ranges, text_bytes
+from dugout.llm.documents import document_key, keyed_rows, read_corpus
+from dugout.llm.pigeonring import near_links
+from dugout.llm.workers import map_texts
 from dugout.operators.graphs import connected_components
 from dugout.operators.joins import lookup_join
 from dugout.sources.storage import stage
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
+HASH_SEED = 42
+
+_BLANK = ord(" ")
+# Lowers A-Z, and turns all ASCII white space into blanks.
+_FOLDING = bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\v\f\r", b"     "))
+_BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,23 +65,38 @@ def simhashes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     A-Z are lowered, and each shingle is hashed by XXH64 with seed 42, as often as it occurs. A
     text with fewer words than a shingle is one shingle.
     """
-    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    words = F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words")
-    hashes = (
-        f"transform(sequence(1, greatest(size(words) - {shingle_words} + 1, 1)),"
-        f" at -> xxhash64(concat_ws(' ', slice(words, at, {shingle_words}))))"
-    )
-    votes = [F.expr(f"sum(hash >> {bit} & 1) AS votes_{bit}") for bit in range(BITS)]
-    digits = [f"IF(2 * votes_{bit} > n_hashes, '1', '0')" for bit in reversed(range(BITS))]
-    fingerprint = f"CAST(conv(concat({', '.join(digits)}), 2, -10) AS BIGINT) AS fingerprint"
-    return (
-        docs.select(document_key(), words)
-        .select("document.*", "words")
-        .selectExpr("*", f"explode(IF(size(words) = 0, array(0L), {hashes})) AS hash")
-        .groupBy("doc_id", "text_hash")
-        .agg(F.count("*").alias("n_hashes"), *votes)
-        .selectExpr("struct(doc_id, text_hash) AS document", fingerprint)
-    )
+    fingerprint = map_texts(partial(_simhashes, shingle_words=shingle_words), "text", "bigint")
+    return docs.select(document_key(), fingerprint.alias("fingerprint")).distinct()
+
+
+def _simhashes(texts: pa.Array, shingle_words: int) -> pa.Array:
+    hashes, counts = _shingle_hashes(texts, shingle_words)
+    first_cell, majority = 256 * owners(counts), []
+    for byte in hashes.view(np.uint8).reshape(-1, 8).T:
+        votes = np.bincount(first_cell + byte, minlength=256 * len(texts)).reshape(-1, 256)
+        majority.append(2 * (votes @ _BITS_OF_BYTE) > counts[:, None])
+    return pa.array(np.packbits(np.hstack(majority), bitorder="little").view("<i8"))
+
+
+def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return the hashes of all texts' shingles end to end, and how many each text has."""
+    data, offsets = text_bytes(texts)
+    folded = np.frombuffer(data.tobytes().translate(_FOLDING), np.uint8)
+    folded = np.insert(folded, offsets[1:], _BLANK)
+    in_word = folded != _BLANK
+    ends_word = np.roll(in_word, 1) & ~in_word
+    first_words = np.flatnonzero(ends_word).searchsorted(offsets + np.arange(len(offsets)))
+    # With exactly one blank after each word, every shingle is a slice of the buffer.
+    joined = folded[in_word | ends_word]
+    word_starts = np.append(0, np.flatnonzero(joined == _BLANK) + 1)
+
+    n_words = np.diff(first_words)
+    widths = np.minimum(n_words, shingle_words)
+    counts = np.where(n_words, n_words - widths + 1, 0)
+    firsts, buffer = ranges(first_words[:-1], counts), joined.tobytes()
+    starts, stops = word_starts[firsts], word_starts[firsts + widths.repeat(counts)] - 1
+    hashes = (xxh64_intdigest(buffer[a:b], HASH_SEED) for a, b in zip(starts.data, stops.data))
+    return np.fromiter(hashes, "<u8", len(firsts)), counts
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:

@@ -4,6 +4,7 @@ from statistics import mean
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from dugout.llm.documents import read_corpus
 from dugout.llm.importance import Resampling, hashed_ngrams, keep_resampled, resample
@@ -38,7 +39,8 @@ def test_weights_are_the_ratio_of_the_two_models(spark):
         n: hashed_ngrams(pa.array([text]), 512)[1].ravel().tolist() for n, text in GOOD + JUNK
     }
     raw = Counter(bucket for buckets in features.values() for bucket in buckets)
-    target = Counter(bucket for n, _ in GOOD[::2] for bucket in features[n])
+    two_thirds = spark.range(0, len(GOOD), 2).orderBy(F.xxhash64("id", F.lit(0))).take(20)
+    target = Counter(bucket for (n,) in two_thirds for bucket in features[n])
     share = target.total() / raw.total()
     for row in resample(documents(spark, GOOD + JUNK), half_labelled(spark), settings).collect():
         ratios = [(target[b] + 1) / (raw[b] * share + 1) for b in features[row.document.doc_id]]

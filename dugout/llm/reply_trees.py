@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dugout.llm.documents import whole_text
-from dugout.operators.joins import lookup_join, without_match
+from dugout.operators.joins import lookup_join
 from dugout.operators.ranks import with_rank
 from dugout.sources.storage import stage
 
+_MESSAGE = ["conv_id", "message_id"]
+_PATH = ["conv_id", "branch", "score"]
+
 
 def thread_turns(conversations: DataFrame) -> DataFrame:
     """Make messages of rows of ``conv_id``, ``turn``, ``role``, ``text``: each answers the last.
@@ -40,40 +43,32 @@ def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     other. Messages without an id, in a ring of replies or below one lie on no path. Rows that
     repeat an id count once, with their smallest parent, highest score and smallest (role, text).
     """
-    rows = messages.where("message_id IS NOT NULL").selectExpr(
-        "struct(conv_id, message_id) AS node",
-        "IF(parent_id IS NULL, NULL, struct(conv_id, parent_id AS message_id)) AS above",
-        "coalesce(nanvl(CAST(score AS DOUBLE), 0), 0) AS score",
-        "struct(role, coalesce(text, '') AS text) AS said",
-    )
-    first_hops = rows.groupBy("node").agg(
-        F.min("above").alias("above"), F.expr("1L AS length"), F.max("score").alias("total")
+    rows = messages.where("message_id IS NOT NULL")
+    first_hops = rows.groupBy(*_MESSAGE).agg(
+        F.expr("min(parent_id) AS above"),
+        F.expr("1L AS length"),
+        F.expr("max(coalesce(nanvl(double(score), 0), 0)) AS total"),
     )
     rooted, jumps = _climb(stage(first_hops, "replies"))
-    leaves = without_match(rooted, jumps[0], {"node": "above"})
-    best_first = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("length"), "node")
-    turns = (
-        leaves.selectExpr("node.conv_id", "node", "length", "total / length AS score")
+    parents = jumps[0].selectExpr("conv_id", "above AS message_id").distinct()
+    leaves = lookup_join(rooted, parents, _MESSAGE, "left_anti", nulls_match=True)
+    in_tree = Window.partitionBy("conv_id")
+    best_first = in_tree.orderBy(F.desc("score"), F.desc("length"), "message_id")
+    chosen = (
+        leaves.withColumn("score", F.expr("total / length"))
         .withColumn("branch", F.row_number().over(best_first))
         .where(F.col("branch") <= per_tree)
-        .selectExpr("branch", "score", "node", "length - 1 AS position")
-    )
-    # Every distance from a leaf is one sum of distinct powers of two, so each turn appears once.
-    for level, jump in reversed(list(enumerate(jumps))):
-        higher = f"struct(above AS node, position - {1 << level} AS position)"
-        turns = (
-            lookup_join(turns, jump.select("node", "above"), "node")
-            .selectExpr("branch", "score", f"inline(array(struct(node, position), {higher}))")
-            .where("position >= 0")
-        )
-    said = rows.groupBy("node").agg(F.min("said").alias("said"))
-    return turns.join(said, "node").select(
-        "node.conv_id", "branch", "score", "position", "node.message_id", "said.*"
+        .selectExpr(*_PATH, "length - 1 AS position", "message_id")
     )
+    turns = _fill_in(stage(chosen, "replies"), jumps)
+    # As a struct the key is never null, and the join can reuse the aggregate's shuffle of texts.
+    key = F.struct(*_MESSAGE).alias("key")
+    said = rows.groupBy(key).agg(F.min(F.struct("role", whole_text())).alias("said"))
+    return turns.select("*", key).join(said, "key").select(*turns.columns, "said.*")
 
 
 def _climb(hops: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """Extend each ``node``'s path upwards until nothing is ``above`` it.
+    """Extend each message's path upwards until nothing is ``above`` it.
 
     Returns the paths that reach a root, and for each k the table of ancestors ``2 ** k`` up.
     """
@@ -82,10 +77,10 @@ def _climb(hops: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         rooted.append(hops.where("above IS NULL"))
         jumps.append(hops.where("above IS NOT NULL"))
         onward = reduce(DataFrame.unionByName, rooted, jumps[-1]).selectExpr(
-            "node AS above", "struct(above, length, total) AS rest"
+            "conv_id", "message_id AS above", "struct(above, length, total) AS rest"
         )
-        hops = lookup_join(jumps[-1], onward, "above").selectExpr(
-            "node",
+        hops = lookup_join(jumps[-1], onward, ["conv_id", "above"], nulls_match=True).selectExpr(
+            *_MESSAGE,
             "rest.above",
             "length + coalesce(rest.length, 0) AS length",
             "total + coalesce(rest.total, 0) AS total",
@@ -95,3 +90,17 @@ def _climb(hops: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         # Some path of a finite chain ends in every pass, so without one only rings are left.
         if n_going in (0, n_paths):
             return reduce(DataFrame.unionByName, rooted, hops.where("above IS NULL")), jumps
+
+
+def _fill_in(turns: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """Add to the last turn of each path all the turns before it, by ever shorter jumps.
+
+    Every distance from a leaf is one sum of distinct powers of two, so each turn appears once.
+    """
+    for level, jump in reversed(list(enumerate(jumps))):
+        far_enough = turns.where(f"position >= {1 << level}")
+        reached = lookup_join(far_enough, jump, _MESSAGE, "inner", nulls_match=True).selectExpr(
+            *_PATH, f"position - {1 << level} AS position", "above AS message_id"
+        )
+        turns = turns.unionByName(stage(reached, "replies"))
+    return turns

@@ -1,7 +1,7 @@
 """Send queued requests and keep the answers, so that no success is ever asked for twice.
 
 A crawl appends every attempt to the table ``api_responses`` of its store folder, partitioned by
-outcome. The ``ok`` partition is the cache, and the folder is a data folder for extraction.
+outcome. The ``ok`` partition is the cache. Without pages, the folder is also one to extract from.
 An answer in pages is good only if all its pages are, and all have been stored.
 """
 

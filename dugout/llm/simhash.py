@@ -38,7 +38,7 @@ def near_duplicate_groups(
 
     Returns ``doc_id``, ``fingerprint`` in 16 hex digits and ``component_id``, the smallest id of
     the group. No link is missed. Texts without a word, null among them, have fingerprint 0 and
-    link like any other. Rows that repeat an id and its text give one row. A null id takes part,
+    link like any other. Every row gives one row, also if it is repeated. A null id takes part,
     but names a group only if no member has an id. Further columns are ignored.
     """
     members, leaders = _groups(docs, shingle_words, max_distance)
@@ -66,7 +66,7 @@ def simhashes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     text with fewer words than a shingle is one shingle.
     """
     fingerprint = map_texts(partial(_simhashes, shingle_words=shingle_words), "text", "bigint")
-    return docs.select(document_key(), fingerprint.alias("fingerprint")).distinct()
+    return docs.select(document_key(), fingerprint.alias("fingerprint"))
 
 
 def _simhashes(texts: pa.Array, shingle_words: int) -> pa.Array:

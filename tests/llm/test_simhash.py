@@ -70,7 +70,8 @@ def test_groups_match_comparing_all_pairs(spark, sample_dir):
     for (doc_id, _), value in rows.items():
         if doc_id is not None:
             first[linked[value]] = min(doc_id, first.get(linked[value], doc_id))
-    expected = [(row[0], f"{value:016x}", first.get(linked[value])) for row, value in rows.items()]
+    values = [(doc_id, rows[doc_id, text]) for doc_id, text in sample + odd_rows()]
+    expected = [(doc_id, f"{value:016x}", first.get(linked[value])) for doc_id, value in values]
     found = near_duplicate_groups(documents(spark, sample + odd_rows())).collect()
     assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
 

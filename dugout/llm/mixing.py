@@ -49,12 +49,19 @@ class Mix:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words the default mix takes from each document, and what its source aims at."""
-    return plan_mix(read_corpus(spark, data_dir)).selectExpr(
+    return words_taken(read_corpus(spark, data_dir))
+
+
+def words_taken(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
+    """Report ``plan_mix`` with one row for each row of ``docs``, and the words ``taken`` from it."""
+    sized = _sized(docs)
+    plan = _plan(sized, mix).drop("size")
+    return lookup_join(sized, plan, ["document", "source"], nulls_match=True).selectExpr(
         "document.doc_id",
         "size",
         "source_size",
         "target",
-        "size * copies * n_rows AS taken",
+        "size * copies AS taken",
         "source",
         "copies",
     )
@@ -79,9 +86,16 @@ def plan_mix(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     source without words. The draw depends on the rows and the seed alone, so reruns agree.
     Further columns are ignored, and no documents give no rows.
     """
+    return _plan(_sized(docs), mix)
+
+
+def _sized(docs: DataFrame) -> DataFrame:
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint").alias("size")
-    units = docs.select(document_key(), "source", size).groupBy("document", "source", "size")
-    units = stage(units.agg(F.count("*").alias("n_rows")), "mix")
+    return stage(docs.select(document_key(), "source", size), "mix")
+
+
+def _plan(sized: DataFrame, mix: Mix) -> DataFrame:
+    units = stage(sized.groupBy(*sized.columns).agg(F.count("*").alias("n_rows")), "mix")
     sources = source_targets(units, mix)
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0))
     seed = F.xxhash64("document", "source", F.lit(mix.seed))

@@ -6,7 +6,7 @@ import pytest
 
 from dugout.llm.cube import fly, land
 from dugout.llm.documents import read_corpus
-from dugout.llm.mixing import Mix, mix_sources, plan_mix, source_mix
+from dugout.llm.mixing import Mix, mix_sources, plan_mix, source_mix, words_taken
 from tests.llm.corpora import documents, odd_rows
 
 
@@ -70,6 +70,13 @@ def test_the_sample_corpus_comes_near_its_targets(spark, sample_dir):
     assert len(mixed) == len(rows) and taken == pytest.approx(targets_by_resharing(rows), rel=0.02)
 
 
+def test_each_repeated_row_reports_its_own_words(spark):
+    rows = [(1, "one two three", "a")] * 3 + [(None, None, "a")] * 2 + [(2, "w " * 90, "b")]
+    report = words_taken(documents(spark, rows)).where("source = 'a'")
+    found = Counter(map(tuple, report.select("doc_id", "size", "target", "taken").collect()))
+    assert found == {(1, 3, 18.0, 6): 3, (None, 0, 18.0, 0): 2}
+
+
 def test_named_weights_repeat_and_drop_whole_rows(spark):
     docs = documents(spark, [(n, "two words", ["a", None, "c"][n % 3]) for n in range(30)])
     mixed = mix_sources(docs, Mix({"a": 5, None: 1}, share=1, max_copies=3))

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dugout.llm.reply_trees import best_paths
+from dugout.llm.reply_trees import Forest, best_paths, reply_forest
 
 BEGIN = "<s>"
 MARKERS = {
@@ -31,15 +31,29 @@ _OPENS = {opening: role for role, (opening, _) in MARKERS.items()}
 
 
 def format_conversations(
-    messages: DataFrame, per_tree: int = 1, turns_per_row: int = 1024
+    messages: DataFrame | Forest, per_tree: int = 1, turns_per_row: int = 1024
 ) -> DataFrame:
     """Format the best paths of reply trees, as ``best_paths`` chooses them, each as a conversation.
 
-    Returns ``conv_id``, ``branch``, ``score``, ``part``, ``n_turns``, ``text`` and ``loss_spans``:
-    the ``start`` and ``stop``, in code points, of each assistant text in ``text``. A conversation
-    of over ``turns_per_row`` turns goes on in further parts, counted from 0, whose texts follow
-    each other. Further columns are ignored, and no messages give no rows.
+    Returns ``conv_id``, ``branch``, ``score``, ``part``, ``n_parts``, ``n_turns``, ``text`` and
+    ``loss_spans``: the ``start`` and ``stop``, in code points, of each assistant text in ``text``.
+    A conversation of over ``turns_per_row`` turns goes on in further parts, counted from 0, whose
+    texts follow each other. A null text counts as empty, further columns are ignored, and no
+    messages give no rows.
     """
+    forest = messages if isinstance(messages, Forest) else reply_forest(messages)
+    turns = best_paths(forest.links, per_tree).withColumns(
+        {
+            "part": F.expr(f"position DIV {turns_per_row}"),
+            "n_parts": F.expr(f"(n_turns - 1) DIV {turns_per_row} + 1"),
+        }
+    )
+    # Formatting before the union keeps the partitioning of the small trees.
+    small, large = map(_format_parts, forest.with_texts(turns))
+    return small.unionByName(large)
+
+
+def _format_parts(turns: DataFrame) -> DataFrame:
     opening = F.concat(F.lit(ROLE), escape(F.col("role")), F.lit(OPEN_TEXT))
     opening, closing = F.coalesce(opening, F.lit(OPEN_TEXT)), F.lit(CLOSE_TEXT)
     for role, (opens, closes) in MARKERS.items():
@@ -47,13 +61,12 @@ def format_conversations(
         closing = F.when(F.col("role") == role, closes).otherwise(closing)
     begin = F.when(F.col("position") == 0, BEGIN).otherwise("")
 
-    row = ["conv_id", "branch", "part"]
+    row = ["tree", "branch", "part", "n_parts"]
     so_far = Window.partitionBy(*row).orderBy("position")
     stop = F.sum(F.length("turn")).over(so_far) - F.length(closing)
     span = "struct(stop - length(text) AS start, stop)"
     return (
-        best_paths(messages, per_tree)
-        .withColumns({"part": F.expr(f"position DIV {turns_per_row}"), "text": escape("text")})
+        turns.withColumn("text", escape("text"))
         .withColumn("turn", F.concat(begin, opening, "text", closing))
         .withColumn("stop", stop)
         .groupBy(*row)
@@ -63,7 +76,7 @@ def format_conversations(
             F.expr("array_join(sort_array(collect_list(struct(position, turn))).turn, '') AS text"),
             F.expr(f"sort_array(collect_list(IF(role = 'assistant', {span}, NULL))) AS loss_spans"),
         )
-        .select("conv_id", "branch", "score", "part", "n_turns", "text", "loss_spans")
+        .select("tree.*", "branch", "score", "part", "n_parts", "n_turns", "text", "loss_spans")
     )
 
 

@@ -53,7 +53,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def words_taken(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """Report ``plan_mix`` with one row for each row of ``docs``, and the words ``taken`` from it."""
+    """Report ``plan_mix`` for each row of ``docs``, repeated or not, with the words ``taken``."""
     sized = _sized(docs)
     plan = _plan(sized, mix).drop("size")
     return lookup_join(sized, plan, ["document", "source"], nulls_match=True).selectExpr(

@@ -2,10 +2,11 @@
 
 A table of *messages* has ``conv_id`` (the tree), ``message_id``, ``parent_id``, ``role``, ``text``
 and ``score``. Paths are followed on the ids alone, by self-joins that double their reach, so a
-thread of a thousand replies takes ten passes and no task ever holds a tree.
+thread of a thousand replies takes ten passes. The texts join the chosen paths at the very end.
 """
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,33 +16,85 @@ from dugout.operators.joins import lookup_join
 from dugout.operators.ranks import with_rank
 from dugout.sources.storage import stage
 
+SMALL_TREE_ROWS = 1024
+
 _MESSAGE = ["conv_id", "message_id"]
-_PATH = ["conv_id", "branch", "score"]
+_PATH = ["conv_id", "branch", "score", "n_turns"]
+
+
+class Forest(NamedTuple):
+    """Messages taken apart: the ``links`` between them, and what they say.
 
+    ``small`` and ``large`` have ``tree``, ``message_id`` and the role and text in ``said``. A small
+    tree lies in one partition, so its texts need no second shuffle; a large one is spread over
+    many. ``tree`` is ``conv_id`` in a struct, which as a join key is never null.
+    """
+
+    links: DataFrame
+    small: DataFrame
+    large: DataFrame
+
+    def with_texts(self, turns: DataFrame) -> list[DataFrame]:
+        """Add ``tree``, ``role`` and ``text`` to the turns of the small trees, and of the large."""
+        turns = turns.withColumn("tree", F.struct("conv_id"))
+        by_id = F.expr("map_from_entries(collect_list(struct(message_id, said))) AS by_id")
+        small = turns.join(self.small.groupBy("tree").agg(by_id), "tree")
+        small = small.withColumn("said", F.expr("by_id[message_id]"))
+        large = turns.join(self.large, ["tree", "message_id"])
+        return [joined.select(*turns.columns, "said.*") for joined in (small, large)]
+
+
+def reply_forest(messages: DataFrame, small_rows: int = SMALL_TREE_ROWS) -> Forest:
+    """Take messages apart. Of rows that repeat an id, the smallest (role, text) is what it says."""
+    links = messages.select(*_MESSAGE, "parent_id", "score")
+    small, large = (
+        rows.groupBy("tree", "message_id").agg(F.min("said").alias("said"))
+        for rows in _by_size(messages.where("message_id IS NOT NULL"), "message_id", small_rows)
+    )
+    return Forest(links, small, large)
 
-def thread_turns(conversations: DataFrame) -> DataFrame:
-    """Make messages of rows of ``conv_id``, ``turn``, ``role``, ``text``: each answers the last.
+
+def thread_turns(conversations: DataFrame, small_rows: int = SMALL_TREE_ROWS) -> Forest:
+    """Make trees of rows of ``conv_id``, ``turn``, ``role``, ``text``: each answers the last.
 
     Every row stays. Turns may have gaps; null turns come last, and rows of the same turn go by
     role and then by text.
     """
-    rows = conversations.select("conv_id", "turn", "role", whole_text())
-    order = ["conv_id", F.asc_nulls_last("turn"), F.asc_nulls_last("role"), "text"]
-    return with_rank(rows, order, "message_id").selectExpr(
-        "conv_id", "message_id", "message_id - 1 AS parent_id", "role", "text", "0D AS score"
+    order = [F.asc_nulls_last("turn"), F.asc_nulls_last("said.role"), "said.text"]
+    in_tree = Window.partitionBy("tree")
+
+    def numbered(rows: DataFrame, by: list) -> DataFrame:
+        return rows.withColumn("message_id", F.row_number().over(in_tree.orderBy(*by)).cast("long"))
+
+    small, large = _by_size(conversations, "turn", small_rows)
+    large = with_rank(large, ["tree", *order], "message_id")
+    # Which of two tied rows comes first changes no link, so the links are made without the texts.
+    links = numbered(small.drop("said"), order[:1]).unionByName(large.drop("said"))
+    links = links.selectExpr("tree.*", "message_id", "message_id - 1 AS parent_id", "0D AS score")
+    return Forest(links, numbered(small, order), large)
+
+
+def _by_size(rows: DataFrame, place: str, small_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Return the rows of the trees of at most ``small_rows``, partitioned by tree, and the rest."""
+    rows = rows.select(
+        F.struct("conv_id").alias("tree"), place, F.struct("role", whole_text()).alias("said")
     )
+    sizes = rows.groupBy("tree").count()
+    large = stage(sizes.where(F.col("count") > small_rows).select("tree"), "replies")
+    small = lookup_join(rows, large, "tree", "left_anti")
+    return small.repartition("tree"), lookup_join(rows, large, "tree", "left_semi")
 
 
 def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     """List the turns of each tree's ``per_tree`` best paths from a root to a leaf.
 
     Returns ``conv_id``, ``branch`` (the path's rank from 1), ``score`` (the mean of its messages),
-    ``position`` from 0, ``message_id``, ``role`` and ``text``. Ties go to the longer path and then
-    to the smaller leaf id. A null or NaN score counts as 0, and a null text as empty.
+    the path's ``n_turns``, ``position`` from 0 and ``message_id``. Ties go to the longer path and
+    then to the smaller leaf id. A null or NaN score counts as 0. No text is read.
 
     A message whose parent is null or not in its tree is a root, and null is a ``conv_id`` like any
     other. Messages without an id, in a ring of replies or below one lie on no path. Rows that
-    repeat an id count once, with their smallest parent, highest score and smallest (role, text).
+    repeat an id count once, with their smallest parent and highest score.
     """
     rows = messages.where("message_id IS NOT NULL")
     first_hops = rows.groupBy(*_MESSAGE).agg(
@@ -58,13 +111,10 @@ def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
         leaves.withColumn("score", F.expr("total / length"))
         .withColumn("branch", F.row_number().over(best_first))
         .where(F.col("branch") <= per_tree)
-        .selectExpr(*_PATH, "length - 1 AS position", "message_id")
+        .withColumnRenamed("length", "n_turns")
+        .selectExpr(*_PATH, "n_turns - 1 AS position", "message_id")
     )
-    turns = _fill_in(stage(chosen, "replies"), jumps)
-    # As a struct the key is never null, and the join can reuse the aggregate's shuffle of texts.
-    key = F.struct(*_MESSAGE).alias("key")
-    said = rows.groupBy(key).agg(F.min(F.struct("role", whole_text())).alias("said"))
-    return turns.select("*", key).join(said, "key").select(*turns.columns, "said.*")
+    return _fill_in(stage(chosen, "replies"), jumps)
 
 
 def _climb(hops: DataFrame) -> tuple[DataFrame, list[DataFrame]]:

@@ -2,10 +2,11 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from dugout.llm.chat import format_conversations, parse_turns, unescape
-from dugout.llm.reply_trees import best_paths, thread_turns
+from dugout.llm.reply_trees import best_paths, reply_forest, thread_turns
 from tests.llm.corpora import CLASHING
 
 MESSAGES = "conv_id long, message_id long, parent_id long, role string, text string, score double"
@@ -58,7 +59,36 @@ def test_rings_lost_parents_and_repeated_ids(spark):
     assert paths_of(best_paths(table(spark, rows, MESSAGES), per_tree=9)) == {(1, 1): [1, 2]}
 
 
-def test_any_turns_come_back_exactly_and_in_order(spark):
+def test_small_and_large_trees_are_formatted_alike(spark):
+    tree = [(1, None, "user", "Hi", 0.0), (2, 1, "assistant", "b", 2.0)]
+    tree += [(2, 1, "assistant", "a", 2.0), (3, 1, "assistant", None, 1.0)]
+    rows = [(1, *row) for row in tree] + [(None, *row) for row in tree * 20]
+    forest = reply_forest(table(spark, rows, MESSAGES), small_rows=4)
+    assert (forest.small.count(), forest.large.count()) == (3, 3)
+    found = format_conversations(forest, per_tree=2).select("conv_id", "branch", "text").collect()
+    assert sorted(map(tuple, found), key=repr) == [
+        (conv_id, branch, f"<s>[INST]Hi[/INST][REPLY]{reply}</s>")
+        for conv_id in (1, None)
+        for branch, reply in [(1, "a"), (2, "")]
+    ]
+
+
+def test_the_texts_of_small_trees_are_shuffled_once(spark):
+    forest = thread_turns(table(spark, [(1, 0, "user", "Hi"), (1, 1, "assistant", "Ho")], TURNS))
+    small_only = forest._replace(large=forest.large.limit(0))
+    # Only the list of the large trees is small enough to be broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 1024)
+    try:
+        execution = format_conversations(small_only)._jdf.queryExecution()
+        plan = spark._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffles = [step for step in plan.split("\n\n") if ") Exchange\n" in step]
+    assert sum(any(f"{c}#" in step for c in ("said", "by_id", "text")) for step in shuffles) == 1
+
+
+@pytest.mark.parametrize("small_rows", [1024, 5])
+def test_any_turns_come_back_exactly_and_in_order(spark, small_rows):
     draw = random.Random(1)
     parts = [*"<[&#;/>]\n😀", "&#60;", "&#38;", "<s>", "</s>", "s>", "INST]", "[/TEXT]", "[ROLE]"]
     roles = ["user", "assistant", "assistant", "system", "tool", "[TEXT]", "", None]
@@ -69,10 +99,11 @@ def test_any_turns_come_back_exactly_and_in_order(spark):
     ]
     rows += [(40, 0, "assistant", None), (40, 1, "user", "a"), (40, 1, "user", "a")]
     rows += [(40, 1, "user", "b"), (40, 2, "assistant", "<s>" * 200_000), (40, None, "user", "z")]
-    messages = thread_turns(table(spark, draw.sample(rows, len(rows)), TURNS))
+    messages = thread_turns(table(spark, draw.sample(rows, len(rows)), TURNS), small_rows)
     turns, masked = {}, {}
     for row in format_conversations(messages, turns_per_row=4).orderBy("part").collect():
         assert row.n_turns <= 4 and row.text.startswith("<s>") == (row.part == 0)
+        assert row.n_parts == -(-sum(own[0] == row.conv_id for own in rows) // 4)
         turns.setdefault(row.conv_id, []).extend(parse_turns(row.text))
         texts = [unescape(row.text[slice(*span)]) for span in row.loss_spans]
         masked.setdefault(row.conv_id, []).extend(texts)

@@ -17,7 +17,7 @@ from dugout.llm.packing import packing_plan
 from dugout.llm.secret_scan import redact_secrets
 from dugout.llm.simhash import drop_near_duplicates
 from dugout.session import build_session
-from dugout.sources.storage import join_path, stage, write_table
+from dugout.sources.storage import exists, join_path, stage, write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +57,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``, and return the last one's result.
 
-    With ``out_dir``, each stage's table stays there under the stage's name.
+    With ``out_dir``, each stage's table stays there under the stage's name. Nothing is replaced:
+    if one of those names is taken, ``FileExistsError`` is raised before any work is done.
     """
+    if out_dir and (taken := [n for n, _ in STAGES if exists(spark, join_path(out_dir, n))]):
+        raise FileExistsError(f"{out_dir} already holds {', '.join(taken)}")
     docs = read_corpus(spark, sf_dir)
     for name, apply in STAGES:
         result = apply(spark, docs, sf_dir)

@@ -34,6 +34,13 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, sample_dir, id
     assert sum(row.length for row in packed) == sum(len(ids_of(row.text)) for row in mixed)
 
 
+def test_earlier_output_is_never_replaced(spark, tmp_path):
+    (tmp_path / "secret_scan").write_text("earlier")
+    with pytest.raises(FileExistsError, match="secret_scan"):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path))
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["earlier"]
+
+
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
 def test_odd_and_empty_tables_pass_every_stage(spark, tokenizer_dir, tmp_path, out, rows):
     docs = documents(spark, rows).withColumn("n_chars", F.lit(None).cast("bigint"))

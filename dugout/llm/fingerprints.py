@@ -4,6 +4,10 @@ This is context-triggered piecewise hashing, after Kornblum, "Identifying Almost
 (2006). A chunk ends wherever the rolling hash of the last few bytes is low enough, so an edit moves
 no boundary outside it, and each chunk gives one letter of a signature. A fingerprint reads
 ``BLOCK:FINE:COARSE``: the mean chunk size, and the signatures at that size and at twice that size.
+
+A repeated word or line has so few contexts that it would end a chunk every time or never. So a
+context that comes again within a block ends none, and a chunk that grows too long is cut at its
+lowest context, about once a block. Repeats then weigh in a signature as much as in the text.
 """
 
 import string
@@ -15,13 +19,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dugout.llm.arrays import RollingHash, binary_array, text_bytes
+from dugout.llm.arrays import (
+    RollingHash,
+    binary_array,
+    ranges,
+    runs,
+    scramble,
+    starts_run,
+    text_bytes,
+)
 from dugout.llm.workers import map_texts
 
 CONTEXT_BYTES = 12
 SMALLEST_BLOCK = 3
+FEWEST_CHUNKS = 32
 USUAL_CHUNKS = 64
 MOST_CHUNKS = 128
+MOST_BLOCKS_PER_CHUNK = 4
+LETTERS_PER_REPEAT = 16
 
 _LETTERS = np.frombuffer(f"{string.ascii_letters}{string.digits}+/".encode(), np.uint8)
 _HIGHEST_HASH = np.uint64(2**64 - 1)
@@ -30,8 +45,9 @@ _HIGHEST_HASH = np.uint64(2**64 - 1)
 def piecewise_hash(text: Column | str) -> Column:
     """Fingerprint each whole text. Null counts as empty, and equal texts get equal fingerprints.
 
-    The block size doubles until about ``USUAL_CHUNKS`` cover the text, and further while a
-    repetitive text has over ``MOST_CHUNKS``; a signature is never cut off.
+    The block size doubles until about ``USUAL_CHUNKS`` cover the text. It is then halved while
+    the text has under ``FEWEST_CHUNKS``, and doubled while it has over ``MOST_CHUNKS``; a signature
+    is never cut off.
     """
     return map_texts(_fingerprints, text, "string")
 
@@ -62,36 +78,99 @@ def _agreement(left: Column, right: Column) -> Column:
 
 
 def _fingerprints(texts: pa.Array) -> pa.Array:
-    data, offsets = text_bytes(texts)
-    lengths = np.diff(offsets)
-    blocks = np.full(len(texts), SMALLEST_BLOCK, np.uint64)
+    lengths = pc.binary_length(texts).fill_null(0).to_numpy()
+    blocks = np.full(len(texts), SMALLEST_BLOCK)
     while (too_small := blocks * USUAL_CHUNKS < lengths).any():
         blocks[too_small] *= 2
+    fine, coarse = _signatures(texts, blocks)
+    n_chunks = np.vectorize(len, otypes=[np.int64])
+    while (too_large := (n_chunks(fine) < FEWEST_CHUNKS) & (blocks > SMALLEST_BLOCK)).any():
+        blocks[too_large] //= 2
+        fine[too_large], coarse[too_large] = _signatures(texts.filter(too_large), blocks[too_large])
+    while (too_small := n_chunks(fine) > MOST_CHUNKS).any():
+        blocks[too_small] *= 2
+        fine[too_small], coarse[too_small] = _signatures(texts.filter(too_small), blocks[too_small])
+    parts = (pa.array(part).cast(pa.string()) for part in (blocks, fine, coarse))
+    return pc.binary_join_element_wise(*parts, ":")
 
-    hashes = RollingHash(data)
-    cuts = np.concatenate([offsets[:0], *_possible_cuts(hashes, offsets, blocks)])
-    text = offsets.searchsorted(cuts - CONTEXT_BYTES, "right") - 1
-    contexts = hashes.slices(cuts - CONTEXT_BYTES, cuts)
-
-    def triggered(sizes: np.ndarray) -> np.ndarray:
-        return (contexts < (_HIGHEST_HASH // sizes)[text]) & (cuts < offsets[text + 1])
-
-    def signatures(sizes: np.ndarray) -> pa.Array:
-        bounds = np.union1d(offsets, cuts[triggered(sizes)])
-        letters = _LETTERS[hashes.slices(bounds[:-1], bounds[1:]) % len(_LETTERS)]
-        return binary_array(letters, bounds.searchsorted(offsets)).cast(pa.string())
 
-    while (too_small := np.flatnonzero(np.bincount(text[triggered(blocks)]) >= MOST_CHUNKS)).size:
-        blocks[too_small] *= 2
-    sizes = pa.array(blocks).cast(pa.string())
-    return pc.binary_join_element_wise(sizes, signatures(blocks), signatures(2 * blocks), ":")
+def _signatures(texts: pa.Array, blocks: np.ndarray) -> Iterator[np.ndarray]:
+    """Yield the texts' signatures at their block sizes, and then at twice those."""
+    data, offsets = text_bytes(texts)
+    hashes = RollingHash(data)
+    contexts, cuts = _contexts(hashes, offsets, blocks)
+    for sizes in (blocks, 2 * blocks):
+        bounds = np.union1d(offsets, _triggered(contexts, cuts, offsets, sizes))
+        bounds = _split_long_chunks(contexts, bounds, sizes[_text_at(offsets, bounds[:-1])])
+        letters = _letters(hashes.slices(bounds[:-1], bounds[1:]), _text_at(offsets, bounds[:-1]))
+        yield binary_array(letters, bounds.searchsorted(offsets)).to_numpy(zero_copy_only=False)
 
 
-def _possible_cuts(
+def _contexts(
     hashes: RollingHash, offsets: np.ndarray, blocks: np.ndarray
-) -> Iterator[np.ndarray]:
-    """Yield the ends of the contexts whose hash is low enough for their text's block size."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hash the context before each byte, and list where it is low enough for the block size.
+
+    The first bytes of a text have no context of their own, and get the highest hash.
+    """
+    contexts, cuts = np.full(offsets[-1] + 1, _HIGHEST_HASH), [offsets[:0]]
     for at, rolling in hashes.windows(CONTEXT_BYTES):
+        contexts[at + CONTEXT_BYTES :][: len(rolling)] = rolling
         lengths = np.diff(offsets.clip(at, at + len(rolling)))
-        is_low = rolling < (_HIGHEST_HASH // blocks).repeat(lengths)
-        yield np.flatnonzero(is_low) + at + CONTEXT_BYTES
+        cuts.append(np.flatnonzero(rolling < _limits(blocks).repeat(lengths)) + at + CONTEXT_BYTES)
+    contexts.put(offsets[:, None] + np.arange(CONTEXT_BYTES), _HIGHEST_HASH, mode="clip")
+    cuts = np.concatenate(cuts)
+    return contexts, cuts[contexts[cuts] < _HIGHEST_HASH]
+
+
+def _triggered(
+    contexts: np.ndarray, cuts: np.ndarray, offsets: np.ndarray, blocks: np.ndarray
+) -> np.ndarray:
+    """Keep the cuts whose context is low enough and does not come again within a block."""
+    cuts = cuts[contexts[cuts] < _limits(blocks)[_text_at(offsets, cuts)]]
+    cuts = cuts[contexts[cuts].argsort(kind="stable")]
+    text = _text_at(offsets, cuts)
+    is_apart = starts_run(contexts[cuts], text) | (np.diff(cuts, prepend=0) >= blocks[text])
+    firsts, sizes = runs(is_apart)
+    return cuts[firsts[sizes == 1]]
+
+
+def _split_long_chunks(contexts: np.ndarray, bounds: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """Cut each long chunk at its lowest context into ones of a block or more, and so on.
+
+    Contexts that recur in the chunk go first, so that an edit amid repeats moves no cut.
+    """
+    chunks = np.column_stack([bounds[:-1], bounds[1:], blocks])
+    waiting, cuts = chunks[np.diff(bounds) > MOST_BLOCKS_PER_CHUNK * blocks].tolist(), []
+    while waiting:
+        start, stop, block = waiting.pop()
+        inside = contexts[start + block : stop - block]
+        ordered = np.sort(inside)
+        recurs = (ordered[1:] == ordered[:-1]) & (ordered[1:] < _HIGHEST_HASH)
+        places = np.flatnonzero(inside == ordered[recurs.argmax()]) + start + block
+        while start < stop:
+            at = places.searchsorted(start + block)
+            cut = int(places[at]) if at < len(places) else stop
+            if cut - start > MOST_BLOCKS_PER_CHUNK * block:
+                waiting.append([start, cut, block])
+            cuts.append(start := cut)
+    return np.union1d(bounds, np.array(cuts, np.int64))
+
+
+def _letters(chunks: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Give each chunk a letter, from its hash; its copies in a text cycle through several.
+
+    With one letter for all copies, a single chance match would make two repetitive texts alike.
+    """
+    order = chunks.argsort(kind="stable")
+    earlier = np.empty_like(chunks)
+    earlier[order] = ranges(0, runs(starts_run(chunks[order], text[order]))[1])
+    return _LETTERS[scramble(chunks + earlier % LETTERS_PER_REPEAT) % len(_LETTERS)]
+
+
+def _limits(blocks: np.ndarray) -> np.ndarray:
+    return _HIGHEST_HASH // blocks.astype(np.uint64)
+
+
+def _text_at(offsets: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return offsets.searchsorted(places, "right") - 1

@@ -1,9 +1,20 @@
+from collections import Counter
+from itertools import combinations, pairwise
 from statistics import mean
 
 import numpy as np
-
-from dugout.llm.arrays import RollingHash
-from dugout.llm.fingerprints import CONTEXT_BYTES, MOST_CHUNKS, likeness, piecewise_hash
+import pytest
+
+from dugout.llm.arrays import RollingHash, scramble
+from dugout.llm.fingerprints import (
+    CONTEXT_BYTES,
+    FEWEST_CHUNKS,
+    LETTERS_PER_REPEAT,
+    MOST_BLOCKS_PER_CHUNK,
+    MOST_CHUNKS,
+    likeness,
+    piecewise_hash,
+)
 from tests.llm.corpora import documents, odd_rows, prose
 
 LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/"
@@ -15,14 +26,51 @@ def hash_alone(data):
 
 
 def signature_byte_by_byte(data, block):
-    letters, start = "", 0
-    for stop in range(1, len(data) + 1):
-        context = data[stop - CONTEXT_BYTES : stop] if stop >= CONTEXT_BYTES else None
-        if stop == len(data) or context and hash_alone(context) < (2**64 - 1) // block:
-            letters, start = letters + LETTERS[hash_alone(data[start:stop]) % 64], stop
+    stops = range(CONTEXT_BYTES, len(data))
+    contexts = {stop: hash_alone(data[stop - CONTEXT_BYTES : stop]) for stop in stops}
+
+    def triggers(stop):
+        near = (contexts.get(at) for at in range(stop - block + 1, stop + block) if at != stop)
+        return contexts[stop] < (2**64 - 1) // block and contexts[stop] not in near
+
+    def chunks(start, stop):
+        if stop - start <= MOST_BLOCKS_PER_CHUNK * block:
+            return [data[start:stop]] if data else []
+        inside = {at: contexts.get(at, 2**64 - 1) for at in range(start + block, stop - block)}
+        counts = Counter(contexts[at] for at in inside if at in contexts)
+        recurring = [context for context, count in counts.items() if count > 1]
+        lowest, cuts = min(recurring or inside.values()), [start]
+        for at, context in inside.items():
+            if context == lowest and at >= cuts[-1] + block:
+                cuts.append(at)
+        return [chunk for bounds in pairwise([*cuts, stop]) for chunk in chunks(*bounds)]
+
+    letters, seen = "", Counter()
+    for bounds in pairwise([0, *filter(triggers, stops), len(data)]):
+        for chunk in chunks(*bounds):
+            turn = seen[chunk] % LETTERS_PER_REPEAT
+            [value] = scramble(np.array([hash_alone(chunk)], np.uint64) + turn)
+            letters += LETTERS[value % 64]
+            seen[chunk] += 1
     return letters
 
 
+def stuffed_words(seed):
+    return "".join(f"{word}{seed} " * 650 for word in prose(seed, 8).split())
+
+
+def repeated_line(seed):
+    return f"{prose(seed, 8)}\n" * (150 + 20 * seed)
+
+
+def repeated_word(seed):
+    return f"w{seed} " * 5000
+
+
+def repeated_letter(seed):
+    return LETTERS[seed] * 20_000
+
+
 def compared(spark, pairs):
     table = spark.createDataFrame(pairs, "a string, b string").coalesce(1)
     return [row[0] for row in table.select(likeness(*map(piecewise_hash, "ab"))).collect()]
@@ -57,6 +105,26 @@ def test_likeness_falls_with_the_share_of_text_that_changed(spark):
     assert 0.4 < mean(halved) < 0.6 and 0.4 < mean(doubled) < 0.6
 
 
+@pytest.mark.parametrize("make", [stuffed_words, repeated_line, repeated_word, repeated_letter])
+def test_repetitive_texts_stay_close_to_their_edits_and_far_from_each_other(spark, make):
+    texts = [make(n) for n in range(20)]
+    halves = [(text[: len(text) // 2], text[len(text) // 2 :]) for text in texts]
+    other = prose(100, 8000)
+    one_byte = [(a + b, new) for a, b in halves for new in (f"!{a}{b}", f"{a}!{b}", f"{a}{b}!")]
+    halved = compared(spark, [(a + b, a + other[: len(b)]) for a, b in halves])
+    halved += compared(spark, [(a + b, other[: len(a)] + b) for a, b in halves])
+    assert min(compared(spark, one_byte)) > 0.85
+    assert min(halved) > 0.2 and 0.4 < mean(halved) < 0.6
+    unrelated = compared(spark, list(combinations(texts, 2)))
+    assert mean(unrelated) < 0.1 and max(unrelated) < 0.3
+
+
+def test_the_block_is_halved_while_a_text_has_too_few_chunks(spark):
+    docs = documents(spark, [(n, prose(n, 200 + n)) for n in range(100)])
+    for (fingerprint,) in docs.select(piecewise_hash("text")).collect():
+        assert FEWEST_CHUNKS <= len(fingerprint.split(":")[1]) <= MOST_CHUNKS
+
+
 def test_the_end_of_a_very_long_text_counts(spark):
     text = prose(1, 400_000)
     same, changed = compared(spark, [(text, text), (text, text[:-40] + "another ending")])

@@ -53,7 +53,10 @@ class CharacterClass:
 
 HEX = CharacterClass("0-9A-Fa-f", 20, 3.0)
 BASE32 = CharacterClass("0-9A-Z", 20, 3.5)
-BASE64 = CharacterClass("0-9A-Za-z+/_-", 24, 4.0)
+BASE36 = CharacterClass("0-9a-z", 20, 3.5)
+BASE64 = CharacterClass("0-9A-Za-z+/_-", 20, 3.8)
+# Some keys have too many repeats in each short window, and pass only in a longer one.
+LONG_BASE64 = CharacterClass(BASE64.characters, 24, 4.0)
 
 # What looks random but is none: a number, a word, words in camel case, words and numbers with
 # separators as in a path, a UUID, a spelled-out alphabet and a placeholder.
@@ -73,7 +76,7 @@ class Scanner:
     The allow-list holds for whole candidates, and not for the known shapes.
     """
 
-    classes: tuple[CharacterClass, ...] = (BASE64, BASE32, HEX)
+    classes: tuple[CharacterClass, ...] = (BASE64, LONG_BASE64, BASE36, BASE32, HEX)
     allow_list: tuple[str, ...] = ALLOW_LIST
 
     def spans(self, text: str) -> list[Span]:

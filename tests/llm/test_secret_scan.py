@@ -52,6 +52,19 @@ def test_nearly_all_random_keys_are_found_by_their_entropy(alphabet):
     assert sum(("entropy", key) in found(f"use {key} here") for key in keys) >= 294
 
 
+@pytest.mark.parametrize("length, at_least", [(20, 900), (22, 950), (24, 970), (32, 990)])
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_letters + "+/"], ids=len)
+def test_short_keys_with_lower_case_letters_are_found(letters, length, at_least):
+    alphabet = letters + string.digits
+    keys = ["".join(random.Random(n).choices(alphabet, k=length)) for n in range(1000)]
+    assert sum(found(f"Bearer {key}") == [("entropy", key)] for key in keys) >= at_least
+
+
+def test_short_keys_are_masked(spark):
+    docs = documents(spark, [(1, "Bearer k3x9q7w2m5z8r4t6k3x9"), (2, f"Bearer {RANDOM_KEY[:20]}")])
+    assert [row.text for row in redact_secrets(docs).collect()] == ["Bearer <REDACTED>"] * 2
+
+
 def test_a_random_window_counts_inside_a_dull_run():
     run = "z" * 200 + RANDOM_KEY + "z" * 200
     assert found(run) == [("entropy", run)]

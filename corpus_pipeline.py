@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from dugout.llm.documents import read_corpus
 from dugout.llm.importance import keep_resampled
 from dugout.llm.mixing import mix_sources
-from dugout.llm.packing import packing_plan
+from dugout.llm.packing import pack_pieces
 from dugout.llm.secret_scan import redact_secrets
 from dugout.llm.simhash import drop_near_duplicates
+from dugout.llm.tokens import token_pieces
 from dugout.session import build_session
 from dugout.sources.storage import exists, join_path, stage, write_table
 
@@ -41,8 +42,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every copy in a sequence of 1024 tokens."""
-    return packing_plan(docs)
+    """Place every piece of every copy in a sequence of 1024 tokens.
+
+    A sequence is the ``ids`` of its rows in the order of ``offset``: little-endian 32-bit integers.
+    """
+    return pack_pieces(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [

@@ -1,12 +1,14 @@
-from collections import Counter
+import zlib
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from dugout.llm.documents import read_corpus
 from dugout.llm.secret_scan import Scanner
-from tests.llm.corpora import documents, odd_rows
+from tests.llm.corpora import documents, odd_rows, prose
 
 
 def stage_tables(spark, data_dir, out):
@@ -34,6 +36,20 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, sample_dir, id
     assert sum(row.length for row in packed) == sum(len(ids_of(row.text)) for row in mixed)
 
 
+def test_the_last_stage_holds_every_token_at_its_place_in_a_sequence(spark, ids_of):
+    texts = {n: prose(n, 40 * n) for n in range(20)}
+    packed = corpus_pipeline.pack_sequences(spark, documents(spark, texts.items()), "").collect()
+    sequences, read_back = defaultdict(list), defaultdict(list)
+    for row in sorted(packed, key=lambda row: row.offset):
+        assert row.offset == len(sequences[row.sequence_id])
+        assert row.ids_crc32 == zlib.crc32(row.ids)
+        sequences[row.sequence_id] += np.frombuffer(row.ids, "<u4").tolist()
+    for row in sorted(packed, key=lambda row: row.piece):
+        read_back[row.doc_id] += sequences[row.sequence_id][row.offset : row.offset + row.length]
+    assert read_back == {n: ids_of(text) for n, text in texts.items()}
+    assert max(map(len, sequences.values())) == 1024
+
+
 def test_earlier_output_is_never_replaced(spark, tmp_path):
     (tmp_path / "secret_scan").write_text("earlier")
     with pytest.raises(FileExistsError, match="secret_scan"):

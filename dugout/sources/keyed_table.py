@@ -110,16 +110,15 @@ class KeyedTable:
 
     def _scan(self, kind: str, versions: list[int], buckets: list[int] | None) -> DataFrame:
         schema = StructType([*self.schema, StructField(VERSION, LongType())])
-        folders = [self._folder(kind, version) for version in versions]
-        if self._bucket_count > 1:
-            wanted = range(self._bucket_count) if buckets is None else buckets
-            names = {f"{BUCKET}={bucket}" for bucket in wanted}
-            listed = ((folder, storage.child_names(self.spark, folder)) for folder in folders)
-            folders = [join_path(at, name) for at, there in listed for name in names & set(there)]
-        if not folders:
+        if not versions:
             return storage.empty_table(self.spark, schema)
+        if self._bucket_count > 1:
+            schema.add(BUCKET, LongType())
         reader = self.spark.read.schema(schema).option("basePath", join_path(self.path, kind))
-        return reader.parquet(*folders).drop(BUCKET)
+        rows = reader.parquet(*(self._folder(kind, version) for version in versions))
+        if self._bucket_count > 1 and buckets is not None:
+            rows = rows.where(F.col(BUCKET).isin(buckets))
+        return rows.drop(BUCKET)
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> DataFrame:
         layout = {_KEY_ORDER: list(self.key), _N_BUCKETS: self._bucket_count}

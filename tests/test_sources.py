@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -132,6 +133,18 @@ class TestKeyedTable:
         assert rows(table.read()) == [(1, "a"), (2, "x"), (3, "z"), (3, "z"), (None, "n")]
         assert rows(table.read(1)) == [(1, "a"), (2, "x"), (3, "y"), (None, "d")]
 
+    def test_spark_prunes_the_buckets_of_a_look_up(self, spark, out, capsys):
+        table = KeyedTable(spark, out, StructType.fromDDL(self.SCHEMA), ("key",), n_buckets=4)
+        keys = self.frame(spark, (2, "x"))
+        table.create(self.frame(spark, *((n, "a") for n in range(20))))
+        table.upsert(self.frame(spark))
+        assert rows(table.look_up(keys)) == [(2, "a")]
+        table.upsert(keys)
+        assert rows(table.look_up(keys)) == [(2, "x")]
+        assert rows(table.look_up(self.frame(spark))) == []
+        table.look_up(keys).explain()
+        assert re.search(r"PartitionFilters: \[[^\]]*key_bucket", capsys.readouterr().out)
+
     def test_a_reader_needs_only_the_path(self, spark, table, out):
         table.upsert(self.frame(spark, (2, "x")))
         assert rows(KeyedTable.open(spark, out).read()) == [(1, "a"), (2, "x"), (None, "d")]

@@ -73,11 +73,13 @@ ALLOW_LIST = (
 class Scanner:
     """The classes to judge by entropy, and the patterns of candidates that are never reported.
 
-    The allow-list holds for whole candidates, and not for the known shapes.
+    The allow-list holds for whole candidates, and not for the known shapes. An assignment's span
+    is its value, which is what must be masked; with ``whole_matches`` it starts at the name.
     """
 
     classes: tuple[CharacterClass, ...] = (BASE64, LONG_BASE64, BASE36, BASE32, HEX)
     allow_list: tuple[str, ...] = ALLOW_LIST
+    whole_matches: bool = False
 
     def spans(self, text: str) -> list[Span]:
         """List (kind, start, end) by start, and then by kind as in ``SHAPES`` with entropy last.
@@ -85,7 +87,7 @@ class Scanner:
         A random run is reported unless spans that were found before cover all of it.
         """
         found = [
-            (kind, *match.span(1))
+            (kind, *match.span(0 if self.whole_matches else 1))
             for kind, (pattern, shortest) in SHAPES.items()
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[1]) >= shortest
@@ -130,14 +132,18 @@ def window_entropies(text: str, window: int) -> Iterator[float]:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and locate the secrets of every document, with a digest of those of known shape."""
+    """Count and locate the secrets of every document, with a digest of those of known shape.
+
+    A known shape's span is its whole match, so that of an assignment includes the name.
+    """
 
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
     counts = [f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in SHAPES]
     shaped = listed(f"filter(spans, s -> s.kind <> '{ENTROPY}')")
-    scanned = read_corpus(spark, data_dir).select("doc_id", secret_spans("text").alias("spans"))
+    spans = secret_spans("text", Scanner(whole_matches=True))
+    scanned = read_corpus(spark, data_dir).select("doc_id", spans.alias("spans"))
     return scanned.selectExpr(
         "doc_id", *counts, f"sha2({shaped}, 256) AS base_sha256", f"{listed('spans')} AS spans"
     )

@@ -95,11 +95,20 @@ def test_redaction_masks_secrets_and_leaves_other_rows_alone(spark):
     assert redact_secrets(documents(spark, [])).collect() == []
 
 
+def test_the_report_locates_an_assignment_from_its_name_on(spark, tmp_path):
+    rows = [(1, f'😀 Token = "{"ab12" * 6}" passwd=short'), (2, "api_key:abc.de"), (3, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    wanted = [(1, 1, 0, 1, "assign:2:35,hex:11:35"), (2, 1, 0, 0, "assign:0:14"), (3, 0, 0, 0, "")]
+    assert sorted(secret_report(spark, str(tmp_path)).collect()) == [
+        (*counts, hashlib.sha256(spans.encode()).hexdigest(), spans) for *counts, spans in wanted
+    ]
+
+
 def test_the_report_of_the_sample_corpus(spark, sample_dir):
     report = {row.doc_id: row for row in secret_report(spark, sample_dir).collect()}
     for doc_id, text in read_corpus(spark, sample_dir).select("doc_id", "text").collect():
         kinds = {
-            "assign": [m.span(2) for m in re.finditer(ASSIGNMENT, text) if len(m[2]) >= 6],
+            "assign": [m.span() for m in re.finditer(ASSIGNMENT, text) if len(m[2]) >= 6],
             "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20],
             "hex": [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24],
         }

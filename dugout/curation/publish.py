@@ -1,7 +1,6 @@
 """Publish checked tables: passing rows to ``curated/NAME``, the rest to ``rejected/NAME``."""
 
 from collections.abc import Collection, Mapping
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +14,8 @@ from dugout.operators.contracts import (
     raise_on_failures,
 )
 from dugout.operators.shape import union_by_name, union_labelled
-from dugout.session import cached, run_together
-from dugout.sources.storage import join_path, write_table
+from dugout.session import run_together
+from dugout.sources.storage import join_path, stage, write_table
 
 
 def curated_path(out_dir: str, table: str) -> str:
@@ -35,11 +34,16 @@ def publish(
     out_dir: str,
     strict: bool = False,
     tolerated: Collection[str] = (),
+    *,
+    stage_first: bool = True,
 ) -> dict[str, DataFrame]:
     """Write checked tables in place of earlier ones, and return them as read back.
 
     Strict mode raises ``ContractViolation`` if a row breaks any but the ``tolerated`` rules, and
     then writes nothing.
+
+    Each table is read more than once, so it is staged first. In a cache, Spark by default would
+    not split a hot join key. Tables that only add a lookup to stored rows can do without.
     """
 
     def write(name: str) -> DataFrame:
@@ -47,12 +51,11 @@ def publish(
         kept = write_table(passing_rows(tables[name]), curated_path(out_dir, name))
         return as_checked(kept).unionByName(rejected)
 
-    # Releasing a cache disturbs those that are built on it, so all are kept until the last write.
-    with ExitStack() as caches:
-        run_together(spark, lambda name: caches.enter_context(cached(tables[name])), tables)
-        if strict:
-            raise_on_failures(tables, tolerated)
-        return run_together(spark, write, tables)
+    if stage_first:
+        tables = run_together(spark, lambda name: stage(tables[name], "to-publish"), tables)
+    if strict:
+        raise_on_failures(tables, tolerated)
+    return run_together(spark, write, tables)
 
 
 def count_rows(

@@ -115,10 +115,11 @@ def run_step(
         raise ValueError(f"there is no step {step!r}; the steps are {', '.join(STEPS)}")
     step_dir = join_path(out_dir, step)
     if step == SPORT_FILTER:
-        return publish(spark, match_sports(_read_inputs(spark, out_dir, step)), step_dir)
+        matched = match_sports(_read_inputs(spark, out_dir, step))
+        return publish(spark, matched, step_dir, stage_first=False)
     if step == LEAGUE_KEYS:
         inputs = _read_inputs(spark, out_dir, step)
-        return inputs | publish(spark, match_leagues(inputs), step_dir, strict)
+        return inputs | publish(spark, match_leagues(inputs), step_dir, strict, stage_first=False)
     if step == "team_seasons":
         raw_teams = read_table(spark, data_dir, "raw_teams")
         checked = build_team_seasons(raw_teams, keep_unaffiliated=False)

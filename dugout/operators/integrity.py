@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dugout.functions.sqltext import literal, quote
 from dugout.operators.contracts import FAILED_RULES, PASSES, passing_rows, raise_on_failures
-from dugout.operators.joins import JoinKey, flag_match
+from dugout.operators.joins import JoinKey, lookup_join, unmatched_keys
 from dugout.operators.shape import union_by_name
 from dugout.sources.storage import stage
 
@@ -36,11 +36,17 @@ def check_foreign_key(
     """Fail with ``rule`` the passing rows whose key is not in ``keys``.
 
     A null key is in no table. Rows that meet the SQL condition ``unless`` need no match.
+
+    The unknown keys are found among the distinct ones, and staged at once. While they are few, no
+    whole row is shuffled, however many keys are known and however many rows share one. A table
+    that is costly to compute should be staged first.
     """
-    is_orphan = f"{PASSES} AND NOT _is_known AND ({unless}) IS NOT TRUE"
-    verdict = F.expr(f"IF({is_orphan}, array({literal(rule)}), {FAILED_RULES})")
-    flagged = flag_match(checked, keys, on, "_is_known")
-    return flagged.withColumn(FAILED_RULES, verdict).drop("_is_known")
+    needs_match = f"{PASSES} AND ({unless}) IS NOT TRUE"
+    unknown = stage(unmatched_keys(checked.where(needs_match), keys, on), "unknown-keys")
+    marked = unknown.withColumn("_is_unknown", F.lit(True))
+    flagged = lookup_join(checked, marked, unknown.columns, nulls_match=True)
+    verdict = F.expr(f"IF(_is_unknown AND {needs_match}, array({literal(rule)}), {FAILED_RULES})")
+    return flagged.withColumn(FAILED_RULES, verdict).drop("_is_unknown")
 
 
 def filter_collection(
@@ -49,7 +55,7 @@ def filter_collection(
     """Fail, in every member, the rows whose key some other member lacks.
 
     ``rules`` names the failure per member; the default is ``shared_key``. The shared keys are
-    staged at once, so they are found only once and their true size decides how they are joined.
+    staged at once, so they are found only once; a member's rows meet only its unshared keys.
     Members that are costly to compute should be staged first.
     """
     keys = stage(shared_keys(map(passing_rows, members.values()), key), "shared-keys")

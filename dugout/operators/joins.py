@@ -54,6 +54,11 @@ def flag_match(rows: DataFrame, table: DataFrame, on: JoinKey, flag: str) -> Dat
     return lookup_join(rows, keys, on).withColumn(flag, F.isnotnull(flag))
 
 
+def unmatched_keys(rows: DataFrame, table: DataFrame, on: JoinKey) -> DataFrame:
+    """Return the distinct keys of ``rows`` that hold a null or do not occur in ``table``."""
+    return without_match(rows.select(*map(quote, _key_pairs(on))).distinct(), table, on)
+
+
 def _distinct_keys(table: DataFrame, on: JoinKey) -> DataFrame:
     return table.select(*map(quote, _key_pairs(on).values())).distinct()
 

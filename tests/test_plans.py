@@ -4,12 +4,17 @@ import re
 
 import pytest
 
+from dugout.curation.publish import publish
 from dugout.jobs import JOBS
+from dugout.operators.contracts import as_checked
+from dugout.operators.integrity import check_foreign_key
+from dugout.operators.repeats import flag_repeats
 from dugout.plans.builds import TABLES, checked_table
 from dugout.sources.responses import usable_responses
 from dugout.sources.service import RecordedService
 from dugout.sources.tables import read_table
-from tests.support import response
+from tests.operators.test_joins import AS_IF_LARGE
+from tests.support import response, settings
 
 LAZY_JOBS = [
     "plan_backfill_requests",
@@ -26,6 +31,9 @@ LAZY_JOBS = [
     "farm_systems",
 ]
 
+# A few keys can be broadcast at this threshold, but not thousands.
+FEW_KEYS_ONLY = {"spark.sql.autoBroadcastJoinThreshold": "8k"}
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -91,6 +99,26 @@ def test_six_keys_share_one_aggregate_and_shuffle_no_whole_row(spark, messy_dir,
     assert shuffled_rows(sports, plan_of) == []
 
 
+def test_publishing_spreads_a_hot_join_key_over_tasks(spark, out):
+    skewed = spark.range(90_000, numPartitions=16).selectExpr(
+        "IF(id % 3 = 0, -1, id) AS key", "md5(string(id)) AS payload"
+    )
+    with settings(spark, AS_IF_LARGE):
+        flagged = flag_repeats(skewed, {"is_repeated": ["key"]})
+        checked = as_checked(flagged.selectExpr("*", "spark_partition_id() AS task"))
+        published = publish(spark, {"facts": checked}, out)["facts"]
+    per_task = [n_rows for _, n_rows in published.groupBy("task").count().collect()]
+    assert sum(per_task) == 90_000 and max(per_task) < 9_000
+
+
+def test_a_foreign_key_with_few_orphans_shuffles_no_whole_row(spark, plan_of):
+    facts = as_checked(spark.range(300).selectExpr("IF(id < 100, 7, id - 102) AS key"))
+    with settings(spark, FEW_KEYS_ONLY):
+        checked = check_foreign_key(facts, spark.range(20_000), {"key": "id"}, "orphan")
+        assert "hashpartitioning" not in plan_of(checked)
+        assert sorted(row.key for row in checked.collect() if row.failed_rules) == [-2, -1]
+
+
 def test_a_collection_checks_each_member_once(spark, messy_dir, plan_of, staged):
     JOBS["validate_custom_collection"](spark, messy_dir)
     [keys] = staged["shared-keys"]

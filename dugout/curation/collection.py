@@ -105,7 +105,8 @@ def validate_custom_collection(
         return stage(check_table(renamed, contracts[name]), "checked-member")
 
     checked = run_together(spark, check, contracts)
-    published = publish(spark, filter_collection(checked, collection.shared_key), out_dir, strict)
+    matched = filter_collection(checked, collection.shared_key)
+    published = publish(spark, matched, out_dir, strict, stage_first=False)
 
     keys = [collection.shared_key, *(key for c in collection.contracts for key in c.primary_key)]
     shown = [*dict.fromkeys(keys), FAILED_RULES]

@@ -4,9 +4,10 @@ import re
 
 import pytest
 
+from dugout.curation import collection
 from dugout.curation.publish import publish
 from dugout.jobs import JOBS
-from dugout.operators.contracts import as_checked
+from dugout.operators.contracts import UINT32, Contract, Field, as_checked
 from dugout.operators.integrity import check_foreign_key
 from dugout.operators.repeats import flag_repeats
 from dugout.plans.builds import TABLES, checked_table
@@ -124,3 +125,24 @@ def test_a_collection_checks_each_member_once(spark, messy_dir, plan_of, staged)
     [keys] = staged["shared-keys"]
     assert len(staged["checked-member"]) == n_scans(plan_of(keys)) == 2
     assert all("checked-member" in path for path in keys.inputFiles())
+
+
+def test_many_shared_keys_cost_no_shuffle_or_copy_of_whole_rows(
+    spark, tmp_path, plan_of, staged, monkeypatch
+):
+    def record(spark, tables, *args, **options):
+        plans.extend(map(plan_of, tables.values()))
+        return publish(spark, tables, *args, **options)
+
+    plans, starts = [], {"left": 0, "right": 1}
+    monkeypatch.setattr(collection, "publish", record)
+    for name, start in starts.items():
+        spark.range(start, start + 20_000).write.parquet(str(tmp_path / f"{name}.parquet"))
+    contracts = tuple(Contract(name, (Field("id", UINT32),)) for name in starts)
+    with settings(spark, FEW_KEYS_ONLY):
+        failing = collection.validate_custom_collection(
+            spark, str(tmp_path), collection=collection.Collection(contracts, "id")
+        )
+    assert sorted(row[:2] for row in failing.collect()) == [("left", 0), ("right", 20_000)]
+    assert len(plans) == 2 and not any("hashpartitioning" in plan for plan in plans)
+    assert set(staged) == {"checked-member", "shared-keys", "unknown-keys"}

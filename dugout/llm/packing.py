@@ -2,7 +2,8 @@
 
 The rule is that of Csirik et al., "On the Sum-of-Squares Algorithm for Bin Packing" (2006).
 Placing a piece depends on all placements before it, so the pieces are dealt evenly to shards of a
-bounded size. Each shard is a sample of all lengths, and is packed by one task.
+bounded size. Each shard is a sample of all lengths, and is packed by one task. That task sees
+only the lengths and keys; its placements are joined to the pieces, however wide those are.
 """
 
 import math
@@ -20,6 +21,9 @@ from dugout.sources.storage import stage
 
 LONGEST_FIRST = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
 
+_ROW = "_row"
+_PLACE = ("sequence_id", "offset")
+
 # A bin counts as loose if over this share of it is empty.
 _LOOSE = 1 / 32
 
@@ -46,18 +50,20 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, shard_pieces: int = 65_
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first_id, shard in whole_shard(batches):
-            shard = shard.sort_by(LONGEST_FIRST)
+            shard = shard.sort_by(order)
             lengths = shard["length"].fill_null(0).to_numpy()
             unfit = (lengths < 1) | (lengths > capacity)
             bins, offsets = np.zeros((2, len(shard)), np.int64)
             bins[~unfit], offsets[~unfit] = _pack_tightly(lengths[~unfit], capacity)
-            shard = shard.append_column("sequence_id", pa.array(first_id + bins, mask=unfit))
-            yield from shard.append_column("offset", pa.array(offsets, mask=unfit)).to_batches()
-
-    pieces = stage(pieces.drop("sequence_id", "offset"), "pieces")
-    shards = deal_to_shards(pieces, pieces.count() / shard_pieces)
-    schema = f"{pieces.schema.toDDL()}, sequence_id bigint, offset bigint"
-    return map_partitions(shards, pack, schema)
+            places = pa.array(first_id + bins, mask=unfit), pa.array(offsets, mask=unfit)
+            yield from pa.table([shard[_ROW], *places], [_ROW, *_PLACE]).to_batches()
+
+    order = [*LONGEST_FIRST, (_ROW, "ascending")]
+    # Staging fixes the row numbers, which tell the copies of a piece apart.
+    pieces = stage(pieces.drop(*_PLACE).withColumn(_ROW, F.monotonically_increasing_id()), "pieces")
+    shards = deal_to_shards(pieces.select(*dict(order)), pieces.count() / shard_pieces)
+    placed = map_partitions(shards, pack, f"{_ROW} bigint, sequence_id bigint, offset bigint")
+    return pieces.join(placed, _ROW, "left").drop(_ROW)
 
 
 def _pack_tightly(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,4 +1,5 @@
 import random
+import re
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -88,6 +89,18 @@ def test_shards_place_every_piece_with_its_ids(spark, ids_of):
     assert max(sequence_fills(placed)) == 64 and len({row.sequence_id >> 32 for row in placed}) > 1
 
 
+def test_packing_tasks_hold_no_token_ids_and_place_each_copy_once(spark, capsys):
+    rows = [(1, 0, 4, b"a"), (1, 0, 4, b"a"), (1, 0, 4, b"b"), (None, 0, 4, b"c")]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long, ids binary")
+    packed = pack_pieces(pieces, 8)
+    packed.explain("formatted")
+    [held] = re.findall(r"\) MapInArrow\nInput (.*)", capsys.readouterr().out)
+    assert "length#" in held and "ids#" not in held
+    placed = packed.collect()
+    assert Counter((*row[:3], bytes(row.ids)) for row in placed) == Counter(rows)
+    assert sequence_fills(placed) == [8, 8]
+
+
 def test_pieces_that_cannot_fit_get_no_place(spark):
     rows = [(1, 0, length, "old") for length in (None, 0, 9, 8)]
     pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long, offset string")

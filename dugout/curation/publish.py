@@ -42,8 +42,8 @@ def publish(
     Strict mode raises ``ContractViolation`` if a row breaks any but the ``tolerated`` rules, and
     then writes nothing.
 
-    Each table is read more than once, so it is staged first. In a cache, Spark by default would
-    not split a hot join key. Tables that only add a lookup to stored rows can do without.
+    Each table is read more than once, so it is staged first, which keeps it out of the executors'
+    memory. Tables that only add a lookup to stored rows can do without ``stage_first``.
     """
 
     def write(name: str) -> DataFrame:
